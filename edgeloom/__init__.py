@@ -10,7 +10,7 @@ from edgeloom.sinks.catalog import save_tables
 from edgeloom.sinks.graphdb import write_graphdb_import
 from edgeloom.sinks.snap_binary import write_snap_binary
 from edgeloom.sinks.text import write_csv, write_snap_text
-from edgeloom.sources.bundle import Bundle, first_violations, from_csr, read_csr, scan, verify_offsets
+from edgeloom.sources.bundle import Bundle, first_violations, from_csr, read_csr, scan, verify_arrays, verify_offsets
 from edgeloom.sources.generators import generate
 from edgeloom.sources.snap_binary import read_snap_binary
 from edgeloom.sources.tables import load_catalog_graph, load_graph
@@ -39,6 +39,7 @@ __all__ = [
     "scratch_scope",
     "select_tables",
     "to_csr",
+    "verify_arrays",
     "verify_offsets",
     "write_csr",
     "write_csv",

@@ -17,19 +17,19 @@ from edgeloom.operators.skew import find_hubs, lookup
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 MOVES_PER_LEVEL = 4
-MOVE_PROBABILITY = 0.7
+MOVE_PROBABILITY = 0.65
 
 
 def label_propagation(graph: Topology, steps: int = 10) -> DataFrame:
-    """``id``, ``label`` and the label's ``size`` after all nodes took their neighbours' commonest label ``steps`` times.
+    """``id``, ``label`` and its ``size`` after all nodes took their neighbours' commonest label ``steps`` times.
 
     Ties go to the smallest label. Votes are counted per label first, so a hub's never meet in one task.
     """
     labels = snapshot(graph.nodes.withColumn("label", F.col("id")))
-    for _ in range(steps):
-        votes = graph.send(labels.df).groupBy("id", "label").count()
-        winner = F.min(F.struct(-F.col("count"), "label"))["label"]
-        labels = advance(labels, votes.groupBy("id").agg(winner.alias("label")))
+    winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    with graph.pinned() as pinned:
+        for _ in range(steps):
+            labels = advance(labels, pinned.send(labels.df).groupBy("id", "label").count().groupBy("id").agg(winner))
     everyone = graph.nodes.join(labels.df, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     return with_group_sizes(everyone, "label").select("id", "label", "size")
 
@@ -68,7 +68,7 @@ def _contract(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topo
     return Topology(nodes.df, arcs.df, nodes.rows, arcs.rows, find_hubs(arcs.df)), modularity
 
 
-def modularity_communities(graph: Topology, min_gain: float = 5e-3, seed: int = 42) -> DataFrame:
+def modularity_communities(graph: Topology, min_gain: float = 0.02, seed: int = 42) -> DataFrame:
     """``id``, ``community`` (its smallest id), ``size`` and the ``modularity`` of the whole partition.
 
     The Louvain method (Blondel et al., 2008) with simultaneous moves: nodes move, communities become the
@@ -76,13 +76,15 @@ def modularity_communities(graph: Topology, min_gain: float = 5e-3, seed: int =
     """
     assignment, best = graph.nodes.withColumn("community", F.col("id")), -1.0
     weighted = graph.arcs.select(*ENDS, F.lit(1).alias("weight"))
-    level = replace(graph, nodes=graph.degrees().toDF("id", "volume"), arcs=weighted)
+    level = replace(graph, nodes=snapshot(graph.degrees().toDF("id", "volume")).df, arcs=weighted)
     for depth in count():
         if not level.n_arcs:
             break
-        state = snapshot(level.nodes.withColumn("community", F.col("id")))
-        for step in range(MOVES_PER_LEVEL):
-            state = advance(state, _move_nodes(level, state.df, graph.n_arcs, seed, depth, step))
+        members, state = level.nodes.withColumn("community", F.col("id")), None
+        with level.pinned() as pinned:
+            for step in range(MOVES_PER_LEVEL):
+                state = advance(state, _move_nodes(pinned, members, graph.n_arcs, seed, depth, step))
+                members = state.df
         level, modularity = _contract(level, state, graph.n_arcs)
         gain = modularity - best
         if gain > 0:

@@ -2,42 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology, at_end, merge_parallel, named_by_smallest
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.edges import drop_self_loops, mentions, reverse_edges, smaller_end_first, symmetrize
-from edgeloom.operators.skew import broadcast_if_small, lookup, lookup_ends
+from edgeloom.operators.edges import drop_self_loops, mentions, smaller_end_first, symmetrize
+from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup, lookup_ends
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 MAX_ORDERS = 8
 
+# A step over fewer arcs than this takes no less time, so it may as well try several orders.
+MIN_STEP_ARCS = 1 << 15
 
-def component_roots(links: DataFrame) -> DataFrame:
+
+def _hooks(links: DataFrame, n_links: int, step: int) -> DataFrame:
+    """Each node points to its first neighbour in a random order; its ``root`` is the first within two pointers."""
+    first = F.min_by("target", random.shuffled("target", step)).alias("first")
+    pointers = symmetrize(links).groupBy(F.col("source").alias("id")).agg(first)
+    small = fits_broadcast(pointers, 2 * n_links)
+    pointers = pointers if small else snapshot(pointers).df
+    onward = pointers.toDF("first", "second")
+    chains = lookup(pointers, F.broadcast(onward) if small else onward, ["first"])
+    met = [F.struct(random.shuffled(name, step).alias("place"), F.col(name).alias("id")) for name in chains.columns]
+    return chains.select("id", F.least(*met)["id"].alias("root"))
+
+
+def component_roots(links: DataFrame, n_links: int) -> DataFrame:
     """For each endpoint ``id`` of ``links``, a ``root``: one member that its whole component agrees on.
 
-    Each step merges every node into the first of its neighbourhood in a fresh random order, which removes
-    a constant share of the nodes. Steps therefore grow with the logarithm of the size, not with the
+    Each step merges every node into a nearby one and keeps only the links between the merged nodes. This
+    removes a constant share of the nodes, so steps grow with the logarithm of the size, not with the
     diameter (Bögeholz, Brand and Todor, "In-database Connected Component Analysis", 2020).
     """
     levels, contracted = [], None
     for step in count():
-        first = F.min_by("target", random.shuffled("target", step)).alias("first")
-        firsts = symmetrize(links.select(*ENDS)).groupBy(F.col("source").alias("id")).agg(first)
-        root = F.when(random.shuffled("first", step) < random.shuffled("id", step), F.col("first"))
-        roots = snapshot(firsts.select("id", F.coalesce(root, "id").alias("root"))).df
+        roots = snapshot(_hooks(links, n_links, step)).df
         levels.append(roots)
-        merged = lookup_ends(links, at_end(roots, "source"), at_end(roots, "target"))
-        merged = merge_parallel(smaller_end_first(drop_self_loops(merged.select("source_root", "target_root").toDF(*ENDS))))
-        contracted = advance(contracted, merged) if contracted else snapshot(merged)
-        links = contracted.df
-        if not contracted.rows:
+        moved = lookup_ends(links, at_end(roots, "source"), at_end(roots, "target"))
+        between = drop_self_loops(moved.select("source_root", "target_root").toDF(*ENDS))
+        contracted = advance(contracted, merge_parallel(smaller_end_first(between)))
+        links, n_links = contracted.df, contracted.rows
+        if not n_links:
             return reduce(_follow_roots, reversed(levels))
 
 
@@ -54,7 +68,7 @@ def _components(graph: Topology, roots: list[DataFrame]) -> DataFrame:
 
 def connected_components(graph: Topology) -> DataFrame:
     """``id``, ``component`` (its smallest id) and ``size`` for every node of an undirected graph."""
-    return _components(graph, [component_roots(graph.links())])
+    return _components(graph, [component_roots(graph.links(), graph.n_arcs // 2)])
 
 
 def largest_component(graph: Topology) -> DataFrame:
@@ -74,11 +88,13 @@ def _trim(graph: Topology) -> DataFrame:
 def _first_reachable(graph: Topology, phase: int, orders: int) -> Snapshot:
     """Per random ``order`` and direction, the first node that each node is connected to, as its ``label``.
 
-    A node also takes over its label's label, which crosses long chains in logarithmically many steps.
+    Labels travel along arcs, and a node also takes over its label's label. Any one order will do, so the
+    slower half of them is abandoned.
     """
-    directions = {True: graph, False: graph.over(reverse_edges(graph.arcs))}
     lane = ["order", "forward"]
-    changes = {"changed": F.count_if("changed")}
+    changes = {"changed": F.count_if("changed"), "busy": F.collect_set(F.when(F.col("changed"), F.col("order")))}
+    first = F.min_by("label", random.shuffled("label", phase, F.col("order")))
+    best = first.alias("label"), (first != F.max("before")).alias("changed")
     starts = (
         mentions(graph.arcs)
         .select("id")
@@ -87,16 +103,16 @@ def _first_reachable(graph: Topology, phase: int, orders: int) -> Snapshot:
         .withColumn("forward", F.explode(F.lit([True, False])))
     )
     state = snapshot(starts.withColumns({"label": F.col("id"), "changed": F.lit(True)}), **changes)
-    while state.stats["changed"]:
-        labels = state.df.select(*lane, "id", "label")
+    for shortcuts in shortcuts_by_step(graph.over(graph.arcs.withColumn("length", F.lit(1.0)))):
+        if 2 * len(state.stats["busy"]) <= orders:
+            return replace(state, df=state.df.where(~F.col("order").isin(state.stats["busy"])))
+        labels = state.df.drop("changed")
         news = broadcast_if_small(state.df.where("changed").drop("changed"), state.stats["changed"])
-        passed_on = [side.send(news.where(F.col("forward") == way)).drop("source") for way, side in directions.items()]
-        jumped = lookup(labels, labels.toDF(*lane, "label", "next"), [*lane, "label"])
-        offers = union_all([jumped.withColumnsRenamed({"label": "before", "next": "label"}), *passed_on])
-        first = F.min_by("label", random.shuffled("label", phase, F.col("order")))
-        best = offers.groupBy(*lane, "id").agg(first.alias("label"), (first != F.max("before")).alias("changed"))
-        state = advance(state, best, **changes)
-    return state
+        jumped = lookup(labels, labels.selectExpr(*lane, "id AS label", "label AS next"), [*lane, "label"])
+        offers = [jumped.selectExpr(*lane, "id", "label AS before", "next AS label")]
+        for route in (graph, *shortcuts):
+            offers += [route.send(news.where("forward")), route.reversed().send(news.where("NOT forward"))]
+        state = advance(state, union_all(offers).groupBy(*lane, "id").agg(*best), **changes)
 
 
 def strong_components(graph: Topology) -> DataFrame:
@@ -113,7 +129,7 @@ def strong_components(graph: Topology) -> DataFrame:
         if not remaining.rows:
             return _components(graph, settled)
         rest = graph.over(remaining.df)
-        labels = _first_reachable(rest, phase, min(MAX_ORDERS, graph.n_arcs // remaining.rows))
+        labels = _first_reachable(rest, phase, min(MAX_ORDERS, max(graph.n_arcs, MIN_STEP_ARCS) // remaining.rows))
         per_order = labels.df.groupBy("id", "order").agg(
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("root"),
             F.bit_xor(F.xxhash64("order", "forward", "label")).alias("signature"),
@@ -122,5 +138,5 @@ def strong_components(graph: Topology) -> DataFrame:
         verdicts = advance(labels, per_node).df
         settled.append(verdicts.where(F.isnotnull("root")).select("id", "root"))
         unsettled = rest.with_ends(verdicts.where(F.isnull("root")))
-        alike = advance(remaining, unsettled.where(F.col("source_signature") == F.col("target_signature")).select(*ENDS))
+        alike = advance(remaining, unsettled.where("source_signature = target_signature").select(*ENDS))
         remaining = advance(alike, _trim(graph.over(alike.df))) if alike.rows else alike

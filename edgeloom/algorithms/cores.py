@@ -11,10 +11,12 @@ from edgeloom.algorithms.components import component_roots
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.skew import broadcast_if_small, lookup
+from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup
 from edgeloom.storage.scratch import advance, snapshot
 
 STEPS_PER_COLLAPSE = 48
+DOWNWARDS = "PARTITION BY id ORDER BY level DESC"
+WHOLE_NODE = f"{DOWNWARDS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _tighten(tallies: DataFrame) -> DataFrame:
@@ -24,18 +26,28 @@ def _tighten(tallies: DataFrame) -> DataFrame:
     fewer than sqrt(2m) distinct degrees, so the window stays small even for a hub.
     """
     merged = tallies.groupBy("id", "level").agg(F.sum("neighbours").alias("neighbours"), F.min("bound").alias("bound"))
-    descending = Window.partitionBy("id").orderBy(F.desc("level"))
-    whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    supported = merged.withColumn("supported", F.least("level", F.sum("neighbours").over(descending)))
-    previous = F.min("bound").over(whole)
-    return supported.select(
+    supported = merged.selectExpr(
         "id",
         "level",
         "neighbours",
-        previous.alias("previous"),
-        F.least(previous, F.max("supported").over(whole)).alias("bound"),
-        (F.col("level") == F.max(F.when(F.col("neighbours") > 0, F.col("level"))).over(whole)).alias("is_top"),
-    ).where(F.col("neighbours") > 0)
+        f"row_number() OVER ({DOWNWARDS}) = 1 AS is_top",
+        f"least(level, sum(neighbours) OVER ({DOWNWARDS})) AS supported",
+        f"min(bound) OVER ({WHOLE_NODE}) AS previous",
+    )
+    bounded = supported.selectExpr("*", f"least(previous, max(supported) OVER ({WHOLE_NODE})) AS bound")
+    return bounded.where("is_top OR neighbours != 0").selectExpr(
+        "id", "least(level, bound) AS level", "neighbours", "bound", "previous", "is_top"
+    )
+
+
+def _recount(state: DataFrame, news: DataFrame, n_news: int) -> DataFrame:
+    """Move each fallen neighbour to its new level. If few nodes have news, the others bypass the shuffle."""
+    moves = news.selectExpr("id", "stack(2, previous, -1L, bound, 1L) AS (level, neighbours)")
+    told = news.select("id")
+    if not fits_broadcast(told, n_news):
+        return _tighten(union_all([state, moves]))
+    touched, untouched = (state.join(F.broadcast(told), "id", how) for how in ("semi", "anti"))
+    return _tighten(union_all([touched, moves])).unionByName(untouched.withColumn("previous", F.col("bound")))
 
 
 def _collapse_chains(graph: Topology, state: DataFrame) -> DataFrame:
@@ -48,8 +60,9 @@ def _collapse_chains(graph: Topology, state: DataFrame) -> DataFrame:
     nodes = state.groupBy("id", "previous", "bound").agg(support.alias("support"))
     has_fallen = F.col("bound") < F.col("previous")
     fragile = snapshot(nodes.where(has_fallen | (F.col("support") == F.col("bound")))).df
-    links = graph.over(graph.links()).with_ends(fragile).where(F.col("source_previous") == F.col("target_previous"))
-    members = snapshot(component_roots(snapshot(links.select(*ENDS)).df).join(fragile, "id")).df
+    links = graph.over(graph.links()).with_ends(fragile).where("source_previous = target_previous")
+    links = snapshot(links.select(*ENDS))
+    members = snapshot(component_roots(links.df, links.rows).join(fragile, "id")).df
     toppled = lookup(members.where(~has_fallen), members.where(has_fallen).select("root").distinct(), ["root"])
     marked = state.join(toppled.select("id", F.lit(1).alias("fall")), "id", "left")
     return marked.withColumn("bound", F.col("bound") - F.coalesce("fall", F.lit(0))).drop("fall")
@@ -64,16 +77,19 @@ def core_numbers(graph: Topology) -> DataFrame:
     """
     degrees = snapshot(graph.degrees()).df
     has_fallen = F.col("is_top") & (F.col("bound") < F.col("previous"))
-    changes = {"fallen": F.count_if(has_fallen)}
-    columns = ("id", "level", "neighbours", "bound")
-    tallies = graph.with_ends(degrees).select("target", "source_degree", F.lit(1), "target_degree").toDF(*columns)
+    changes = {"fallen": F.count_if(has_fallen), "told": F.expr("sum(if(bound < previous, neighbours, 0))")}
+    tallies = graph.with_ends(degrees).selectExpr(
+        "target AS id", "least(source_degree, target_degree) AS level", "1L AS neighbours", "target_degree AS bound"
+    )
     state = snapshot(_tighten(tallies), **changes)
-    for step in count(1):
-        if not state.stats["fallen"]:
-            cores = state.df.where("is_top").select("id", F.col("bound").cast("int").alias("core"))
-            return degrees.join(cores, "id", "left").fillna(0, ["core"])
-        if step % STEPS_PER_COLLAPSE == 0:
-            state = advance(state, _collapse_chains(graph, state.df), **changes)
-        fallen = broadcast_if_small(state.df.where(has_fallen).select("id", "previous", "bound"), state.stats["fallen"])
-        moves = graph.send(fallen).selectExpr("id", "stack(2, previous, -1L, bound, 1L) AS (level, neighbours)")
-        state = advance(state, _tighten(union_all([state.df.select(*columns), moves])), **changes)
+    with graph.pinned() as pinned:
+        for step in count(1):
+            if not state.stats["fallen"]:
+                break
+            if step % STEPS_PER_COLLAPSE == 0:
+                state = advance(state, _collapse_chains(graph, state.df), **changes)
+            fallen = state.df.where(has_fallen).select("id", "previous", "bound")
+            news = pinned.send(broadcast_if_small(fallen, state.stats["fallen"]))
+            state = advance(state, _recount(state.df, news, state.stats["told"]), **changes)
+    cores = state.df.where("is_top").selectExpr("id", "int(bound) AS core")
+    return degrees.join(cores, "id", "left").fillna(0, ["core"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.edges import drop_self_loops, reverse_edges
+from edgeloom.operators.edges import drop_self_loops
 from edgeloom.operators.ordering import number_within
 from edgeloom.operators.skew import lookup
 from edgeloom.storage.scratch import snapshot
@@ -24,10 +24,7 @@ def count_triangles(graph: Topology) -> DataFrame:
     (Schank and Wagner, 2005). A triangle is a common entry in the lists at the two ends of a link.
     """
     degrees = snapshot(graph.degrees()).df
-    rises = F.struct("source_degree", "source") < F.struct(
-        F.col("target_degree").alias("source_degree"), F.col("target").alias("source")
-    )
-    upward = graph.with_ends(degrees).where(rises)
+    upward = graph.with_ends(degrees).where("(source_degree, source) < (target_degree, target)")
     lists = snapshot(upward.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("higher"))).df
     links = lists.select(F.col("id").alias("source"), F.col("higher").alias("own"), F.explode("higher").alias("id"))
     closed = graph.attach(links, lists).select("source", "id", F.array_intersect("own", "higher").alias("apexes"))
@@ -49,7 +46,7 @@ def estimate_reach(graph: Topology, max_hops: int = 3) -> DataFrame:
     Each node holds a HyperLogLog sketch of fixed size and merges those of its successors once per hop
     (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
-    backwards = graph.over(reverse_edges(graph.arcs))
+    backwards = graph.reversed()
     near = graph.arcs.select(*ENDS).union(graph.nodes.select("id", "id")).groupBy(F.col("source").alias("id"))
     sketch = F.hll_sketch_agg("target", REACH_SKETCH_BITS)
     state = snapshot(near.agg(sketch.alias("sketch"), F.count("*").alias("reach"))).df
@@ -89,7 +86,7 @@ def similar_nodes(graph: Topology, threshold: float = 0.5, min_degree: int = 5)
     small = small.where(F.col("small_left") >= _at_least(2 * overlap_share * F.col("small_degree")))
     pair = ["small", "large", "small_degree", "large_degree"]
     sizes = F.col("small_degree") + F.col("large_degree")
-    in_order = F.array("small_degree", F.xxhash64("small")) < F.array("large_degree", F.xxhash64("large"))
+    in_order = F.expr("(small_degree, small) < (large_degree, large)")
     candidates = (
         lookup(large, small, ["target"])
         .where(in_order & (F.col("small_degree") >= _at_least(threshold * F.col("large_degree"))))

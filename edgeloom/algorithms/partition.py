@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def _with_neighbour_counts(graph: Topology, assignment: DataFrame, blocks: int)
 
 def _with_wishes(state: DataFrame, *seed: int) -> DataFrame:
     """Add the block that holds most of a node's neighbours, and the ``priority`` of moving there."""
-    jittered = F.transform("counts", lambda count, block: count + random.uniform("id", *seed, block))
+    jittered = F.transform("counts", lambda neighbours, block: neighbours + random.uniform("id", *seed, block))
     favourite = (F.array_position(jittered, F.array_max(jittered)) - 1).cast("int")
     may_move = random.uniform("id", *seed) < MOVE_PROBABILITY
     wishing = state.withColumn("wish", F.when(may_move, favourite).otherwise(F.col("block")))
@@ -57,6 +58,12 @@ def _admission_thresholds(wishes: list[Row], blocks: int, capacity: int) -> list
     return thresholds
 
 
+def _grant(wishing: DataFrame, blocks: int, capacity: int) -> DataFrame:
+    wishes = wishing.groupBy("block", "wish", "priority").count().collect()
+    admitted = F.col("priority") >= long_array(_admission_thresholds(wishes, blocks, capacity))[F.col("wish")]
+    return wishing.select("id", F.when(admitted, F.col("wish")).otherwise(F.col("block")).alias("block"))
+
+
 def balanced_partition(
     graph: Topology, blocks: int = 8, slack: float = 0.1, min_gain: float = 0.01, seed: int = 42
 ) -> DataFrame:
@@ -70,14 +77,11 @@ def balanced_partition(
     dealt = number_rows(graph.nodes, [random.shuffled("id", seed)], "card").df
     assignment = dealt.select("id", (F.col("card") % blocks).cast("int").alias("block"))
     cut = {"cut": F.coalesce(F.sum("n_cut"), F.lit(0))}
-    state = snapshot(_with_neighbour_counts(graph, assignment, blocks), **cut)
-    step, saved = 0, state.stats["cut"]
-    while saved > min_gain * graph.n_arcs:
-        wishing = _with_wishes(state.df, seed, step)
-        wishes = wishing.groupBy("block", "wish", "priority").count().collect()
-        admitted = F.col("priority") >= long_array(_admission_thresholds(wishes, blocks, capacity))[F.col("wish")]
-        assignment = wishing.select("id", F.when(admitted, F.col("wish")).otherwise(F.col("block")).alias("block"))
-        before = state.stats["cut"]
-        state = advance(state, _with_neighbour_counts(graph, assignment, blocks), **cut)
-        step, saved = step + 1, before - state.stats["cut"]
-    return state.df.select("id", "block", "degree", "n_cut")
+    with graph.pinned() as pinned:
+        state = snapshot(_with_neighbour_counts(pinned, assignment, blocks), **cut)
+        for step in count():
+            before = state.stats["cut"]
+            assignment = _grant(_with_wishes(state.df, seed, step), blocks, capacity)
+            state = advance(state, _with_neighbour_counts(pinned, assignment, blocks), **cut)
+            if before - state.stats["cut"] <= min_gain * graph.n_arcs:
+                return state.df.select("id", "block", "degree", "n_cut")

@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology
+from edgeloom.algorithms.chains import shortcuts_by_step
+from edgeloom.algorithms.topology import Topology, sum_by_id
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.edges import reverse_edges
-from edgeloom.operators.skew import broadcast_if_small, lookup
+from edgeloom.operators.skew import broadcast_if_small
+from edgeloom.session import literal_table
 from edgeloom.storage.scratch import advance, snapshot
 
-STEPS_BEFORE_SHORTCUTS = 24
+ROOTS_PER_SWEEP = 32
 
-# Shortcuts add lengths in another order; a gain below this share is rounding and isn't passed on.
-ROUNDING = 1e-13
+# Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
+FLOAT_NOISE = 1e-13
 
 
 def most_followed(graph: Topology) -> DataFrame:
@@ -27,53 +28,26 @@ def most_followed(graph: Topology) -> DataFrame:
     return graph.directed_degrees().orderBy(F.desc("in_degree"), "id").limit(1).select("id")
 
 
-def _chain_shortcuts(graph: Topology) -> Iterator[DataFrame]:
-    """Arcs that stand for 2, 4, 8, ... arcs of a chain, where there is only one way on but back.
-
-    A run is keyed by the arc (``before``, ``source``) that it continues, so doubling never adds rows.
-    """
-    narrow = snapshot(graph.degrees().where(F.col("degree") <= 2).select("id")).df
-    arcs = snapshot(graph.with_ends(narrow).select(*ENDS, "length"))
-    onward = lookup(arcs.df.select(*ENDS).toDF("before", "source"), arcs.df, ["source"], hot=graph.hubs)
-    only_way = (
-        onward.where(F.col("target") != F.col("before"))
-        .groupBy("before", "source")
-        .agg(F.count("*").alias("ways"), F.min("target").alias("target"), F.min("length").alias("length"))
-        .where(F.col("ways") == 1)
-    )
-    runs = snapshot(only_way.select("before", "source", F.col("source").alias("last"), "target", "length"))
-    for _ in range(arcs.rows.bit_length()):
-        sequels = runs.df.toDF("last", "target", "next_last", "next_target", "next_length")
-        doubled = lookup(runs.df, sequels, ["last", "target"]).select(
-            "before", "source", "next_last", "next_target", F.col("length") + F.col("next_length")
-        )
-        runs = snapshot(doubled.toDF(*runs.df.columns))
-        if not runs.rows:
-            return
-        yield runs.df.select(*ENDS, "length")
-
-
 def shortest_distances(graph: Topology, roots: DataFrame) -> DataFrame:
     """``id`` and ``distance`` of every node that a root reaches. Arcs have a positive ``length`` or are closed.
 
     Each step relaxes the arcs of the nodes that just improved. A search that drags on is probably walking
     a chain, so it gains ever longer shortcuts and ends after logarithmically many further steps.
     """
-    graph = graph.over(graph.arcs.select(*ENDS, "length").dropna())
-    shortcuts = _chain_shortcuts(graph)
+    open_arcs = graph.over(graph.arcs.select(*ENDS, "length").dropna())
     changes = {"improved": F.count_if("improved")}
+    offer = (F.col("distance") + F.col("length")).alias("distance")
+    best = F.min("distance"), F.coalesce(F.min("distance") < F.min("known") * (1 - FLOAT_NOISE), F.lit(True))
     state = snapshot(roots.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")), **changes)
-    for step in count():
-        if not state.stats["improved"]:
-            return state.df.drop("improved")
-        if step >= STEPS_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
-            graph = graph.over(graph.arcs.union(longer))
-        frontier = broadcast_if_small(state.df.where("improved").drop("improved"), state.stats["improved"])
-        offers = graph.send(frontier).select("id", (F.col("distance") + F.col("length")).alias("distance"))
-        known = state.df.select("id", "distance", F.col("distance").alias("known"))
-        improved = F.coalesce(F.min("distance") < F.min("known") * (1 - ROUNDING), F.lit(True))
-        best = union_all([known, offers]).groupBy("id").agg(F.min("distance"), improved)
-        state = advance(state, best.toDF(*state.df.columns), **changes)
+    with open_arcs.pinned() as pinned:
+        for shortcuts in shortcuts_by_step(open_arcs):
+            if not state.stats["improved"]:
+                return state.df.drop("improved")
+            frontier = broadcast_if_small(state.df.where("improved").drop("improved"), state.stats["improved"])
+            offers = [route.send(frontier).select("id", offer) for route in (pinned, *shortcuts)]
+            known = state.df.selectExpr("id", "distance", "distance AS known")
+            relaxed = union_all([known, *offers]).groupBy("id").agg(*best)
+            state = advance(state, relaxed.toDF("id", "distance", "improved"), **changes)
 
 
 def breadth_first_tree(graph: Topology, roots: DataFrame) -> DataFrame:
@@ -88,30 +62,61 @@ def breadth_first_tree(graph: Topology, roots: DataFrame) -> DataFrame:
     )
 
 
+def _count_paths(graph: Topology, roots: list[int], counts: list[str]) -> list[Snapshot]:
+    """Per distance, the nodes it holds and their number of shortest paths from each root, null for other roots.
+
+    The bits of ``seen`` tell which roots have reached a node, and those of ``fresh`` which just did.
+    """
+    starts = [
+        (root, 1 << bit, 1 << bit, *[1.0 if other == root else None for other in roots])
+        for bit, root in enumerate(roots)
+    ]
+    schema = ", ".join(["id bigint, seen bigint, fresh bigint", *[f"{name} double" for name in counts]])
+    unseen = [f"if(getbit(seen, {bit}) = 1, NULL, {name}) AS {name}" for bit, name in enumerate(counts)]
+    fresh = " | ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(counts))
+    frontier_size = {"reached": F.count_if(F.col("fresh") != 0)}
+    levels = [snapshot(literal_table(graph.nodes.sparkSession, starts, schema), **frontier_size)]
+    with graph.pinned() as pinned:
+        while levels[-1].stats["reached"]:
+            heard = pinned.send(_frontier(levels[-1])).drop("source")
+            summed = sum_by_id(union_all([levels[-1].df.select("id", "seen"), heard])).selectExpr("id", "seen", *unseen)
+            marked = summed.selectExpr("id", f"nvl(seen, 0) | {fresh} AS seen", f"{fresh} AS fresh", *counts)
+            levels.append(snapshot(marked, **frontier_size))
+    return levels
+
+
+def _frontier(level: Snapshot) -> DataFrame:
+    return broadcast_if_small(level.df.where("fresh != 0").drop("seen", "fresh"), level.stats["reached"])
+
+
 def estimate_betweenness(graph: Topology, pivots: int = 32, seed: int = 42) -> DataFrame:
     """``id`` and ``betweenness``: over all ordered pairs of other nodes, the mean share of shortest paths through it.
 
-    Brandes' two sweeps run from ``pivots`` random roots at once and are scaled up (Brandes and Pich,
-    "Centrality Estimation in Large Networks", 2007). With as many pivots as nodes the result is exact.
+    Brandes' two sweeps run from ``pivots`` random roots and are scaled up (Brandes and Pich, "Centrality
+    Estimation in Large Networks", 2007). Each root has a column, so they all share one pass over the arcs
+    per level. With as many pivots as nodes the result is exact.
     """
-    key = ["pivot", "id"]
-    chosen = graph.nodes.orderBy(random.shuffled("id", seed)).limit(pivots)
-    levels = [snapshot(chosen.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths")))]
-    spark, schema = graph.nodes.sparkSession, levels[0].df.schema
-    while levels[-1].rows:
-        seen = spark.read.schema(schema).parquet(*[level.folder.path for level in levels]).select(*key)
-        reached = graph.send(levels[-1].df).groupBy(*key).agg(F.sum("paths").alias("paths"))
-        levels.append(snapshot(reached.join(seen, key, "anti")))
-
-    backwards = graph.over(reverse_edges(graph.arcs))
-    credited = [levels.pop().df.withColumn("dependency", F.lit(0.0))]
-    for level in reversed(levels[1:]):
-        per_path = credited[-1].select(*key, ((1 + F.col("dependency")) / F.col("paths")).alias("credit"))
-        credits = backwards.send(per_path).groupBy(*key).agg(F.sum("credit").alias("credit"))
-        dependency = F.coalesce(F.col("paths") * F.col("credit"), F.lit(0.0)).alias("dependency")
-        credited.append(advance(level, level.df.join(credits, key, "left").select(*key, "paths", dependency)).df)
-
+    roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(pivots)]
+    dependencies = [rows for some in batched(roots, ROOTS_PER_SWEEP) for rows in _dependencies(graph, list(some))]
     n = graph.n_nodes
-    scale = n / (levels[0].rows * (n - 1) * (n - 2)) if n > 2 else 0.0
-    total = F.least(F.coalesce(F.sum("dependency"), F.lit(0.0)) * scale, F.lit(1.0))
-    return union_all([graph.nodes, *credited]).groupBy("id").agg(total.alias("betweenness"))
+    scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
+    everyone = graph.nodes.withColumn("dependency", F.lit(0.0))
+    share = F.least(F.sum("dependency") * scale, F.lit(1.0))
+    return union_all([everyone, *dependencies]).groupBy("id").agg(share.alias("betweenness"))
+
+
+def _dependencies(graph: Topology, roots: list[int]) -> Iterator[DataFrame]:
+    """From the farthest level back to the first, how much of the roots' shortest paths each node carries."""
+    counts = [f"paths_{number}" for number in range(len(roots))]
+    credits = [f"credit_{number}" for number in range(len(roots))]
+    passed_on = [f"1 / {paths} + nvl({credit}, 0) AS {credit}" for paths, credit in zip(counts, credits)]
+    dependency = " + ".join(f"nvl({paths} * {credit}, 0)" for paths, credit in zip(counts, credits))
+    _, *levels, beyond = _count_paths(graph, roots, counts)
+    farther = _frontier(beyond).toDF("id", *credits)
+    with graph.reversed().pinned() as backwards:
+        for level in reversed(levels):
+            received = sum_by_id(backwards.send(farther).drop("source"))
+            joined = level.df.where("fresh != 0").join(received, "id", "left")
+            credited = advance(level, joined.selectExpr("id", f"{dependency} AS dependency", *passed_on))
+            farther = broadcast_if_small(credited.df.drop("dependency"), credited.rows)
+            yield credited.df.select("id", "dependency")

@@ -5,41 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology
+from edgeloom.algorithms.topology import Topology, sum_by_id
 from edgeloom.functions.columns import union_all
 from edgeloom.storage.scratch import advance, snapshot
 
-STEPS_PER_SNAPSHOT = 5
+# Even, so that scores which swing between two nodes are compared in the same phase.
+STEPS_PER_SNAPSHOT = 6
 
 
-def pagerank(graph: Topology, damping: float = 0.85, tolerance: float = 2e-3) -> DataFrame:
+def pagerank(graph: Topology, damping: float = 0.85, tolerance: float = 5e-3) -> DataFrame:
     """``id`` and ``score`` for every node; scores add up to 1.
 
     Nodes without outgoing arcs share their score evenly, like the random jump, which only rescales the
     solution. So the iteration leaves them out and normalises once at the end, and steps need no global
-    sum. It stops when no node's score changed by more than the share ``tolerance`` over five steps.
+    sum. Changes shrink by the factor ``damping`` per step; the iteration stops when those still to come
+    add up to less than the share ``tolerance`` of every node's score.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    share = (damping / F.col("degree")).alias("share")
-    shares = graph.send(snapshot(graph.degrees()).df).select("source", F.col("id").alias("target"), share)
-    weighted = graph.over(snapshot(shares).df)
-    jump = graph.nodes.withColumn("score", F.lit(1 - damping))
-
-    def inflow(scores: DataFrame) -> DataFrame:
-        return jump.union(weighted.send(scores).select("id", F.col("score") * F.col("share")))
-
-    state = snapshot(graph.nodes.withColumn("score", F.lit(1.0)))
-    while True:
-        scores = before = state.df.select("id", "score")
-        for _ in range(STEPS_PER_SNAPSHOT - 1):
-            scores = inflow(scores).groupBy("id").agg(F.sum("score").alias("score"))
-        compared = union_all([inflow(scores), before.toDF("id", "before")]).groupBy("id")
-        state = advance(
-            state,
-            compared.agg(F.sum("score").alias("score"), F.max("before").alias("before")),
-            total=F.sum("score"),
-            change=F.max(F.abs(F.col("score") / F.col("before") - 1)),
-        )
-        if (state.stats["change"] or 0) <= tolerance:
-            return state.df.select("id", (F.col("score") / (state.stats["total"] or 1.0)).alias("score"))
+    shrinkage = damping**STEPS_PER_SNAPSHOT
+    jump = snapshot(graph.degrees().withColumn("score", F.lit(1 - damping))).df
+    share = F.try_divide(damping * F.col("score"), F.col("degree")).alias("score")
+    figures = {"total": F.sum("score"), "change": F.max(F.abs(F.col("score") / F.col("before") - 1))}
+    scores, state = jump.withColumn("score", F.lit(1.0)), None
+    with graph.pinned() as pinned:
+        while state is None or (state.stats["change"] or 0) * shrinkage / (1 - shrinkage) > tolerance:
+            before = scores.selectExpr("id", "score AS before")
+            for step in range(1, STEPS_PER_SNAPSHOT + 1):
+                inflow = [jump, pinned.send(scores.select("id", share)).select("id", "score")]
+                scores = sum_by_id(union_all(inflow if step < STEPS_PER_SNAPSHOT else [*inflow, before]))
+            state = advance(state, scores, **figures)
+            scores = state.df
+    return scores.select("id", (F.col("score") / (state.stats["total"] or 1.0)).alias("score"))

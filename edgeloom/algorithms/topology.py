@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import union_all
+from edgeloom.functions.columns import other_columns, union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.edges import directed_degrees, drop_self_loops, edges_among, smaller_end_first, symmetrize
+from edgeloom.operators.edges import (
+    directed_degrees,
+    drop_self_loops,
+    edges_among,
+    reverse_edges,
+    smaller_end_first,
+    symmetrize,
+)
 from edgeloom.operators.nodes import distinct_ids
-from edgeloom.operators.skew import HotKeys, find_hubs, lookup, lookup_ends
+from edgeloom.operators.skew import HotKeys, find_hubs, lookup, lookup_ends, with_lanes
+from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
 
@@ -22,6 +32,12 @@ def merge_parallel(edges: DataFrame, **aggregates: Column) -> DataFrame:
     return edges.groupBy(*ENDS).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
+def sum_by_id(rows: DataFrame) -> DataFrame:
+    """One row per ``id`` with the sum of every other column."""
+    values = other_columns(rows, "id")
+    return rows.groupBy("id").sum(*values).toDF("id", *values)
+
+
 def at_end(state: DataFrame, end: str) -> DataFrame:
     """Per-node columns renamed for one end of an arc: ``id`` to ``source``, and ``x`` to ``source_x``."""
     return state.toDF(*[end if name == "id" else f"{end}_{name}" for name in state.columns])
@@ -40,19 +56,39 @@ class Topology:
     n_nodes: int
     n_arcs: int
     hubs: HotKeys
+    by_source: DataFrame | None = None
 
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame, directed: bool, **aggregates: Column) -> Topology:
         """Clean raw tables; ``aggregates`` over the rows that an arc merges become its columns."""
         ids = snapshot(distinct_ids(nodes))
         rows = edges_among(drop_self_loops(edges), ids.df)
-        merged = merge_parallel(rows if directed else smaller_end_first(rows), **aggregates)
-        arcs = snapshot(merged if directed else symmetrize(merged))
-        return cls(ids.df, arcs.df, ids.rows, arcs.rows, find_hubs(arcs.df))
+        merged = snapshot(merge_parallel(rows if directed else smaller_end_first(rows), **aggregates))
+        arcs, n_arcs = (merged.df, merged.rows) if directed else (symmetrize(merged.df), 2 * merged.rows)
+        return cls(ids.df, arcs, ids.rows, n_arcs, find_hubs(merged.df))
 
     def over(self, arcs: DataFrame) -> Topology:
         """The same nodes and hubs, for arcs that are filtered or annotated."""
-        return replace(self, arcs=arcs)
+        return replace(self, arcs=arcs, by_source=None)
+
+    def reversed(self) -> Topology:
+        return self.over(reverse_edges(self.arcs))
+
+    @contextmanager
+    def pinned(self) -> Iterator[Topology]:
+        """Cache the arcs partitioned and sorted for :meth:`send`, so that an iteration shuffles them only once.
+
+        The part that a lost executor held is read again from the stored arcs.
+        """
+        key = ["source", "_lane"] if self.hubs else ["source"]
+        laned = with_lanes(self.arcs, ["source"], self.hubs)
+        cached = laned.repartition(shuffle_partitions(laned.sparkSession), *key).sortWithinPartitions(*key).persist()
+        try:
+            # The planner trusts the layout of a cached table only once it is filled.
+            cached.count()
+            yield replace(self, by_source=cached)
+        finally:
+            cached.unpersist()
 
     def links(self) -> DataFrame:
         """Each link of an undirected graph once."""
@@ -60,7 +96,8 @@ class Topology:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Deliver each node's rows along its arcs: ``id`` becomes the receiver and ``source`` the sender."""
-        delivered = lookup(self.arcs, state.withColumnRenamed("id", "source"), ["source"], hot=self.hubs)
+        arcs = self.arcs if self.by_source is None else self.by_source
+        delivered = lookup(arcs, state.withColumnRenamed("id", "source"), ["source"], hot=self.hubs)
         return delivered.withColumnRenamed("target", "id")
 
     def attach(self, rows: DataFrame, state: DataFrame, how: str = "inner") -> DataFrame:

@@ -18,7 +18,7 @@ from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.ordering import explode_span, number_within, top_within
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import find_hot_keys, lookup
 from edgeloom.session import run_together
 from edgeloom.storage.scratch import snapshot
 
@@ -37,9 +37,10 @@ def _best_first() -> list:
 
 
 def _plus_shared_scores(rows: DataFrame, lists: list[_SharedList]) -> DataFrame:
+    hot = find_hot_keys(rows, *[[*shared.key, "candidate"] for shared in lists]) if lists else {}
     for key, scores in lists:
         more = scores.select(*key, "candidate", F.col("score").alias("more"))
-        joined = lookup(rows, more, [*key, "candidate"], "left")
+        joined = lookup(rows, more, [*key, "candidate"], "left", hot)
         rows = joined.withColumn("score", F.col("score") + F.coalesce("more", F.lit(0))).drop("more")
     return rows
 
@@ -98,8 +99,7 @@ def top_two_hop(
         owners = owners.join(groups, "id", "left")
         offers = lookup(offers, hubs, ["middle"], "anti", graph.hubs)
     if priors is not None:
-        owners = owners.withColumn("everyone", F.lit(0))
-        lists.append(_SharedList(["everyone"], priors.withColumn("everyone", F.lit(0))))
+        lists.append(_SharedList([], priors))
 
     found = [lookup(first, offers, ["middle"], hot=graph.hubs).drop("middle")]
     found += [] if bonuses is None else [bonuses]

@@ -28,6 +28,14 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with trailing underscores if it is empty or taken. Spark compares names without case."""
+    used = {"", *map(str.lower, taken)}
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def ascending(df: DataFrame, names: Sequence[str]) -> list[Column]:
     """Sort keys with nulls last. Maps have no order of their own and are compared as JSON."""
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology
+from edgeloom.algorithms.topology import Topology, sum_by_id
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.storage.scratch import advance, snapshot
 
+NODE_COLUMNS = ("id", "degree", "weight")
+
 
 def embed_nodes(graph: Topology, dimensions: int = 32, steps: int = 4, seed: int = 42) -> DataFrame:
     """``id``, ``degree`` and a unit-length ``embedding``, which is null for a node without links.
@@ -19,22 +21,23 @@ def embed_nodes(graph: Topology, dimensions: int = 32, steps: int = 4, seed: int
     Hubs are weighted down and the mean is removed at each step, so the vectors don't all become alike.
     Coordinates are separate columns, which keeps the sums in generated code and partial aggregation.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    centre = {"centre": F.expr(f"array({', '.join(f'coalesce(avg({axis}), 0D)' for axis in axes)})")}
+    axes = [f"x{number}" for number in range(dimensions)]
+    centre = {"centre": F.expr(f"array({', '.join(f'nvl(sum({axis}) / sum(weight), 0)' for axis in axes)})")}
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+
+    def weighted_units(vectors: DataFrame) -> DataFrame:
+        scaled = [f"float(weight * {axis} / length) AS {axis}" for axis in axes]
+        return vectors.selectExpr("*", length, "1 / sqrt(degree + 1) AS weight").selectExpr(*NODE_COLUMNS, *scaled)
+
     degrees = snapshot(graph.degrees()).df
     draws = [(random.uniform("id", seed, number) - 0.5).alias(axis) for number, axis in enumerate(axes)]
-    state = snapshot(degrees.where(F.col("degree") > 0).select("id", "degree", *draws), **centre)
-    for _ in range(steps):
-        # Leaving a trace of the mean keeps the vectors of a graph that is one clique from vanishing.
-        centred = [
-            f"({axis} - 0.999D * {mean!r}D) / sqrt(degree + 1) AS {axis}"
-            for axis, mean in zip(axes, state.stats["centre"])
-        ]
-        own = state.df.selectExpr("id", "degree", *centred)
-        heard = union_all([own, graph.send(own.drop("degree")).drop("source")])
-        summed = heard.groupBy("id").sum("degree", *axes).toDF("id", "degree", *axes)
-        measured = summed.selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
-        unit = measured.selectExpr("id", "degree", *[f"float({axis} / length) AS {axis}" for axis in axes])
-        state = advance(state, unit, **centre)
-    vectors = state.df.select("id", F.array(*axes).cast("array<float>").alias("embedding"))
-    return degrees.join(vectors, "id", "left")
+    # Leaving a trace of the mean keeps the vectors of a graph that is one clique from vanishing.
+    centred = [f"{axis} - 0.999D * weight * centre[{number}] AS {axis}" for number, axis in enumerate(axes)]
+    state = snapshot(weighted_units(degrees.where("degree > 0").select("id", "degree", *draws)), **centre)
+    with graph.pinned() as pinned:
+        for _ in range(steps):
+            heard = pinned.send(state.df.drop("degree")).drop("source")
+            summed = sum_by_id(union_all([state.df, heard])).withColumn("centre", F.lit(state.stats["centre"]))
+            state = advance(state, weighted_units(summed.selectExpr("id", "degree", *centred)), **centre)
+    embedding = F.transform(F.array(*axes), lambda value: (value / F.col("weight")).cast("float"))
+    return degrees.join(state.df.select("id", embedding.alias("embedding")), "id", "left")

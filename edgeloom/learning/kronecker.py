@@ -9,6 +9,7 @@ Parameters", 2012).
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
+from edgeloom.model import ENDS
+from edgeloom.operators.edges import reverse_edges
+from edgeloom.session import run_together
+from edgeloom.storage.scratch import snapshot
 
 GRID_POINTS = 21
 REFINEMENTS = 8
@@ -42,6 +47,11 @@ class KroneckerFit(NamedTuple):
     wedges: Wedges
 
 
+def _closest(meetings: np.ndarray, observed: np.ndarray, levels: int) -> int:
+    """The candidate whose per-level chances come nearest to the observed log chances."""
+    return int(((levels * np.log(meetings).T - observed) ** 2).sum(axis=1).argmin())
+
+
 def _best_marginals(wedges: Wedges, n_arcs: int, levels: int) -> tuple[float, float]:
     """The chances of a zero bit in a source and in a target that fit the counts best on a log scale."""
     observed = np.log(np.maximum(wedges, 1.0) / max(n_arcs * (n_arcs - 1), 1))
@@ -50,24 +60,32 @@ def _best_marginals(wedges: Wedges, n_arcs: int, levels: int) -> tuple[float, fl
         axes = np.linspace(centre - radius, centre + radius, GRID_POINTS).clip([0.5, 1e-6], 1 - 1e-6)
         p, q = (grid.ravel() for grid in np.meshgrid(*axes.T))
         meetings = np.array([p * p + (1 - p) ** 2, q * q + (1 - q) ** 2, p * q + (1 - p) * (1 - q)])
-        best = ((levels * np.log(meetings).T - observed) ** 2).sum(axis=1).argmin()
+        best = _closest(meetings, observed, levels)
         centre, radius = np.array([p[best], q[best]]), radius / 4
     return float(centre[0]), float(centre[1])
 
 
-def _best_corner(p: float, q: float, mutual: int, n_arcs: int, levels: int) -> float:
-    """Given the marginals, the chance of the pattern 00 under which as many edges are answered as in the graph."""
-    wanted = (max(mutual, 1) / max(n_arcs * (n_arcs - 1), 1)) ** (1 / levels)
-    a = np.linspace(max(p + q - 1, 0), min(p, q), 10_001)[::-1]
-    answered = a**2 + 2 * (p - a) * (q - a) + (1 - p - q + a) ** 2
-    return float(a[np.abs(answered - wanted).argmin()])
+def _best_corner(p: float, q: float, mutual: float, zigzags: float, n_arcs: int, levels: int) -> float:
+    """Given the marginals, the chance of the pattern 00 that fits the answered edges and the zigzags best.
+
+    A zigzag is an edge with another from its source and another into its target. Reciprocity alone would
+    leave two solutions.
+    """
+    observed = np.log(np.maximum([mutual, zigzags], 1.0) / np.maximum([float(n_arcs) ** 2, float(n_arcs) ** 3], 1))
+    a = np.linspace(max(p + q - 1, 0), min(p, q), 10_001)
+    b, c, d = p - a, q - a, 1 - p - q + a
+    meetings = np.array([a * a + 2 * b * c + d * d, p * (a * q + b * (1 - q)) + (1 - p) * (c * q + d * (1 - q))])
+    return float(a[_closest(meetings, observed, levels)])
 
 
 def fit_kronecker(graph: Topology) -> KroneckerFit:
-    """The generator's weights for a directed graph. Degrees fix their marginals, and reciprocity the rest."""
+    """The generator's weights for a directed graph. Degrees fix their marginals, and who links to whom the rest."""
     levels = max(1, round(math.log2(max(graph.n_nodes, 1))))
-    wedges = count_wedges(graph.directed_degrees())
-    mutual = graph.arcs.join(graph.arcs.select("target", "source").toDF("source", "target"), ["source", "target"]).count()
+    degrees = snapshot(graph.directed_degrees()).df
+    zigzags = graph.with_ends(degrees).selectExpr("nvl(sum((source_out_degree - 1D) * (target_in_degree - 1D)), 0)")
+    answered = graph.arcs.join(reverse_edges(graph.arcs), list(ENDS), "semi")
+    counts = [partial(count_wedges, degrees), answered.count, lambda: zigzags.first()[0]]
+    wedges, *pairings = run_together(degrees.sparkSession, counts)
     p, q = _best_marginals(wedges, graph.n_arcs, levels)
-    a = _best_corner(p, q, mutual, graph.n_arcs, levels)
+    a = _best_corner(p, q, *pairings, graph.n_arcs, levels)
     return KroneckerFit((a, p - a, q - a, max(0.0, 1 - p - q + a)), levels, wedges)

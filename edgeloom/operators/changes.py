@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import first_match, union_all
-from edgeloom.operators.ordering import top_within
+from edgeloom.operators.ordering import first_within
 from edgeloom.operators.skew import lookup
 from edgeloom.storage.scratch import snapshot
 
@@ -46,7 +46,7 @@ class ChangeKind:
 
     def winners(self, log: DataFrame) -> DataFrame:
         """The latest valid change of each key."""
-        return top_within(self.valid(log), list(self.key), [F.desc("changed_at"), F.desc("change_id")], 1).drop("rank")
+        return first_within(self.valid(log), list(self.key), [F.desc("changed_at"), F.desc("change_id")])
 
 
 def unusable_changes(log: DataFrame, kind: ChangeKind, others: list[ChangeKind]) -> DataFrame:

@@ -15,7 +15,6 @@ from edgeloom.model import CSR_ENDS
 from edgeloom.operators.edges import drop_self_loops, symmetrize
 from edgeloom.operators.encode import as_indices, encode_edges
 from edgeloom.operators.ordering import number_within, running_total_within
-from edgeloom.session import run_together
 from edgeloom.storage.scratch import snapshot
 
 
@@ -30,11 +29,9 @@ class CsrCollection:
 
     def __init__(self, group: str, nodes: DataFrame, entries: DataFrame, directed: bool):
         self.group, self.nodes, self.directed = group, nodes, directed
-        entries = snapshot(entries).df
         order = ascending(entries, [*CSR_ENDS, *other_columns(entries, group, *CSR_ENDS)])
-        self.slices, self.entries = run_together(
-            nodes.sparkSession, [lambda: self._slices(entries), lambda: number_within(entries, [group], order, "pos")]
-        )
+        self.entries = number_within(entries, [group], order, "pos")
+        self.slices = self._slices(self.entries)
 
     def _slices(self, entries: DataFrame) -> DataFrame:
         totals = entries.groupBy(self.group, F.col("csr_source").alias("csr_index")).agg(
@@ -46,13 +43,14 @@ class CsrCollection:
     def mapping(self) -> DataFrame:
         return self.nodes.select(self.group, "csr_index", "original_node_id")
 
-    def arrays(self) -> dict[str, DataFrame]:
-        """The tables ``indptr``, ``indices`` and ``metadata``."""
+    def tables(self, **per_node: DataFrame) -> dict[str, DataFrame]:
+        """``indptr``, ``indices``, ``metadata`` and the given tables of nodes, each in the order to store it in."""
         group = self.group
         zeros = self.slices.where(F.col("csr_index") == 0).select(group, "csr_index", "ptr_start")
         ends = self.slices.select(group, F.col("csr_index") + 1, F.col("ptr_start") + F.col("degree"))
-        indices = as_indices(self.entries)
+        indices = as_indices(self.entries).orderBy(group, "pos")
         return {
+            **{name: table.orderBy(group, "csr_index") for name, table in per_node.items()},
             "indptr": zeros.union(ends).toDF(group, "pos", "ptr").orderBy(group, "pos"),
             "indices": indices.select(group, "pos", *map(named, other_columns(indices, group, "pos"))),
             "metadata": self.slices.groupBy(group).agg(

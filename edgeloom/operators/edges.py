@@ -41,15 +41,12 @@ def reverse_edges(edges: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     return edges.withColumns({start: F.col(end), end: F.col(start)})
 
 
-def symmetrize(edges: DataFrame, *swapped: Sequence[str]) -> DataFrame:
-    """Emit every edge in both directions in one pass, merging nothing.
-
-    ``swapped`` names the pairs of columns that trade places; the default is ``source`` and ``target``.
-    """
-    partner = {one: other for pair in swapped or [ENDS] for one, other in (pair, reversed(pair))}
-    doubled = edges.withColumn("_reversed", F.explode(F.array(F.lit(False), F.lit(True))))
-    turned = {one: F.when(F.col("_reversed"), F.col(other)).otherwise(F.col(one)) for one, other in partner.items()}
-    return doubled.withColumns(turned).drop("_reversed")
+def symmetrize(edges: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
+    """Emit every edge in both directions in one pass, merging nothing."""
+    start, end = ends
+    directions = F.array(F.struct(start, end), F.struct(F.col(end).alias(start), F.col(start).alias(end)))
+    doubled = edges.select(F.inline(directions), *map(named, other_columns(edges, *ends)))
+    return doubled.select(*map(named, edges.columns))
 
 
 def smaller_end_first(edges: DataFrame) -> DataFrame:
@@ -87,20 +84,8 @@ def directed_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def classify_edges(edges: DataFrame, source_keys: DataFrame, target_keys: DataFrame, drop_loops: bool) -> DataFrame:
-    """Add what becomes of each row: its ``outcome``, and the ``n_entries`` it gives in a directed graph.
-
-    The key tables hold ``key`` and ``copies``. The outcome is the first that applies of null_endpoint,
-    equal_ids (only with ``drop_loops``), unknown_source, unknown_target and kept.
-    """
-    matched = lookup_ends(edges, source_keys.toDF("source", "_sources"), target_keys.toDF("target", "_targets"), "left")
-    outcome = edge_outcome(edges, "_sources", "_targets", drop_loops)
-    n_entries = F.when(outcome == "kept", F.col("_sources") * F.col("_targets")).otherwise(0)
-    return matched.select(*map(named, edges.columns), outcome.alias("outcome"), n_entries.alias("n_entries"))
-
-
 def edge_outcome(edges: DataFrame, source_match: str, target_match: str, drop_loops: bool) -> Column:
-    """The outcome of a row after left joins at both ends, which leave the two match columns null or not."""
+    """What becomes of a row, given two columns that left joins at its ends leave null if nothing matches."""
     cases = {
         "null_endpoint": has_null_end(),
         "equal_ids": has_equal_ends(edges) & F.lit(drop_loops),

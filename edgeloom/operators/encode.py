@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -210,7 +210,8 @@ def encode_typed_edges(
             rows = encode_edges(kept, sources.df, targets.df)
             if limit:
                 rows = limit_edges(rows, limit // len(graph.edges), sources.rows)
-            return snapshot(rows if directed else symmetrize(rows, CSR_ENDS))
+            stored = snapshot(rows)
+            return stored if directed else replace(stored, df=symmetrize(stored.df, CSR_ENDS), rows=2 * stored.rows)
 
         return Adjacency(ends, [field for field in edges.schema if field.name not in ENDS], _once(entries))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from edgeloom.functions import random
-from edgeloom.functions.columns import ascending, key_of, named, other_columns
+from edgeloom.functions.columns import ascending, free_name, key_of, named, other_columns
 from edgeloom.model import ENDS, POSITION, Graph
 from edgeloom.operators.ordering import number_rows
 from edgeloom.operators.skew import lookup, lookup_ends
@@ -72,19 +72,6 @@ def _attribute_entries(table: DataFrame, bag: str) -> Column:
     return F.transform(entries, lambda entry: F.struct(entry[name].alias("name"), entry[value].alias("value")))
 
 
-def _free_column_names(names: list[str], taken: list[str]) -> dict[str, str]:
-    """Spark compares column names without case, so a name that would clash gets trailing underscores."""
-    used = {name.lower() for name in ["", *taken]}
-    columns = {}
-    for name in names:
-        column = name
-        while column.lower() in used:
-            column += "_"
-        used.add(column.lower())
-        columns[name] = column
-    return columns
-
-
 def widen_attributes(table: DataFrame, bag: str, default: Any = None) -> tuple[DataFrame, dict[str, str]]:
     """Replace a bag of free-form attributes by one column per name found in it, in sorted order.
 
@@ -102,7 +89,9 @@ def widen_attributes(table: DataFrame, bag: str, default: Any = None) -> tuple[D
         return F.coalesce(last["value"], F.lit(default))
 
     kept = other_columns(table, bag)
-    columns = _free_column_names(names, kept)
+    columns: dict[str, str] = {}
+    for name in names:
+        columns[name] = free_name(name, [*kept, *columns.values()])
     return table.select(*map(named, kept), *[value_of(name).alias(columns[name]) for name in names]), columns
 
 

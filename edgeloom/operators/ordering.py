@@ -60,17 +60,26 @@ def number_within(
 ) -> DataFrame:
     """Add each row's position from 0 inside its group, however large. Group keys must not be null."""
     numbered = number_rows(df, [*groups, *order], name).df
+    if not groups:
+        return numbered
     firsts = numbered.groupBy(*groups).agg(F.min(name).alias("_first"))
     return lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 
-def top_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank`` from 1.
+def top_within(
+    df: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group with their rank from 1.
 
     Spark applies a small rank limit before the shuffle, so a large group sends only ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+    return df.withColumn(name, rank).where(F.col(name) <= k)
+
+
+def first_within(df: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
+    return top_within(df, groups, order, 1, "_rank").drop("_rank")
 
 
 def block_layout(spark: SparkSession, rows: int) -> tuple[int, int]:

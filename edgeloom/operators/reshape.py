@@ -55,7 +55,20 @@ def shard_index(sharded: DataFrame) -> DataFrame:
     return counted.agg(F.count_if(is_remote).alias("n_remote_targets"))
 
 
-def contract(arcs: DataFrame, groups: DataFrame) -> DataFrame:
+def gap_statistics(entries: DataFrame) -> DataFrame:
+    """One row on how well numbered entries compress when each target is stored as a varint gap.
+
+    A gap is the distance to the previous target of the slice, or for the first one twice its distance to
+    the source, which leaves a bit for the sign.
+    """
+    previous = entries.select(F.col(POSITION) + 1, *CSR_ENDS).toDF(POSITION, "csr_source", "previous")
+    gaps = entries.join(previous, [POSITION, "csr_source"], "left").selectExpr(
+        "length(bin(coalesce(csr_target - previous, 2 * abs(csr_target - csr_source)))) AS bits"
+    )
+    return gaps.selectExpr("count(*) AS n_entries", "avg(bits) AS mean_gap_bits", "sum((bits + 6) div 7) AS n_bytes")
+
+
+def merge_nodes(arcs: DataFrame, groups: DataFrame) -> DataFrame:
     """Collapse nodes into their groups (``id``, ``group``); arcs with an end outside all groups are left out.
 
     Each arc between groups has ``n_arcs``, ``n_sources`` and its ``share`` of the arcs leaving its group.
@@ -80,7 +93,7 @@ def project_members(memberships: DataFrame) -> DataFrame:
         lookup(members, snapshot(tiles).df, ["group"], "left")
         .fillna(1, ["tiles"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("group", "member", own.alias("own"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .withColumns({"own": own, "low": F.least(own, other), "high": F.greatest(own, other)})
     )
     tile_pair = ["group", "low", "high"]
     sides = [F.collect_list(F.when(F.col("own") == F.col(side), F.col("member"))) for side in ("low", "high")]

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from edgeloom.functions.columns import named
+from edgeloom.functions.columns import named, other_columns
 from edgeloom.session import byte_setting, shuffle_partitions
 from edgeloom.storage import files
 
@@ -28,13 +29,15 @@ MIN_SAMPLE_HITS = 20
 FILES_TO_MEASURE = 16
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``rows`` rows of fixed-width columns if they fit the session's broadcast threshold.
-
-    This is for filtered tables, whose size the planner overestimates. Larger ones are left to be shuffled.
-    """
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """Whether ``rows`` rows of these fixed-width columns are within the session's broadcast threshold."""
     size = rows * FIELD_BYTES * (len(df.columns) + 1)
-    return F.broadcast(df) if size <= byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold") else df
+    return size <= byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """For a filtered table, whose size the planner overestimates. A larger one is left to be shuffled."""
+    return F.broadcast(df) if fits_broadcast(df, rows) else df
 
 
 def _estimated_file_bytes(df: DataFrame) -> float:
@@ -72,23 +75,33 @@ def _lane_count(key: list[Column], hot: HotKeys) -> Column:
     return F.coalesce(*[F.when(hashed.isin(hashes), lanes) for lanes, hashes in hot.items()], F.lit(1))
 
 
+def with_lanes(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add the ``_lane`` that :func:`lookup` joins on, if any key is hot.
+
+    It follows from another column, such as an edge's other end, and from the partition that the row is read
+    in, which splits even identical rows. Unlike a random draw, it is the same when a task is retried.
+    """
+    if not hot or "_lane" in rows.columns:
+        return rows
+    others = [name for name in other_columns(rows, *on) if isinstance(rows.schema[name].dataType, IntegralType)]
+    draw = F.xxhash64(F.spark_partition_id(), *map(named, others[:1]))
+    return rows.withColumn("_lane", F.pmod(draw, _lane_count([named(name) for name in on], hot)).cast("int"))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``; ``how`` is inner, left, semi or anti.
 
-    Pass ``hot`` when ``rows`` is costly to sample or is joined many times. A row's lane follows from the
-    partition it is read in, which splits even identical rows and is the same when a task is retried.
+    Pass ``hot`` when ``rows`` is costly to sample or is joined many times.
     """
     on = list(on)
     hot = find_hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, on, how)
-    row_lanes = _lane_count([named(name) for name in on], hot)
-    table_lanes = _lane_count([named(name).try_cast(rows.schema[name].dataType) for name in on], hot)
-    spread = rows.withColumn("_lane", F.spark_partition_id() % row_lanes)
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), table_lanes - 1)))
-    return spread.join(copied, [*on, "_lane"], how).drop("_lane")
+    lanes = _lane_count([named(name).try_cast(rows.schema[name].dataType) for name in on], hot)
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return with_lanes(rows, on, hot).join(copied, [*on, "_lane"], how).drop("_lane")
 
 
 def find_hubs(edges: DataFrame, groups: Sequence[str] = ()) -> HotKeys:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.columns import union_all
 from edgeloom.model import CSR_ENDS, ENDS, MANIFEST_FILE, Graph
 from edgeloom.operators import edges as edge_operators
+from edgeloom.operators.audit import complete_keys
 from edgeloom.operators.encode import CsrGraph, node_space, row_pointers, table_counts, to_csr
 from edgeloom.plans.dataset import (
     SOCIAL_ENDPOINTS,
@@ -141,6 +143,16 @@ def convert_relational_graph(spark: SparkSession, data_dir: str, out_dir: str |
     return with_pos(write_csr(to_csr(graph), output_folder(spark, out_dir)).entries("supplies"))
 
 
+def convert_without_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert so that every edge with two endpoints is stored exactly once, and count the written tables.
+
+    Missing keys become nodes, repeated keys become one, and loops stay.
+    """
+    csr = to_csr(complete_keys(social_graph(spark, data_dir)), self_loops="keep")
+    bundle = write_csr(csr, output_folder(spark, out_dir))
+    return table_counts({name: bundle.table(name) for name in bundle.paths if name.startswith(("nodes", "indices"))})
+
+
 def scan_bundle_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prove a conversion: write the bundle, then rebuild every edge table from its files alone."""
     folder = output_folder(spark, out_dir)
@@ -160,6 +172,29 @@ def scan_bundle_nodes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.join(bundle.mapping("user").toDF("pos", "mapped_id"), "pos", "left")
 
 
+def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rows of every node table their CSR index, without building arrays. Keys are listed as text."""
+    csr = to_csr(social_graph(spark, data_dir))
+    mappings = run_together(spark, [partial(csr.mapping, name) for name in csr.nodes])
+    return union_all(
+        mapping.select(F.lit(name).alias("node_type"), "csr_index", F.col("original_node_id").cast("string"))
+        for name, mapping in zip(csr.nodes, mappings)
+    )
+
+
+def encode_typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the edges of every type as unsorted index pairs, for tools that take a coordinate list."""
+    social = social_graph(spark, data_dir)
+    csr = to_csr(replace(social, edges={name: edges.select(*ENDS) for name, edges in social.edges.items()}))
+    entries = run_together(spark, [partial(csr.entries, name) for name in csr.edges])
+    return union_all(table.select(F.lit(name).alias("edge_type"), *CSR_ENDS) for name, table in zip(csr.edges, entries))
+
+
+def symmetrize_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every follow that is no loop in both directions, for tools that know only directed edge lists."""
+    return edge_operators.symmetrize(edge_operators.drop_self_loops(read_table(spark, data_dir, "edges_follows")))
+
+
 def build_row_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user row its index, its degree and its slice of the undirected adjacency array."""
     users, follows = follow_tables(spark, data_dir)

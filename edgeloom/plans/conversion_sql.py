@@ -89,6 +89,17 @@ FROM lineitem JOIN suppliers ON l_suppkey = s_suppkey JOIN parts ON l_partkey =
 WHERE l_suppkey <> l_partkey
 """
 
+CONVERT_WITHOUT_LOSS = """
+SELECT 'nodes_user' AS table_name, count(id) AS n_rows
+FROM (SELECT id FROM nodes_user UNION SELECT unnest([source, target]) FROM edges_follows
+      UNION SELECT source FROM edges_livesin UNION SELECT source FROM edges_likes)
+UNION ALL SELECT 'nodes_city', count(id) FROM (SELECT id FROM nodes_city UNION SELECT target FROM edges_livesin)
+UNION ALL SELECT 'nodes_topic', count(slug) FROM (SELECT slug FROM nodes_topic UNION SELECT target FROM edges_likes)
+UNION ALL SELECT 'indices_follows', count(source) FROM edges_follows WHERE target IS NOT NULL
+UNION ALL SELECT 'indices_livesin', count(source) FROM edges_livesin WHERE target IS NOT NULL
+UNION ALL SELECT 'indices_likes', count(source) FROM edges_likes WHERE target IS NOT NULL
+"""
+
 SCAN_BUNDLE_EDGES = f"""
 WITH {TYPED_ENTRIES}
 SELECT edge_type, source, target, since, weight, created_at, liked_on, stars, note
@@ -102,6 +113,15 @@ SELECT row_number() OVER (ORDER BY id, name, age, club) - 1 AS pos, id, name, ag
 FROM nodes_user
 """
 
+ASSIGN_DENSE_IDS = f"WITH {TYPED_ENTRIES} SELECT node_type, csr_index, id AS original_node_id FROM mappings"
+
+ENCODE_TYPED_EDGES = f"WITH {TYPED_ENTRIES} SELECT * FROM entries"
+
+SYMMETRIZE_EDGE_LIST = """
+SELECT unnest([source, target]) AS source, unnest([target, source]) AS target, since, weight, created_at
+FROM (SELECT * FROM edges_follows WHERE source <> target)
+"""
+
 BUILD_ROW_POINTERS = f"""
 WITH {UNDIRECTED_ENTRIES}, {slices("map_user", "both_ways")}
 SELECT csr_index, id AS original_node_id, degree, ptr_start, ptr_start + degree AS ptr_end FROM slices

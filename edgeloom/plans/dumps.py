@@ -62,7 +62,7 @@ def convert_snap_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     edges = _snap_edges(_snap_records(spark, data_dir))
     nodes = mentions(edges, "graph_id").select("graph_id", F.col("id").alias("original_node_id")).distinct()
     graphs = convert_collection(nodes, edges, "graph_id")
-    publish_tables({"mapping": graphs.mapping(), **graphs.arrays()}, output_folder(spark, out_dir))
+    publish_tables(graphs.tables(mapping=graphs.mapping()), output_folder(spark, out_dir))
     return graphs.slices.select("graph_id", "csr_index", "original_node_id", "degree", "ptr_start", "target_sum")
 
 
@@ -71,6 +71,6 @@ def convert_csv_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     nodes, edges = _csv_tables(_csv_records(spark, data_dir)).values()
     graphs = convert_collection(nodes.withColumnRenamed("id", "original_node_id"), edges, "graph_id")
     indexed = graphs.nodes.select("graph_id", "csr_index", F.col("original_node_id").alias("id"), "club")
-    publish_tables({"nodes": indexed, "mapping": graphs.mapping(), **graphs.arrays()}, output_folder(spark, out_dir))
+    publish_tables(graphs.tables(nodes=indexed, mapping=graphs.mapping()), output_folder(spark, out_dir))
     entries = decode_edges(graphs.entries, graphs.mapping(), graphs.mapping(), ["graph_id"], ["graph_id"])
     return entries.select("graph_id", "pos", *CSR_ENDS, *ENDS)

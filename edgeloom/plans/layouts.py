@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.components import largest_component
 from edgeloom.algorithms.topology import at_end, merge_parallel
-from edgeloom.functions.columns import if_finite
+from edgeloom.functions.columns import if_finite, union_all
 from edgeloom.model import ENDS, Graph
 from edgeloom.operators import reshape
 from edgeloom.operators.collection import convert_collection
@@ -25,6 +27,7 @@ from edgeloom.plans.dataset import (
     read_table,
     with_pos,
 )
+from edgeloom.session import run_together
 from edgeloom.sinks.arrays import add_reverse_arrays, write_shards
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.storage.publish import publish_table, publish_tables
@@ -59,7 +62,7 @@ def convert_club_subgraphs(spark: SparkSession, data_dir: str, out_dir: str | No
     placed = lookup_ends(pairs, at_end(members, "source"), at_end(members, "target"))
     inside = placed.where("source_club = target_club").select(F.col("source_club").alias("club"), *ENDS).distinct()
     clubs = convert_collection(members.withColumnRenamed("id", "original_node_id"), snapshot(inside).df, "club")
-    publish_tables({"mapping": clubs.mapping(), **clubs.arrays()}, output_folder(spark, out_dir))
+    publish_tables(clubs.tables(mapping=clubs.mapping()), output_folder(spark, out_dir))
     slices = clubs.slices.withColumnRenamed("original_node_id", "id")
     return slices.select("club", "csr_index", "id", "degree", "ptr_start", "target_sum")
 
@@ -72,7 +75,7 @@ def convert_quarterly_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     quarter = F.trunc(F.to_date("created_at"), "quarter")
     quarters = reshape.cumulative_snapshots(csr.entries("follows"), n_nodes, quarter, "quarter_start")
     mapping = by_position(csr.mapping("user"), "csr_index", n_nodes)
-    publish_tables({"mapping": mapping, **quarters.arrays()}, output_folder(spark, out_dir))
+    publish_tables({"mapping": mapping, **quarters.tables()}, output_folder(spark, out_dir))
     return quarters.slices.select("quarter_start", "csr_index", "degree", "ptr_start")
 
 
@@ -95,6 +98,19 @@ def reorder_nodes_by_degree(spark: SparkSession, data_dir: str, out_dir: str | N
     return renamed.join(users.drop("degree"), "id").select(*users.columns, "new_index", "ptr_start", "target_sum")
 
 
+def compare_node_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how small the undirected index array gets when users are numbered by id, and when hubs come first."""
+    graph = follow_topology(spark, data_dir, directed=False)
+    tables = follow_graph(snapshot(graph.degrees()).df, graph.links(), directed=False)
+
+    def measured(name: str, order: list[Column]) -> DataFrame:
+        entries = number_entries(to_csr(tables, node_orders={"user": order}).entries("follows"))
+        return reshape.gap_statistics(entries).select(F.lit(name).alias("node_order"), "*")
+
+    orders = {"id": [F.asc("id")], "degree": [F.desc("degree"), F.asc("id")]}
+    return union_all(run_together(spark, [partial(measured, *entry) for entry in orders.items()]))
+
+
 def shard_bundle_by_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 64
 ) -> DataFrame:
@@ -108,7 +124,7 @@ def contract_to_city_graph(spark: SparkSession, data_dir: str, out_dir: str | No
     cities = distinct_ids(read_table(spark, data_dir, "nodes_city")).toDF("target")
     addresses = lookup(read_table(spark, data_dir, "edges_livesin"), cities, ["target"], "semi")
     homes = snapshot(distinct_ids(addresses.select(*ENDS), home=F.min("target"))).df
-    between = reshape.contract(follow_topology(spark, data_dir, directed=True).arcs, homes)
+    between = reshape.merge_nodes(follow_topology(spark, data_dir, directed=True).arcs, homes)
     stored = publish_table(between, output_folder(spark, out_dir), "edges_city_follows")
     return stored.withColumnsRenamed({"source": "from_city", "target": "to_city", "n_sources": "n_followers"})
 

@@ -69,6 +69,21 @@ ranked AS (
 SELECT id, degree, old_index, csr_index AS new_index, ptr_start, target_sum FROM slices
 """
 
+COMPARE_NODE_ORDERS = f"""
+WITH {LINKS}, orders AS (SELECT unnest(['id', 'degree']) AS node_order),
+ranked AS (
+    SELECT node_order, id,
+           row_number() OVER (PARTITION BY node_order ORDER BY if(node_order = 'id', 0, -count(target)), id) AS i
+    FROM orders CROSS JOIN ids LEFT JOIN links ON source = id GROUP BY node_order, id),
+gaps AS (
+    SELECT a.node_order,
+           coalesce(b.i - lag(b.i) OVER (PARTITION BY a.node_order, a.i ORDER BY b.i), 2 * abs(b.i - a.i)) AS gap
+    FROM links JOIN ranked a ON a.id = source JOIN ranked b ON b.id = target AND b.node_order = a.node_order)
+SELECT node_order, count(gap) AS n_entries, avg(length(bin(gap))) AS mean_gap_bits,
+       CAST(sum(ceil(length(bin(gap)) / 7)) AS BIGINT) AS n_bytes
+FROM orders LEFT JOIN gaps USING (node_order) GROUP BY node_order
+"""
+
 SHARD_BUNDLE_BY_ENTRIES = f"""
 WITH {UNDIRECTED_ENTRIES},
 sharded AS MATERIALIZED (

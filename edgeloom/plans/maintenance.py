@@ -12,7 +12,7 @@ from edgeloom.model import CSR_ENDS, ENDS, Graph
 from edgeloom.operators.changes import ChangeKind, apply_changes, edge_differences, unusable_changes
 from edgeloom.operators.encode import to_csr
 from edgeloom.operators.nodes import append_indices, distinct_ids, node_order
-from edgeloom.operators.ordering import number_rows, top_within
+from edgeloom.operators.ordering import first_within, number_rows
 from edgeloom.plans.dataset import (
     FOLLOW_CHANGES,
     USER_CHANGES,
@@ -61,7 +61,7 @@ def upsert_user_nodes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the log into the stored users, who have one row per id, and list each with its origin."""
     folder = output_folder(spark, out_dir)
     rows = read_table(spark, data_dir, "nodes_user").select("id", *USER_CHANGES.values).dropna(subset=["id"])
-    users = _stored_copy(top_within(rows, ["id"], node_order(rows), 1).drop("rank"), folder, "nodes_user")
+    users = _stored_copy(first_within(rows, ["id"], node_order(rows)), folder, "nodes_user")
     merged = apply_changes(users, read_table(spark, data_dir, "graph_changes"), USER_CHANGES)
     return publish_table(merged, folder, "nodes_user")
 

@@ -47,7 +47,7 @@ def predict_topic_stars(spark: SparkSession, data_dir: str, cutoff: str = "2025-
 def learn_node_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a vector per user, publish them as the node table of the undirected bundle, and list it."""
     graph = follow_topology(spark, data_dir, directed=False)
-    csr = to_csr(follow_graph(embeddings.embed_nodes(graph), graph.links(), directed=False))
+    csr = to_csr(follow_graph(snapshot(embeddings.embed_nodes(graph)).df, graph.links(), directed=False))
     stored = write_csr(csr, output_folder(spark, out_dir)).nodes("user")
     return stored.select("id", F.col(POSITION).alias("csr_index"), "degree", "embedding")
 

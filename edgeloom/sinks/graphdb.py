@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions import manifest
-from edgeloom.functions.columns import first_match, key_of, named
+from edgeloom.functions.columns import first_match, free_name, key_of, named
 from edgeloom.model import POSITION, Graph
-from edgeloom.operators.edges import classify_edges, project_edges
+from edgeloom.operators.edges import edge_outcome, project_edges
 from edgeloom.operators.nodes import sort_nodes
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import lookup, lookup_ends
 from edgeloom.session import run_together
 from edgeloom.storage import files
 from edgeloom.storage.publish import Publication
@@ -35,17 +35,15 @@ def load_script(nodes: DataFrame, edges: DataFrame, single_file: bool) -> str:
 
 
 def _with_status(nodes: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
-    key = nodes.columns[0]
     numbered = sort_nodes(nodes)
     firsts = snapshot(numbered.groupBy(key_of(nodes)).agg(F.min(POSITION).alias("_first"))).df
     faults = {"null_key": key_of(nodes).isNull(), "duplicate_key": F.col(POSITION) != F.col("_first")}
-    node_status = first_match(faults, otherwise="loaded").alias("status")
-    keys = firsts.select(key_of(nodes), F.lit(1))
-    outcomes = classify_edges(edges, keys, keys, drop_loops=False)
-    edge_status = F.when(F.col("outcome") == "kept", "loaded").otherwise(F.col("outcome")).alias("status")
+    node_status = first_match(faults, otherwise="kept").alias("_status")
+    matched = lookup_ends(edges, firsts.toDF("source", "_from"), firsts.toDF("target", "_to"), "left")
+    edge_status = edge_outcome(edges, "_from", "_to", drop_loops=False).alias("_status")
     return {
-        "nodes": lookup(numbered, firsts, [key], "left").select(*map(named, nodes.columns), node_status),
-        "edges": snapshot(outcomes.select(*map(named, edges.columns), edge_status)).df,
+        "nodes": lookup(numbered, firsts, nodes.columns[:1], "left").select(*map(named, nodes.columns), node_status),
+        "edges": snapshot(matched.select(*map(named, edges.columns), edge_status)).df,
     }
 
 
@@ -60,8 +58,9 @@ def write_graphdb_import(graph: Graph, folder: str, single_file: bool = False) -
     nodes, edges = graph.only_tables()
     tables = {}
     for name, rows in _with_status(nodes, project_edges(edges)).items():
-        tables[name] = rows.where(F.col("status") == "loaded").drop("status")
-        tables[f"rejected_{name}"] = rows.where(F.col("status") != "loaded")
+        tables[name] = rows.where("_status = 'kept'").drop("_status")
+        rejected = rows.where("_status != 'kept'")
+        tables[f"rejected_{name}"] = rejected.withColumnRenamed("_status", free_name("status", rows.columns))
     publication = Publication(spark, folder, "import")
 
     def stage(name: str) -> None:

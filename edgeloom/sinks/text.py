@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,7 +12,7 @@ from edgeloom.functions.text import csv_quote
 from edgeloom.model import ENDS, Graph
 from edgeloom.operators.edges import has_null_end, project_edges
 from edgeloom.operators.ordering import ROW_BITS
-from edgeloom.session import run_together
+from edgeloom.session import literal_table, run_together
 from edgeloom.storage import files
 from edgeloom.storage.publish import Publication
 
@@ -32,14 +30,12 @@ def csv_record(table: DataFrame) -> Column:
 
 def _write_csv_parts(table: DataFrame, path: str, header_in_every_part: bool) -> None:
     # Spark's own CSV writer turns each LF inside a value into the record separator, so records are built here.
-    header = io.StringIO()
-    csv.writer(header).writerow(table.columns)
-    record = csv_record(table)
-    if header_in_every_part:
-        opens_part = F.monotonically_increasing_id() % (1 << ROW_BITS) == 0
-        record = F.concat(F.when(opens_part, header.getvalue()).otherwise(""), record)
-    if not _write_lines(table.select(record), path, CRLF) or not header_in_every_part:
-        files.write_text(table.sparkSession, files.join(path, HEADER_PIECE), header.getvalue())
+    header = F.concat_ws(",", *[csv_quote(F.lit(name)) for name in table.columns])
+    # Spark writes the first part even without rows. A null record makes it the bare header instead.
+    first_part = literal_table(table.sparkSession, [(None,)], "record string")
+    opens_part = F.monotonically_increasing_id() % (1 << ROW_BITS) == 0
+    line = F.concat_ws(CRLF, F.when(opens_part if header_in_every_part else F.isnull("record"), header), "record")
+    _write_lines(first_part.union(table.select(csv_record(table))).select(line), path, CRLF)
 
 
 def _write_lines(lines: DataFrame, path: str, line_end: str) -> int:

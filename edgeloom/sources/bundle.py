@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -163,6 +164,22 @@ def first_violations(bundle: Bundle, k: int = 5) -> DataFrame:
     return verify.first_violations(_key_checks(bundle), ["node_type"], k)
 
 
+def verify_arrays(bundle: Bundle) -> DataFrame:
+    """Check the pointers and targets of every edge type that can be decoded, and say whether it ``is_sound``."""
+    sizes = {name: bundle.mapping(name).count() for name in {end for ends in bundle.endpoints.values() for end in ends}}
+    rows = [(name, sizes[start], sizes[end]) for name, (start, end) in bundle.endpoints.items()]
+
+    def stacked(read: Callable[[str], DataFrame], value: str) -> DataFrame:
+        nothing = literal_table(bundle.spark, [], f"edge_type string, {POSITION} bigint, {value} bigint")
+        arrays = [read(name).select(F.lit(name).alias("edge_type"), POSITION, value) for name in bundle.endpoints]
+        return union_all([nothing, *arrays])
+
+    ends = literal_table(bundle.spark, rows, "edge_type string, n_sources bigint, n_targets bigint")
+    found = verify.check_arrays(stacked(bundle.indptr, "ptr"), stacked(bundle.indices, "target"), ends, ["edge_type"])
+    is_sound = "starts_at_zero AND ends_at_entries AND length_ok AND n_falls + n_unsorted + n_outside = 0"
+    return found.withColumn("is_sound", F.expr(is_sound))
+
+
 class Scan(NamedTuple):
     bundle: Bundle
     offset_status: dict[str, str]

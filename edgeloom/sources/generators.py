@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions import random
 from edgeloom.functions.columns import int_div
 from edgeloom.model import Graph
 from edgeloom.operators.edges import smaller_end_first
@@ -58,15 +57,16 @@ def kronecker_edges(
     """
     if len(weights) != 4 or min(weights) < 0 or not math.isclose(sum(weights), 1):
         raise ValueError("weights must be four probabilities that add up to 1")
-    low, middle, high, _ = accumulate(weights)
-    draws = [random.uniform("id", seed, bit).alias(f"draw_{bit}") for bit in range(levels)]
-    source = target = F.lit(0).cast("long")
-    for bit in range(levels):
-        draw = F.col(f"draw_{bit}")
-        source += (draw >= middle).cast("long") * (1 << bit)
-        target += (draw.between(low, middle) | (draw >= high)).cast("long") * (1 << bit)
-    drawn = numbers(spark, count).select(F.col("id").alias("edge_no"), *draws)
-    return drawn.select("edge_no", source.alias("source"), target.alias("target"))
+    # A 64-bit hash is uniform over the signed range, so each cumulative weight becomes a cut in that range.
+    low, middle, high = (f"{min(int(share * 2**64), 2**64 - 1) - 2**63}L" for share in accumulate(weights[:3]))
+    draws = [f"xxhash64({int(seed)}L, {bit}, id) AS draw_{bit}" for bit in range(levels)]
+
+    def bits_where(condition: str) -> str:
+        return " | ".join(["0L", *[f"if({condition.format(f'draw_{bit}')}, {1 << bit}L, 0L)" for bit in range(levels)]])
+
+    source, target = bits_where(f"{{0}} >= {middle}"), bits_where(f"{{0}} >= if({{0}} >= {middle}, {high}, {low})")
+    drawn = numbers(spark, count).selectExpr("id AS edge_no", *draws)
+    return drawn.selectExpr("edge_no", f"{source} AS source", f"{target} AS target")
 
 
 def kronecker_graph(spark: SparkSession, n: int = DEFAULT_SIZE, edge_factor: int = 2, seed: int = 42) -> Graph:

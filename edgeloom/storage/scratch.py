@@ -71,10 +71,11 @@ def snapshot(df: DataFrame, **aggregates: Column) -> Snapshot:
     return Snapshot(spark.read.schema(df.schema).parquet(folder.path), stats["rows"], stats, folder)
 
 
-def advance(previous: Snapshot, df: DataFrame, **aggregates: Column) -> Snapshot:
+def advance(previous: Snapshot | None, df: DataFrame, **aggregates: Column) -> Snapshot:
     """Store the next state of an iteration and free the one before it."""
     following = snapshot(df, **aggregates)
-    previous.discard()
+    if previous:
+        previous.discard()
     return following
 
 

@@ -20,7 +20,7 @@ from edgeloom.operators.changes import ChangeKind
 from edgeloom.operators.edges import drop_self_loops, edge_order, edge_outcome, mentions, symmetrize
 from edgeloom.operators.encode import encode_edges, mapping_at
 from edgeloom.operators.nodes import append_indices
-from edgeloom.operators.ordering import range_sorted, top_within
+from edgeloom.operators.ordering import first_within, range_sorted
 from edgeloom.operators.skew import lookup_ends
 from edgeloom.session import run_together
 from edgeloom.storage import files
@@ -65,7 +65,7 @@ class _KeyedAggregate(StreamJob):
 
     def __init__(self, aggregate: DataFrame, folder: str, table: str, key: list[str]):
         super().__init__(aggregate, folder)
-        self.table = self._log(table, aggregate.schema, lambda rows: top_within(rows, key, [F.desc(BATCH)], 1).drop("rank"))
+        self.table = self._log(table, aggregate.schema, lambda rows: first_within(rows, key, [F.desc(BATCH)]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.append(batch, batch_id):

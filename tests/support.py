@@ -5,13 +5,55 @@ from __future__ import annotations
 import importlib.util
 import math
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.model import POSITION
+from edgeloom.algorithms import two_hop
+from edgeloom.model import POSITION, Graph
+from edgeloom.operators import decode, ordering, reshape, skew
 from edgeloom.plans.registry import JOBS
+from edgeloom.session import literal_table
+
+STRAINED_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.SKEW_THRESHOLD_SETTING: "1k"}
+
+table = literal_table
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def tiny_blocks() -> Iterator[None]:
+    """Shrink the units that work is cut into, so that a few rows fill many of them."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_BLOCK_ROWS", 2)
+        patch.setattr(ordering, "GROUP_BLOCK_ROWS", 4)
+        patch.setattr(ordering, "SPAN_CHUNK", 3)
+        patch.setattr(decode, "CELL_ENTRIES", 4)
+        patch.setattr(reshape, "TILE_MEMBERS", 4)
+        patch.setattr(two_hop, "MAX_PATHS_PER_ARC", 2)
+        yield
+
+
+def plain_graph(spark: SparkSession, ids: Iterable, pairs: Iterable, directed: bool = True) -> Graph:
+    nodes = table(spark, [(node,) for node in ids], "id bigint")
+    return Graph.of(nodes, table(spark, pairs, "source bigint, target bigint"), directed)
+
+
+def joined_bytes(path: Path) -> bytes:
+    """A file, or the visible pieces of a folder joined in name order."""
+    pieces = sorted(path.glob("[!._]*")) if path.is_dir() else [path]
+    return b"".join(piece.read_bytes() for piece in pieces)
+
+
+def visible(folder: Path) -> list[str]:
+    return sorted(path.name for path in folder.glob("[!._]*"))
 
 
 def dataset(name: str) -> str:
