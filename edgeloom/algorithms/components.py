@@ -103,16 +103,21 @@ def _first_reachable(graph: Topology, phase: int, orders: int) -> Snapshot:
         .withColumn("forward", F.explode(F.lit([True, False])))
     )
     state = snapshot(starts.withColumns({"label": F.col("id"), "changed": F.lit(True)}), **changes)
-    for shortcuts in shortcuts_by_step(graph.over(graph.arcs.withColumn("length", F.lit(1.0)))):
-        if 2 * len(state.stats["busy"]) <= orders:
-            return replace(state, df=state.df.where(~F.col("order").isin(state.stats["busy"])))
-        labels = state.df.drop("changed")
-        news = broadcast_if_small(state.df.where("changed").drop("changed"), state.stats["changed"])
-        jumped = lookup(labels, labels.selectExpr(*lane, "id AS label", "label AS next"), [*lane, "label"])
-        offers = [jumped.selectExpr(*lane, "id", "label AS before", "next AS label")]
-        for route in (graph, *shortcuts):
-            offers += [route.send(news.where("forward")), route.reversed().send(news.where("NOT forward"))]
-        state = advance(state, union_all(offers).groupBy(*lane, "id").agg(*best), **changes)
+    with _both_ways(graph).pinned() as pinned:
+        for shortcuts in shortcuts_by_step(graph.over(graph.arcs.withColumn("length", F.lit(1.0)))):
+            if 2 * len(state.stats["busy"]) <= orders:
+                return replace(state, df=state.df.where(~F.col("order").isin(state.stats["busy"])))
+            labels = state.df.drop("changed")
+            news = broadcast_if_small(state.df.where("changed").drop("changed"), state.stats["changed"])
+            jumped = lookup(labels, labels.selectExpr(*lane, "id AS label", "label AS next"), [*lane, "label"])
+            offers = [route.send(news).where("forward = ahead") for route in (pinned, *map(_both_ways, shortcuts))]
+            offers.append(jumped.selectExpr(*lane, "id", "label AS before", "next AS label"))
+            state = advance(state, union_all(offers).groupBy(*lane, "id").agg(*best), **changes)
+
+
+def _both_ways(graph: Topology) -> Topology:
+    doubled = "stack(2, source, target, true, target, source, false) AS (source, target, ahead)"
+    return graph.over(graph.arcs.selectExpr(doubled))
 
 
 def strong_components(graph: Topology) -> DataFrame:
@@ -128,7 +133,7 @@ def strong_components(graph: Topology) -> DataFrame:
     for phase in count():
         if not remaining.rows:
             return _components(graph, settled)
-        rest = graph.over(remaining.df)
+        rest = replace(graph.over(remaining.df), n_arcs=remaining.rows)
         labels = _first_reachable(rest, phase, min(MAX_ORDERS, max(graph.n_arcs, MIN_STEP_ARCS) // remaining.rows))
         per_order = labels.df.groupBy("id", "order").agg(
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("root"),

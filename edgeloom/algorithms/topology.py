@@ -20,8 +20,8 @@ from edgeloom.operators.edges import (
     symmetrize,
 )
 from edgeloom.operators.nodes import distinct_ids
+from edgeloom.operators.ordering import block_layout
 from edgeloom.operators.skew import HotKeys, find_hubs, lookup, lookup_ends, with_lanes
-from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
 
@@ -82,7 +82,8 @@ class Topology:
         """
         key = ["source", "_lane"] if self.hubs else ["source"]
         laned = with_lanes(self.arcs, ["source"], self.hubs)
-        cached = laned.repartition(shuffle_partitions(laned.sparkSession), *key).sortWithinPartitions(*key).persist()
+        _, partitions = block_layout(laned.sparkSession, self.n_arcs)
+        cached = laned.repartition(partitions, *key).sortWithinPartitions(*key).persist()
         try:
             # The planner trusts the layout of a cached table only once it is filled.
             cached.count()

@@ -1,9 +1,10 @@
 """Each node's best candidates two hops away, exactly, without listing the paths through hubs.
 
 A middle node with i ways in and o ways out lies on i * o paths. They are listed only where that product is
-within a constant factor of i + o. What the other middles, the hubs, offer is the same for many nodes, so it
-is scored once as a *shared list*. A node reads only the head of its shared lists, and looks up in them the
-candidates that it found elsewhere. No candidate further down can outrank those in the head.
+within a constant factor of both i + o and the size of the graph. What the other middles, the hubs, offer is
+the same for many nodes, so it is scored once as a *shared list*. A node reads only the head of its shared
+lists, and looks up in them the candidates that it found elsewhere. No other candidate further down can
+outrank those in the head.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def top_two_hop(
     offers = graph.arcs.select(*ENDS, "score").toDF("middle", "candidate", "score")
     ways = union_all([first, offers]).groupBy("middle").agg(F.count("id"), F.count("candidate"))
     ways_in, ways_out = F.col("ways_in").cast("double"), F.col("ways_out")
-    is_hub = ways_in * ways_out > MAX_PATHS_PER_ARC * (ways_in + ways_out)
+    is_hub = ways_in * ways_out > F.least(MAX_PATHS_PER_ARC * (ways_in + ways_out), F.lit(4 * graph.n_arcs))
     middles = snapshot(ways.toDF("middle", "ways_in", "ways_out"), hubs=F.count_if(is_hub))
     owners = middles.df.where(ways_out > 0).select(F.col("middle").alias("id"), (ways_out + 1 + k).alias("depth"))
 

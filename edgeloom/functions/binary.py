@@ -10,6 +10,8 @@ import re
 import struct
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ DIRECTED, HAS_NODE_VALUES, HAS_EDGE_VALUES = 1, 2, 4
 SECTIONS = ("header", "node", "node_names", "node_values", "edge", "edge_names", "edge_values")
 WORD_BYTES = 4
 MAX_UNSIGNED = 2**32 - 1
+BATCHES_PER_PIECE = 100
 
 
 def pack_names(names: Sequence[str]) -> bytes:
@@ -33,9 +36,9 @@ def pack_names(names: Sequence[str]) -> bytes:
     return struct.pack("<I", len(encoded)) + b"".join(struct.pack("<I", len(name)) + name for name in encoded)
 
 
-def piece_name(section: str, part: int = 0) -> str:
+def piece_name(section: str, partition: int = 0, piece: int = 0) -> str:
     """Pieces are named so that they join to the file in name order."""
-    return f"{SECTIONS.index(section)}-{section}-{part:07d}.bin"
+    return f"{SECTIONS.index(section)}-{section}-{partition:07d}-{piece:05d}.bin"
 
 
 def _words(numbers: pa.Array) -> pa.Array:
@@ -60,25 +63,28 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_pieces(batches: Iterator[pa.RecordBatch], folder: str, widths: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Write a sorted partition as one piece per section, each from the next ``widths[section]`` columns.
+    """Write a sorted partition as pieces of each section, each from the next ``widths[section]`` columns.
 
-    A piece gets its name only once it is whole, and a retried task writes the same bytes under the same
-    name. Yields the partition's row count.
+    A piece gets its name only once it is whole, and a retried task, which would write the same bytes,
+    leaves it in place. Yields the partition's row count.
     """
     system, root = _locate(folder)
     system.create_dir(root)
     task = TaskContext.get()
-    drafts = {section: f"{root}/_{section}-attempt-{task.taskAttemptId()}" for section in widths}
-    streams = {section: system.open_output_stream(path, compression=None) for section, path in drafts.items()}
+    drafts = {section: f"{root}/.{section}-attempt-{task.taskAttemptId()}" for section in widths}
     rows = 0
-    for batch in batches:
-        rows += batch.num_rows
-        columns = iter(batch.columns)
-        for section, width in widths.items():
-            streams[section].write(_pack_rows([next(columns) for _ in range(width)]))
-    for section, stream in streams.items():
-        stream.close()
-        system.move(drafts[section], f"{root}/{piece_name(section, task.partitionId())}")
+    for piece, numbered in groupby(enumerate(batches), key=lambda entry: entry[0] // BATCHES_PER_PIECE):
+        with ExitStack() as opened:
+            streams = {name: opened.enter_context(system.open_output_stream(path)) for name, path in drafts.items()}
+            for _, batch in numbered:
+                rows += batch.num_rows
+                columns = iter(batch.columns)
+                for section, width in widths.items():
+                    streams[section].write(_pack_rows(list(islice(columns, width))))
+        for section, draft in drafts.items():
+            path = f"{root}/{piece_name(section, task.partitionId(), piece)}"
+            if not system.get_file_info(path).is_file:
+                system.move(draft, path)
     yield pa.record_batch({"rows": pa.array([rows], pa.int64())})
 
 

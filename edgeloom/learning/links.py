@@ -51,7 +51,7 @@ def predict_links(known: Topology, k: int = 10) -> DataFrame:
     """
     contacts = Topology.of(known.nodes, known.arcs, directed=False)
     model = fit_link_model(known, contacts)
-    introductions = known.send(model.closure).select("source", F.col("id").alias("target"), F.col("rate").alias("score"))
+    introductions = known.send(model.closure).selectExpr("source", "id AS target", "rate AS score")
     answers = known.arcs.select("target", "source", F.lit(model.reciprocity)).toDF("id", "candidate", "score")
     scored = known.over(snapshot(introductions).df)
     return top_two_hop(scored, k, first_hops=contacts.arcs, bonuses=answers, priors=model.popularity)

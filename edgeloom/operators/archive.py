@@ -149,10 +149,10 @@ class Archive:
         indices = self.indices.where(F.col("edge_type") == edge_type).drop("edge_type")
         is_sound = F.col("reason") == "sound"
         sizes = {name: F.sum(F.when(is_sound, F.col(name))) for name in ("n_nodes", "n_edges")}
-        judged = snapshot(self._judge(mapping, indptr, indices), **sizes)
-        n_nodes, n_edges = (judged.stats[name] or 0 for name in sizes)
+        assessed = snapshot(self._assess(mapping, indptr, indices), **sizes)
+        n_nodes, n_edges = (assessed.stats[name] or 0 for name in sizes)
 
-        ranked = number_rows(judged.df.where(is_sound), BUNDLE, "rank")
+        ranked = number_rows(assessed.df.where(is_sound), BUNDLE, "rank")
         shifts = running_total(ranked.df, "rank", "n_nodes", "first_node", ranked.rows)
         shifts = running_total(shifts, "rank", "n_edges", "first_entry", ranked.rows, summands=ranked.df)
         shifts = snapshot(shifts.select("bundle_id", "first_node", "first_entry")).df
@@ -170,10 +170,10 @@ class Archive:
             shifted(indices, _pos="first_entry", target="first_node").drop("bundle_id"),
             n_nodes,
             n_edges,
-            judged.df.where(~is_sound).select("bundle_id", "reason"),
+            assessed.df.where(~is_sound).select("bundle_id", "reason"),
         )
 
-    def _judge(self, mapping: DataFrame, indptr: DataFrame, indices: DataFrame) -> DataFrame:
+    def _assess(self, mapping: DataFrame, indptr: DataFrame, indices: DataFrame) -> DataFrame:
         listed = union_all(table.select("bundle_id") for table in (self.keys, self.indptr, self.indices)).distinct()
         nodes = mapping.groupBy("bundle_id").agg(F.count("*").alias("n_nodes"))
         entries = indices.groupBy("bundle_id").agg(

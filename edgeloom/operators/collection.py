@@ -43,19 +43,22 @@ class CsrCollection:
     def mapping(self) -> DataFrame:
         return self.nodes.select(self.group, "csr_index", "original_node_id")
 
-    def tables(self, **per_node: DataFrame) -> dict[str, DataFrame]:
-        """``indptr``, ``indices``, ``metadata`` and the given tables of nodes, each in the order to store it in."""
+    def tables(self, graphs: DataFrame | None = None, **per_node: DataFrame) -> dict[str, DataFrame]:
+        """``indptr``, ``indices``, ``metadata`` and the given tables of nodes, each in the order to store it in.
+
+        ``graphs`` is any table that mentions every group; it gives those without nodes their empty arrays.
+        """
         group = self.group
-        zeros = self.slices.where(F.col("csr_index") == 0).select(group, "csr_index", "ptr_start")
+        listed = (self.slices if graphs is None else graphs).select(group).distinct()
         ends = self.slices.select(group, F.col("csr_index") + 1, F.col("ptr_start") + F.col("degree"))
+        indptr = listed.select(group, F.lit(0).alias("pos"), F.lit(0).alias("ptr")).union(ends)
         indices = as_indices(self.entries).orderBy(group, "pos")
+        sizes = self.slices.groupBy(group).agg(F.count("*").alias("n_nodes"), F.sum("degree").alias("n_edges"))
         return {
             **{name: table.orderBy(group, "csr_index") for name, table in per_node.items()},
-            "indptr": zeros.union(ends).toDF(group, "pos", "ptr").orderBy(group, "pos"),
+            "indptr": indptr.orderBy(group, "pos"),
             "indices": indices.select(group, "pos", *map(named, other_columns(indices, group, "pos"))),
-            "metadata": self.slices.groupBy(group).agg(
-                F.count("*").alias("n_nodes"), F.sum("degree").alias("n_edges"), F.lit(self.directed).alias("directed")
-            ),
+            "metadata": listed.join(sizes, group, "left").fillna(0).withColumn("directed", F.lit(self.directed)),
         }
 
 

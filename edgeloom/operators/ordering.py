@@ -62,7 +62,7 @@ def number_within(
     numbered = number_rows(df, [*groups, *order], name).df
     if not groups:
         return numbered
-    firsts = numbered.groupBy(*groups).agg(F.min(name).alias("_first"))
+    firsts = snapshot(numbered.groupBy(*groups).agg(F.min(name).alias("_first"))).df
     return lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 

@@ -10,7 +10,7 @@ from edgeloom.functions.columns import int_div
 from edgeloom.model import CSR_ENDS, ENDS, POSITION
 from edgeloom.operators.collection import CsrCollection
 from edgeloom.operators.edges import reverse_edges
-from edgeloom.operators.skew import lookup, lookup_ends
+from edgeloom.operators.skew import broadcast_if_small, lookup, lookup_ends
 from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
@@ -25,7 +25,7 @@ def transpose(entries: DataFrame) -> DataFrame:
 
 def cumulative_snapshots(entries: DataFrame, n_nodes: int, period: Column, name: str) -> CsrCollection:
     """One directed graph per period that has entries, each holding all entries up to its end."""
-    dated = entries.select(*CSR_ENDS, period.alias("_since")).dropna()
+    dated = entries.withColumn("_since", period).where(F.isnotnull("_since"))
     periods = sorted(value for (value,) in dated.select("_since").distinct().take(MAX_SNAPSHOTS + 1))
     if len(periods) > MAX_SNAPSHOTS:
         raise ValueError(f"The entries span more than {MAX_SNAPSHOTS} periods; choose longer ones")
@@ -40,7 +40,7 @@ def with_shards(entries: DataFrame, n_entries: int, shards: int) -> DataFrame:
     return entries.withColumn("shard", int_div(F.col(POSITION) * shards, max(n_entries, 1)).cast("int"))
 
 
-def shard_index(sharded: DataFrame) -> DataFrame:
+def shard_index(sharded: DataFrame, shards: int) -> DataFrame:
     """Per shard, its positions, its range of sources, and how many distinct targets lie outside that range."""
     extents = sharded.groupBy("shard").agg(
         F.min(POSITION).alias("first_pos"),
@@ -50,8 +50,7 @@ def shard_index(sharded: DataFrame) -> DataFrame:
     )
     is_remote = ~F.col("csr_target").between(F.col("first_source"), F.col("last_source"))
     targets = sharded.select("shard", "csr_target").distinct()
-    # The extents have one row per shard.
-    counted = targets.join(F.broadcast(extents), "shard").groupBy(*extents.columns)
+    counted = targets.join(broadcast_if_small(extents, shards), "shard").groupBy(*extents.columns)
     return counted.agg(F.count_if(is_remote).alias("n_remote_targets"))
 
 

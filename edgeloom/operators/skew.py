@@ -25,7 +25,9 @@ SKEW_THRESHOLD_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdIn
 FIELD_BYTES = 8
 SHUFFLE_BYTES_PER_FILE_BYTE = 8
 SAMPLE_BYTES_PER_PARTITION = 32 << 10
+SAMPLE_SHARE_WITHOUT_FILES = 0.01
 MIN_SAMPLE_HITS = 20
+LANES_PER_PARTITION = 4
 FILES_TO_MEASURE = 16
 
 
@@ -49,24 +51,23 @@ def _estimated_file_bytes(df: DataFrame) -> float:
 def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
     """Find, in one sampled pass, the values of any of ``keys`` that would fill over half a shuffle partition.
 
-    Files too small to overload a task are not sampled. Neither is input that doesn't come from files and
-    whose size is unknown; adaptive execution splits its skewed partitions.
+    Files too small to overload a task are not sampled at all.
     """
     spark = df.sparkSession
     size = _estimated_file_bytes(df)
-    if size * SHUFFLE_BYTES_PER_FILE_BYTE <= byte_setting(spark, SKEW_THRESHOLD_SETTING):
+    if 0 < size * SHUFFLE_BYTES_PER_FILE_BYTE <= byte_setting(spark, SKEW_THRESHOLD_SETTING):
         return {}
     partitions = shuffle_partitions(spark)
     hashes = df.select(F.array(*[F.xxhash64(*map(named, key)) for key in keys]).alias("keys"))
-    sample = hashes.sample(min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size), seed=0)
-    counts = sample.select(F.explode("keys").alias("key")).rollup("key").count()
+    share = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size) if size else SAMPLE_SHARE_WITHOUT_FILES
+    counts = hashes.sample(share, seed=0).select(F.explode("keys").alias("key")).rollup("key").count()
     frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count"))
     hits = dict(frequent.take(2 * partitions * len(keys) + 1))
-    lane_rows = hits.pop(None, 0) / len(keys) / partitions / 2
+    partition_rows = hits.pop(None, 0) / len(keys) / partitions
     hot = defaultdict(list)
     for key, count in hits.items():
-        if count > lane_rows:
-            hot[2 ** math.ceil(math.log2(count / lane_rows) + 1)].append(key)
+        if count > partition_rows / 2:
+            hot[2 ** math.ceil(math.log2(LANES_PER_PARTITION * count / partition_rows))].append(key)
     return dict(hot)
 
 

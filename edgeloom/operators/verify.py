@@ -36,7 +36,7 @@ def count_violations(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def offset_status(counts: DataFrame, groups: Sequence[str], has_mapping: Column) -> DataFrame:
-    """Judge each node table. Violations are reported only where the two lengths agree."""
+    """Give each node table a ``status``. Violations are reported only where the two lengths agree."""
     same_length = F.col("n_rows") == F.col("n_mapped")
     faults = {"no_mapping": ~has_mapping, "length_mismatch": ~same_length, "violated": F.col("n_violations") > 0}
     violations = F.when(has_mapping & same_length, F.col("n_violations")).alias("n_violations")

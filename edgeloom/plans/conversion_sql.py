@@ -7,8 +7,8 @@ WITH {TYPED_ENTRIES},
 places AS (SELECT csr_index AS pos FROM map_user UNION ALL SELECT count(*) FROM map_user),
 steps AS (
     SELECT t.edge_type, pos, count(e.csr_source) AS step
-    FROM edge_types t CROSS JOIN places LEFT JOIN entries e ON e.edge_type = t.edge_type AND e.csr_source + 1 = pos
-    GROUP BY ALL)
+    FROM (SELECT unnest(['follows', 'livesin', 'likes']) AS edge_type, pos FROM places) t
+    LEFT JOIN entries e ON e.edge_type = t.edge_type AND e.csr_source + 1 = pos GROUP BY ALL)
 SELECT 'mapping_' || node_type AS array_name, csr_index AS pos, id AS value FROM mappings
 UNION ALL
 SELECT 'indptr_' || edge_type, pos, CAST(sum(step) OVER (PARTITION BY edge_type ORDER BY pos) AS VARCHAR) FROM steps

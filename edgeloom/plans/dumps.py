@@ -15,14 +15,6 @@ from edgeloom.storage.publish import publish_tables
 from edgeloom.storage.scratch import snapshot
 
 
-def _snap_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(parse_snap_lines(read_table(spark, data_dir, "dump_lines"))).df
-
-
-def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(parse_csv_lines(read_table(spark, data_dir, "dump_lines"))).df
-
-
 def _snap_edges(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") == "ok").select("graph_id", *ENDS)
 
@@ -38,7 +30,7 @@ def _csv_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 def import_snap_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the SNAP dumps into the tables ``edges`` and ``quarantine``, and list every line's outcome."""
-    records = _snap_records(spark, data_dir)
+    records = snapshot(parse_snap_lines(read_table(spark, data_dir, "dump_lines"))).df
     quarantine = records.where(F.col("status") != "ok").drop(*ENDS)
     publish_tables({"edges": _snap_edges(records), "quarantine": quarantine}, output_folder(spark, out_dir))
     return records.drop("line")
@@ -51,7 +43,7 @@ def check_snap_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_csv_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the CSV dumps into ``nodes``, ``edges`` and ``quarantine``, and list every record's outcome."""
-    records = _csv_records(spark, data_dir)
+    records = snapshot(parse_csv_lines(read_table(spark, data_dir, "dump_lines"))).df
     quarantine = records.where(F.col("status") != "ok").drop("first_id", "target", "club")
     publish_tables({**_csv_tables(records), "quarantine": quarantine}, output_folder(spark, out_dir))
     return records.drop("line")
@@ -59,18 +51,20 @@ def import_csv_graphs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def convert_snap_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every SNAP dump, whose nodes are the ids its edges mention, and sum up each node's slice."""
-    edges = _snap_edges(_snap_records(spark, data_dir))
+    lines = read_table(spark, data_dir, "dump_lines").where(F.col("file_kind") == "snap")
+    edges = snapshot(_snap_edges(parse_snap_lines(lines))).df
     nodes = mentions(edges, "graph_id").select("graph_id", F.col("id").alias("original_node_id")).distinct()
     graphs = convert_collection(nodes, edges, "graph_id")
-    publish_tables(graphs.tables(mapping=graphs.mapping()), output_folder(spark, out_dir))
+    publish_tables(graphs.tables(lines, mapping=graphs.mapping()), output_folder(spark, out_dir))
     return graphs.slices.select("graph_id", "csr_index", "original_node_id", "degree", "ptr_start", "target_sum")
 
 
 def convert_csv_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every pair of node and edge CSV dumps to undirected arrays, and list the entries with their ids."""
-    nodes, edges = _csv_tables(_csv_records(spark, data_dir)).values()
+    lines = read_table(spark, data_dir, "dump_lines").where(F.col("file_kind").isin("nodes_csv", "edges_csv"))
+    nodes, edges = _csv_tables(snapshot(parse_csv_lines(lines).drop("line")).df).values()
     graphs = convert_collection(nodes.withColumnRenamed("id", "original_node_id"), edges, "graph_id")
     indexed = graphs.nodes.select("graph_id", "csr_index", F.col("original_node_id").alias("id"), "club")
-    publish_tables(graphs.tables(nodes=indexed, mapping=graphs.mapping()), output_folder(spark, out_dir))
+    publish_tables(graphs.tables(lines, nodes=indexed, mapping=graphs.mapping()), output_folder(spark, out_dir))
     entries = decode_edges(graphs.entries, graphs.mapping(), graphs.mapping(), ["graph_id"], ["graph_id"])
     return entries.select("graph_id", "pos", *CSR_ENDS, *ENDS)

@@ -48,7 +48,7 @@ dated AS (
     WHERE created_at IS NOT NULL)
 SELECT *, {sum_before("degree", "PARTITION BY quarter_start ORDER BY csr_index")} AS ptr_start
 FROM (SELECT quarter_start, csr_index, count(csr_source) AS degree
-      FROM (SELECT DISTINCT made_in AS quarter_start FROM dated) CROSS JOIN map_user
+      FROM (SELECT unnest((SELECT list(DISTINCT made_in) FROM dated)) AS quarter_start, csr_index FROM map_user)
       LEFT JOIN dated ON csr_source = csr_index AND made_in <= quarter_start GROUP BY ALL)
 """
 
@@ -74,7 +74,8 @@ WITH {LINKS}, orders AS (SELECT unnest(['id', 'degree']) AS node_order),
 ranked AS (
     SELECT node_order, id,
            row_number() OVER (PARTITION BY node_order ORDER BY if(node_order = 'id', 0, -count(target)), id) AS i
-    FROM orders CROSS JOIN ids LEFT JOIN links ON source = id GROUP BY node_order, id),
+    FROM (SELECT unnest(['id', 'degree']) AS node_order, id FROM ids) LEFT JOIN links ON source = id
+    GROUP BY node_order, id),
 gaps AS (
     SELECT a.node_order,
            coalesce(b.i - lag(b.i) OVER (PARTITION BY a.node_order, a.i ORDER BY b.i), 2 * abs(b.i - a.i)) AS gap

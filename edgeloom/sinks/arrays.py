@@ -65,7 +65,7 @@ def write_shards(entries: DataFrame, n_entries: int, shards: int, folder: str) -
     publication = Publication(spark, folder, "shards")
     writes = [
         partial(publication.stage, "shards.parquet", in_order.write.partitionBy("shard").parquet),
-        partial(publication.stage_tables, {"shard_index": shard_index(sharded)}),
+        partial(publication.stage_tables, {"shard_index": shard_index(sharded, shards)}),
     ]
     run_together(spark, writes)
     publication.commit()

@@ -23,7 +23,7 @@ def read_ordered(spark: SparkSession, path: str) -> OrderedTable:
     """Read a file or a folder of parts, with each row's stored position as a leading ``_pos`` column.
 
     Spark splits and reorders files as it likes, so the position is rebuilt from the row's index in its
-    file plus the rows of the files before it. Only one count per file is collected and broadcast.
+    file plus the rows of the files before it. Only one count per file is collected.
     """
     table = spark.read.parquet(path)
     origin = table.metadataColumn("_metadata")
@@ -32,6 +32,6 @@ def read_ordered(spark: SparkSession, path: str) -> OrderedTable:
     if len(counts) > 1:
         names = sorted(counts, key=files.part_order)
         firsts = zip(names, accumulate((counts[name] for name in names), initial=0))
-        offsets = F.broadcast(literal_table(spark, firsts, "_file string, _first bigint"))
+        offsets = literal_table(spark, firsts, "_file string, _first bigint")
         located = located.join(offsets, "_file").withColumn(POSITION, F.col(POSITION) + F.col("_first"))
     return OrderedTable(located.select(POSITION, *map(named, table.columns)), sum(counts.values()))

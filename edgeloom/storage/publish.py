@@ -105,7 +105,7 @@ def finish_commit(spark: SparkSession, folder: str, name: str) -> None:
             files.move(spark, path, files.join(committed, "old", entry))
     for entry in waiting:
         files.move(spark, unmoved[entry], files.join(folder, entry))
-    label = f"{name}.replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+    label = f"{name}.published-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
     files.move(spark, committed, files.join(folder, VERSIONS_FOLDER, files.unique_name(label)))
 
 

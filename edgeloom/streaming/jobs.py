@@ -116,12 +116,12 @@ class DailyGrowth(StreamJob):
         return counts.groupBy("day").agg(*totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = snapshot(batch).df
+        rows = snapshot(batch.groupBy(*ENDS, "day").agg(F.count("*").alias("n_rows"))).df
         known = self.sightings.read(before=batch_id).join(rows, list(ENDS), "semi").withColumnRenamed("day", "before")
         pairs = union_all([rows, known]).groupBy(*ENDS).agg(F.min("day").alias("day"), F.min("before").alias("before"))
         earlier = snapshot(pairs.where(F.isnull("before") | (F.col("day") < F.col("before")))).df
         moves = earlier.selectExpr("stack(2, day, 1, before, -1) AS (day, n_new_pairs)").dropna()
-        counts = self._add_up(union_all([rows.select("day", F.lit(1).alias("n_rows")), moves]))
+        counts = self._add_up(union_all([rows, moves]))
         writes = [(self.sightings, earlier.drop("before")), (self.days, counts)]
         run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes])
 

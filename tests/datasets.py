@@ -25,6 +25,7 @@ ALL_SCHEMAS = SCHEMAS | {
 HUB = 77
 TEXTS = [None, "", " ", "Oak", "oak", "Oak ", 'a, "b"', "a\nb", "a\r\nb", "a\r", "back\\", "é", "￮", "\U0001d11e"]
 WEIGHTS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1e39, 0.1, 0.5, 1.0, 2.5, 3.0, 7.25]
+AGES = [None, -1, 0, 30, 150, 2**31]
 ID_TEXTS = ["1", "2", "3", "4", "-5", "007", "-0", "9223372036854775807"]
 BAD_ID_TEXTS = ["9223372036854775808", "+1", "1.0", "x", "٣", "", "-", "1e3", "#", "1 ", "1\x0b"]
 
@@ -74,7 +75,7 @@ def _social_graph(draw: random.Random) -> dict[str, list[tuple]]:
     changes = [change(3 * number) for number in range(120)]
     topic = "title", 1, 0.5, True, date(2025, 1, 1), Decimal("1.25"), b"\0\xff", ["a", None], {"lat": 1.0, "lon": None}
     return {
-        "nodes_user": [(node, pick(TEXTS), pick([None, -1, 0, 30, 150, 2**31]), pick(TEXTS), bag()) for node in user_ids],
+        "nodes_user": [(node, pick(TEXTS), pick(AGES), pick(TEXTS), bag()) for node in user_ids],
         "nodes_city": [(city, pick(TEXTS), None) for city in (5, 500, 600, 600, 700, None)],
         "nodes_topic": [(slug, *pick([topic, ()])) for slug in [*slugs, "oak"]],
         "edges_follows": [follow(*pair) for pair in pairs] + [follow(5, HUB)] * 60,

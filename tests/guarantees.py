@@ -247,7 +247,8 @@ def clubs_beat_the_commonest_one(data: Input, rows: list[Row]) -> None:
 
 
 def _split_arcs(data: Input) -> tuple[brute_force.Adjacency, brute_force.Adjacency]:
-    dated = data.rows("SELECT source, target, min(created_at) FROM edges_follows WHERE created_at NOT NULL GROUP BY ALL")
+    dated = data.rows("SELECT source, target, min(created_at) FROM edges_follows GROUP BY ALL")
+    dated = [arc for arc in dated if arc[2] is not None]
     earlier = {arc[:2] for arc in dated if arc[2] < datetime(2025, 10, 1)}
     later = {arc[:2] for arc in dated} - earlier
     return brute_force.adjacency(data.ids, earlier), brute_force.adjacency(data.ids, later)

@@ -84,7 +84,8 @@ def test_a_long_tail_leaves_the_core_at_once(spark, writes, monkeypatch):
 def test_betweenness_from_every_node_is_exact(spark, monkeypatch):
     monkeypatch.setattr(paths, "ROOTS_PER_SWEEP", 8)
     graph, plain = topology(spark, random_pairs(12, 45), directed=True)
-    assert_same_rows(paths.estimate_betweenness(graph), [(n, float(b)) for n, b in brute_force.betweenness(plain).items()])
+    exact = [(node, float(share)) for node, share in brute_force.betweenness(plain).items()]
+    assert_same_rows(paths.estimate_betweenness(graph), exact)
 
 
 def test_loosely_joined_cliques_become_communities(spark):

@@ -64,12 +64,12 @@ def test_malformed_lines_are_quarantined_with_their_text(run):
 
 
 def test_the_arrays_of_many_graphs_are_stored_in_order(run):
-    lines = [(2, "snap", 1, "5 5"), (1, "snap", 1, "30 10"), (1, "snap", 2, "10 20")]
+    lines = [(2, "snap", 1, "5 5"), (1, "snap", 1, "30 10"), (1, "snap", 2, "10 20"), (3, "snap", 1, "# empty")]
     output = run("convert_snap_dumps", dump_lines=lines)
     assert stored(output, "mapping") == [(1, 0, 10), (1, 1, 20), (1, 2, 30), (2, 0, 5)]
-    assert stored(output, "indptr") == [(1, 0, 0), (1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 0, 0), (2, 1, 0)]
+    assert stored(output, "indptr") == [(1, 0, 0), (1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 0, 0), (2, 1, 0), (3, 0, 0)]
     assert stored(output, "indices") == [(1, 0, 1), (1, 1, 2), (1, 2, 0), (1, 3, 0)]
-    assert_same_rows(stored(output, "metadata"), [(1, 3, 4, False), (2, 1, 0, False)])
+    assert_same_rows(stored(output, "metadata"), [(1, 3, 4, False), (2, 1, 0, False), (3, 0, 0, False)])
 
 
 def test_bundles_that_cannot_be_merged_are_reported(run):
