@@ -58,7 +58,7 @@ def _move_nodes(level: Topology, state: DataFrame, total_volume: int, *seed: int
     return choices.groupBy("id").agg(F.max("volume").alias("volume"), chosen.alias("community"))
 
 
-def _contract(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topology, float]:
+def _coarsen(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topology, float]:
     """The graph of the communities, and their modularity."""
     volumes = state.df.groupBy(F.col("community").alias("id")).agg(F.sum("volume").alias("volume"))
     nodes = snapshot(volumes, expected=F.sum(F.pow(F.col("volume") / total_volume, 2)))
@@ -85,7 +85,7 @@ def modularity_communities(graph: Topology, min_gain: float = 0.02, seed: int =
             for step in range(MOVES_PER_LEVEL):
                 state = advance(state, _move_nodes(pinned, members, graph.n_arcs, seed, depth, step))
                 members = state.df
-        level, modularity = _contract(level, state, graph.n_arcs)
+        level, modularity = _coarsen(level, state, graph.n_arcs)
         gain = modularity - best
         if gain > 0:
             merged = lookup(assignment, state.df.select("id", "community").toDF("community", "merged"), ["community"])

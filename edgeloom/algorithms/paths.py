@@ -1,24 +1,17 @@
-"""Shortest paths from one root, and betweenness from sampled roots."""
+"""Shortest paths and breadth-first search."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.chains import shortcuts_by_step
-from edgeloom.algorithms.topology import Topology, sum_by_id
-from edgeloom.functions import random
+from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.skew import broadcast_if_small
-from edgeloom.session import literal_table
 from edgeloom.storage.scratch import advance, snapshot
 
-ROOTS_PER_SWEEP = 32
-
 # Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
 FLOAT_NOISE = 1e-13
 
@@ -60,63 +53,3 @@ def breadth_first_tree(graph: Topology, roots: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.min("distance").cast("int").alias("hops"), F.min("source").alias("parent"))
     )
-
-
-def _count_paths(graph: Topology, roots: list[int], counts: list[str]) -> list[Snapshot]:
-    """Per distance, the nodes it holds and their number of shortest paths from each root, null for other roots.
-
-    The bits of ``seen`` tell which roots have reached a node, and those of ``fresh`` which just did.
-    """
-    starts = [
-        (root, 1 << bit, 1 << bit, *[1.0 if other == root else None for other in roots])
-        for bit, root in enumerate(roots)
-    ]
-    schema = ", ".join(["id bigint, seen bigint, fresh bigint", *[f"{name} double" for name in counts]])
-    unseen = [f"if(getbit(seen, {bit}) = 1, NULL, {name}) AS {name}" for bit, name in enumerate(counts)]
-    fresh = " | ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(counts))
-    frontier_size = {"reached": F.count_if(F.col("fresh") != 0)}
-    levels = [snapshot(literal_table(graph.nodes.sparkSession, starts, schema), **frontier_size)]
-    with graph.pinned() as pinned:
-        while levels[-1].stats["reached"]:
-            heard = pinned.send(_frontier(levels[-1])).drop("source")
-            summed = sum_by_id(union_all([levels[-1].df.select("id", "seen"), heard])).selectExpr("id", "seen", *unseen)
-            marked = summed.selectExpr("id", f"nvl(seen, 0) | {fresh} AS seen", f"{fresh} AS fresh", *counts)
-            levels.append(snapshot(marked, **frontier_size))
-    return levels
-
-
-def _frontier(level: Snapshot) -> DataFrame:
-    return broadcast_if_small(level.df.where("fresh != 0").drop("seen", "fresh"), level.stats["reached"])
-
-
-def estimate_betweenness(graph: Topology, pivots: int = 32, seed: int = 42) -> DataFrame:
-    """``id`` and ``betweenness``: over all ordered pairs of other nodes, the mean share of shortest paths through it.
-
-    Brandes' two sweeps run from ``pivots`` random roots and are scaled up (Brandes and Pich, "Centrality
-    Estimation in Large Networks", 2007). Each root has a column, so they all share one pass over the arcs
-    per level. With as many pivots as nodes the result is exact.
-    """
-    roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(pivots)]
-    dependencies = [rows for some in batched(roots, ROOTS_PER_SWEEP) for rows in _dependencies(graph, list(some))]
-    n = graph.n_nodes
-    scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
-    everyone = graph.nodes.withColumn("dependency", F.lit(0.0))
-    share = F.least(F.sum("dependency") * scale, F.lit(1.0))
-    return union_all([everyone, *dependencies]).groupBy("id").agg(share.alias("betweenness"))
-
-
-def _dependencies(graph: Topology, roots: list[int]) -> Iterator[DataFrame]:
-    """From the farthest level back to the first, how much of the roots' shortest paths each node carries."""
-    counts = [f"paths_{number}" for number in range(len(roots))]
-    credits = [f"credit_{number}" for number in range(len(roots))]
-    passed_on = [f"1 / {paths} + nvl({credit}, 0) AS {credit}" for paths, credit in zip(counts, credits)]
-    dependency = " + ".join(f"nvl({paths} * {credit}, 0)" for paths, credit in zip(counts, credits))
-    _, *levels, beyond = _count_paths(graph, roots, counts)
-    farther = _frontier(beyond).toDF("id", *credits)
-    with graph.reversed().pinned() as backwards:
-        for level in reversed(levels):
-            received = sum_by_id(backwards.send(farther).drop("source"))
-            joined = level.df.where("fresh != 0").join(received, "id", "left")
-            credited = advance(level, joined.selectExpr("id", f"{dependency} AS dependency", *passed_on))
-            farther = broadcast_if_small(credited.df.drop("dependency"), credited.rows)
-            yield credited.df.select("id", "dependency")

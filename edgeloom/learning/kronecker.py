@@ -1,91 +1,86 @@
 """Fit the Kronecker generator to a real graph by the method of moments.
 
-The chance that two generated edges meet in a given way is a polynomial in the four probabilities, raised
-to the number of levels. Spark counts how often real edges meet, and a search over the three free
-parameters matches the two (Gleich and Owen, "Moment-Based Estimation of Stochastic Kronecker Graph
-Parameters", 2012).
+A generated node's expected degree depends only on how many of its bits are ones, so the moments of the
+generator's degrees are short sums. They are taken on a log scale, because a single hub would otherwise
+decide the fit and leave most generated nodes without edges.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
-from edgeloom.model import ENDS
-from edgeloom.operators.edges import reverse_edges
-from edgeloom.session import run_together
 from edgeloom.storage.scratch import snapshot
 
-GRID_POINTS = 21
-REFINEMENTS = 8
+# The chances of a zero bit that are tried.
+MARGINALS = np.linspace(0.5, 0.99, 491)
+MIN_WEIGHT = 0.001
+MAX_SUMMED_RATE = 40
 
 
-class Wedges(NamedTuple):
-    """Ordered pairs of edges that share their source, share their target, or form a path."""
-
-    out_wedges: float
-    in_wedges: float
-    paths: float
+class DegreeMoments(NamedTuple):
+    """Taken over the arcs, on the logs of the source's out-degree and the target's in-degree.
 
+    ``alignment`` is positive if nodes with many outgoing arcs also have many incoming ones.
+    """
 
-def count_wedges(degrees: DataFrame) -> Wedges:
-    """From a table of ``out_degree`` and ``in_degree``."""
-    out, into = F.col("out_degree").cast("double"), F.col("in_degree").cast("double")
-    sums = degrees.agg(F.sum(out * (out - 1)), F.sum(into * (into - 1)), F.sum(out * into)).first()
-    return Wedges(*[total or 0.0 for total in sums])
+    mean_log_out: float
+    mean_log_in: float
+    covariance: float
+    alignment: float
 
 
 class KroneckerFit(NamedTuple):
     weights: tuple[float, float, float, float]
     levels: int
-    wedges: Wedges
+    moments: DegreeMoments
 
 
-def _closest(meetings: np.ndarray, observed: np.ndarray, levels: int) -> int:
-    """The candidate whose per-level chances come nearest to the observed log chances."""
-    return int(((levels * np.log(meetings).T - observed) ** 2).sum(axis=1).argmin())
+def degree_moments(graph: Topology) -> DegreeMoments:
+    arcs = graph.with_ends(snapshot(graph.directed_degrees()).df)
+    leaving, arriving = F.log("source_out_degree"), F.log("target_in_degree")
+    alignment = F.covar_pop(leaving, F.log1p("source_in_degree"))
+    moments = arcs.agg(F.avg(leaving), F.avg(arriving), F.covar_pop(leaving, arriving), alignment).first()
+    return DegreeMoments(*[moment or 0.0 for moment in moments])
 
 
-def _best_marginals(wedges: Wedges, n_arcs: int, levels: int) -> tuple[float, float]:
-    """The chances of a zero bit in a source and in a target that fit the counts best on a log scale."""
-    observed = np.log(np.maximum(wedges, 1.0) / max(n_arcs * (n_arcs - 1), 1))
-    centre, radius = np.array([0.75, 0.5]), np.array([0.25, 0.5])
-    for _ in range(REFINEMENTS):
-        axes = np.linspace(centre - radius, centre + radius, GRID_POINTS).clip([0.5, 1e-6], 1 - 1e-6)
-        p, q = (grid.ravel() for grid in np.meshgrid(*axes.T))
-        meetings = np.array([p * p + (1 - p) ** 2, q * q + (1 - q) ** 2, p * q + (1 - p) * (1 - q)])
-        best = _closest(meetings, observed, levels)
-        centre, radius = np.array([p[best], q[best]]), radius / 4
-    return float(centre[0]), float(centre[1])
+def _expected_log_degree(rates: np.ndarray) -> np.ndarray:
+    """At the end of a given arc, whose node draws its other arcs from a Poisson distribution."""
+    others = np.arange(3 * MAX_SUMMED_RATE)
+    log_factorials = np.log(np.maximum(others, 1)).cumsum()
+    chances = np.exp(np.outer(np.log(rates), others) - rates[:, None] - log_factorials)
+    return np.where(rates < MAX_SUMMED_RATE, chances @ np.log1p(others), np.log(rates + 0.5))
 
 
-def _best_corner(p: float, q: float, mutual: float, zigzags: float, n_arcs: int, levels: int) -> float:
-    """Given the marginals, the chance of the pattern 00 that fits the answered edges and the zigzags best.
-
-    A zigzag is an edge with another from its source and another into its target. Reciprocity alone would
-    leave two solutions.
-    """
-    observed = np.log(np.maximum([mutual, zigzags], 1.0) / np.maximum([float(n_arcs) ** 2, float(n_arcs) ** 3], 1))
-    a = np.linspace(max(p + q - 1, 0), min(p, q), 10_001)
-    b, c, d = p - a, q - a, 1 - p - q + a
-    meetings = np.array([a * a + 2 * b * c + d * d, p * (a * q + b * (1 - q)) + (1 - p) * (c * q + d * (1 - q))])
-    return float(a[_closest(meetings, observed, levels)])
+def _fit_marginal(mean_log_degree: float, n_arcs: int, levels: int) -> tuple[float, float]:
+    """The chance of a zero bit at one end of the arcs, and the spread that it gives their log degrees."""
+    ones = np.arange(levels + 1)
+    nodes = np.array([math.comb(levels, count) for count in ones], dtype=float)
+    fits = []
+    for zero in MARGINALS:
+        chances = zero ** (levels - ones) * (1 - zero) ** ones
+        logs = _expected_log_degree(max(n_arcs, 1) * chances)
+        mean = (nodes * chances) @ logs
+        fits.append((abs(mean - mean_log_degree), float(zero), math.sqrt((nodes * chances) @ (logs - mean) ** 2)))
+    return min(fits)[1:]
 
 
 def fit_kronecker(graph: Topology) -> KroneckerFit:
-    """The generator's weights for a directed graph. Degrees fix their marginals, and who links to whom the rest."""
-    levels = max(1, round(math.log2(max(graph.n_nodes, 1))))
-    degrees = snapshot(graph.directed_degrees()).df
-    zigzags = graph.with_ends(degrees).selectExpr("nvl(sum((source_out_degree - 1D) * (target_in_degree - 1D)), 0)")
-    answered = graph.arcs.join(reverse_edges(graph.arcs), list(ENDS), "semi")
-    counts = [partial(count_wedges, degrees), answered.count, lambda: zigzags.first()[0]]
-    wedges, *pairings = run_together(degrees.sparkSession, counts)
-    p, q = _best_marginals(wedges, graph.n_arcs, levels)
-    a = _best_corner(p, q, *pairings, graph.n_arcs, levels)
-    return KroneckerFit((a, p - a, q - a, max(0.0, 1 - p - q + a)), levels, wedges)
+    """The generator's weights for a directed graph.
+
+    The skew at each end of the arcs fixes the two marginals, and how the degrees at the two ends vary
+    together fixes the correlation of a source bit and a target bit.
+    """
+    levels = max(1, int(math.log2(max(graph.n_nodes, 1)) + 0.5))
+    moments = degree_moments(graph)
+    p, source_spread = _fit_marginal(moments.mean_log_out, graph.n_arcs, levels)
+    q, target_spread = _fit_marginal(moments.mean_log_in, graph.n_arcs, levels)
+    correlation = moments.covariance / (source_spread * target_spread) if min(p, q) > 0.5 else 0.0
+    both = p * q + correlation * math.sqrt(p * (1 - p) * q * (1 - q))
+    a = min(max(both, p + q - 1 + MIN_WEIGHT), min(p, q) - MIN_WEIGHT)
+    b, c, d = p - a, q - a, 1 - p - q + a
+    return KroneckerFit((a, b, c, d) if moments.alignment >= 0 else (b, a, d, c), levels, moments)

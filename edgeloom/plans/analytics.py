@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms import communities, components, cores, neighbourhoods, partition, paths, ranking
+from edgeloom.algorithms import betweenness, communities, components, cores, neighbourhoods, partition, paths, ranking
 from edgeloom.algorithms.two_hop import top_two_hop
 from edgeloom.functions.columns import if_positive
 from edgeloom.model import ENDS
@@ -70,7 +70,7 @@ def partition_graph_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every user the share of shortest directed paths that pass through them."""
-    return paths.estimate_betweenness(follow_topology(spark, data_dir, directed=True))
+    return betweenness.estimate_betweenness(follow_topology(spark, data_dir, directed=True))
 
 
 def count_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

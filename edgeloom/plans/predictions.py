@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from edgeloom.algorithms.topology import Topology, merge_parallel
 from edgeloom.learning import embeddings, kronecker, labels, links, ratings
 from edgeloom.model import ENDS, POSITION
-from edgeloom.operators.edges import directed_degrees
 from edgeloom.operators.encode import to_csr
 from edgeloom.operators.nodes import distinct_ids
 from edgeloom.plans.dataset import follow_graph, follow_tables, follow_topology, named_club, output_folder, read_table
@@ -57,9 +56,9 @@ def fit_kronecker_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = follow_topology(spark, data_dir, directed=True)
     fit = kronecker.fit_kronecker(graph)
     drawn = generators.kronecker_edges(spark, fit.levels, graph.n_arcs, weights=fit.weights)
-    generated = kronecker.count_wedges(directed_degrees(generators.numbers(spark, 1 << fit.levels), drawn))
+    generated = kronecker.degree_moments(Topology.of(generators.numbers(spark, 1 << fit.levels), drawn, directed=True))
     figures = dict(zip(("p00", "p01", "p10", "p11"), fit.weights))
-    for origin, wedges in (("real", fit.wedges), ("generated", generated)):
-        figures |= {f"{origin}_{name}": count for name, count in wedges._asdict().items()}
+    for origin, moments in (("real", fit.moments), ("generated", generated)):
+        figures |= {f"{origin}_{name}": value for name, value in moments._asdict().items()}
     schema = ", ".join(["levels int", "n_edges bigint", *[f"{name} double" for name in figures]])
     return literal_table(spark, [(fit.levels, graph.n_arcs, *figures.values())], schema)

@@ -38,9 +38,13 @@ def hops_from(graph: Adjacency, root: int) -> dict[int, int]:
 
 
 def strong_components(graph: Adjacency) -> list[tuple[int, int, int]]:
-    reach = {node: hops_from(graph, node) for node in graph}
-    mutual = {node: [other for other in reach[node] if node in reach[other]] for node in graph}
-    return [(node, min(members), len(members)) for node, members in mutual.items()]
+    backwards = adjacency(graph, [(target, source) for source in graph for target in graph[source]])
+    found = {}
+    for node in sorted(graph):
+        if node not in found:
+            members = hops_from(graph, node).keys() & hops_from(backwards, node).keys()
+            found |= {member: (member, node, len(members)) for member in members}
+    return list(found.values())
 
 
 def core_numbers(graph: Adjacency) -> list[tuple[int, int, int]]:

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, islice
 from statistics import fmean
 
 import numpy as np
@@ -219,11 +219,12 @@ def betweenness_is_near_the_exact_one(data: Input, rows: list[Row]) -> None:
 @check(VALID, "approx_reach_counts")
 def reach_is_mostly_within_a_fifth(data: Input, rows: list[Row]) -> None:
     reach = {(row.id, row.hops): row.reach for row in rows}
-    distances = {node: brute_force.hops_from(data.directed, node).values() for node in data.ids}
+    near = {node: {node} for node in data.ids}
     assert len(rows) == 3 * len(data.ids)
     assert all(1 <= reach[node, 1] <= reach[node, 2] <= reach[node, 3] for node in data.ids)
     for hops in (1, 2, 3):
-        ratios = [reach[node, hops] / sum(distance <= hops for distance in distances[node]) for node in data.ids]
+        near = {node: {node}.union(*map(near.get, targets)) for node, targets in data.directed.items()}
+        ratios = [reach[node, hops] / len(near[node]) for node in data.ids]
         assert sum(0.8 <= ratio <= 1.2 for ratio in ratios) >= 0.95 * len(ratios)
 
 
@@ -260,7 +261,7 @@ def every_follower_gets_ten_new_candidates(data: Input, rows: list[Row]) -> None
     counts = {node: min(10, len(known) - 1 - len(targets)) for node, targets in known.items() if targets}
     assert_same_rows([row[:2] for row in rows], [(node, rank + 1) for node in counts for rank in range(counts[node])])
     assert len({(row.id, row.candidate) for row in rows}) == len(rows)
-    assert all(row.candidate in known.keys() - known[row.id] - {row.id} for row in rows)
+    assert all(other in known and other != node and other not in known[node] for node, _, other in rows)
 
 
 @check(ACCURATE, "predict_links")
@@ -268,8 +269,11 @@ def links_beat_popularity(data: Input, rows: list[Row]) -> None:
     known, held_out = _split_arcs(data)
     followers = Counter(target for targets in known.values() for target in targets)
     popular = sorted(known, key=lambda node: (-followers[node], node))
-    guesses = {node: [n for n in popular if n != node and n not in known[node]][:10] for node in known if known[node]}
-    baseline = sum(len(held_out[node].intersection(guessed)) for node, guessed in guesses.items())
+    baseline = sum(
+        len(held_out[node].intersection(islice((n for n in popular if n != node and n not in targets), 10)))
+        for node, targets in known.items()
+        if targets
+    )
     assert sum(row.candidate in held_out[row.id] for row in rows) >= 1.5 * baseline
 
 
@@ -313,11 +317,25 @@ def neighbours_lie_closer_than_strangers(data: Input, rows: list[Row]) -> None:
 def fitted_weights_are_probabilities(data: Input, rows: list[Row]) -> None:
     [fit] = rows
     weights = [fit.p00, fit.p01, fit.p10, fit.p11]
-    assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
-    assert fit.real_out_wedges == sum(len(targets) * (len(targets) - 1) for targets in data.directed.values())
+    assert min(weights) > 0 and sum(weights) == pytest.approx(1)
+    logs = [math.log(len(targets)) for targets in data.directed.values() for _ in targets]
+    assert fit.real_mean_log_out == pytest.approx(fmean(logs or [0]))
 
 
 @check(ACCURATE, "fit_kronecker_generator")
-def the_generated_graph_is_about_as_skewed(data: Input, rows: list[Row]) -> None:
-    for moment in ("out_wedges", "in_wedges", "paths"):
-        assert 0.5 < rows[0][f"generated_{moment}"] / rows[0][f"real_{moment}"] < 2
+def fitted_weights_give_more_alike_degrees_than_the_default_ones(data: Input, rows: list[Row]) -> None:
+    [fit] = rows
+    arcs = np.array([(source, target) for source, targets in data.directed.items() for target in targets]).T
+
+    def log_degrees(ends: np.ndarray) -> np.ndarray:
+        degrees = np.unique(ends, return_counts=True)[1]
+        return np.log(np.sort(degrees.repeat(degrees)))
+
+    def distance(weights: list[float]) -> float:
+        patterns = np.random.default_rng(0).choice(4, (fit.n_edges, fit.levels), p=weights)
+        drawn = [bits @ (1 << np.arange(fit.levels)) for bits in (patterns >> 1, patterns & 1)]
+        return sum(np.abs(log_degrees(real) - log_degrees(made)).mean() for real, made in zip(arcs, drawn))
+
+    assert distance([fit.p00, fit.p01, fit.p10, fit.p11]) < 0.6 * distance([0.57, 0.19, 0.19, 0.05])
+    for moment in ("mean_log_out", "mean_log_in"):
+        assert 0.5 < math.exp(fit[f"generated_{moment}"] - fit[f"real_{moment}"]) < 2

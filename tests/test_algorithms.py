@@ -9,7 +9,7 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms import chains, components, cores, paths
+from edgeloom.algorithms import betweenness, chains, components, cores, paths
 from edgeloom.algorithms.communities import modularity_communities
 from edgeloom.algorithms.neighbourhoods import similar_nodes
 from edgeloom.algorithms.topology import Topology
@@ -82,10 +82,10 @@ def test_a_long_tail_leaves_the_core_at_once(spark, writes, monkeypatch):
 
 
 def test_betweenness_from_every_node_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(paths, "ROOTS_PER_SWEEP", 8)
+    monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 8)
     graph, plain = topology(spark, random_pairs(12, 45), directed=True)
     exact = [(node, float(share)) for node, share in brute_force.betweenness(plain).items()]
-    assert_same_rows(paths.estimate_betweenness(graph), exact)
+    assert_same_rows(betweenness.estimate_betweenness(graph), exact)
 
 
 def test_loosely_joined_cliques_become_communities(spark):

@@ -185,6 +185,12 @@ def test_catalog_tables_of_an_earlier_run_are_replaced(spark, demo, tmp_path):
     assert in_order(spark.sql("SELECT * FROM converted.g_indptr_follows"), "ptr") == [0, 0, 2, 3, 4]
 
 
+def test_an_earlier_table_whose_files_are_gone_is_replaced(spark, tmp_path):
+    spark.sql("CREATE DATABASE pruned")
+    spark.sql(f"CREATE TABLE pruned.nodes (id BIGINT) USING parquet LOCATION '{tmp_path}/gone'")
+    assert save_tables(plain_graph(spark, [1], []), "pruned", str(tmp_path))["nodes"].count() == 1
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE precious")
     spark.range(3).write.saveAsTable("precious.nodes")
