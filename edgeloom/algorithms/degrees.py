@@ -1,4 +1,4 @@
-"""Reports on how skewed a graph's degrees are."""
+"""Reports on how skewed a graph is, from a table of ``id``, ``out_degree`` and ``in_degree``."""
 
 from __future__ import annotations
 
@@ -7,28 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology
+from edgeloom.storage.scratch import snapshot
 
 # The rank of a reported quantile is off by at most N divided by this.
 QUANTILE_ACCURACY = 10_000
 
 
-def top_hubs(graph: Topology, k: int = 100) -> DataFrame:
+def top_hubs(degrees: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` nodes with the most arcs: ``rank``, ``id``, both degrees and their ``share`` of all arc ends."""
     arcs = F.col("in_degree") + F.col("out_degree")
-    hubs = graph.directed_degrees().orderBy(arcs.desc(), "id").limit(k)
+    stored = snapshot(degrees, ends=F.sum(arcs))
+    hubs = stored.df.orderBy(arcs.desc(), "id").limit(k)
     in_order = F.sort_array(F.collect_list(F.struct(-arcs, "id", "in_degree", "out_degree")))
     ranked = hubs.agg(in_order.alias("hubs")).select(F.posexplode("hubs"))
     listed = ranked.select((F.col("pos") + 1).alias("rank"), "col.id", "col.in_degree", "col.out_degree")
-    return listed.withColumn("share", F.try_divide(arcs, F.lit(2 * graph.n_arcs)))
+    return listed.withColumn("share", F.try_divide(arcs, F.lit(stored.stats["ends"] or 0)))
 
 
-def degree_quantiles(graph: Topology, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+def degree_quantiles(degrees: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
     """Per ``direction`` and ``permille``, an actual ``degree`` near that quantile, from a mergeable summary."""
     quantiles = F.percentile_approx("degree", [permille / 1000 for permille in permilles], QUANTILE_ACCURACY)
     return (
-        graph.directed_degrees()
-        .selectExpr("stack(2, 'out', out_degree, 'in', in_degree) AS (direction, degree)")
+        degrees.selectExpr("stack(2, 'out', out_degree, 'in', in_degree) AS (direction, degree)")
         .groupBy("direction")
         .agg(F.map_from_arrays(F.lit(list(permilles)), quantiles).alias("quantiles"))
         .select("direction", F.explode("quantiles").alias("permille", "degree"))

@@ -32,6 +32,12 @@ def merge_parallel(edges: DataFrame, **aggregates: Column) -> DataFrame:
     return edges.groupBy(*ENDS).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
+def distinct_arcs(ids: DataFrame, edges: DataFrame, directed: bool = True, **aggregates: Column) -> DataFrame:
+    """The distinct pairs of different ``ids`` that edges join; without direction, each with the smaller id first."""
+    rows = edges_among(drop_self_loops(edges), ids)
+    return merge_parallel(rows if directed else smaller_end_first(rows), **aggregates)
+
+
 def sum_by_id(rows: DataFrame) -> DataFrame:
     """One row per ``id`` with the sum of every other column."""
     values = other_columns(rows, "id")
@@ -62,8 +68,7 @@ class Topology:
     def of(cls, nodes: DataFrame, edges: DataFrame, directed: bool, **aggregates: Column) -> Topology:
         """Clean raw tables; ``aggregates`` over the rows that an arc merges become its columns."""
         ids = snapshot(distinct_ids(nodes))
-        rows = edges_among(drop_self_loops(edges), ids.df)
-        merged = snapshot(merge_parallel(rows if directed else smaller_end_first(rows), **aggregates))
+        merged = snapshot(distinct_arcs(ids.df, edges, directed, **aggregates))
         arcs, n_arcs = (merged.df, merged.rows) if directed else (symmetrize(merged.df), 2 * merged.rows)
         return cls(ids.df, arcs, ids.rows, n_arcs, find_hubs(merged.df))
 

@@ -36,13 +36,14 @@ def free_name(name: str, taken: Iterable[str]) -> str:
     return name
 
 
-def ascending(df: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Sort keys with nulls last. Maps have no order of their own and are compared as JSON."""
+def comparable(df: DataFrame, name: str) -> Column:
+    """A column as a sort key. Maps have no order of their own and are compared as JSON."""
+    return F.to_json(named(name)) if "map<" in df.schema[name].dataType.simpleString() else named(name)
 
-    def comparable(name: str) -> Column:
-        return F.to_json(named(name)) if "map<" in df.schema[name].dataType.simpleString() else named(name)
 
-    return [comparable(name).asc_nulls_last() for name in names]
+def ascending(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Sort keys with nulls last."""
+    return [comparable(df, name).asc_nulls_last() for name in names]
 
 
 def int_div(value: Column | str, divisor: int) -> Column:

@@ -93,12 +93,13 @@ class Archive:
 
     def edges(self) -> DataFrame:
         """The entries of all bundles that have metadata, with original keys, as far as damage allows."""
-        described = self.bundles.where(F.isnotnull("n_nodes"))
-        typed = lookup(self.indices, self.endpoints().join(described, BUNDLE, "semi"), EDGE_TABLE)
-        mapping = self._keys_of("mapping").select(*NODE_TABLE, POSITION, "node_id")
-        sources, targets = ["bundle_id", "from_type"], ["bundle_id", "to_type"]
-        mappings = [mapping.toDF(*side, "csr_index", "original_node_id") for side in (sources, targets)]
-        return decode_edges(expand_indptr(self.indptr, typed, EDGE_TABLE).drop("_slot"), *mappings, sources, targets)
+        endpoints = snapshot(self.endpoints().join(self.bundles.where(F.isnotnull("n_nodes")), BUNDLE, "semi")).df
+        mapping = self._keys_of("mapping").withColumnsRenamed({POSITION: "csr_index", "node_id": "original_node_id"})
+        mappings = [
+            lookup(mapping, endpoints.withColumnRenamed(end, "node_type"), NODE_TABLE)
+            for end in ("from_type", "to_type")
+        ]
+        return decode_edges(self.indptr, self.indices, *mappings, EDGE_TABLE)
 
     def _key_pairs(self) -> DataFrame:
         return verify.pair_keys(self._keys_of("nodes"), self._keys_of("mapping"), NODE_TABLE)

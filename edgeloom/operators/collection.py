@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import ascending, named, other_columns
-from edgeloom.model import CSR_ENDS
+from edgeloom.functions.columns import named, other_columns
+from edgeloom.model import CSR_ENDS, ENDS
 from edgeloom.operators.edges import drop_self_loops, symmetrize
-from edgeloom.operators.encode import as_indices, encode_edges
+from edgeloom.operators.encode import as_indices, encode_edges, mapping_at
 from edgeloom.operators.ordering import number_within, running_total_within
+from edgeloom.operators.skew import find_hot_keys, lookup
 from edgeloom.storage.scratch import snapshot
 
 
@@ -29,8 +30,7 @@ class CsrCollection:
 
     def __init__(self, group: str, nodes: DataFrame, entries: DataFrame, directed: bool):
         self.group, self.nodes, self.directed = group, nodes, directed
-        order = ascending(entries, [*CSR_ENDS, *other_columns(entries, group, *CSR_ENDS)])
-        self.entries = number_within(entries, [group], order, "pos")
+        self.entries = number_within(entries, [group], CSR_ENDS, "pos")
         self.slices = self._slices(self.entries)
 
     def _slices(self, entries: DataFrame) -> DataFrame:
@@ -43,6 +43,14 @@ class CsrCollection:
     def mapping(self) -> DataFrame:
         return self.nodes.select(self.group, "csr_index", "original_node_id")
 
+    def keyed_entries(self) -> DataFrame:
+        """The entries with the original keys ``source`` and ``target``."""
+        keyed = self.entries
+        hubs = find_hot_keys(keyed, *[[self.group, index] for index in CSR_ENDS])
+        for end, index in zip(ENDS, CSR_ENDS):
+            keyed = lookup(keyed, mapping_at(self.nodes, end, [self.group]), [self.group, index], hot=hubs)
+        return keyed
+
     def tables(self, graphs: DataFrame | None = None, **per_node: DataFrame) -> dict[str, DataFrame]:
         """``indptr``, ``indices``, ``metadata`` and the given tables of nodes, each in the order to store it in.
 
@@ -64,8 +72,7 @@ class CsrCollection:
 
 def index_within(nodes: DataFrame, group: str) -> DataFrame:
     """Store nodes (``group``, ``original_node_id``, attributes) with their ``csr_index`` inside their graph."""
-    order = ascending(nodes, ["original_node_id", *other_columns(nodes, group, "original_node_id")])
-    return snapshot(number_within(nodes, [group], order, "csr_index")).df
+    return snapshot(number_within(nodes, [group], ["original_node_id"], "csr_index")).df
 
 
 def convert_collection(nodes: DataFrame, edges: DataFrame, group: str, directed: bool = False) -> CsrCollection:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import int_div, named, other_columns
@@ -16,7 +16,6 @@ from edgeloom.model import CSR_ENDS, ENDS, POSITION
 from edgeloom.operators.encode import mapping_at
 from edgeloom.operators.ordering import explode_span
 from edgeloom.operators.skew import find_hot_keys, lookup
-from edgeloom.storage.scratch import snapshot
 
 CELL_ENTRIES = 32
 
@@ -28,54 +27,58 @@ def pointer_slices(indptr: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return starts.join(ends, [*groups, "csr_source"])
 
 
+def _bounded_slices(indptr: DataFrame, indices: DataFrame, groups: Sequence[str], n_entries: int | None) -> DataFrame:
+    """Slices with the ``_length`` of their array, beyond which a damaged pointer must not be followed."""
+    slices = pointer_slices(indptr, groups).withColumnsRenamed({"ptr_start": "_start", "ptr_end": "_end"})
+    if not groups:
+        return slices.withColumn("_length", F.lit(indices.count() if n_entries is None else n_entries))
+    lengths = indices.groupBy(*groups).agg((F.max(POSITION) + 1).alias("_length"))
+    return lookup(slices, lengths, groups, hot=find_hot_keys(indptr, groups))
+
+
+def _join_slices(slices: DataFrame, indices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The range join, as an equi-join on cells of a few consecutive positions; no key is hot even in a hub."""
+    first, stop = F.greatest("_start", F.lit(0)), F.least(F.greatest("_end", F.lit(0)), "_length")
+    cells = explode_span(
+        slices.where(first < stop), int_div(first, CELL_ENTRIES), int_div(stop - 1, CELL_ENTRIES), "_cell"
+    )
+    entries = indices.withColumnRenamed("target", "csr_target").withColumn("_cell", int_div(POSITION, CELL_ENTRIES))
+    return entries.join(cells, [*groups, "_cell"]).where(f"_start <= {POSITION} AND {POSITION} < _end")
+
+
+def _entry_columns(indices: DataFrame, groups: Sequence[str]) -> list[Column | str]:
+    return [*groups, POSITION, *CSR_ENDS, *map(named, other_columns(indices, *groups, POSITION, "target"))]
+
+
 def expand_indptr(
     indptr: DataFrame, indices: DataFrame, groups: Sequence[str] = (), n_entries: int | None = None
 ) -> DataFrame:
     """Give each row of ``indices`` its owner ``csr_source`` and its ``_slot`` in the owner's slice.
 
-    The range join becomes an equi-join on cells of a few consecutive positions, so no key is hot even if
-    one node owns most of the array. Without groups, ``n_entries`` saves counting the rows of ``indices``.
+    Without groups, ``n_entries`` saves counting the rows of ``indices``.
     """
-    slices = pointer_slices(indptr, groups).withColumnsRenamed({"ptr_start": "_start", "ptr_end": "_end"})
-    if groups:
-        lengths = indices.groupBy(*groups).agg((F.max(POSITION) + 1).alias("_length"))
-        slices = lookup(slices, lengths, groups, hot=find_hot_keys(indptr, groups))
-    else:
-        slices = slices.withColumn("_length", F.lit(indices.count() if n_entries is None else n_entries))
-    first, stop = F.greatest("_start", F.lit(0)), F.least(F.greatest("_end", F.lit(0)), "_length")
-    cells = explode_span(
-        slices.where(first < stop), int_div(first, CELL_ENTRIES), int_div(stop - 1, CELL_ENTRIES), "_cell"
-    )
-    position = F.col(POSITION)
-    return (
-        indices.withColumn("_cell", int_div(position, CELL_ENTRIES))
-        .join(cells, [*groups, "_cell"])
-        .where((F.col("_start") <= position) & (position < F.col("_end")))
-        .select(
-            *groups,
-            position,
-            "csr_source",
-            F.col("target").alias("csr_target"),
-            *map(named, other_columns(indices, *groups, POSITION, "target")),
-            (position - F.col("_start")).alias("_slot"),
-        )
-    )
+    owned = _join_slices(_bounded_slices(indptr, indices, groups, n_entries), indices, groups)
+    return owned.select(*_entry_columns(indices, groups), (F.col(POSITION) - F.col("_start")).alias("_slot"))
 
 
 def decode_edges(
-    entries: DataFrame,
+    indptr: DataFrame,
+    indices: DataFrame,
     source_mapping: DataFrame,
     target_mapping: DataFrame,
-    source_groups: Sequence[str] = (),
-    target_groups: Sequence[str] = (),
+    groups: Sequence[str] = (),
+    n_entries: int | None = None,
 ) -> DataFrame:
-    """Add the original keys ``source`` and ``target``. An index that its mapping lacks drops the entry."""
-    stored = snapshot(entries).df
-    keys = [[*source_groups, "csr_source"], [*target_groups, "csr_target"]]
-    hot = find_hot_keys(stored, *keys)
-    for end, mapping, key in zip(ENDS, (source_mapping, target_mapping), keys):
-        stored = lookup(stored, mapping_at(mapping, end, key[:-1]), key, hot=hot)
-    return stored.select(*ENDS, *map(named, entries.columns))
+    """The entries, with the original keys ``source`` and ``target``. An index that its mapping lacks gives nothing.
+
+    Source keys are joined to the slices, once per node, which spares the entries a shuffle.
+    """
+    slices = _bounded_slices(indptr, indices, groups, n_entries)
+    keyed = slices.join(mapping_at(source_mapping, "source", groups), [*groups, "csr_source"])
+    targets = mapping_at(target_mapping, "target", groups)
+    hubs = find_hot_keys(indices, [*groups, "target"])
+    decoded = lookup(_join_slices(keyed, indices, groups), targets, [*groups, "csr_target"], hot=hubs)
+    return decoded.select(*ENDS, *_entry_columns(indices, groups))
 
 
 def slice_summary(mapping: DataFrame, indptr: DataFrame, entries: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from edgeloom.functions.columns import ascending, first_match, key_of, named, other_columns
+from edgeloom.functions.columns import first_match, key_of, named, other_columns
 from edgeloom.model import ENDS, POSITION
 from edgeloom.operators.ordering import number_rows
 from edgeloom.operators.skew import lookup_ends
@@ -54,14 +54,9 @@ def smaller_end_first(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"source": F.least(*ENDS), "target": F.greatest(*ENDS)})
 
 
-def edge_order(edges: DataFrame, ends: Sequence[str] = ENDS) -> list[Column]:
-    """The canonical order: by endpoints, then by each property, so that input order never matters."""
-    return ascending(edges, [*ends, *other_columns(edges, *ends)])
-
-
 def sort_edge_list(edges: DataFrame) -> DataFrame:
-    """Number all rows in canonical order, in a leading ``_pos`` column."""
-    return project_edges(number_rows(edges, edge_order(edges)).df, [POSITION, *ENDS])
+    """Number all rows by their endpoints and then their properties, in a leading ``_pos`` column."""
+    return project_edges(number_rows(edges, ENDS).df, [POSITION, *ENDS])
 
 
 def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:

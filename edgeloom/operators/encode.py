@@ -19,8 +19,8 @@ from pyspark.sql.types import StringType, StructField
 
 from edgeloom.functions.columns import int_div, named, other_columns, union_all
 from edgeloom.model import CSR_ENDS, ENDS, POSITION, Endpoints, Graph, table_name
-from edgeloom.operators.edges import drop_self_loops, edge_order, symmetrize
-from edgeloom.operators.nodes import dense_ids, node_order, sort_nodes
+from edgeloom.operators.edges import drop_self_loops, symmetrize
+from edgeloom.operators.nodes import dense_ids, sort_nodes
 from edgeloom.operators.ordering import block_layout, number_rows, offsets_before, running_total
 from edgeloom.operators.skew import lookup_ends
 from edgeloom.session import literal_table
@@ -46,7 +46,7 @@ class NodeSpace:
     """A node table, the order that numbers it, and its mapping, which is computed on first use."""
 
     table: DataFrame
-    order: list[Column]
+    order: list[Column | str]
     mapping: Callable[[], Snapshot]
 
 
@@ -121,7 +121,7 @@ def limit_edges(entries: DataFrame, limit: int, n_sources: int) -> DataFrame:
     size, blocks = block_layout(entries.sparkSession, n_sources)
     offsets = offsets_before(entries, int_div("csr_source", size), F.count("*"), blocks)
     leading = entries.where(F.col("csr_source") < bisect_left(offsets, limit) * size)
-    return number_rows(leading, edge_order(leading, CSR_ENDS)).df.where(F.col(POSITION) < limit).drop(POSITION)
+    return number_rows(leading, CSR_ENDS).df.where(F.col(POSITION) < limit).drop(POSITION)
 
 
 def out_degrees(entries: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def as_indices(entries: DataFrame) -> DataFrame:
 
 def number_entries(entries: DataFrame) -> DataFrame:
     """Entries with their place in the index array as a leading ``_pos`` column."""
-    return number_rows(entries, edge_order(entries, CSR_ENDS)).df.select(POSITION, *map(named, entries.columns))
+    return number_rows(entries, CSR_ENDS).df.select(POSITION, *map(named, entries.columns))
 
 
 def build_indices(entries: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def graph_metadata(csr: CsrGraph) -> DataFrame:
 
 
 def node_space(nodes: DataFrame, order: list[Column] | None = None) -> NodeSpace:
-    return NodeSpace(nodes, order or node_order(nodes), _once(lambda: dense_ids(nodes, order)))
+    return NodeSpace(nodes, order or nodes.columns[:1], _once(lambda: dense_ids(nodes, order)))
 
 
 def adjacency_of(entries: DataFrame, from_type: str, to_type: str) -> Adjacency:

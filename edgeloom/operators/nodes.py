@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from edgeloom.functions import random
-from edgeloom.functions.columns import ascending, free_name, key_of, named, other_columns
+from edgeloom.functions.columns import free_name, key_of, named, other_columns
 from edgeloom.model import ENDS, POSITION, Graph
 from edgeloom.operators.ordering import number_rows
 from edgeloom.operators.skew import lookup, lookup_ends
@@ -20,20 +20,15 @@ MAX_ATTRIBUTE_COLUMNS = 10_000
 FEISTEL_STEPS = 4
 
 
-def node_order(nodes: DataFrame) -> list[Column]:
-    """Index order: by key with nulls last, and among repeated keys by the other columns."""
-    return ascending(nodes, nodes.columns)
-
-
 def sort_nodes(nodes: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Whole node rows with their CSR index in a leading ``_pos`` column."""
-    return number_rows(nodes, order or node_order(nodes)).df.select(POSITION, *map(named, nodes.columns))
+    """Whole node rows with their CSR index in a leading ``_pos`` column; by default in key order."""
+    return number_rows(nodes, order or nodes.columns[:1]).df.select(POSITION, *map(named, nodes.columns))
 
 
 def dense_ids(nodes: DataFrame, order: list[Column] | None = None) -> Snapshot:
     """The mapping (``csr_index``, ``original_node_id``). Null and repeated keys get indices of their own."""
     rows = nodes if order else nodes.select(key_of(nodes))
-    numbered = number_rows(rows, order or node_order(rows))
+    numbered = number_rows(rows, order or rows.columns)
     return replace(numbered, df=numbered.df.select(POSITION, key_of(nodes)).toDF("csr_index", "original_node_id"))
 
 

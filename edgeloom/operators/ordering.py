@@ -12,10 +12,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from edgeloom.functions.columns import int_div, long_array
+from edgeloom.functions.columns import comparable, int_div, long_array, other_columns
 from edgeloom.model import POSITION
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import find_hot_keys, is_hot, lookup
 from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import Snapshot, snapshot
 
@@ -23,14 +24,43 @@ MIN_BLOCK_ROWS = 1 << 14
 MAX_BLOCK_ROWS = 1 << 24
 GROUP_BLOCK_ROWS = 1 << 16
 SPAN_CHUNK = 1 << 16
+MAX_RANGES_ON_WHOLE_ROWS = 256
+FIXED_WIDTH_TYPES = (BooleanType, DatetimeType, NumericType)
 
 # monotonically_increasing_id() holds the partition above this many bits and the row number below.
 ROW_BITS = 33
 
 
-def range_sorted(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort across partitions. Equal rows are cut up by where they came from, so copies can't pile up."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+def _sort_keys(df: DataFrame, keys: Sequence[Column | str]) -> list[Column]:
+    return [comparable(df, key).asc_nulls_last() if isinstance(key, str) else key for key in keys]
+
+
+def sort_partitions(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort each partition by ``keys`` and then by all other columns, so that input order never matters.
+
+    Names sort ascending with nulls last.
+    """
+    others = other_columns(df, *[key for key in keys if isinstance(key, str)])
+    return df.sortWithinPartitions(*_sort_keys(df, [*keys, *others]))
+
+
+def range_sorted(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort across partitions, in the order of :func:`sort_partitions`.
+
+    A range may end inside a hot key, and even between equal rows from different input partitions, so
+    neither hubs nor copies pile up. Spark finds the ranges from a sample that it collects; where that is
+    large, only the rows of hot keys bring their other columns.
+    """
+    names = [key for key in keys if isinstance(key, str)]
+    others = other_columns(df, *names)
+    cuts = [*[comparable(df, name) for name in others], F.col("_origin")]
+    is_wide = any(not isinstance(df.schema[name].dataType, FIXED_WIDTH_TYPES) for name in others)
+    if is_wide and len(names) == len(keys) and shuffle_partitions(df.sparkSession) > MAX_RANGES_ON_WHOLE_ROWS:
+        in_hot_key = is_hot(names, find_hot_keys(df, names))
+        cuts = [F.when(in_hot_key, cut) for cut in cuts]
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*_sort_keys(df, keys), *[cut.asc_nulls_last() for cut in cuts])
+    return sort_partitions(ranged.drop("_origin"), keys)
 
 
 def offsets_before(df: DataFrame, block: Column, total: Column, blocks: int) -> list[int]:
@@ -41,14 +71,14 @@ def offsets_before(df: DataFrame, block: Column, total: Column, blocks: int) ->
     return list(accumulate((totals.get(number) or 0 for number in range(blocks - 1)), initial=0))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = POSITION) -> Snapshot:
-    """Add each row's position from 0 in the given order.
+def number_rows(df: DataFrame, keys: Sequence[Column | str], name: str = POSITION) -> Snapshot:
+    """Add each row's position from 0 in the order of :func:`range_sorted`.
 
     The sorted rows are stored first: range boundaries are sampled, so a second evaluation of the same
     sort could cut its partitions elsewhere.
     """
     part = F.shiftright("_slot", ROW_BITS).cast("int")
-    slotted = range_sorted(df, order).withColumn("_slot", F.monotonically_increasing_id())
+    slotted = range_sorted(df, keys).withColumn("_slot", F.monotonically_increasing_id())
     stored = snapshot(slotted, last_part=F.max(part))
     offsets = offsets_before(stored.df, part, F.count("*"), (stored.stats["last_part"] or 0) + 1)
     position = long_array(offsets)[part] + F.col("_slot") % (1 << ROW_BITS)

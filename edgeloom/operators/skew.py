@@ -76,6 +76,10 @@ def _lane_count(key: list[Column], hot: HotKeys) -> Column:
     return F.coalesce(*[F.when(hashed.isin(hashes), lanes) for lanes, hashes in hot.items()], F.lit(1))
 
 
+def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
+    return _lane_count([named(name) for name in key], hot) > 1
+
+
 def with_lanes(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add the ``_lane`` that :func:`lookup` joins on, if any key is hot.
 

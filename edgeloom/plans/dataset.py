@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology
+from edgeloom.algorithms.topology import Topology, distinct_arcs
 from edgeloom.functions.manifest import declared_endpoints
 from edgeloom.model import ENDS, MANIFEST_FILE, POSITION, Graph
 from edgeloom.operators.changes import ChangeKind
@@ -98,6 +98,13 @@ def follow_topology(spark: SparkSession, data_dir: str, directed: bool, **aggreg
     return Topology.of(*follow_tables(spark, data_dir), directed, **aggregates)
 
 
+def follow_arcs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct users and arcs for a job that reads the arcs only once, so that they needn't be stored."""
+    users, follows = follow_tables(spark, data_dir)
+    ids = snapshot(distinct_ids(users)).df
+    return ids, distinct_arcs(ids, follows)
+
+
 def exportable_graph(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = (), properties: Sequence[str] = ()
 ) -> Graph:

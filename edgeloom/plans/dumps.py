@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from edgeloom.model import CSR_ENDS, ENDS
 from edgeloom.operators.collection import convert_collection
-from edgeloom.operators.decode import decode_edges
 from edgeloom.operators.edges import mentions
 from edgeloom.plans.dataset import output_folder, read_table
 from edgeloom.sources.dumps import compare_snap_headers, parse_csv_lines, parse_snap_lines
@@ -66,5 +65,4 @@ def convert_csv_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     graphs = convert_collection(nodes.withColumnRenamed("id", "original_node_id"), edges, "graph_id")
     indexed = graphs.nodes.select("graph_id", "csr_index", F.col("original_node_id").alias("id"), "club")
     publish_tables(graphs.tables(lines, nodes=indexed, mapping=graphs.mapping()), output_folder(spark, out_dir))
-    entries = decode_edges(graphs.entries, graphs.mapping(), graphs.mapping(), ["graph_id"], ["graph_id"])
-    return entries.select("graph_id", "pos", *CSR_ENDS, *ENDS)
+    return graphs.keyed_entries().select("graph_id", "pos", *CSR_ENDS, *ENDS)

@@ -29,7 +29,7 @@ fields AS (
     SELECT *, {_unquoted("regexp_extract(text, pattern, 1)")} AS one,
               {_unquoted("regexp_extract(text, pattern, 2)")} AS two
     FROM patterned),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN NOT regexp_matches(text, pattern) THEN 'bad_shape'
                    WHEN {_id("one")} IS NULL OR (is_edge AND {_id("two")} IS NULL) THEN 'bad_id'
                    ELSE 'ok' END AS status
@@ -38,7 +38,7 @@ records AS MATERIALIZED (
     SELECT graph_id, file_kind, line_no, status, if(status = 'ok', {_id("one")}, NULL) AS first_id,
            if(status = 'ok' AND is_edge, {_id("two")}, NULL) AS target,
            if(status = 'ok' AND NOT is_edge, nullif(two, ''), NULL) AS club
-    FROM judged)"""
+    FROM classified)"""
 
 _ENTRIES = """entries AS (
     SELECT e.graph_id, a.csr_index AS csr_source, b.csr_index AS csr_target, source, target

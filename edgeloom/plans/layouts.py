@@ -19,6 +19,7 @@ from edgeloom.operators.nodes import distinct_ids
 from edgeloom.operators.ordering import by_position, number_rows
 from edgeloom.operators.skew import lookup, lookup_ends
 from edgeloom.plans.dataset import (
+    follow_arcs,
     follow_graph,
     follow_tables,
     follow_topology,
@@ -123,8 +124,8 @@ def contract_to_city_graph(spark: SparkSession, data_dir: str, out_dir: str | No
     cities = distinct_ids(read_table(spark, data_dir, "nodes_city")).toDF("target")
     addresses = lookup(read_table(spark, data_dir, "edges_livesin"), cities, ["target"], "semi")
     homes = snapshot(distinct_ids(addresses.select(*ENDS), home=F.min("target"))).df
-    between = reshape.merge_nodes(follow_topology(spark, data_dir, directed=True).arcs, homes)
-    stored = publish_table(between, output_folder(spark, out_dir), "edges_city_follows")
+    _, arcs = follow_arcs(spark, data_dir)
+    stored = publish_table(reshape.merge_nodes(arcs, homes), output_folder(spark, out_dir), "edges_city_follows")
     return stored.withColumnsRenamed({"source": "from_city", "target": "to_city", "n_sources": "n_followers"})
 
 

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.columns import ascending
 from edgeloom.model import CSR_ENDS, ENDS, Graph
 from edgeloom.operators.changes import ChangeKind, apply_changes, edge_differences, unusable_changes
 from edgeloom.operators.encode import to_csr
-from edgeloom.operators.nodes import append_indices, distinct_ids, node_order
+from edgeloom.operators.nodes import append_indices, distinct_ids
 from edgeloom.operators.ordering import first_within, number_rows
 from edgeloom.plans.dataset import (
     FOLLOW_CHANGES,
@@ -61,7 +62,7 @@ def upsert_user_nodes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the log into the stored users, who have one row per id, and list each with its origin."""
     folder = output_folder(spark, out_dir)
     rows = read_table(spark, data_dir, "nodes_user").select("id", *USER_CHANGES.values).dropna(subset=["id"])
-    users = _stored_copy(first_within(rows, ["id"], node_order(rows)), folder, "nodes_user")
+    users = _stored_copy(first_within(rows, ["id"], ascending(rows, rows.columns)), folder, "nodes_user")
     merged = apply_changes(users, read_table(spark, data_dir, "graph_changes"), USER_CHANGES)
     return publish_table(merged, folder, "nodes_user")
 
@@ -106,7 +107,7 @@ def diff_bundle_versions(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def stored_arcs(version: str) -> DataFrame:
         graph = old if version == "old" else _changed_graph(old, log, keys_only)
-        return write_csr(to_csr(graph), files.join(folder, version)).keyed_entries("follows")
+        return snapshot(write_csr(to_csr(graph), files.join(folder, version)).keyed_entries("follows")).df
 
     versions = run_together(spark, [partial(stored_arcs, version) for version in ("old", "new")])
     return edge_differences(*versions).select(*ENDS, "change", *CSR_ENDS)

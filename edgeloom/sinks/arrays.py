@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from edgeloom.functions.manifest import relationship_definition
 from edgeloom.model import CSR_ENDS, MANIFEST_FILE, POSITION
 from edgeloom.operators.archive import Concatenation
-from edgeloom.operators.edges import edge_order
 from edgeloom.operators.encode import as_indices, build_indptr, metadata_row
 from edgeloom.operators.ordering import by_position, range_sorted
 from edgeloom.operators.reshape import shard_index, transpose, with_shards
@@ -30,7 +29,7 @@ def add_reverse_arrays(bundle: Bundle, edge_type: str) -> Bundle:
     n_targets = bundle.mapping(bundle.endpoints[edge_type][1]).count()
     arrays = {
         "indptr": _array(build_indptr(entries, n_targets), n_targets + 1),
-        "indices": as_indices(range_sorted(entries, edge_order(entries, CSR_ENDS))),
+        "indices": as_indices(range_sorted(entries, CSR_ENDS)),
     }
     publish_tables({f"{bundle.prefix}_reverse_{name}_{edge_type}": df for name, df in arrays.items()}, bundle.folder)
     return read_csr(bundle.spark, bundle.folder, bundle.prefix)

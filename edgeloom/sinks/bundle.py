@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import manifest
 from edgeloom.model import CSR_ENDS, DEFAULT_PREFIX, MANIFEST_FILE, POSITION, select_tables, table_name
-from edgeloom.operators.edges import edge_order
 from edgeloom.operators.encode import CsrGraph, as_indices, metadata_row, to_csr
-from edgeloom.operators.ordering import by_position, range_sorted
+from edgeloom.operators.ordering import by_position, range_sorted, sort_partitions
 from edgeloom.session import run_together
 from edgeloom.sources.bundle import Bundle, bundle_table, read_csr
 from edgeloom.sources.tables import EndpointSource, load_graph
@@ -72,11 +71,11 @@ class BundleWriter:
     def _entry(self, table: str) -> str:
         return f"{self.prefix}_{table}.parquet"
 
-    def _sorted(self, df: DataFrame, order: list[Column]) -> DataFrame:
-        return df.repartition(1).sortWithinPartitions(*order) if self.single_file else range_sorted(df, order)
+    def _sorted(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        return sort_partitions(df.repartition(1), keys) if self.single_file else range_sorted(df, keys)
 
     def _by_position(self, df: DataFrame, position: str, rows: int) -> DataFrame:
-        return self._sorted(df, [F.col(position)]) if self.single_file else by_position(df, position, rows)
+        return self._sorted(df, [position]) if self.single_file else by_position(df, position, rows)
 
     def _nodes(self, name: str) -> DataFrame:
         return self._sorted(self.csr.nodes[name].table, self.csr.nodes[name].order)
@@ -89,8 +88,7 @@ class BundleWriter:
         return self._by_position(self.csr.indptr(name), POSITION, self.csr.source_count(name) + 1).drop(POSITION)
 
     def _indices(self, name: str) -> DataFrame:
-        entries = self.csr.entries(name)
-        return as_indices(self._sorted(entries, edge_order(entries, CSR_ENDS)))
+        return as_indices(self._sorted(self.csr.entries(name), CSR_ENDS))
 
     def _metadata(self) -> DataFrame:
         spark = self.csr.spark

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StringType
 
 from edgeloom.functions import binary
-from edgeloom.functions.columns import ascending, named, other_columns
+from edgeloom.functions.columns import named, other_columns
 from edgeloom.model import ENDS, Graph
 from edgeloom.operators.ordering import range_sorted
 from edgeloom.session import run_together
@@ -49,7 +49,7 @@ class _Sections:
         self.kind = kind
         self.attributes = sorted(other_columns(table, *keys))
         fields = [*map(_stored_id, keys), *[_stored_value(n, table.schema[n].dataType) for n in self.attributes]]
-        in_order = range_sorted(table, ascending(table, [*keys, *self.attributes]))
+        in_order = range_sorted(table.select(*map(named, [*keys, *self.attributes])), keys)
         self.rows = in_order.select(*[field.alias(f"field_{place}") for place, field in enumerate(fields)])
         is_text = [isinstance(field.dataType, StringType) for field in self.rows.schema]
         self.layouts = {kind: is_text[: len(keys)]}

@@ -110,7 +110,9 @@ class Bundle:
     def keyed_entries(self, edge_type: str) -> DataFrame:
         """:meth:`entries` with the original keys ``source`` and ``target`` in front."""
         mappings = {name: self.mapping(name) for name in set(self.endpoints[edge_type])}
-        return decode_edges(self.entries(edge_type), *[mappings[name] for name in self.endpoints[edge_type]])
+        indptr, indices = self.ordered(f"indptr_{edge_type}", f"indices_{edge_type}")
+        sources, targets = (mappings[name] for name in self.endpoints[edge_type])
+        return decode_edges(indptr.df, indices.df, sources, targets, n_entries=indices.rows)
 
     def edges(self, edge_type: str) -> DataFrame:
         """The edge table with its original keys and properties."""

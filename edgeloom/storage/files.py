@@ -10,6 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+HIDDEN_PREFIXES = ("_", ".")
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -66,7 +68,7 @@ def listing(spark: SparkSession, path: str) -> list[FileInfo]:
     if not system.exists(location):
         return []
     entries = [_info(status) for status in system.listStatus(location)]
-    visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
+    visible = [entry for entry in entries if not entry.name.startswith(HIDDEN_PREFIXES)]
     return sorted(visible, key=lambda entry: part_order(entry.name))
 
 

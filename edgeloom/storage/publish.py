@@ -18,7 +18,7 @@ from edgeloom.session import run_together
 from edgeloom.storage import files
 
 VERSIONS_FOLDER = "_versions"
-JOURNAL_FILE = "journal.json"
+JOURNAL_FILE = "publication-journal.json"
 
 
 class Publication:
@@ -36,14 +36,16 @@ class Publication:
     def staged_path(self, entry: str) -> str:
         return files.join(self._staging, "new", entry)
 
-    def stage(self, entry: str, write: Callable[[str], object], single_file: bool = False) -> str:
+    def stage(self, entry: str, write: Callable[[str], object], single_file: bool = False) -> None:
         """Have ``write`` create an entry at the path it is given, unless that entry is already staged.
 
         With ``single_file``, the folder of pieces that ``write`` creates is joined into one file.
         """
+        if entry.startswith(files.HIDDEN_PREFIXES):
+            raise ValueError(f"Spark would treat {entry} as a hidden file; choose another name")
         staged = self.staged_path(entry)
         if files.exists(self.spark, staged):
-            return staged
+            return
         attempt = files.OwnedFolder(self.spark, self._staging, "attempt")
         try:
             written = files.join(attempt.path, entry)
@@ -51,7 +53,6 @@ class Publication:
             files.move(self.spark, self._as_one_file(written) if single_file else written, staged)
         finally:
             attempt.delete()
-        return staged
 
     def stage_tables(self, tables: dict[str, DataFrame]) -> None:
         """Stage each DataFrame as ``NAME.parquet``, concurrently."""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from edgeloom.functions.columns import named, other_columns, union_all
 from edgeloom.model import CSR_ENDS, ENDS
 from edgeloom.operators.changes import ChangeKind
-from edgeloom.operators.edges import drop_self_loops, edge_order, edge_outcome, mentions, symmetrize
+from edgeloom.operators.edges import drop_self_loops, edge_outcome, mentions, symmetrize
 from edgeloom.operators.encode import encode_edges, mapping_at
 from edgeloom.operators.nodes import append_indices
 from edgeloom.operators.ordering import first_within, range_sorted
@@ -170,10 +170,10 @@ class EdgeEncoding(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         matched = lookup_ends(batch, *[mapping_at(self.mapping, end) for end in ENDS], "left")
-        judged = snapshot(matched.withColumn("reason", edge_outcome(batch, *CSR_ENDS, drop_loops=True))).df
+        classified = snapshot(matched.withColumn("reason", edge_outcome(batch, *CSR_ENDS, drop_loops=True))).df
         is_kept = F.col("reason") == "kept"
-        entries = judged.where(is_kept).select(*CSR_ENDS, *map(named, other_columns(batch, *ENDS)))
-        dropped = judged.where(~is_kept).select(*map(named, batch.columns), "reason")
+        entries = classified.where(is_kept).select(*CSR_ENDS, *map(named, other_columns(batch, *ENDS)))
+        dropped = classified.where(~is_kept).select(*map(named, batch.columns), "reason")
         writes = [(self.entries, entries), (self.quarantine, dropped)]
         run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes])
 
@@ -191,7 +191,7 @@ class SortedSegments(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entries = symmetrize(encode_edges(batch, self.mapping, self.mapping), CSR_ENDS)
-        self.segments.append(range_sorted(entries, edge_order(entries, CSR_ENDS)), batch_id)
+        self.segments.append(range_sorted(entries, CSR_ENDS), batch_id)
 
     def result(self) -> DataFrame:
         return self.segments.read()

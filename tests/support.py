@@ -35,6 +35,7 @@ def tiny_blocks() -> Iterator[None]:
         patch.setattr(ordering, "MIN_BLOCK_ROWS", 2)
         patch.setattr(ordering, "GROUP_BLOCK_ROWS", 4)
         patch.setattr(ordering, "SPAN_CHUNK", 3)
+        patch.setattr(ordering, "MAX_RANGES_ON_WHOLE_ROWS", 1)
         patch.setattr(decode, "CELL_ENTRIES", 4)
         patch.setattr(reshape, "TILE_MEMBERS", 4)
         patch.setattr(two_hop, "MAX_PATHS_PER_ARC", 2)

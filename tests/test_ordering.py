@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
-from edgeloom.functions.columns import ascending
 from edgeloom.operators import ordering, skew
 from edgeloom.operators.decode import expand_indptr
 from edgeloom.sources.ordered import read_ordered
@@ -48,12 +47,14 @@ def skewed(spark):
 def test_rows_are_numbered_in_order_however_they_arrive(spark, parts):
     values = random.Random(parts).choices([*range(40), None], k=300)
     rows = table(spark, [(value,) for value in values], "value int").repartition(parts)
-    numbered = ordering.number_rows(rows, ascending(rows, ["value"]))
+    numbered = ordering.number_rows(rows, ["value"])
     assert numbered.rows == 300
     assert in_order(numbered.df, "value") == sorted(values, key=lambda value: (value is None, value))
 
 
-def test_copies_of_one_row_are_sorted_by_many_tasks(skewed):
+@pytest.mark.parametrize("ranges_on_whole_rows", [1, 100])
+def test_copies_of_one_row_are_sorted_by_many_tasks(skewed, monkeypatch, ranges_on_whole_rows):
+    monkeypatch.setattr(ordering, "MAX_RANGES_ON_WHOLE_ROWS", ranges_on_whole_rows)
     assert largest_share(skewed.orderBy("key")) >= 0.8
     assert largest_share(ordering.range_sorted(skewed, ["key"])) < 0.5
 

@@ -54,6 +54,11 @@ def test_a_stop_before_any_rename_leaves_the_whole_old_or_new_set(spark, tmp_pat
     assert seen == [OLD] * seen.count(OLD) + [NEW] * seen.count(NEW)
 
 
+def test_a_name_that_spark_would_hide_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="hidden"):
+        publish(spark, tmp_path, {"_a": "text"})
+
+
 def test_existing_files_are_never_overwritten(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text(name)
