@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from edgeloom.algorithms.topology import Topology, sum_by_id
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.operators.skew import broadcast_if_small
-from edgeloom.session import literal_table
+from edgeloom.session import literal_table, run_together
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 ROOTS_PER_SWEEP = 32
@@ -22,7 +23,7 @@ def _frontier(level: Snapshot) -> DataFrame:
     return broadcast_if_small(level.df.where("fresh != 0").drop("seen", "fresh"), level.stats["reached"])
 
 
-def _count_paths(graph: Topology, roots: list[int], counts: list[str]) -> list[Snapshot]:
+def _count_paths(graph: Topology, roots: Sequence[int], counts: list[str]) -> list[Snapshot]:
     """Per distance, the nodes it holds and their number of shortest paths from each root, null for other roots.
 
     The bits of ``seen`` tell which roots have reached a node, and those of ``fresh`` which just did.
@@ -36,44 +37,48 @@ def _count_paths(graph: Topology, roots: list[int], counts: list[str]) -> list[S
     fresh = " | ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(counts))
     frontier_size = {"reached": F.count_if(F.col("fresh") != 0)}
     levels = [snapshot(literal_table(graph.nodes.sparkSession, starts, schema), **frontier_size)]
-    with graph.pinned() as pinned:
-        while levels[-1].stats["reached"]:
-            heard = pinned.send(_frontier(levels[-1])).drop("source")
-            summed = sum_by_id(union_all([levels[-1].df.select("id", "seen"), heard])).selectExpr("id", "seen", *unseen)
-            marked = summed.selectExpr("id", f"nvl(seen, 0) | {fresh} AS seen", f"{fresh} AS fresh", *counts)
-            levels.append(snapshot(marked, **frontier_size))
+    while levels[-1].stats["reached"]:
+        heard = graph.send(_frontier(levels[-1])).drop("source")
+        summed = sum_by_id(union_all([levels[-1].df.select("id", "seen"), heard])).selectExpr("id", "seen", *unseen)
+        marked = summed.selectExpr("id", f"nvl(seen, 0) | {fresh} AS seen", f"{fresh} AS fresh", *counts)
+        levels.append(snapshot(marked, **frontier_size))
     return levels
 
 
-def _dependencies(graph: Topology, roots: list[int]) -> Iterator[Snapshot]:
-    """From the farthest level back to the first, how much of the roots' shortest paths each node carries."""
+def _dependencies(outwards: Topology, backwards: Topology, roots: Sequence[int]) -> list[Snapshot]:
+    """Per level, how much of the roots' shortest paths each node carries, weighted by how far along them it lies."""
     counts = [f"paths_{number}" for number in range(len(roots))]
     credits = [f"credit_{number}" for number in range(len(roots))]
-    passed_on = [f"1 / {paths} + nvl({credit}, 0) AS {credit}" for paths, credit in zip(counts, credits)]
-    dependency = " + ".join(f"nvl({paths} * {credit}, 0)" for paths, credit in zip(counts, credits))
-    _, *levels, beyond = _count_paths(graph, roots, counts)
-    farther = _frontier(beyond).toDF("id", *credits)
-    with graph.reversed().pinned() as backwards:
-        for level in reversed(levels):
-            received = sum_by_id(backwards.send(farther).drop("source"))
-            joined = level.df.where("fresh != 0").join(received, "id", "left")
-            credited = advance(level, joined.selectExpr("id", f"{dependency} AS dependency", *passed_on))
-            farther = broadcast_if_small(credited.df.drop("dependency"), credited.rows)
-            yield credited
+    passed_on = [f"1 / ({paths} * hops) + nvl({credit}, 0) AS {credit}" for paths, credit in zip(counts, credits)]
+    carried = " + ".join(f"nvl({paths} * {credit}, 0)" for paths, credit in zip(counts, credits))
+    *levels, beyond = _count_paths(outwards, roots, counts)
+    farther, credited = _frontier(beyond).toDF("id", *credits), []
+    for hops in range(len(levels) - 1, 0, -1):
+        received = sum_by_id(backwards.send(farther).drop("source"))
+        joined = levels[hops].df.where("fresh != 0").join(received, "id", "left").withColumn("hops", F.lit(hops))
+        level = advance(levels[hops], joined.selectExpr("id", f"hops * ({carried}) AS dependency", *passed_on))
+        farther = broadcast_if_small(level.df.drop("dependency"), level.rows)
+        credited.append(level)
+    return credited
 
 
-def estimate_betweenness(graph: Topology, pivots: int = 32, seed: int = 42) -> DataFrame:
+def estimate_betweenness(graph: Topology, pivots: int = 16, seed: int = 42) -> DataFrame:
     """``id`` and ``betweenness``: over all ordered pairs of other nodes, the mean share of shortest paths through it.
 
-    Brandes' two sweeps run from ``pivots`` random roots and are scaled up (Brandes and Pich, "Centrality
-    Estimation in Large Networks", 2007). Each root has a column, so they all share one pass over the arcs
-    per level. With as many pivots as nodes the result is exact.
+    Brandes' two sweeps run over the paths from and to ``pivots`` random roots. A node counts for less the
+    nearer it is to the root, so it doesn't stand out by the luck of being beside one (Geisberger, Sanders
+    and Schultes, "Better Approximation of Betweenness Centrality", 2008). Each root has a column, and they
+    share one pass over the arcs per level. With as many pivots as nodes the result is exact.
     """
+    spark, n = graph.nodes.sparkSession, graph.n_nodes
     roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(pivots)]
-    levels = [level for some in batched(roots, ROOTS_PER_SWEEP) for level in _dependencies(graph, list(some))]
-    n = graph.n_nodes
-    scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
+    folders = []
+    with graph.pinned() as along, graph.reversed().pinned() as against:
+        for some in batched(roots, ROOTS_PER_SWEEP):
+            sweeps = [partial(_dependencies, along, against, some), partial(_dependencies, against, along, some)]
+            folders += [level.folder.path for levels in run_together(spark, sweeps) for level in levels]
     rows = graph.nodes.withColumn("dependency", F.lit(0.0))
-    if levels:
-        rows = rows.union(rows.sparkSession.read.schema(rows.schema).parquet(*[level.folder.path for level in levels]))
+    if folders:
+        rows = rows.union(spark.read.schema(rows.schema).parquet(*folders))
+    scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
     return rows.groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))

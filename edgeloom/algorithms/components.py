@@ -104,7 +104,7 @@ def _first_reachable(graph: Topology, phase: int, orders: int) -> Snapshot:
     )
     state = snapshot(starts.withColumns({"label": F.col("id"), "changed": F.lit(True)}), **changes)
     with _both_ways(graph).pinned() as pinned:
-        for shortcuts in shortcuts_by_step(graph.over(graph.arcs.withColumn("length", F.lit(1.0)))):
+        for shortcuts in shortcuts_by_step(lambda: graph.over(graph.arcs.withColumn("length", F.lit(1.0)))):
             if 2 * len(state.stats["busy"]) <= orders:
                 return replace(state, df=state.df.where(~F.col("order").isin(state.stats["busy"])))
             labels = state.df.drop("changed")

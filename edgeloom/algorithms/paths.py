@@ -9,7 +9,7 @@ from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.skew import broadcast_if_small
+from edgeloom.operators.skew import broadcast_if_small, lookup
 from edgeloom.storage.scratch import advance, snapshot
 
 # Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
@@ -32,8 +32,13 @@ def shortest_distances(graph: Topology, roots: DataFrame) -> DataFrame:
     offer = (F.col("distance") + F.col("length")).alias("distance")
     best = F.min("distance"), F.coalesce(F.min("distance") < F.min("known") * (1 - FLOAT_NOISE), F.lit(True))
     state = snapshot(roots.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")), **changes)
+
+    def unexplored() -> Topology:
+        reached = state.df.select(F.col("id").alias("target"))
+        return graph.over(snapshot(lookup(open_arcs.arcs, reached, ["target"], "anti", graph.hubs)).df)
+
     with open_arcs.pinned() as pinned:
-        for shortcuts in shortcuts_by_step(open_arcs):
+        for shortcuts in shortcuts_by_step(unexplored):
             if not state.stats["improved"]:
                 return state.df.drop("improved")
             frontier = broadcast_if_small(state.df.where("improved").drop("improved"), state.stats["improved"])

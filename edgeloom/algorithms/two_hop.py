@@ -115,7 +115,7 @@ def top_two_hop(
         .where(F.isnull("linked"))
         .drop("linked")
     )
-    candidates = graph.attach(candidates, owners.drop("depth"))
     if lists:
-        candidates = _plus_shared_scores(snapshot(candidates).df, lists)
-    return top_within(candidates, ["id"], _best_first(), k).select("id", "rank", "candidate", "score")
+        candidates = _plus_shared_scores(snapshot(graph.attach(candidates, owners.drop("depth"))).df, lists)
+    best = top_within(candidates, ["id"], _best_first(), k)
+    return best.join(owners, "id", "semi").select("id", "rank", "candidate", "score")

@@ -21,9 +21,9 @@ from tests.support import assert_same_rows, plain_graph, table
 CHAIN = random.Random(0).sample(range(10_000), 400)
 
 
-def topology(spark, pairs: list, directed: bool) -> tuple[Topology, brute_force.Adjacency]:
+def topology(session, pairs: list, directed: bool) -> tuple[Topology, brute_force.Adjacency]:
     ids = sorted({-1, *[node for pair in pairs for node in pair]})
-    tables = plain_graph(spark, ids, pairs).only_tables()
+    tables = plain_graph(session, ids, pairs).only_tables()
     return Topology.of(*tables, directed), brute_force.adjacency(ids, pairs, directed)
 
 
@@ -32,6 +32,14 @@ def random_pairs(nodes: int, count: int) -> list[tuple[int, int]]:
     return [(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(count)]
 
 
+@pytest.fixture(scope="module")
+def session(spark):
+    """Adaptive execution is off here, which shows that the algorithms don't need it and makes their steps quicker."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    return plain
+
+
 @pytest.fixture
 def writes(monkeypatch) -> list[str]:
     """The intermediate tables written, as a measure of the steps taken."""
@@ -45,59 +53,59 @@ def writes(monkeypatch) -> list[str]:
     return paths_written
 
 
-def test_a_long_chain_is_one_component_after_few_steps(spark, writes):
-    graph, _ = topology(spark, list(pairwise(CHAIN)), directed=False)
+def test_a_long_chain_is_one_component_after_few_steps(session, writes):
+    graph, _ = topology(session, list(pairwise(CHAIN)), directed=False)
     assert_same_rows(components.connected_components(graph), [(-1, -1, 1), *[(n, min(CHAIN), 400) for n in CHAIN]])
     assert len(writes) < 25
 
 
-def test_the_smallest_id_decides_between_equally_large_components(spark):
-    graph, _ = topology(spark, [(5, 6), (9, 2)], directed=False)
+def test_the_smallest_id_decides_between_equally_large_components(session):
+    graph, _ = topology(session, [(5, 6), (9, 2)], directed=False)
     assert_same_rows(components.largest_component(graph), [(2,), (9,)])
 
 
-def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(spark, writes):
+def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(session, writes):
     ring, rest = CHAIN[:300], CHAIN[300:]
     pairs = [*pairwise(CHAIN), (ring[-1], ring[0]), *zip(rest[2::4], rest[::4])]
-    graph, plain = topology(spark, pairs, directed=True)
+    graph, plain = topology(session, pairs, directed=True)
     assert_same_rows(components.strong_components(graph), brute_force.strong_components(plain))
     assert len(writes) < 80
 
 
-def test_a_search_takes_shortcuts_along_one_way_and_two_way_chains(spark, writes, monkeypatch):
+def test_a_search_takes_shortcuts_along_one_way_and_two_way_chains(session, writes, monkeypatch):
     monkeypatch.setattr(chains, "STEPS_BEFORE_SHORTCUTS", 2)
-    pairs = [*pairwise(CHAIN), *pairwise(CHAIN[:200:-1]), (CHAIN[20], CHAIN[390])]
-    graph, plain = topology(spark, pairs, directed=True)
-    tree = paths.breadth_first_tree(graph, table(spark, [CHAIN[:1]], "id bigint"))
+    pairs = [*pairwise(CHAIN), *pairwise(CHAIN[:200:-1]), (CHAIN[20], CHAIN[390]), *product(CHAIN[5:], CHAIN[:2])]
+    graph, plain = topology(session, pairs, directed=True)
+    tree = paths.breadth_first_tree(graph, table(session, [CHAIN[:1]], "id bigint"))
     assert dict(tree.select("id", "hops").collect()) == {-1: None, **brute_force.hops_from(plain, CHAIN[0])}
     assert len(writes) < 40
 
 
-def test_a_long_tail_leaves_the_core_at_once(spark, writes, monkeypatch):
+def test_a_long_tail_leaves_the_core_at_once(session, writes, monkeypatch):
     monkeypatch.setattr(cores, "STEPS_PER_COLLAPSE", 3)
     tail = [node + 100 for node in CHAIN]
-    graph, plain = topology(spark, [*random_pairs(40, 110), (0, tail[0]), *pairwise(tail)], directed=False)
+    graph, plain = topology(session, [*random_pairs(40, 110), (0, tail[0]), *pairwise(tail)], directed=False)
     assert_same_rows(cores.core_numbers(graph), brute_force.core_numbers(plain))
     assert len(writes) < 70
 
 
-def test_betweenness_from_every_node_is_exact(spark, monkeypatch):
+def test_betweenness_from_every_node_is_exact(session, monkeypatch):
     monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 8)
-    graph, plain = topology(spark, random_pairs(12, 45), directed=True)
+    graph, plain = topology(session, random_pairs(12, 45), directed=True)
     exact = [(node, float(share)) for node, share in brute_force.betweenness(plain).items()]
     assert_same_rows(betweenness.estimate_betweenness(graph), exact)
 
 
-def test_loosely_joined_cliques_become_communities(spark):
+def test_loosely_joined_cliques_become_communities(session):
     cliques = [range(first, first + 6) for first in range(0, 24, 6)]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 6), (7, 12), (13, 18)]
-    found = modularity_communities(topology(spark, pairs, directed=False)[0]).select("id", "community")
+    found = modularity_communities(topology(session, pairs, directed=False)[0]).select("id", "community")
     assert_same_rows(found, [(-1, -1), *[(node, clique[0]) for clique in cliques for node in clique]])
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7])
-def test_no_similar_pair_is_missed(spark, threshold):
-    graph, plain = topology(spark, [*random_pairs(25, 70), *product(range(20, 30), range(6))], directed=False)
+def test_no_similar_pair_is_missed(session, threshold):
+    graph, plain = topology(session, [*random_pairs(25, 70), *product(range(20, 30), range(6))], directed=False)
     large = [node for node in plain if len(plain[node]) >= 3]
     pairs = [(a, b, len(plain[a] & plain[b]) / len(plain[a] | plain[b])) for a, b in combinations(large, 2)]
     assert_same_rows(similar_nodes(graph, threshold, min_degree=3), [pair for pair in pairs if pair[2] >= threshold])

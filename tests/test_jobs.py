@@ -16,7 +16,7 @@ from tests.datasets import awkward_tables, write_dataset
 from tests.support import assert_same_rows, dataset, query, sql_of, tiny_blocks
 
 DATASET_JOBS = [name for name in JOBS if name != "import_snap_binary"]
-CONCURRENT_JOBS = 5
+CONCURRENT_JOBS = 8
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
