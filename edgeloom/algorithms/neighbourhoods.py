@@ -88,7 +88,7 @@ def similar_nodes(graph: Topology, threshold: float = 0.5, min_degree: int = 5)
     sizes = F.col("small_degree") + F.col("large_degree")
     in_order = F.expr("(small_degree, small) < (large_degree, large)")
     candidates = (
-        lookup(large, small, ["target"])
+        lookup(large, small, ["target"], keys_repeat=True)
         .where(in_order & (F.col("small_degree") >= _at_least(threshold * F.col("large_degree"))))
         .groupBy(*pair)
         .agg((F.count("*") + F.least(F.min("small_left"), F.min("large_left")) - 1).alias("best_overlap"))

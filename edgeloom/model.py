@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 POSITION = "_pos"
 ENDS = ("source", "target")
 CSR_ENDS = ("csr_source", "csr_target")
-WORKING_COLUMNS = ("_cell", "_end", "_file", "_first", "_lane", "_length", "_origin", "_slot", "_start")
+WORKING_COLUMNS = ("_band", "_cell", "_end", "_file", "_first", "_lane", "_length", "_origin", "_slot", "_start")
 RESERVED_COLUMNS = {POSITION, *CSR_ENDS, *WORKING_COLUMNS}
 
 DEFAULT_PREFIX = "csr_graph"

@@ -112,7 +112,7 @@ def encode_edges(
         if isinstance(key_type, StringType) != isinstance(edges.schema[end].dataType, StringType):
             edges = edges.withColumn(end, F.col(end).try_cast(key_type))
     at_source, at_target = mapping_at(source_mapping, "source", groups), mapping_at(target_mapping, "target", groups)
-    joined = lookup_ends(edges, at_source, at_target, groups=groups)
+    joined = lookup_ends(edges, at_source, at_target, groups=groups, keys_repeat=True)
     return joined.select(*CSR_ENDS, *map(named, other_columns(edges, *ENDS)))
 
 

@@ -80,33 +80,47 @@ def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     return _lane_count([named(name) for name in key], hot) > 1
 
 
-def with_lanes(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add the ``_lane`` that :func:`lookup` joins on, if any key is hot.
+def with_lanes(rows: DataFrame, on: Sequence[str], hot: HotKeys, lane: str = "_lane") -> DataFrame:
+    """Add the lane that :func:`lookup` joins on, if any key is hot.
 
     It follows from another column, such as an edge's other end, and from the partition that the row is read
     in, which splits even identical rows. Unlike a random draw, it is the same when a task is retried.
     """
-    if not hot or "_lane" in rows.columns:
+    if not hot or lane in rows.columns:
         return rows
     others = [name for name in other_columns(rows, *on) if isinstance(rows.schema[name].dataType, IntegralType)]
     draw = F.xxhash64(F.spark_partition_id(), *map(named, others[:1]))
-    return rows.withColumn("_lane", F.pmod(draw, _lane_count([named(name) for name in on], hot)).cast("int"))
+    return rows.withColumn(lane, F.pmod(draw, _lane_count([named(name) for name in on], hot)).cast("int"))
+
+
+def _salt(spread: DataFrame, copied: DataFrame, on: list[str], hot: HotKeys, lane: str) -> tuple[DataFrame, DataFrame]:
+    lanes = _lane_count([named(name).try_cast(spread.schema[name].dataType) for name in on], hot)
+    return with_lanes(spread, on, hot, lane), copied.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    keys_repeat: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table``; ``how`` is inner, left, semi or anti.
 
-    Pass ``hot`` when ``rows`` is costly to sample or is joined many times.
+    Pass ``hot`` when ``rows`` is costly to sample or is joined many times. With ``keys_repeat``, an inner
+    join also spreads the keys that are hot in ``table``.
     """
-    on = list(on)
+    on, lanes = list(on), []
     hot = find_hot_keys(rows, on) if hot is None else hot
-    if not hot:
-        return rows.join(table, on, how)
-    lanes = _lane_count([named(name).try_cast(rows.schema[name].dataType) for name in on], hot)
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return with_lanes(rows, on, hot).join(copied, [*on, "_lane"], how).drop("_lane")
+    repeated = find_hot_keys(table, on) if keys_repeat and how == "inner" else {}
+    if hot:
+        rows, table = _salt(rows, table, on, hot, "_lane")
+        lanes.append("_lane")
+    if repeated:
+        table, rows = _salt(table, rows, on, repeated, "_band")
+        lanes.append("_band")
+    return rows.join(table, on + lanes, how).drop(*lanes)
 
 
 def find_hubs(edges: DataFrame, groups: Sequence[str] = ()) -> HotKeys:
@@ -121,11 +135,12 @@ def lookup_ends(
     how: str = "inner",
     groups: Sequence[str] = (),
     hot: HotKeys | None = None,
+    keys_repeat: bool = False,
 ) -> DataFrame:
     """Join edges to one table on ``source`` and to another on ``target``.
 
     The source comes last, which leaves the result clustered for the degree counts that usually follow.
     """
     hot = find_hubs(edges, groups) if hot is None else hot
-    with_target = lookup(edges, at_target, [*groups, "target"], how, hot)
-    return lookup(with_target, at_source, [*groups, "source"], how, hot)
+    with_target = lookup(edges, at_target, [*groups, "target"], how, hot, keys_repeat)
+    return lookup(with_target, at_source, [*groups, "source"], how, hot, keys_repeat)

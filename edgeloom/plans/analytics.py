@@ -113,5 +113,6 @@ def top_topics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         return snapshot(pairs.toDF("user", target)).df
 
     homes, likes = run_together(spark, [partial(known, "livesin", "city_id"), partial(known, "likes", "slug")])
-    fans = lookup(likes, homes, ["user"]).groupBy("city_id", "slug").agg(F.count("*").alias("n_users"))
+    fans = lookup(likes, homes, ["user"], keys_repeat=True)
+    fans = fans.groupBy("city_id", "slug").agg(F.count("*").alias("n_users"))
     return top_within(fans, ["city_id"], [F.desc("n_users"), "slug"], 5).select("city_id", "rank", "slug", "n_users")

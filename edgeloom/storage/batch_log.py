@@ -20,7 +20,8 @@ class BatchLog:
     """One folder per batch, which appears by a single rename. A replayed batch finds it and writes nothing.
 
     A batch stores only its own rows, and ``merge`` combines them on reading, so writing costs nothing per
-    stored row. Now and then the merged table is stored too, and readers start from there.
+    stored row. Now and then the merged table is stored too, and readers start from there; the folders
+    numbered below the newest ``merged-N`` but one are no longer read and may be pruned.
     """
 
     def __init__(

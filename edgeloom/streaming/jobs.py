@@ -28,6 +28,11 @@ from edgeloom.storage.batch_log import BATCH, BatchLog
 from edgeloom.storage.scratch import scratch_scope, snapshot
 
 
+def _keep_all(rows: DataFrame) -> DataFrame:
+    """The merge rule of a table that only grows, but that every batch reads and so wants compacted."""
+    return rows
+
+
 class StreamJob(ABC):
     """A stream, what to do with each of its batches, and the stored result."""
 
@@ -107,7 +112,7 @@ class DailyGrowth(StreamJob):
 
     def __init__(self, edges: DataFrame, folder: str, time: str):
         super().__init__(drop_self_loops(edges).select(*ENDS, F.to_date(time).alias("day")).dropna(), folder)
-        self.sightings = self._log("first_days", self.stream.schema)
+        self.sightings = self._log("first_days", self.stream.schema, _keep_all)
         self.days = self._log("daily_counts", "day date, n_rows bigint, n_new_pairs bigint", self._add_up)
 
     @staticmethod
@@ -135,7 +140,7 @@ class IndexAssignment(StreamJob):
     def __init__(self, edges: DataFrame, folder: str):
         super().__init__(mentions(edges).select("id").dropna(), folder)
         key = self.stream.schema.toDDL()
-        self.mapping = self._log("mapping", f"{key}, csr_index bigint")
+        self.mapping = self._log("mapping", f"{key}, csr_index bigint", _keep_all)
         self.mentions = self._log("mentions", f"{key}, n_mentions bigint", self._add_up)
 
     @staticmethod

@@ -106,6 +106,14 @@ def test_a_hot_key_is_joined_by_many_tasks(skewed):
     assert largest_share(skew.lookup(rows, keys, ["key"], "left")) < 0.3
 
 
+def test_a_key_that_repeats_in_the_table_is_spread_too(skewed):
+    session = skewed.sparkSession
+    copies = snapshot(session.range(3000).selectExpr("int(if(id < 2000, 11, id % 500)) AS key", "id AS copy")).df
+    joined = skew.lookup(skewed, copies, ["key"], keys_repeat=True)
+    assert_same_rows(joined, skewed.join(copies, "key"))
+    assert largest_share(joined.where("key = 11")) < 0.3
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark, strained):
     assert skew.fits_broadcast(spark.range(1), 1000)
     assert not skew.fits_broadcast(spark.range(1), 10**9)
