@@ -14,7 +14,7 @@ from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.operators.skew import broadcast_if_small
 from edgeloom.session import literal_table, run_together
-from edgeloom.storage.scratch import Snapshot, advance, snapshot
+from edgeloom.storage.scratch import Snapshot, advance, read_together, snapshot
 
 ROOTS_PER_SWEEP = 32
 
@@ -72,13 +72,10 @@ def estimate_betweenness(graph: Topology, pivots: int = 16, seed: int = 42) -> D
     """
     spark, n = graph.nodes.sparkSession, graph.n_nodes
     roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(pivots)]
-    folders = []
+    rows = [graph.nodes.withColumn("dependency", F.lit(0.0))]
     with graph.pinned() as along, graph.reversed().pinned() as against:
         for some in batched(roots, ROOTS_PER_SWEEP):
             sweeps = [partial(_dependencies, along, against, some), partial(_dependencies, against, along, some)]
-            folders += [level.folder.path for levels in run_together(spark, sweeps) for level in levels]
-    rows = graph.nodes.withColumn("dependency", F.lit(0.0))
-    if folders:
-        rows = rows.union(spark.read.schema(rows.schema).parquet(*folders))
+            rows += [read_together(levels) for levels in run_together(spark, sweeps) if levels]
     scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
-    return rows.groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))
+    return union_all(rows).groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))

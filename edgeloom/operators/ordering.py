@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from edgeloom.functions.columns import comparable, int_div, long_array, other_columns
+from edgeloom.functions.columns import comparable, int_div, long_array, named, other_columns
 from edgeloom.model import POSITION
 from edgeloom.operators.skew import find_hot_keys, is_hot, lookup
 from edgeloom.session import shuffle_partitions
@@ -86,14 +86,16 @@ def number_rows(df: DataFrame, keys: Sequence[Column | str], name: str = POSITIO
 
 
 def number_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = POSITION
+    df: DataFrame, groups: Sequence[str], keys: Sequence[Column | str], name: str = POSITION
 ) -> DataFrame:
     """Add each row's position from 0 inside its group, however large. Group keys must not be null."""
-    numbered = number_rows(df, [*groups, *order], name).df
+    numbered = number_rows(df, [*groups, *keys], name).df
     if not groups:
         return numbered
     firsts = snapshot(numbered.groupBy(*groups).agg(F.min(name).alias("_first"))).df
-    return lookup(numbered, firsts, groups).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
+    # Leading with the position makes it the column that spreads a large group over its lanes.
+    joined = lookup(numbered.select(name, *map(named, df.columns)), firsts, groups)
+    return joined.select(*map(named, df.columns), (F.col(name) - F.col("_first")).alias(name))
 
 
 def top_within(
@@ -124,7 +126,7 @@ def by_position(df: DataFrame, position: str, rows: int) -> DataFrame:
     return df.repartitionById(blocks, int_div(position, size).cast("int")).sortWithinPartitions(position)
 
 
-def _sum_before(value: str, partition: Sequence[Column | str], order: str) -> Column:
+def _sum_before(value: str, partition: Sequence[str], order: str) -> Column:
     window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(window) - F.col(value)
 
@@ -139,7 +141,8 @@ def running_total(
     size, blocks = block_layout(df.sparkSession, rows)
     block = int_div(position, size).cast("int")
     offsets = offsets_before(df if summands is None else summands, block, F.sum(value), blocks)
-    return df.withColumn(name, long_array(offsets)[block] + _sum_before(value, [block], position))
+    total = long_array(offsets)[F.col("_block")] + _sum_before(value, ["_block"], position)
+    return df.withColumn("_block", block).repartitionById(blocks, "_block").withColumn(name, total).drop("_block")
 
 
 def running_total_within(df: DataFrame, groups: Sequence[str], position: str, value: str, name: str) -> DataFrame:

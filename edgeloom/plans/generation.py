@@ -11,12 +11,13 @@ from edgeloom.functions.columns import union_all
 from edgeloom.model import Graph
 from edgeloom.operators.edges import directed_degrees
 from edgeloom.operators.encode import to_csr
-from edgeloom.operators.nodes import random_ids, relabel
+from edgeloom.operators.nodes import random_ids, randomize_ids, relabel
 from edgeloom.plans.dataset import follow_tables, output_folder, read_table
 from edgeloom.sinks import all_formats
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.sinks.catalog import save_tables
 from edgeloom.sources import generators
+from edgeloom.sources.bundle import verify_arrays
 from edgeloom.storage import files
 from edgeloom.storage.publish import publish_tables
 
@@ -51,6 +52,12 @@ def generate_kronecker_graph(spark: SparkSession, data_dir: str, out_dir: str |
     return _published_edges(Graph.of(nodes, edges, directed=True), out_dir)
 
 
+def convert_kronecker_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load-test the converter on a skewed, scrambled graph with one node per follow, and check the written arrays."""
+    graph = randomize_ids(generators.kronecker_graph(spark, _follow_count(spark, data_dir)))
+    return verify_arrays(write_csr(to_csr(graph, self_loops="keep"), output_folder(spark, out_dir)))
+
+
 def generate_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a scrambled ring with one node per user in all five formats, and measure each from its files."""
     folder = output_folder(spark, out_dir)

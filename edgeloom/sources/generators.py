@@ -66,7 +66,8 @@ def kronecker_edges(
 
     source, target = bits_where(f"{{0}} >= {middle}"), bits_where(f"{{0}} >= if({{0}} >= {middle}, {high}, {low})")
     drawn = numbers(spark, count).selectExpr("id AS edge_no", *draws)
-    return drawn.selectExpr("edge_no", f"{source} AS source", f"{target} AS target")
+    # Behind a generator, these long expressions aren't copied into every later filter on the endpoints.
+    return drawn.selectExpr("edge_no", f"stack(1, {source}, {target}) AS (source, target)")
 
 
 def kronecker_graph(spark: SparkSession, n: int = DEFAULT_SIZE, edge_factor: int = 2, seed: int = 42) -> Graph:

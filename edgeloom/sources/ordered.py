@@ -13,6 +13,9 @@ from edgeloom.model import POSITION
 from edgeloom.session import literal_table
 from edgeloom.storage import files
 
+# The offsets of this many files take about 100 MB. Those of more are joined by a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 class OrderedTable(NamedTuple):
     df: DataFrame
@@ -33,5 +36,6 @@ def read_ordered(spark: SparkSession, path: str) -> OrderedTable:
         names = sorted(counts, key=files.part_order)
         firsts = zip(names, accumulate((counts[name] for name in names), initial=0))
         offsets = literal_table(spark, firsts, "_file string, _first bigint")
+        offsets = F.broadcast(offsets) if len(names) <= MAX_BROADCAST_FILES else offsets
         located = located.join(offsets, "_file").withColumn(POSITION, F.col(POSITION) + F.col("_first"))
     return OrderedTable(located.select(POSITION, *map(named, table.columns)), sum(counts.values()))

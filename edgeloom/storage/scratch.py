@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -79,6 +79,12 @@ def advance(previous: Snapshot | None, df: DataFrame, **aggregates: Column) -> S
     return following
 
 
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows written by several snapshots of one schema, as a single scan."""
+    first = snapshots[0].df
+    return first.sparkSession.read.schema(first.schema).parquet(*[stored.folder.path for stored in snapshots])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free, on leaving, every snapshot that was taken inside the block. Outputs stay."""

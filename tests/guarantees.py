@@ -71,6 +71,12 @@ def kronecker_bits_follow_the_weights(data: Input, rows: list[Row]) -> None:
         assert shares == pytest.approx([0.57, 0.19, 0.19, 0.05], abs=2 / math.sqrt(1 << levels))
 
 
+@check(VALID, "convert_kronecker_graph")
+def the_load_test_bundle_is_whole_and_sound(data: Input, rows: list[Row]) -> None:
+    n = len(data.pairs)
+    assert_same_rows(rows, [("edges", n + 1, 2 * n, True, True, 0, 0, True, 0, True)])
+
+
 @check(VALID, "generate_and_export")
 def all_formats_hold_the_same_ring(data: Input, rows: list[Row]) -> None:
     n = max(3, len(data.user_rows))
