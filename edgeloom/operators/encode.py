@@ -145,6 +145,16 @@ def build_indptr(entries: DataFrame, n: int) -> DataFrame:
     return row_pointers(entries, n + 1).select(F.col("csr_index").alias(POSITION), F.col("ptr_start").alias("ptr"))
 
 
+def packed_ends(n_sources: int, n_targets: int) -> Column:
+    """The source index and as much of the target index as fits, as one number that never falls in entry order.
+
+    Spark sorts by an 8-byte prefix and compares whole rows only on ties, which this makes rare.
+    """
+    spare_bits = 63 - n_sources.bit_length()
+    dropped_bits = max(0, n_targets.bit_length() - spare_bits)
+    return F.shiftleft("csr_source", spare_bits).bitwiseOR(F.shiftright("csr_target", dropped_bits))
+
+
 def as_indices(entries: DataFrame) -> DataFrame:
     """Drop the source, which the pointers imply, and call the target index ``target``."""
     return entries.drop("csr_source").withColumnRenamed("csr_target", "target")

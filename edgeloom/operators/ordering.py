@@ -44,8 +44,8 @@ def sort_partitions(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return df.sortWithinPartitions(*_sort_keys(df, [*keys, *others]))
 
 
-def range_sorted(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort across partitions, in the order of :func:`sort_partitions`.
+def range_partitioned(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Give each partition the next range of rows in the order of :func:`sort_partitions`.
 
     A range may end inside a hot key, and even between equal rows from different input partitions, so
     neither hubs nor copies pile up. Spark finds the ranges from a sample that it collects; where that is
@@ -60,7 +60,12 @@ def range_sorted(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         cuts = [F.when(in_hot_key, cut) for cut in cuts]
     tagged = df.withColumn("_origin", F.spark_partition_id())
     ranged = tagged.repartitionByRange(*_sort_keys(df, keys), *[cut.asc_nulls_last() for cut in cuts])
-    return sort_partitions(ranged.drop("_origin"), keys)
+    return ranged.drop("_origin")
+
+
+def range_sorted(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort across partitions."""
+    return sort_partitions(range_partitioned(df, keys), keys)
 
 
 def offsets_before(df: DataFrame, block: Column, total: Column, blocks: int) -> list[int]:

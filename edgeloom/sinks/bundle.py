@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import manifest
 from edgeloom.model import CSR_ENDS, DEFAULT_PREFIX, MANIFEST_FILE, POSITION, select_tables, table_name
-from edgeloom.operators.encode import CsrGraph, as_indices, metadata_row, to_csr
-from edgeloom.operators.ordering import by_position, range_sorted, sort_partitions
+from edgeloom.operators.encode import CsrGraph, as_indices, metadata_row, packed_ends, to_csr
+from edgeloom.operators.ordering import by_position, range_partitioned, sort_partitions
 from edgeloom.session import run_together
 from edgeloom.sources.bundle import Bundle, bundle_table, read_csr
 from edgeloom.sources.tables import EndpointSource, load_graph
@@ -71,8 +71,11 @@ class BundleWriter:
     def _entry(self, table: str) -> str:
         return f"{self.prefix}_{table}.parquet"
 
+    def _in_parts(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        return df.repartition(1) if self.single_file else range_partitioned(df, keys)
+
     def _sorted(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        return sort_partitions(df.repartition(1), keys) if self.single_file else range_sorted(df, keys)
+        return sort_partitions(self._in_parts(df, keys), keys)
 
     def _by_position(self, df: DataFrame, position: str, rows: int) -> DataFrame:
         return self._sorted(df, [position]) if self.single_file else by_position(df, position, rows)
@@ -88,7 +91,9 @@ class BundleWriter:
         return self._by_position(self.csr.indptr(name), POSITION, self.csr.source_count(name) + 1).drop(POSITION)
 
     def _indices(self, name: str) -> DataFrame:
-        return as_indices(self._sorted(self.csr.entries(name), CSR_ENDS))
+        sizes = [self.csr.nodes[node_type].mapping().rows for node_type in self.csr.edges[name].endpoints[:2]]
+        parts = self._in_parts(self.csr.entries(name), CSR_ENDS)
+        return as_indices(sort_partitions(parts, [packed_ends(*sizes), *CSR_ENDS]))
 
     def _metadata(self) -> DataFrame:
         spark = self.csr.spark

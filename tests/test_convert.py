@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +13,7 @@ from edgeloom import Graph, load_graph, select_tables, to_csr
 from edgeloom.functions.manifest import declared_endpoints
 from edgeloom.model import table_name, type_name
 from edgeloom.operators.edges import project_edges, reverse_edges
-from edgeloom.operators.encode import graph_metadata
+from edgeloom.operators.encode import graph_metadata, packed_ends
 from edgeloom.operators.nodes import dense_ids, project_attributes, sort_nodes, widen_attributes
 from tests.support import assert_same_rows, in_order, plain_graph, table
 
@@ -66,6 +66,14 @@ def test_arrays_match_a_conversion_by_nested_loops(spark, ids, pairs, directed):
     assert arrays(to_csr(plain_graph(spark, ids, pairs, directed))) == expected
 
 
+@pytest.mark.parametrize("n", [3, 2**31, 2**32, 2**45])
+def test_the_packed_sort_key_agrees_with_entry_order_at_any_size(spark, n):
+    indices = sorted({0, 1, n // 2, n - 1})
+    entries = table(spark, product(indices, indices), "csr_source bigint, csr_target bigint")
+    keys = [key for (key,) in entries.select(packed_ends(n, n)).collect()]
+    assert keys == sorted(keys)
+
+
 def test_text_keys_are_ordered_by_code_point_with_nulls_last(spark):
     keys = ["10", "9", "B", "b", "é", "￮", "\U0001d11e", None]
     mapping = dense_ids(table(spark, [(key,) for key in reversed(keys)], "`the.key` string")).df
