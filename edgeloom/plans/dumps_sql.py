@@ -40,12 +40,14 @@ records AS MATERIALIZED (
            if(status = 'ok' AND NOT is_edge, nullif(two, ''), NULL) AS club
     FROM classified)"""
 
-_ENTRIES = """entries AS (
-    SELECT e.graph_id, a.csr_index AS csr_source, b.csr_index AS csr_target, source, target
+# The first join stands alone, so that the two mappings can't be joined to each other on the graph alone.
+_ENTRIES = """sourced AS MATERIALIZED (
+    SELECT e.graph_id, a.csr_index AS csr_source, source, target
     FROM (SELECT graph_id, source, target FROM edges UNION ALL SELECT graph_id, target, source FROM edges) e
-    JOIN mapping a ON a.graph_id = e.graph_id AND a.original_node_id = source
-    JOIN mapping b ON b.graph_id = e.graph_id AND b.original_node_id = target
-    WHERE source <> target)"""
+    JOIN mapping a ON a.graph_id = e.graph_id AND a.original_node_id = source WHERE source <> target),
+entries AS MATERIALIZED (
+    SELECT e.graph_id, csr_source, b.csr_index AS csr_target, source, target
+    FROM sourced e JOIN mapping b ON b.graph_id = e.graph_id AND b.original_node_id = target)"""
 
 _MAPPING = """mapping AS MATERIALIZED (
     SELECT graph_id, row_number() OVER (PARTITION BY graph_id ORDER BY id) - 1 AS csr_index, id AS original_node_id
