@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache, wraps
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,16 +25,23 @@ _root_lock = threading.Lock()
 _scope: ContextVar[list[files.OwnedFolder]] = ContextVar("scratch_scope")
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="edgeloom-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared working folder. Only a local session may leave it unset."""
+    """The cluster's shared working folder.
+
+    Only a session that runs in one process may leave it unset. It gets a folder that lasts as long as the process.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     with _root_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        if root:
-            return root
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edgeloom-"))
-        return spark.sparkContext.getCheckpointDir()
+        return Path(_single_machine_folder().name).as_uri()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -96,3 +105,20 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.delete()
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function free, when it ends, the snapshots that it took and that its result doesn't read."""
+
+    @wraps(job)
+    def tidy_job(*arguments, **options) -> DataFrame:
+        inherited = _scope.get([])
+        with scratch_scope():
+            result = job(*arguments, **options)
+            if taken := _scope.get():
+                read = {path.rsplit("/", 2)[-2] for path in result.inputFiles()}
+                inherited.extend(folder for folder in taken if files.base_name(folder.path) in read)
+                taken[:] = [folder for folder in taken if files.base_name(folder.path) not in read]
+            return result
+
+    return tidy_job
