@@ -94,7 +94,7 @@ def with_lanes(rows: DataFrame, on: Sequence[str], hot: HotKeys, lane: str = "_l
 
 
 def _salt(spread: DataFrame, copied: DataFrame, on: list[str], hot: HotKeys, lane: str) -> tuple[DataFrame, DataFrame]:
-    lanes = _lane_count([named(name).try_cast(spread.schema[name].dataType) for name in on], hot)
+    lanes = _lane_count([named(name).try_cast(spread.schema.toNullable()[name].dataType) for name in on], hot)
     return with_lanes(spread, on, hot, lane), copied.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
