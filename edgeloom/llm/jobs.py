@@ -6,24 +6,97 @@ runs can be compared cheaply; the operators themselves return them in full.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm import jaccard, sharding, substrings
+from edgeloom.llm import contamination, jaccard, licenses, neighbours, packing, sharding, substrings, tokens
+from edgeloom.llm.katz import KatzModel
+from edgeloom.llm.language import LanguageModel
 from edgeloom.plans.dataset import read_table
+from edgeloom.storage.scratch import frees_scratch
 
 N_SHARDS = 8
+N_NEIGHBOURS = 20
+QUERY_SPACING = 20
+LANGUAGE_FOLDS = 4
+SCORING_FOLDS = 7
+HELD_OUT_FOLD = 2
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is kept from training, to judge the model by. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its number of shingles and the smallest id among its exact and near copies."""
     return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Every piece of the documents with its place in a sequence and the checksum of its ids.
+
+    The default tokenizer lies in the local folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer_path or f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+    pieces = tokens.token_pieces(docs.select("doc_id", "text"), path, packing.SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack the tokenized documents into sequences of 2048 tokens, cutting only those that are longer."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_path)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), N_NEIGHBOURS)
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in a passage of the benchmark, and the items they come from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return contamination.mark_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's most probable license, or ``unknown``, and list all families that it has notices of."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ranked = F.transform("notices", lambda one: F.struct(one["probability"], one["similarity"], one["family"]))
+    return licenses.LicenseClassifier.fit(docs).scan(docs).select(
+        "doc_id",
+        F.coalesce(F.array_max(ranked)["family"], F.lit(licenses.UNKNOWN)).alias("license"),
+        F.array_max(ranked)["probability"].alias("probability"),
+        F.array_max(ranked)["similarity"].alias("similarity"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join("licenses", ",").alias("licenses"),
+    )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learning from the labels of three in four."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(LANGUAGE_FOLDS)
+    predicted = LanguageModel.fit(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a slot in one of eight shards, and the shard that it would have among nine."""
     size, checksum = F.octet_length(_text_or_empty()).cast("long") + 1, F.crc32(_text_or_empty())
@@ -38,3 +111,13 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(_text_or_empty(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+@frees_scratch
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a backoff language model that is fitted to six in seven."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(SCORING_FOLDS)
+    model = KatzModel.fit(docs.where(~held_out))
+    trained_on = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
+    scored = model.score(docs).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")

@@ -47,13 +47,19 @@ def _widen(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
 
 
 def pack(
-    sender: int, receivers: np.ndarray, keys: np.ndarray | None, columns: Sequence[np.ndarray] = (), topic: int = 0
+    sender: int,
+    receivers: np.ndarray,
+    keys: np.ndarray | None,
+    columns: Sequence[np.ndarray] = (),
+    topic: int = 0,
+    max_size: int | None = None,
 ) -> pa.Table:
     """One parcel per receiver. Records must be sorted by receiver; keys take least space if they ascend too.
 
     Keys and columns hold 64-bit values. ``topic`` tells apart kinds of records that travel together.
+    ``max_size`` cuts large parcels into several, which may arrive in any order.
     """
-    starts = run_starts(receivers)
+    starts = run_starts(receivers, np.arange(len(receivers)) // max_size) if max_size else run_starts(receivers)
     bounds = np.append(starts, len(receivers))
     keys = np.zeros(len(receivers), np.int64) if keys is None else keys.view(np.int64)
     gaps = np.diff(keys, prepend=0)

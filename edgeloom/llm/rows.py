@@ -16,12 +16,12 @@ def stow(rows: DataFrame, *used: str) -> DataFrame:
     return rows.toDF(*[name if name in used else f"carried_{place}" for place, name in enumerate(rows.columns)])
 
 
-def unstow(rows: DataFrame, columns: Sequence[str], results: Sequence[str]) -> DataFrame:
+def unstow(rows: DataFrame, columns: Sequence[str], results: Sequence[str], without: Sequence[str] = ()) -> DataFrame:
     """The stowed ``columns`` under their own names, then ``results``, which replace columns of the same name."""
     restored = [
         (F.col(f"carried_{place}") if f"carried_{place}" in rows.columns else named(name)).alias(name)
         for place, name in enumerate(columns)
-        if name.lower() not in results
+        if name.lower() not in (*results, *without)
     ]
     return rows.select(*restored, *results)
 
