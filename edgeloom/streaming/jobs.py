@@ -1,11 +1,13 @@
 """The streaming jobs.
 
 Each keeps its checkpoint and tables in one folder; creating it again on that folder resumes it. None has a
-watermark, because no edge is ever too late to count, so their state grows with the graph.
+watermark, because no edge is ever too late to count, so their state grows with the graph. It is kept in Spark's
+keyed store, on disk, and a batch touches only the keys that it holds.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -14,23 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from edgeloom.functions.columns import named, other_columns, union_all
+from edgeloom.functions.columns import free_name, named, union_all
 from edgeloom.model import CSR_ENDS, ENDS
 from edgeloom.operators.changes import ChangeKind
 from edgeloom.operators.edges import drop_self_loops, edge_outcome, mentions, symmetrize
-from edgeloom.operators.encode import encode_edges, mapping_at
+from edgeloom.operators.encode import encode_edges
 from edgeloom.operators.nodes import append_indices
 from edgeloom.operators.ordering import first_within, range_sorted
 from edgeloom.operators.skew import lookup_ends
-from edgeloom.session import run_together
+from edgeloom.session import STATE_ON_DISK, STATE_STORE_SETTING, literal_table, run_together, with_settings
 from edgeloom.storage import files
 from edgeloom.storage.batch_log import BATCH, BatchLog
 from edgeloom.storage.scratch import scratch_scope, snapshot
 
+# Copies of one row are told apart by their input partition, modulo this, so that they don't meet in one task.
+COPY_LANES = 64
 
-def _keep_all(rows: DataFrame) -> DataFrame:
-    """The merge rule of a table that only grows, but that every batch reads and so wants compacted."""
-    return rows
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -60,7 +62,11 @@ class StreamJob(ABC):
                 self.process(batch, batch_id)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**(trigger or {"availableNow": True}))
-        return writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).foreachBatch(process).start()
+        writer = writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).foreachBatch(process)
+        with _starting:
+            is_on_heap = "HDFSBacked" in self.spark.conf.get(STATE_STORE_SETTING)
+            with with_settings(self.spark, STATE_ON_DISK if is_on_heap else {}):
+                return writer.start()
 
 
 class _KeyedAggregate(StreamJob):
@@ -110,10 +116,19 @@ class LatestChanges(_KeyedAggregate):
 class DailyGrowth(StreamJob):
     """Per ``day``, its edge rows and the pairs first seen on it. A late row moves its pair to the earlier day."""
 
+    output_mode = "update"
+
     def __init__(self, edges: DataFrame, folder: str, time: str):
-        super().__init__(drop_self_loops(edges).select(*ENDS, F.to_date(time).alias("day")).dropna(), folder)
-        self.sightings = self._log("first_days", self.stream.schema, _keep_all)
-        self.days = self._log("daily_counts", "day date, n_rows bigint, n_new_pairs bigint", self._add_up)
+        rows = drop_self_loops(edges).select(*ENDS, F.to_date(time).alias("day")).dropna()
+        # In a stream, the current time is that of the batch, and stays the same when the batch is replayed.
+        batch_time = F.current_timestamp()
+        news = rows.withColumn("lane", F.spark_partition_id() % COPY_LANES).dropDuplicates().withColumn("at", batch_time)
+        pairs = news.groupBy(*ENDS).agg(F.collect_set(F.struct("day", "at")).alias("sightings"))
+        earlier = F.filter("sightings", lambda sighting: sighting["at"] != batch_time)
+        firsts = pairs.select(F.array_min("sightings.day").alias("now"), F.array_min(earlier["day"]).alias("before"))
+        moves = firsts.selectExpr("stack(2, now, 1L, before, -1L) AS (day, n_new_pairs)").dropna()
+        super().__init__(union_all([rows.selectExpr("day", "1L AS n_rows"), moves]), folder)
+        self.days = self._log("daily_counts", self.stream.schema, self._add_up)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
@@ -121,42 +136,35 @@ class DailyGrowth(StreamJob):
         return counts.groupBy("day").agg(*totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = snapshot(batch.groupBy(*ENDS, "day").agg(F.count("*").alias("n_rows"))).df
-        known = self.sightings.read(before=batch_id).join(rows, list(ENDS), "semi").withColumnRenamed("day", "before")
-        pairs = union_all([rows, known]).groupBy(*ENDS).agg(F.min("day").alias("day"), F.min("before").alias("before"))
-        earlier = snapshot(pairs.where(F.isnull("before") | (F.col("day") < F.col("before")))).df
-        moves = earlier.selectExpr("stack(2, day, 1, before, -1) AS (day, n_new_pairs)").dropna()
-        counts = self._add_up(union_all([rows, moves]))
-        writes = [(self.sightings, earlier.drop("before")), (self.days, counts)]
-        run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes])
+        self.days.append(snapshot(self._add_up(batch)).df, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class IndexAssignment(StreamJob):
+class IndexAssignment(_KeyedAggregate):
     """A dense, permanent ``csr_index`` for each ``id``, given in the batch that first mentions it."""
 
     def __init__(self, edges: DataFrame, folder: str):
-        super().__init__(mentions(edges).select("id").dropna(), folder)
-        key = self.stream.schema.toDDL()
-        self.mapping = self._log("mapping", f"{key}, csr_index bigint", _keep_all)
-        self.mentions = self._log("mentions", f"{key}, n_mentions bigint", self._add_up)
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("id").agg(F.sum("n_mentions").alias("n_mentions"))
+        stamped = mentions(edges).dropna().withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        counts = stamped.groupBy("id").agg(F.count("*").alias("n_mentions"), is_new.alias("is_new"))
+        super().__init__(counts, folder, "mentions", ["id"])
+        self.mapping = self._log("mapping", f"{counts.select('id').schema.toDDL()}, csr_index bigint")
+        self.sizes = self._log("sizes", "n_ids bigint", lambda rows: rows.agg(F.max("n_ids").alias("n_ids")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = snapshot(self._add_up(batch.withColumn("n_mentions", F.lit(1)))).df
-        known = self.mapping.read(before=batch_id)
-        # The semi-join lets a small batch filter the mapping where it lies instead of shuffling it.
-        unseen = counts.select("id").join(known.join(counts, "id", "semi"), "id", "anti")
-        writes = [(self.mapping, append_indices(unseen, ["id"], known.count())), (self.mentions, counts)]
-        run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes])
+        counts = snapshot(batch, new=F.count_if("is_new"))
+        next_index = self.sizes.read(before=batch_id).first().n_ids or 0
+        writes = {
+            self.table: counts.df,
+            self.mapping: append_indices(counts.df.where("is_new").select("id"), ["id"], next_index),
+            self.sizes: literal_table(self.spark, [(next_index + counts.stats["new"],)], "n_ids bigint"),
+        }
+        run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes.items()])
 
     def result(self) -> DataFrame:
-        return self.mapping.read().join(self.mentions.read(), "id")
+        return self.mapping.read().join(self.table.read().drop("is_new"), "id")
 
 
 def _entry_schema(edges: DataFrame) -> StructType:
@@ -171,14 +179,15 @@ class EdgeEncoding(StreamJob):
         super().__init__(edges, folder)
         self.mapping = mapping
         self.entries = self._log("entries", _entry_schema(edges))
-        self.quarantine = self._log("quarantine", edges.withColumn("reason", F.lit("")).schema)
+        self._reason = free_name("reason", edges.columns)
+        self.quarantine = self._log("quarantine", edges.withColumn(self._reason, F.lit("")).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        matched = lookup_ends(batch, *[mapping_at(self.mapping, end) for end in ENDS], "left")
-        classified = snapshot(matched.withColumn("reason", edge_outcome(batch, *CSR_ENDS, drop_loops=True))).df
-        is_kept = F.col("reason") == "kept"
-        entries = classified.where(is_kept).select(*CSR_ENDS, *map(named, other_columns(batch, *ENDS)))
-        dropped = classified.where(~is_kept).select(*map(named, batch.columns), "reason")
+        rows, keys = snapshot(batch).df, self.mapping.groupBy("original_node_id").agg(F.min("csr_index"))
+        matched = lookup_ends(rows, *[keys.toDF(*names) for names in zip(ENDS, CSR_ENDS)], "left")
+        outcome = edge_outcome(rows, *CSR_ENDS, drop_loops=True)
+        dropped = matched.where(outcome != "kept").select(*map(named, rows.columns), outcome.alias(self._reason))
+        entries = encode_edges(drop_self_loops(rows), self.mapping, self.mapping)
         writes = [(self.entries, entries), (self.quarantine, dropped)]
         run_together(self.spark, [partial(log.append, table, batch_id) for log, table in writes])
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeloom.functions.columns import free_name
 from edgeloom.storage import files
 from edgeloom.streaming.jobs import StreamJob
 
@@ -30,8 +31,8 @@ def replay(table: DataFrame, folder: str, create_job: Callable[[DataFrame, str],
     outbox, inbox = files.join(folder, "outbox"), files.join(folder, "inbox")
     if not files.exists(spark, outbox):
         draft = files.join(folder, files.unique_name("_outbox"))
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(draft)
+        number = free_name("delivery", table.columns)
+        table.withColumn(number, F.monotonically_increasing_id() % deliveries).write.partitionBy(number).parquet(draft)
         files.move(spark, draft, outbox)
     job = create_job(read_deliveries(spark, inbox, table.schema), folder)
     for delivery in files.listing(spark, outbox) or [None]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeloom.plans import streams
 from edgeloom.plans.registry import JOBS
+from edgeloom.session import STATE_STORE_SETTING
 from edgeloom.storage import batch_log
 from tests import guarantees
 from tests.datasets import awkward_tables, write_dataset
@@ -59,3 +62,20 @@ def test_dropped_edges_are_quarantined_with_a_reason(spark, tmp_path):
     quarantined = query(data_dir, f"SELECT source, target, reason FROM '{tmp_path}/quarantine/*/*.parquet'").fetchall()
     reasons = ["null_endpoint", "equal_ids", "unknown_source", "unknown_target"]
     assert set(quarantined) == {(*pair, reason) for pair, reason in zip(follows[1:], reasons)}
+
+
+@pytest.mark.parametrize("job", ["stream_daily_new_edges", "stream_assign_indices"])
+def test_a_batch_reads_no_stored_keys_and_keeps_its_state_on_disk(spark, data_dir, tmp_path, monkeypatch, job):
+    plain, read, sizes = spark.newSession(), batch_log.BatchLog.read, []
+    plain.conf.unset(STATE_STORE_SETTING)
+
+    def counting_read(log, before=math.inf):
+        if before < math.inf:
+            sizes.append(read(log, before).count())
+        return read(log, before)
+
+    monkeypatch.setattr(batch_log.BatchLog, "read", counting_read)
+    JOBS[job](plain, data_dir, str(tmp_path))
+    assert max(sizes, default=0) <= 1
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in plain.conf.get(STATE_STORE_SETTING)
