@@ -2,80 +2,115 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology, sum_by_id
+from edgeloom.algorithms.paths import shortest_distances
+from edgeloom.algorithms.topology import Topology
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
-from edgeloom.operators.skew import broadcast_if_small
 from edgeloom.session import literal_table, run_together
-from edgeloom.storage.scratch import Snapshot, advance, read_together, snapshot
+from edgeloom.storage.scratch import advance, frees_scratch, read_together, snapshot
 
-ROOTS_PER_SWEEP = 32
+ROOTS_PER_SWEEP = 128
+STEPS_BEFORE_SHORTCUTS = 10
+MAX_WIDE_LEVELS = 16
 
+# With the root in every key, a hub's rows are spread over the roots of a sweep.
+_KEY = ["root", "id"]
 
-def _frontier(level: Snapshot) -> DataFrame:
-    return broadcast_if_small(level.df.where("fresh != 0").drop("seen", "fresh"), level.stats["reached"])
 
+@frees_scratch
+def _substitute(constants: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each ``value`` of a system without cycles: a node's constant, plus the values of its ``other`` nodes.
 
-def _count_paths(graph: Topology, roots: Sequence[int], counts: list[str]) -> list[Snapshot]:
-    """Per distance, the nodes it holds and their number of shortest paths from each root, null for other roots.
+    A step substitutes the nodes that are solved, and those that wait for only one other. That adds no terms, and
+    halves every chain, so the steps grow with the depth of the branching parts alone. In the state, a null ``other``
+    marks a node's constant.
+    """
+    state = snapshot(union_all([terms.withColumn("factor", F.lit(1.0)), constants.toDF(*_KEY, "factor")]))
+    summaries = []
+    while True:
+        per_node = state.df.groupBy(*_KEY).agg(
+            F.count("other").alias("n_terms"),
+            F.max("other").alias("onward"),
+            F.expr("sum(if(other IS NULL, 0, factor)) AS weight"),
+            F.expr("sum(if(other IS NULL, factor, 0)) AS value"),
+        )
+        summaries.append(snapshot(per_node.where("n_terms <= 1"), solved=F.count_if(F.col("n_terms") == 0)))
+        solved = read_together(summaries).where("n_terms = 0")
+        if summaries[-1].stats["solved"] == state.rows:
+            return solved.select(*_KEY, "value")
+        simple = solved.union(summaries[-1].df.where("n_terms = 1")).withColumnRenamed("id", "sought")
+        matched = state.df.withColumn("sought", F.coalesce("other", "id")).join(simple, ["root", "sought"], "left")
+        unsolved = matched.where("other IS NOT NULL OR n_terms IS DISTINCT FROM 0")
+        replaced = "other IS NOT NULL AND n_terms IS NOT NULL"
+        term = f"if({replaced}, onward, other), if({replaced}, factor * weight, factor)"
+        constant = f"NULL, if({replaced}, factor * value, 0)"
+        rows = unsolved.selectExpr(*_KEY, f"stack(2, {term}, {constant}) AS (other, factor)")
+        state = advance(state, rows.where("factor != 0").groupBy(*_KEY, "other").agg(F.sum("factor").alias("factor")))
+
+
+def _sweep(constants: DataFrame, terms: DataFrame, bands: list[range]) -> DataFrame:
+    """Solve such a system band by band, where each term's ``other`` is at the level before its node's ``distance``."""
+    solved = []
+    for band in bands:
+        own = terms.where(F.col("distance").between(band[0], band[-1]))
+        values = constants.where(F.col("distance").between(band[0], band[-1])).select(*_KEY, "value")
+        if solved:
+            inherited = own.join(solved[-1].df.withColumnRenamed("id", "other"), ["root", "other"])
+            values = values.union(inherited.select(*values.columns)).groupBy(*_KEY).agg(F.sum("value").alias("value"))
+        inside = own.where(F.col("other_distance").between(band[0], band[-1])).select(*_KEY, "other")
+        solved.append(snapshot(values if len(band) == 1 else _substitute(values, inside)))
+    return read_together(solved)
+
+
+@frees_scratch
+def _dependencies(graph: Topology, roots: DataFrame) -> DataFrame:
+    """How much of the roots' shortest paths each node carries, weighted by how far along them it lies.
 
-    The bits of ``seen`` tell which roots have reached a node, and those of ``fresh`` which just did.
+    A level that holds many nodes is a band of its own, and takes one step. The thin levels between share one.
     """
-    starts = [
-        (root, 1 << bit, 1 << bit, *[1.0 if other == root else None for other in roots])
-        for bit, root in enumerate(roots)
-    ]
-    schema = ", ".join(["id bigint, seen bigint, fresh bigint", *[f"{name} double" for name in counts]])
-    unseen = [f"if(getbit(seen, {bit}) = 1, NULL, {name}) AS {name}" for bit, name in enumerate(counts)]
-    fresh = " | ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(counts))
-    frontier_size = {"reached": F.count_if(F.col("fresh") != 0)}
-    levels = [snapshot(literal_table(graph.nodes.sparkSession, starts, schema), **frontier_size)]
-    while levels[-1].stats["reached"]:
-        heard = graph.send(_frontier(levels[-1])).drop("source")
-        summed = sum_by_id(union_all([levels[-1].df.select("id", "seen"), heard])).selectExpr("id", "seen", *unseen)
-        marked = summed.selectExpr("id", f"nvl(seen, 0) | {fresh} AS seen", f"{fresh} AS fresh", *counts)
-        levels.append(snapshot(marked, **frontier_size))
-    return levels
-
-
-def _dependencies(outwards: Topology, backwards: Topology, roots: Sequence[int]) -> list[Snapshot]:
-    """Per level, how much of the roots' shortest paths each node carries, weighted by how far along them it lies."""
-    counts = [f"paths_{number}" for number in range(len(roots))]
-    credits = [f"credit_{number}" for number in range(len(roots))]
-    passed_on = [f"1 / ({paths} * hops) + nvl({credit}, 0) AS {credit}" for paths, credit in zip(counts, credits)]
-    carried = " + ".join(f"nvl({paths} * {credit}, 0)" for paths, credit in zip(counts, credits))
-    *levels, beyond = _count_paths(outwards, roots, counts)
-    farther, credited = _frontier(beyond).toDF("id", *credits), []
-    for hops in range(len(levels) - 1, 0, -1):
-        received = sum_by_id(backwards.send(farther).drop("source"))
-        joined = levels[hops].df.where("fresh != 0").join(received, "id", "left").withColumn("hops", F.lit(hops))
-        level = advance(levels[hops], joined.selectExpr("id", f"hops * ({carried}) AS dependency", *passed_on))
-        farther = broadcast_if_small(level.df.drop("dependency"), level.rows)
-        credited.append(level)
-    return credited
-
-
-def estimate_betweenness(graph: Topology, pivots: int = 16, seed: int = 42) -> DataFrame:
+    unit = graph.over(graph.arcs.withColumn("length", F.lit(1.0)))
+    quantiles = F.percentile_approx("distance", [(part + 0.5) / MAX_WIDE_LEVELS for part in range(MAX_WIDE_LEVELS)], 100)
+    hops = snapshot(shortest_distances(unit, roots, STEPS_BEFORE_SHORTCUTS), wide=quantiles, depth=F.max("distance"))
+    cuts = {0, hops.stats["depth"] + 1, *hops.stats["wide"], *[level + 1 for level in hops.stats["wide"]]}
+    bands = [range(*bounds) for bounds in pairwise(sorted(map(int, cuts)))]
+    offers = graph.send(hops.df.withColumn("distance", F.col("distance") + 1))
+    steps = snapshot(offers.join(hops.df, [*_KEY, "distance"], "semi").select(*_KEY, "source", "distance")).df
+
+    inward = steps.selectExpr(*_KEY, "distance", "source AS other", "distance - 1 AS other_distance")
+    n_paths = _sweep(roots.selectExpr(*_KEY, "0 AS distance", "1D AS value"), inward, bands).join(hops.df, _KEY)
+    own = snapshot(n_paths.where("distance > 0").selectExpr(*_KEY, "distance", "1 / (value * distance) AS value")).df
+    outward = inward.where("other != root").toDF("root", "other", "other_distance", "id", "distance")
+    credited = _sweep(own, outward, bands[::-1]).withColumnRenamed("value", "credit").join(own, _KEY)
+    return snapshot(credited.groupBy("id").agg(F.expr("sum(credit / value - 1) AS dependency"))).df
+
+
+def roots_for(error: float) -> int:
+    """A root's estimate is close to a number from 0 to 1, whose variance is at most 1/4."""
+    if not 0 < error <= 0.5:
+        raise ValueError("The error must be above 0 and at most 0.5")
+    return math.ceil(round(1 / (2 * error) ** 2, 6))
+
+
+def estimate_betweenness(graph: Topology, error: float = 0.05, seed: int = 42) -> DataFrame:
     """``id`` and ``betweenness``: over all ordered pairs of other nodes, the mean share of shortest paths through it.
 
-    Brandes' two sweeps run over the paths from and to ``pivots`` random roots. A node counts for less the
-    nearer it is to the root, so it doesn't stand out by the luck of being beside one (Geisberger, Sanders
-    and Schultes, "Better Approximation of Betweenness Centrality", 2008). Each root has a column, and they
-    share one pass over the arcs per level. With as many pivots as nodes the result is exact.
+    Brandes' path counts and dependencies are computed for the paths from and to random roots, so many that no
+    estimate's standard error exceeds ``error``; for a true value b it is below 2 * ``error`` * sqrt(b). A node counts
+    for less the nearer it is to the root, so it doesn't stand out by the luck of being beside one (Geisberger,
+    Sanders and Schultes, "Better Approximation of Betweenness Centrality", 2008). If all nodes are roots, it is exact.
     """
     spark, n = graph.nodes.sparkSession, graph.n_nodes
-    roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(pivots)]
+    roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(roots_for(error))]
     rows = [graph.nodes.withColumn("dependency", F.lit(0.0))]
-    with graph.pinned() as along, graph.reversed().pinned() as against:
-        for some in batched(roots, ROOTS_PER_SWEEP):
-            sweeps = [partial(_dependencies, along, against, some), partial(_dependencies, against, along, some)]
-            rows += [read_together(levels) for levels in run_together(spark, sweeps) if levels]
+    for some in batched(roots, ROOTS_PER_SWEEP):
+        starts = literal_table(spark, zip(some, some), "root bigint, id bigint")
+        rows += run_together(spark, [partial(_dependencies, way, starts) for way in (graph, graph.reversed())])
     scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
     return union_all(rows).groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))

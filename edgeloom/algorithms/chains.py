@@ -17,14 +17,14 @@ from edgeloom.storage.scratch import snapshot
 STEPS_BEFORE_SHORTCUTS = 24
 
 
-def shortcuts_by_step(unexplored: Callable[[], Topology]) -> Iterator[list[Topology]]:
+def shortcuts_by_step(unexplored: Callable[[], Topology], patience: int | None = None) -> Iterator[list[Topology]]:
     """For each step of a search, the extra arcs to use; they stand for real paths and carry their ``length``.
 
-    Most searches end before they get any. One that drags on gets twice as long shortcuts with every step,
-    within the part of the graph that ``unexplored`` returns at that point.
+    Most searches end before they get any. One that outlasts ``patience`` steps gets twice as long shortcuts with
+    every step, within the part of the graph that ``unexplored`` returns at that point.
     """
     levels, extra = [], []
-    yield from repeat(extra, STEPS_BEFORE_SHORTCUTS)
+    yield from repeat(extra, patience or STEPS_BEFORE_SHORTCUTS)
     graph = unexplored()
     for level in _doubled_runs(graph):
         levels.append(level)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from itertools import count
 
@@ -16,7 +17,6 @@ from edgeloom.operators.edges import drop_self_loops
 from edgeloom.operators.skew import find_hubs, lookup
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
-MOVES_PER_LEVEL = 4
 MOVE_PROBABILITY = 0.65
 
 
@@ -37,14 +37,14 @@ def label_propagation(graph: Topology, steps: int = 10) -> DataFrame:
 def _move_nodes(level: Topology, state: DataFrame, total_volume: int, *seed: int) -> DataFrame:
     """Let a random share of the nodes join the neighbouring community that adds the most modularity.
 
-    If all moved at once, neighbours would swap places forever.
+    If all moved at once, neighbours would swap places forever. Before these moves, the level's modularity was the
+    sum of the nodes' ``share``, plus a constant.
     """
     volumes = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
     members = lookup(state, volumes, ["community"])
     offered = members.select("id", "community", "community_volume")
     ties = (
         union_all([level.send(offered).drop("source"), offered.withColumn("weight", F.lit(0))])
-        .where(random.uniform("id", *seed) < MOVE_PROBABILITY)
         .groupBy(*offered.columns)
         .agg(F.sum("weight").alias("weight"))
     )
@@ -53,9 +53,22 @@ def _move_nodes(level: Topology, state: DataFrame, total_volume: int, *seed: int
     others = F.col("community_volume") - F.when(stays, F.col("volume")).otherwise(0)
     tie_break = F.when(stays, 1.0).otherwise(random.uniform("community", *seed)) / (2 * total_volume)
     gain = F.col("weight") - F.col("volume") * (others / total_volume) + tie_break
-    choices = union_all([options.select("id", "community", gain.alias("gain")), state])
-    chosen = F.coalesce(F.max_by("community", "gain"), F.max("community"))
-    return choices.groupBy("id").agg(F.max("volume").alias("volume"), chosen.alias("community"))
+    share = (F.col("weight") - F.col("volume") * (F.col("community_volume") / total_volume)) / total_volume
+    allowed = options.where(stays | (random.uniform("id", *seed) < MOVE_PROBABILITY))
+    return allowed.groupBy("id", "volume").agg(
+        F.max_by("community", gain).alias("community"), F.sum(F.when(stays, share)).alias("share")
+    )
+
+
+def _settle(level: Topology, total_volume: int, min_gain: float, *seed: int) -> Snapshot:
+    """Move nodes until a step of moves turns out to have added less than ``min_gain``."""
+    members, state, before = level.nodes.withColumn("community", F.col("id")), None, -math.inf
+    with level.pinned() as pinned:
+        for step in count():
+            state = advance(state, _move_nodes(pinned, members, total_volume, *seed, step), modularity=F.sum("share"))
+            if state.stats["modularity"] - before < min_gain:
+                return state
+            members, before = state.df.drop("share"), state.stats["modularity"]
 
 
 def _coarsen(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topology, float]:
@@ -68,11 +81,11 @@ def _coarsen(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topol
     return Topology(nodes.df, arcs.df, nodes.rows, arcs.rows, find_hubs(arcs.df)), modularity
 
 
-def modularity_communities(graph: Topology, min_gain: float = 0.02, seed: int = 42) -> DataFrame:
+def modularity_communities(graph: Topology, min_gain: float = 0.01, seed: int = 42) -> DataFrame:
     """``id``, ``community`` (its smallest id), ``size`` and the ``modularity`` of the whole partition.
 
-    The Louvain method (Blondel et al., 2008) with simultaneous moves: nodes move, communities become the
-    nodes of the next level, and this repeats until a level adds less than ``min_gain``.
+    The Louvain method (Blondel et al., 2008) with simultaneous moves: nodes move until a step adds less
+    than ``min_gain``, communities become the nodes of the next level, and so on until a level adds less than that.
     """
     assignment, best = graph.nodes.withColumn("community", F.col("id")), -1.0
     weighted = graph.arcs.select(*ENDS, F.lit(1).alias("weight"))
@@ -80,11 +93,7 @@ def modularity_communities(graph: Topology, min_gain: float = 0.02, seed: int =
     for depth in count():
         if not level.n_arcs:
             break
-        members, state = level.nodes.withColumn("community", F.col("id")), None
-        with level.pinned() as pinned:
-            for step in range(MOVES_PER_LEVEL):
-                state = advance(state, _move_nodes(pinned, members, graph.n_arcs, seed, depth, step))
-                members = state.df
+        state = _settle(level, graph.n_arcs, min_gain, seed, depth)
         level, modularity = _coarsen(level, state, graph.n_arcs)
         gain = modularity - best
         if gain > 0:

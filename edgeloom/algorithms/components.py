@@ -52,7 +52,12 @@ def component_roots(links: DataFrame, n_links: int) -> DataFrame:
         contracted = advance(contracted, merge_parallel(smaller_end_first(between)))
         links, n_links = contracted.df, contracted.rows
         if not n_links:
-            return reduce(_follow_roots, reversed(levels))
+            return compose_roots(levels)
+
+
+def compose_roots(levels: list[DataFrame]) -> DataFrame:
+    """The last ``root`` of each ``id`` of the first level, where a level's roots are the ids of the next."""
+    return reduce(_follow_roots, reversed(levels))
 
 
 def _follow_roots(upper: DataFrame, lower: DataFrame) -> DataFrame:

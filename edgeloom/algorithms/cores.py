@@ -11,8 +11,9 @@ from edgeloom.algorithms.components import component_roots
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup
-from edgeloom.storage.scratch import advance, snapshot
+from edgeloom.operators.skew import broadcast_if_small, lookup
+from edgeloom.storage.ledger import Ledger
+from edgeloom.storage.scratch import snapshot
 
 STEPS_PER_COLLAPSE = 48
 DOWNWARDS = "PARTITION BY id ORDER BY level DESC"
@@ -40,18 +41,22 @@ def _tighten(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _recount(state: DataFrame, news: DataFrame, n_news: int) -> DataFrame:
-    """Move each fallen neighbour to its new level. If few nodes have news, the others bypass the shuffle."""
+def _latest(rows: DataFrame) -> DataFrame:
+    """Of each node, the histogram that the last ``step`` to touch it wrote."""
+    return rows.selectExpr("*", "max(step) OVER (PARTITION BY id) AS latest").where("step = latest").drop("latest")
+
+
+def _recount(histograms: DataFrame, news: DataFrame, n_news: int) -> DataFrame:
+    """The histograms of the nodes that have news, with each fallen neighbour moved to its new level."""
     moves = news.selectExpr("id", "stack(2, previous, -1L, bound, 1L) AS (level, neighbours)")
-    told = news.select("id")
-    if not fits_broadcast(told, n_news):
-        return _tighten(union_all([state, moves]))
-    touched, untouched = (state.join(F.broadcast(told), "id", how) for how in ("semi", "anti"))
-    return _tighten(union_all([touched, moves])).unionByName(untouched.withColumn("previous", F.col("bound")))
+    moves = moves.groupBy("id", "level").agg(F.sum("neighbours").alias("neighbours"))
+    touched = histograms.join(broadcast_if_small(moves.select("id"), 2 * n_news), "id", "semi")
+    rows = union_all([touched, moves]).selectExpr("*", "max(step) OVER (PARTITION BY id) AS latest")
+    return _tighten(rows.where("step IS NULL OR step = latest"))
 
 
 def _collapse_chains(graph: Topology, state: DataFrame) -> DataFrame:
-    """Lower at once the nodes that would otherwise fall one per step, like dominoes.
+    """The nodes that just fell, and those that would follow one per step, like dominoes, lowered at once.
 
     A node with no supporting neighbour to spare falls with any of them, and so does every such node of the
     same bound that is connected to it.
@@ -64,8 +69,8 @@ def _collapse_chains(graph: Topology, state: DataFrame) -> DataFrame:
     links = snapshot(links.select(*ENDS))
     members = snapshot(component_roots(links.df, links.rows).join(fragile, "id")).df
     toppled = lookup(members.where(~has_fallen), members.where(has_fallen).select("root").distinct(), ["root"])
-    marked = state.join(toppled.select("id", F.lit(1).alias("fall")), "id", "left")
-    return marked.withColumn("bound", F.col("bound") - F.coalesce("fall", F.lit(0))).drop("fall")
+    lowered = state.join(toppled, "id", "semi").withColumn("bound", F.col("bound") - 1)
+    return lowered.unionByName(state.where(has_fallen))
 
 
 def core_numbers(graph: Topology) -> DataFrame:
@@ -73,7 +78,7 @@ def core_numbers(graph: Topology) -> DataFrame:
 
     Each node's bound starts at its degree and falls to its core number (Montresor, De Pellegrini and
     Miorandi, "Distributed k-Core Decomposition", 2013). Nodes keep a histogram of their neighbours' bounds,
-    so only those that just fell send anything.
+    so only those that just fell send anything, and only those that hear from them are written.
     """
     degrees = snapshot(graph.degrees()).df
     has_fallen = F.col("is_top") & (F.col("bound") < F.col("previous"))
@@ -81,15 +86,20 @@ def core_numbers(graph: Topology) -> DataFrame:
     tallies = graph.with_ends(degrees).selectExpr(
         "target AS id", "least(source_degree, target_degree) AS level", "1L AS neighbours", "target_degree AS bound"
     )
-    state = snapshot(_tighten(tallies), **changes)
+    histograms = Ledger(_latest)
+    changed = snapshot(_tighten(tallies).withColumn("step", F.lit(0)), **changes)
     with graph.pinned() as pinned:
         for step in count(1):
-            if not state.stats["fallen"]:
+            histograms.append(changed)
+            if not changed.stats["fallen"]:
                 break
             if step % STEPS_PER_COLLAPSE == 0:
-                state = advance(state, _collapse_chains(graph, state.df), **changes)
-            fallen = state.df.where(has_fallen).select("id", "previous", "bound")
-            news = pinned.send(broadcast_if_small(fallen, state.stats["fallen"]))
-            state = advance(state, _recount(state.df, news, state.stats["told"]), **changes)
-    cores = state.df.where("is_top").selectExpr("id", "int(bound) AS core")
+                previous = F.when(F.col("step") == step - 1, F.col("previous")).otherwise(F.col("bound"))
+                update = _collapse_chains(graph, histograms.current().withColumn("previous", previous))
+            else:
+                fallen = changed.df.where(has_fallen).select("id", "previous", "bound")
+                news = pinned.send(broadcast_if_small(fallen, changed.stats["fallen"]))
+                update = _recount(histograms.rows(), news, changed.stats["told"])
+            changed = snapshot(update.withColumn("step", F.lit(step)), **changes)
+    cores = histograms.rows().where("is_top").groupBy("id").agg(F.min("bound").cast("int").alias("core"))
     return degrees.join(cores, "id", "left").fillna(0, ["core"])

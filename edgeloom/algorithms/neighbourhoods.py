@@ -1,15 +1,14 @@
-"""Measures of each node's surroundings: triangles, reach, similarity and attribute means."""
+"""Measures of each node's surroundings: triangles, reach and attribute means."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.edges import drop_self_loops
-from edgeloom.operators.ordering import number_within
 from edgeloom.operators.skew import lookup
 from edgeloom.storage.scratch import snapshot
 
@@ -62,46 +61,6 @@ def estimate_reach(graph: Topology, max_hops: int = 3) -> DataFrame:
     return union_all(estimates)
 
 
-def _at_least(amount: Column) -> Column:
-    return F.ceil(amount - 1e-9)
-
-
-def similar_nodes(graph: Topology, threshold: float = 0.5, min_degree: int = 5) -> DataFrame:
-    """All pairs ``id_a`` < ``id_b`` whose neighbour sets have a ``jaccard`` of at least ``threshold``.
-
-    With neighbours ordered from rare to common, two similar sets must meet within their first few members,
-    so a shared hub alone never makes a candidate (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Candidates are verified on their whole sets, and no pair is missed.
-    """
-    degrees = snapshot(graph.degrees()).df
-    members = graph.with_ends(degrees).where(F.col("source_degree") >= min_degree)
-    ordered = number_within(members, ["source"], ["target_degree", "target"], "place")
-    left = (F.col("source_degree") - F.col("place")).alias("left")
-    prefixes = ordered.select("target", "source", "source_degree", left)
-    prefixes = snapshot(prefixes.where(F.col("left") >= _at_least(threshold * F.col("source_degree")))).df
-
-    overlap_share = threshold / (1 + threshold)
-    large = prefixes.toDF("target", "large", "large_degree", "large_left")
-    small = prefixes.toDF("target", "small", "small_degree", "small_left")
-    small = small.where(F.col("small_left") >= _at_least(2 * overlap_share * F.col("small_degree")))
-    pair = ["small", "large", "small_degree", "large_degree"]
-    sizes = F.col("small_degree") + F.col("large_degree")
-    in_order = F.expr("(small_degree, small) < (large_degree, large)")
-    candidates = (
-        lookup(large, small, ["target"], keys_repeat=True)
-        .where(in_order & (F.col("small_degree") >= _at_least(threshold * F.col("large_degree"))))
-        .groupBy(*pair)
-        .agg((F.count("*") + F.least(F.min("small_left"), F.min("large_left")) - 1).alias("best_overlap"))
-        .where(F.col("best_overlap") >= _at_least(overlap_share * sizes))
-    )
-
-    probes = graph.send(candidates.select(F.col("small").alias("id"), *pair[1:])).withColumnRenamed("source", "small")
-    shared = probes.join(graph.arcs.select(*ENDS).toDF("large", "id"), ["large", "id"], "semi").groupBy(*pair).count()
-    jaccard = (F.col("count") / (sizes - F.col("count"))).alias("jaccard")
-    pairs = shared.select(F.least("small", "large").alias("id_a"), F.greatest("small", "large").alias("id_b"), jaccard)
-    return pairs.where(F.col("jaccard") >= threshold)
-
-
 def weighted_neighbour_mean(values: DataFrame, edges: DataFrame) -> DataFrame:
     """Per row of ``values`` (``id``, ``value``): ``n_edges``, ``total_weight`` and the ``mean`` over its targets.
 

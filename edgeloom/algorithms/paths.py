@@ -9,8 +9,9 @@ from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.skew import broadcast_if_small, lookup
-from edgeloom.storage.scratch import advance, snapshot
+from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup
+from edgeloom.storage.ledger import Ledger
+from edgeloom.storage.scratch import Snapshot, snapshot
 
 # Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
 FLOAT_NOISE = 1e-13
@@ -21,31 +22,46 @@ def most_followed(graph: Topology) -> DataFrame:
     return graph.directed_degrees().orderBy(F.desc("in_degree"), "id").limit(1).select("id")
 
 
-def shortest_distances(graph: Topology, roots: DataFrame) -> DataFrame:
+def shortest_distances(graph: Topology, roots: DataFrame, patience: int | None = None) -> DataFrame:
     """``id`` and ``distance`` of every node that a root reaches. Arcs have a positive ``length`` or are closed.
 
-    Each step relaxes the arcs of the nodes that just improved. A search that drags on is probably walking
-    a chain, so it gains ever longer shortcuts and ends after logarithmically many further steps.
+    Roots that differ in any column other than ``id`` start separate searches, whose rows carry those columns.
+
+    Each step relaxes the arcs of the nodes that just improved, and writes only the offers that this makes. A search
+    that drags on is probably walking a chain, so it gains ever longer shortcuts and ends after logarithmically many
+    further steps.
     """
-    open_arcs = graph.over(graph.arcs.select(*ENDS, "length").dropna())
-    changes = {"improved": F.count_if("improved")}
-    offer = (F.col("distance") + F.col("length")).alias("distance")
-    best = F.min("distance"), F.coalesce(F.min("distance") < F.min("known") * (1 - FLOAT_NOISE), F.lit(True))
-    state = snapshot(roots.select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")), **changes)
+    key, open_arcs = roots.columns, graph.over(graph.arcs.select(*ENDS, "length").dropna())
+    further = (F.col("distance") + F.col("length")).alias("distance")
+
+    def least(offers: DataFrame) -> DataFrame:
+        return offers.groupBy(*key).agg(F.min("distance").alias("distance"))
+
+    def improvements(offers: Snapshot) -> DataFrame:
+        if not earlier:
+            return offers.df
+        rivals = earlier.rows().withColumnRenamed("distance", "known")
+        if fits_broadcast(offers.df, offers.rows):
+            rivals = rivals.join(F.broadcast(offers.df.select(*key)), key, "semi")
+        compared = union_all([offers.df, rivals]).groupBy(*key).min("distance", "known").toDF(*key, "distance", "known")
+        return compared.where(f"known IS NULL OR distance < known * (1 - {FLOAT_NOISE})").drop("known")
 
     def unexplored() -> Topology:
-        reached = state.df.select(F.col("id").alias("target"))
+        if len(key) > 1:
+            return open_arcs
+        reached = earlier.rows().select(F.col("id").alias("target"))
         return graph.over(snapshot(lookup(open_arcs.arcs, reached, ["target"], "anti", graph.hubs)).df)
 
+    earlier, latest = Ledger(least), snapshot(roots.distinct().withColumn("distance", F.lit(0.0)))
     with open_arcs.pinned() as pinned:
-        for shortcuts in shortcuts_by_step(unexplored):
-            if not state.stats["improved"]:
-                return state.df.drop("improved")
-            frontier = broadcast_if_small(state.df.where("improved").drop("improved"), state.stats["improved"])
-            offers = [route.send(frontier).select("id", offer) for route in (pinned, *shortcuts)]
-            known = state.df.selectExpr("id", "distance", "distance AS known")
-            relaxed = union_all([known, *offers]).groupBy("id").agg(*best)
-            state = advance(state, relaxed.toDF("id", "distance", "improved"), **changes)
+        for shortcuts in shortcuts_by_step(unexplored, patience):
+            frontier = broadcast_if_small(improvements(latest), latest.rows)
+            offers = union_all(route.send(frontier).select(*key, further) for route in (pinned, *shortcuts))
+            following = snapshot(least(offers))
+            earlier.append(latest)
+            if not following.rows:
+                return earlier.current()
+            latest = following
 
 
 def breadth_first_tree(graph: Topology, roots: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Each node's best candidates two hops away, exactly, without listing the paths through hubs.
 
 A middle node with i ways in and o ways out lies on i * o paths. They are listed only where that product is
-within a constant factor of both i + o and the size of the graph. What the other middles, the hubs, offer is
-the same for many nodes, so it is scored once as a *shared list*. A node reads only the head of its shared
-lists, and looks up in them the candidates that it found elsewhere. No other candidate further down can
-outrank those in the head.
+within a constant factor of both i + o and the size of the graph. What the other middles, the hubs, offer is the
+same for many nodes, so it is ranked once as a *shared list*, of which a node reads only the head. Each hub has such
+a list, and so has each distinct set of hubs, for the candidates that two or more of them offer. No candidate further
+down a list can outrank those in its head. The candidates found this way are then scored in full.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
-from edgeloom.functions.columns import union_all
+from edgeloom.functions.columns import other_columns, union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.ordering import explode_span, number_within, top_within
-from edgeloom.operators.skew import find_hot_keys, lookup
+from edgeloom.operators.skew import lookup
+from edgeloom.operators.tiles import tiled_join
 from edgeloom.session import run_together
 from edgeloom.storage.scratch import snapshot
 
@@ -27,44 +28,51 @@ MAX_PATHS_PER_ARC = 256
 
 
 class _SharedList(NamedTuple):
-    """``scores`` has the ``key`` columns, ``candidate`` and ``score``; it serves the nodes with that key."""
+    """``scores`` has the ``key`` columns, ``candidate`` and ``score``; ``readers`` the key, ``id`` and ``depth``."""
 
     key: list[str]
     scores: DataFrame
+    readers: DataFrame
 
 
 def _best_first() -> list:
     return [F.desc("score"), "candidate"]
 
 
-def _plus_shared_scores(rows: DataFrame, lists: list[_SharedList]) -> DataFrame:
-    hot = find_hot_keys(rows, *[[*shared.key, "candidate"] for shared in lists]) if lists else {}
-    for key, scores in lists:
-        more = scores.select(*key, "candidate", F.col("score").alias("more"))
-        joined = lookup(rows, more, [*key, "candidate"], "left", hot)
-        rows = joined.withColumn("score", F.col("score") + F.coalesce("more", F.lit(0))).drop("more")
-    return rows
+def _plus_priors(rows: DataFrame, priors: DataFrame | None) -> DataFrame:
+    if priors is None:
+        return rows
+    joined = lookup(rows, priors.toDF("candidate", "prior"), ["candidate"], "left")
+    return joined.withColumn("score", F.col("score") + F.coalesce("prior", F.lit(0))).drop("prior")
 
 
-def _heads(owners: DataFrame, shared: _SharedList, wider: list[_SharedList]) -> DataFrame:
-    """The first ``depth`` candidates of each owner's list, ranked with what the wider lists add to them."""
-    ranked = number_within(_plus_shared_scores(shared.scores, wider), shared.key, _best_first(), "place")
-    places = explode_span(owners.dropna(subset=shared.key), F.lit(0), F.col("depth") - 1, "place")
-    return lookup(places, ranked, [*shared.key, "place"]).select("id", "candidate", F.lit(0).alias("score"))
+def _heads(shared: _SharedList) -> DataFrame:
+    """``id`` and ``candidate``: the first ``depth`` of each reader's list."""
+    ranked = snapshot(number_within(shared.scores, shared.key, _best_first(), "place")).df
+    places = explode_span(shared.readers, F.lit(0), F.col("depth") - 1, "place")
+    return lookup(places, ranked, [*shared.key, "place"]).select("id", "candidate")
 
 
-def _hub_lists(hub_hops: DataFrame, hub_offers: DataFrame) -> tuple[DataFrame, list[_SharedList]]:
-    """Group nodes by the set of hubs they step to. The set's widest hub is a list of its own, never copied."""
-    hub_set = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(seed), "middle")) for seed in (1, 2)])
-    widest = F.max(F.struct("ways_out", "middle"))["middle"]
-    groups = snapshot(hub_hops.groupBy("id").agg(hub_set.alias("hub_set"), widest.alias("widest"))).df
-    key = ["hub_set", "widest"]
-    delegates = groups.groupBy(*key).agg(F.min("id").alias("id"))
-    narrower = hub_hops.join(delegates, "id").where(F.col("middle") != F.col("widest")).select(*key, "middle")
-    combined = lookup(hub_offers, narrower, ["middle"]).groupBy(*key, "candidate").agg(F.sum("score").alias("score"))
-    combined = snapshot(combined)
-    lists = [_SharedList(key, combined.df)] if combined.rows else []
-    return groups, [*lists, _SharedList(["widest"], hub_offers.withColumnRenamed("middle", "widest"))]
+def _hub_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Every two rows of a key, as ``one`` and ``other``, with the smaller ``middle`` first."""
+    sides = [rows.select(key, F.struct(*other_columns(rows, key)).alias(side)) for side in ("one", "other")]
+    paired = tiled_join(*sides, [key]).where("one.middle < other.middle")
+    return paired.withColumns({"low": F.col("one.middle"), "high": F.col("other.middle")})
+
+
+def _overlaps(readers: DataFrame, hub_offers: DataFrame) -> list[_SharedList]:
+    """The lists of the sets of hubs, if any node steps to several. What two hubs share is found once per pair."""
+    name = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(seed), "middle")) for seed in (1, 2)]).alias("hub_set")
+    sets = snapshot(readers.groupBy("id", "depth").agg(name, F.count("*").alias("hubs")).where("hubs > 1"))
+    if not sets.rows:
+        return []
+    delegates = sets.df.groupBy("hub_set").agg(F.min("id").alias("id"))
+    members = snapshot(readers.join(delegates, "id").select("hub_set", "middle")).df
+    wanted = snapshot(_hub_pairs(members, "hub_set").select("hub_set", "low", "high")).df
+    common = snapshot(_hub_pairs(hub_offers, "candidate")).df
+    both = tiled_join(wanted, common, ["low", "high"]).select("hub_set", "candidate", F.inline(F.array("one", "other")))
+    scores = snapshot(both.distinct().groupBy("hub_set", "candidate").agg(F.sum("score").alias("score"))).df
+    return [_SharedList(["hub_set"], scores, sets.df)]
 
 
 def top_two_hop(
@@ -94,28 +102,33 @@ def top_two_hop(
 
     lists = []
     if middles.stats["hubs"]:
-        hubs = snapshot(middles.df.where(is_hub).select("middle", "ways_out")).df
+        hubs = snapshot(middles.df.where(is_hub).select("middle")).df
         hub_offers = snapshot(lookup(offers, hubs, ["middle"], "semi", graph.hubs)).df
-        groups, lists = _hub_lists(lookup(first, hubs, ["middle"], hot=graph.hubs), hub_offers)
-        owners = owners.join(groups, "id", "left")
+        readers = snapshot(graph.attach(lookup(first, hubs, ["middle"], "semi", graph.hubs), owners)).df
         offers = lookup(offers, hubs, ["middle"], "anti", graph.hubs)
+        lists = [_SharedList(["middle"], hub_offers, readers), *_overlaps(readers, hub_offers)]
+        lists = [shared._replace(scores=_plus_priors(shared.scores, priors)) for shared in lists]
     if priors is not None:
-        lists.append(_SharedList([], priors))
+        lists.append(_SharedList([], priors, owners))
 
-    found = [lookup(first, offers, ["middle"], hot=graph.hubs).drop("middle")]
-    found += [] if bonuses is None else [bonuses]
-    heads = [partial(_heads, owners, shared, lists[place + 1 :]) for place, shared in enumerate(lists)]
-    found += run_together(graph.nodes.sparkSession, heads)
+    found = [tiled_join(first, offers, ["middle"]).drop("middle"), *([] if bonuses is None else [bonuses])]
+    found += run_together(graph.nodes.sparkSession, [partial(_heads, shared) for shared in lists])
     linked = graph.arcs.select(*ENDS, F.lit(True)).toDF("id", "candidate", "linked")
+    total = F.coalesce(F.sum("score"), F.lit(0)).alias("score")
     candidates = (
         union_all([*found, linked])
         .where(F.col("id") != F.col("candidate"))
         .groupBy("id", "candidate")
-        .agg(F.sum("score").alias("score"), F.max("linked").alias("linked"))
+        .agg(total, F.max("linked").alias("linked"))
         .where(F.isnull("linked"))
         .drop("linked")
     )
-    if lists:
-        candidates = _plus_shared_scores(snapshot(graph.attach(candidates, owners.drop("depth"))).df, lists)
+    if middles.stats["hubs"]:
+        candidates = snapshot(candidates).df
+        asked = graph.attach(candidates.drop("score"), readers.drop("depth"))
+        through_hubs = lookup(asked, hub_offers, ["middle", "candidate"]).drop("middle")
+        candidates = candidates.unionByName(through_hubs).groupBy("id", "candidate").agg(total)
+    if priors is not None:
+        candidates = _plus_priors(snapshot(candidates).df, priors)
     best = top_within(candidates, ["id"], _best_first(), k)
     return best.join(owners, "id", "semi").select("id", "rank", "candidate", "score")

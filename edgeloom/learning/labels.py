@@ -2,37 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology
-from edgeloom.operators.ordering import top_within
-from edgeloom.storage.scratch import snapshot
+from edgeloom.functions.columns import union_all
+from edgeloom.model import ENDS
+from edgeloom.storage.scratch import advance, snapshot
 
+STEPS_BEFORE_SHORTCUTS = 4
 
-def spread_labels(graph: Topology, known: DataFrame, steps: int = 3, beliefs_per_node: int = 4) -> DataFrame:
+# Votes are compared to this many decimals, so that the order of summing them can't break a tie.
+VOTE_DECIMALS = 12
+
+
+def _beliefs(graph: Topology, votes: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Per node and label that it heard, the ``vote`` that it passes on, and the label now ``predicted`` for it."""
+    heard = votes.groupBy("id", "label").agg(F.sum("vote").alias("vote"))
+    likeliest = F.min(F.struct(-F.round("vote", VOTE_DECIMALS), "label"))["label"]
+    totals = heard.groupBy("id").agg(F.sum("vote").alias("total"), likeliest.alias("predicted")).join(listeners, "id")
+    changed = "label = predicted AND predicted IS DISTINCT FROM before AS changed"
+    return graph.attach(heard, totals).selectExpr("id", "label", "voice * vote / total AS vote", "predicted", changed)
+
+
+def spread_labels(graph: Topology, known: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``id`` and ``predicted`` for every node that ``known`` (``id``, ``label``) has no row for.
 
-    Known nodes keep their label; the others repeatedly take the weighted mix of their neighbours' beliefs
-    (Zhu and Ghahramani, "Learning from Labeled and Unlabeled Data with Label Propagation", 2002). A vote
-    weighs less the more neighbours the voter has. A belief is a node's likeliest few labels, so state doesn't
-    grow with the number of labels. Nodes that hear nothing get the commonest known label.
+    Known nodes keep their label; the others repeatedly take the weighted mix of all their neighbours' beliefs
+    (Zhu and Ghahramani, "Learning from Labeled and Unlabeled Data with Label Propagation", 2002). A vote weighs
+    less the more neighbours the voter has. This goes on until every node that a label can reach has heard one,
+    along shortcuts on long chains, and at most the share ``tolerance`` of the predictions still changes. Nodes in
+    a component without any label get the commonest one.
     """
     voters = graph.degrees().select("id", (1 / F.sqrt(F.greatest("degree", F.lit(1)))).alias("voice"))
     voters = snapshot(voters.join(known, "id", "left")).df
     certain = voters.where(F.isnotnull("label")).select("id", "label", F.col("voice").alias("vote"))
     unknown = voters.where(F.isnull("label")).drop("label")
     commonest = certain.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    listening = graph.attach(graph.arcs.withColumnRenamed("target", "id"), unknown, "semi")
-    inward = graph.over(snapshot(listening.withColumnRenamed("id", "target")).df)
-
-    beliefs = certain.limit(0)
-    for _ in range(steps):
-        heard = inward.send(certain.union(beliefs)).groupBy("id", "label").agg(F.sum("vote").alias("vote"))
-        likeliest = top_within(heard, ["id"], [F.desc("vote"), "label"], beliefs_per_node).join(unknown, "id")
-        vote = F.col("voice") * F.col("vote") / F.sum("vote").over(Window.partitionBy("id"))
-        beliefs = snapshot(likeliest.select("id", "label", vote.alias("vote"))).df
-
-    best = top_within(beliefs, ["id"], [F.desc("vote"), "label"], 1)
-    predicted = F.coalesce("label", F.lit(commonest and commonest.label))
-    return unknown.join(best, "id", "left").select("id", predicted.alias("predicted"))
+    told = graph.attach(graph.send(certain), unknown, "semi").groupBy("id", "label").agg(F.sum("vote").alias("vote"))
+    told = snapshot(told).df
+    among = graph.over(snapshot(graph.with_ends(unknown).select(*ENDS, F.lit(1.0).alias("length"))).df)
+
+    progress = {"changed": F.count_if("changed"), "informed": F.count_if(F.col("label") == F.col("predicted"))}
+    state = snapshot(_beliefs(graph, told, unknown.withColumn("before", F.lit(None))), **progress)
+    shortcuts, informed = shortcuts_by_step(lambda: among, STEPS_BEFORE_SHORTCUTS), 0
+    while (is_spreading := state.stats["informed"] > informed) or state.stats["changed"] > tolerance * informed:
+        informed, beliefs = state.stats["informed"], state.df.select("id", "label", "vote")
+        before = state.df.where("label = predicted").selectExpr("id", "predicted AS before")
+        routes = next(shortcuts) if is_spreading else []
+        from_afar = [route.send(beliefs).join(before, "id", "anti") for route in routes]
+        votes = union_all([told, among.send(beliefs), *from_afar])
+        state = advance(state, _beliefs(graph, votes, unknown.join(before, "id", "left")), **progress)
+
+    predicted = F.coalesce("predicted", F.lit(commonest and commonest.label)).alias("predicted")
+    return unknown.join(state.df.where("label = predicted"), "id", "left").select("id", predicted)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.skew import find_hubs, lookup, lookup_ends
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import Snapshot, advance
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,30 @@ class RatingModel:
 
 
 def fit_ratings(
-    ratings: DataFrame, scale: tuple[float, float] = (1.0, 5.0), shrinkage: float = 2.0, sweeps: int = 2
+    ratings: DataFrame, scale: tuple[float, float] = (1.0, 5.0), shrinkage: float = 2.0, tolerance: float = 1e-4
 ) -> RatingModel:
     """Fit (``source``, ``target``, ``rating``) by ridge regression, solving for each side in turn.
 
     ``shrinkage`` is the number of ratings at which an effect is trusted by half (Koren, "Factor in the
-    Neighbors", 2010).
+    Neighbors", 2010). The fit ends once a turn lowers the penalized squared error by less than the share ``tolerance``.
     """
     mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(sum(scale) / 2))).first()[0]
     hubs = find_hubs(ratings)
-    effects: dict[str, DataFrame] = {}
-    for end, other in [("target", "source"), ("source", "target")] * sweeps:
-        rows, residual = ratings, F.col("rating") - mean
+    effects: dict[str, Snapshot] = {}
+    loss = math.inf
+
+    def table(end: str) -> DataFrame:
+        return effects[end].df.select(end, F.col("effect").alias(f"{end}_effect"))
+
+    for end, other in cycle([("target", "source"), ("source", "target")]):
+        rows, residual, penalty = ratings, F.col("rating") - mean, 0.0
         if other in effects:
-            rows, residual = lookup(ratings, effects[other], [other], hot=hubs), residual - F.col(f"{other}_effect")
+            rows, residual = lookup(ratings, table(other), [other], hot=hubs), residual - F.col(f"{other}_effect")
+            penalty = shrinkage * (effects[other].stats["squares"] or 0.0)
         effect = F.sum(residual) / (F.count("*") + shrinkage)
-        effects[end] = snapshot(rows.groupBy(end).agg(effect.alias(f"{end}_effect"))).df
-    return RatingModel(mean, effects["source"], effects["target"], scale)
+        own_loss = F.sum(residual * residual) - effect * F.sum(residual)
+        fitted = rows.groupBy(end).agg(effect.alias("effect"), own_loss.alias("loss"))
+        effects[end] = advance(effects.get(end), fitted, loss=F.sum("loss"), squares=F.sum(F.pow("effect", 2)))
+        before, loss = loss, (effects[end].stats["loss"] or 0.0) + penalty
+        if before - loss <= tolerance * abs(loss):
+            return RatingModel(mean, table("source"), table("target"), scale)

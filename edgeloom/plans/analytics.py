@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms import betweenness, communities, components, cores, neighbourhoods, partition, paths, ranking
+from edgeloom.algorithms.similarity import similar_nodes
 from edgeloom.algorithms.two_hop import top_two_hop
 from edgeloom.functions.columns import if_positive
 from edgeloom.model import ENDS
@@ -16,78 +17,92 @@ from edgeloom.operators.ordering import top_within
 from edgeloom.operators.skew import lookup, lookup_ends
 from edgeloom.plans.dataset import follow_tables, follow_topology, social_graph
 from edgeloom.session import run_together
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import frees_scratch, snapshot
 
 MAX_PLAUSIBLE_AGE = 150
 
 
+@frees_scratch
 def bfs_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search breadth first from the most followed user, giving hop counts and a search tree."""
     graph = follow_topology(spark, data_dir, directed=True)
     return paths.breadth_first_tree(graph, paths.most_followed(graph))
 
 
+@frees_scratch
 def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every user's distance from the most followed one, with an arc's least positive weight as its length."""
     graph = follow_topology(spark, data_dir, directed=True, length=F.min(if_positive("weight")))
     return graph.nodes.join(paths.shortest_distances(graph, paths.most_followed(graph)), "id", "left")
 
 
+@frees_scratch
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the connected components, ignoring direction."""
     return components.connected_components(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the groups of users who can all reach each other along follows."""
     return components.strong_components(follow_topology(spark, data_dir, directed=True))
 
 
+@frees_scratch
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all users by PageRank."""
     return ranking.pagerank(follow_topology(spark, data_dir, directed=True))
 
 
+@frees_scratch
 def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities by ten simultaneous steps of label propagation."""
     return communities.label_propagation(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find communities of high modularity, for example to store related users together."""
     return communities.modularity_communities(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user a core number, so that the dense core of the graph can be cut out."""
     return cores.core_numbers(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def partition_graph_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the users into eight balanced blocks with few links between them, for distributed storage."""
     return partition.balanced_partition(follow_topology(spark, data_dir, directed=False))
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every user the share of shortest directed paths that pass through them."""
-    return betweenness.estimate_betweenness(follow_topology(spark, data_dir, directed=True))
+@frees_scratch
+def approx_betweenness(spark: SparkSession, data_dir: str, error: float = 0.05) -> DataFrame:
+    """Estimate for every user the share of shortest directed paths through them, within a standard ``error``."""
+    return betweenness.estimate_betweenness(follow_topology(spark, data_dir, directed=True), error)
 
 
+@frees_scratch
 def count_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles at every user and give the local clustering coefficient."""
     return neighbourhoods.count_triangles(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users each user reaches within one, two and three hops."""
     return neighbourhoods.estimate_reach(follow_topology(spark, data_dir, directed=True))
 
 
+@frees_scratch
 def approx_similar_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of users with largely the same neighbours, such as duplicate accounts."""
-    return neighbourhoods.similar_nodes(follow_topology(spark, data_dir, directed=False))
+    return similar_nodes(follow_topology(spark, data_dir, directed=False))
 
 
+@frees_scratch
 def average_neighbour_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user the weighted mean age of the users they follow."""
     users, follows = follow_tables(spark, data_dir)
@@ -96,6 +111,7 @@ def average_neighbour_attribute(spark: SparkSession, data_dir: str) -> DataFrame
     return neighbourhoods.weighted_neighbour_mean(snapshot(ages).df, weighted).withColumnRenamed("mean", "mean_age")
 
 
+@frees_scratch
 def suggest_two_hop_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each user the five others whom most of the users they follow already follow."""
     graph = follow_topology(spark, data_dir, directed=True)
@@ -103,6 +119,7 @@ def suggest_two_hop_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_two_hop(counted, k=5).withColumnRenamed("score", "n_paths")
 
 
+@frees_scratch
 def top_topics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five topics that most residents of each city like."""
     graph = social_graph(spark, data_dir)

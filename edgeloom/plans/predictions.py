@@ -14,9 +14,10 @@ from edgeloom.plans.dataset import follow_graph, follow_tables, follow_topology,
 from edgeloom.session import literal_table
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.sources import generators
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import frees_scratch, snapshot
 
 
+@frees_scratch
 def predict_club(spark: SparkSession, data_dir: str, held_out_every: int = 5) -> DataFrame:
     """Predict the club of users who have none, and of a held-out share of those who have one."""
     users, follows = follow_tables(spark, data_dir)
@@ -27,6 +28,7 @@ def predict_club(spark: SparkSession, data_dir: str, held_out_every: int = 5) ->
     return clubs.join(predicted, "id").select("id", "held_out", "label", F.col("predicted").alias("predicted_club"))
 
 
+@frees_scratch
 def predict_links(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
     """Predict from the follows before ``cutoff`` the ten users whom each user will follow next."""
     users, follows = follow_tables(spark, data_dir)
@@ -34,6 +36,7 @@ def predict_links(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01"
     return links.predict_links(Topology.of(users, earlier, directed=True)).drop("score")
 
 
+@frees_scratch
 def predict_topic_stars(spark: SparkSession, data_dir: str, cutoff: str = "2025-11-01") -> DataFrame:
     """Predict the ratings of the user-topic pairs last rated from ``cutoff`` on, from all other pairs."""
     likes = read_table(spark, data_dir, "edges_likes").dropna(subset=[*ENDS, "liked_on"])
@@ -43,6 +46,7 @@ def predict_topic_stars(spark: SparkSession, data_dir: str, cutoff: str = "2025-
     return ratings.fit_ratings(pairs.where(~F.col("held_out"))).predict(pairs.where("held_out").drop("held_out"))
 
 
+@frees_scratch
 def learn_node_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a vector per user, publish them as the node table of the undirected bundle, and list it."""
     graph = follow_topology(spark, data_dir, directed=False)
@@ -51,6 +55,7 @@ def learn_node_embeddings(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored.select("id", F.col(POSITION).alias("csr_index"), "degree", "embedding")
 
 
+@frees_scratch
 def fit_kronecker_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the generator's four probabilities to the follows, and compare a graph drawn from them with the real one."""
     graph = follow_topology(spark, data_dir, directed=True)

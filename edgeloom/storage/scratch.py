@@ -95,12 +95,12 @@ def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[files.OwnedFolder]]:
     """Free, on leaving, every snapshot that was taken inside the block. Outputs stay."""
     folders: list[files.OwnedFolder] = []
     token = _scope.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scope.reset(token)
         for folder in folders:
@@ -113,9 +113,9 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(job)
     def tidy_job(*arguments, **options) -> DataFrame:
         inherited = _scope.get([])
-        with scratch_scope():
+        with scratch_scope() as taken:
             result = job(*arguments, **options)
-            if taken := _scope.get():
+            if taken:
                 read = {path.rsplit("/", 2)[-2] for path in result.inputFiles()}
                 inherited.extend(folder for folder in taken if files.base_name(folder.path) in read)
                 taken[:] = [folder for folder in taken if files.base_name(folder.path) not in read]

@@ -87,3 +87,13 @@ def modularity(graph: Adjacency, community: dict[int, int]) -> float:
     inside = sum(community[node] == community[other] for node, others in graph.items() for other in others)
     total = max(volumes.total(), 1)
     return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+
+def spanning_forest(links: Iterable[tuple[float, int, int]]) -> list[tuple[int, int, float, int]]:
+    trees, taken = {}, []
+    for weight, source, target in sorted(links):
+        if target not in trees.get(source, {source}):
+            joined = trees.get(source, {source}) | trees.get(target, {target})
+            trees.update(dict.fromkeys(joined, joined))
+            taken.append((source, target, weight))
+    return [(*link, min(trees[link[0]])) for link in taken]

@@ -5,15 +5,20 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise, product
+from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms import betweenness, chains, components, cores, paths
+from edgeloom.algorithms import betweenness, chains, components, cores, paths, two_hop
 from edgeloom.algorithms.communities import modularity_communities
-from edgeloom.algorithms.neighbourhoods import similar_nodes
+from edgeloom.algorithms.forest import minimum_spanning_forest
+from edgeloom.algorithms.similarity import candidate_pairs, similar_nodes
 from edgeloom.algorithms.topology import Topology
 from edgeloom.algorithms.two_hop import top_two_hop
+from edgeloom.learning.labels import spread_labels
+from edgeloom.learning.ratings import fit_ratings
 from edgeloom.storage import scratch
 from tests import brute_force
 from tests.support import assert_same_rows, plain_graph, table
@@ -41,16 +46,17 @@ def session(spark):
 
 
 @pytest.fixture
-def writes(monkeypatch) -> list[str]:
-    """The intermediate tables written, as a measure of the steps taken."""
-    paths_written, write = [], scratch.write_measured
+def writes(monkeypatch) -> list[int]:
+    """The rows of each intermediate table written, as a measure of the steps taken and of their cost."""
+    sizes, write = [], scratch.write_measured
 
     def counting_write(df, path, **aggregates):
-        paths_written.append(path)
-        return write(df, path, **aggregates)
+        stats = write(df, path, **aggregates)
+        sizes.append(stats["rows"])
+        return stats
 
     monkeypatch.setattr(scratch, "write_measured", counting_write)
-    return paths_written
+    return sizes
 
 
 def test_a_long_chain_is_one_component_after_few_steps(session, writes):
@@ -89,13 +95,90 @@ def test_a_long_tail_leaves_the_core_at_once(session, writes, monkeypatch):
     assert len(writes) < 70
 
 
+def test_late_steps_write_only_what_they_change(session, writes):
+    tail = range(1000, 1020)
+    pairs = [*random_pairs(300, 3000), (0, tail[0]), *pairwise(tail)]
+    graph, plain = topology(session, pairs, directed=False)
+    assert_same_rows(cores.core_numbers(graph), brute_force.core_numbers(plain))
+    assert median(writes[-8:]) < 10
+
+    graph, plain = topology(session, [*pairs, *zip(tail, tail[2:])], directed=True)
+    tree = paths.breadth_first_tree(graph, table(session, [(1,)], "id bigint"))
+    assert dict(tree.where("hops >= 0").select("id", "hops").collect()) == brute_force.hops_from(plain, 1)
+    assert max(writes[-6:]) < 10
+
+
 def test_betweenness_from_every_node_is_exact(session, monkeypatch):
-    monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 8)
-    graph, plain = topology(session, random_pairs(12, 45), directed=True)
+    monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 16)
+    graph, plain = topology(session, random_pairs(25, 70), directed=True)
     exact = [(node, float(share)) for node, share in brute_force.betweenness(plain).items()]
     assert_same_rows(betweenness.estimate_betweenness(graph), exact)
 
 
+def test_betweenness_crosses_a_long_path_in_few_steps(session, writes, monkeypatch):
+    monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 512)
+    graph, _ = topology(session, list(pairwise(CHAIN)), directed=True)
+    exact = [(node, place * (399 - place) / (400 * 399)) for place, node in enumerate(CHAIN)]
+    assert betweenness.roots_for(0.05) == 100 and betweenness.roots_for(0.02) > len(CHAIN)
+    assert_same_rows(betweenness.estimate_betweenness(graph, error=0.02), [(-1, 0.0), *exact])
+    assert len(writes) < len(CHAIN) / 2
+
+
+def test_a_label_travels_down_a_long_chain_in_few_steps(session, writes):
+    graph, _ = topology(session, [*pairwise(CHAIN), (-2, -3)], directed=False)
+    known = table(session, [(CHAIN[0], "rare"), (-2, "common"), (-3, "common")], "id bigint, label string")
+    assert_same_rows(spread_labels(graph, known), [(-1, "common"), *[(node, "rare") for node in CHAIN[1:]]])
+    assert len(writes) < 40
+
+
+def test_a_label_that_ranks_fifth_everywhere_can_still_win(session):
+    """Each of ten middle nodes hears four labels of its own twice, and one label that they all share once."""
+    voters = {100 * middle + n: (middle, f"{middle}-{n // 2}") for middle, n in product(range(1, 11), range(8))}
+    voters |= {100 * middle + 8: (middle, "shared") for middle in range(1, 11)}
+    pairs = [(voter, middle) for voter, (middle, _) in voters.items()] + [(0, middle) for middle in range(1, 11)]
+    known = table(session, [(voter, label) for voter, (_, label) in voters.items()], "id bigint, label string")
+    predicted = dict(spread_labels(topology(session, pairs, directed=False)[0], known).collect())
+    assert predicted[0] == "shared" and predicted[1] == "1-0"
+
+
+def test_ratings_are_fitted_until_they_converge(session):
+    rated = [(user, item, float(1 + (user * item) % 5)) for user, item in set(random_pairs(12, 50))]
+    ratings = table(session, rated, "source bigint, target bigint, rating double")
+    design = np.array([[column in (user, 12 + item) for column in range(24)] for user, item, _ in rated], float)
+    values = np.array([rating for *_, rating in rated])
+    best = values.mean() + design @ np.linalg.solve(design.T @ design + 2 * np.eye(24), design.T @ (values - values.mean()))
+    predicted = {row[:2]: row.predicted for row in fit_ratings(ratings, tolerance=1e-9).predict(ratings).collect()}
+    assert [predicted[row[:2]] for row in rated] == pytest.approx(best, abs=1e-4)
+
+
+def test_ties_leave_one_spanning_forest(strained):
+    links = {tuple(sorted(pair)): float(sum(pair) % 3 + 1) for pair in random_pairs(90, 130) if pair[0] != pair[1]}
+    rows = [(*ends, weight) for ends, weight in links.items()]
+    found = minimum_spanning_forest(table(strained, rows, "source bigint, target bigint, weight double"))
+    assert_same_rows(found, brute_force.spanning_forest((weight, *ends) for ends, weight in links.items()))
+
+
+def fans(n_users: int, n_accounts: int) -> list[tuple[int, int]]:
+    """Users, from 1000 on, who each follow six of a few popular accounts."""
+    draw = random.Random(n_users)
+    return [(1000 + user, account) for user in range(n_users) for account in draw.sample(range(n_accounts), 6)]
+
+
+def test_followers_of_popular_accounts_are_not_all_compared(session):
+    sizes = 3000, 9000
+    counts = [candidate_pairs(topology(session, fans(size, 200), directed=False)[0], 0.5, 5).count() for size in sizes]
+    assert all(count < 15 * size for count, size in zip(counts, sizes))
+
+
+def test_the_lists_of_many_hubs_are_not_copied_per_follower(session, writes, monkeypatch):
+    monkeypatch.setattr(two_hop, "MAX_PATHS_PER_ARC", 4)
+    for size in (4000, 12_000):
+        followed = [(account, 1000 + user) for user in range(size) for account in random.Random(user).sample(range(200), 2)]
+        graph, _ = topology(session, fans(size, 200) + followed, directed=True)
+        assert top_two_hop(graph.over(graph.arcs.withColumn("score", F.lit(1))), 5).count() == 5 * (size + 200)
+        assert max(writes) < 6 * (6 + 1 + 5) * size + 200 * 200
+
+
 def test_loosely_joined_cliques_become_communities(session):
     cliques = [range(first, first + 6) for first in range(0, 24, 6)]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 6), (7, 12), (13, 18)]
@@ -104,8 +187,8 @@ def test_loosely_joined_cliques_become_communities(session):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7])
-def test_no_similar_pair_is_missed(session, threshold):
-    graph, plain = topology(session, [*random_pairs(25, 70), *product(range(20, 30), range(6))], directed=False)
+def test_no_similar_pair_is_missed(strained, threshold):
+    graph, plain = topology(strained, [*random_pairs(25, 70), *product(range(20, 30), range(6))], directed=False)
     large = [node for node in plain if len(plain[node]) >= 3]
     pairs = [(a, b, len(plain[a] & plain[b]) / len(plain[a] | plain[b])) for a, b in combinations(large, 2)]
     assert_same_rows(similar_nodes(graph, threshold, min_degree=3), [pair for pair in pairs if pair[2] >= threshold])
