@@ -13,13 +13,14 @@ from edgeloom.sinks.text import write_csv, write_snap_text
 from edgeloom.sources.bundle import Bundle, first_violations, from_csr, read_csr, scan, verify_arrays, verify_offsets
 from edgeloom.sources.generators import generate
 from edgeloom.sources.snap_binary import read_snap_binary
-from edgeloom.sources.tables import load_catalog_graph, load_graph
+from edgeloom.sources.tables import Database, load_catalog_graph, load_graph
 from edgeloom.sources.text import read_csv, read_snap_text
 from edgeloom.storage.scratch import scratch_scope
 
 __all__ = [
     "Bundle",
     "CsrGraph",
+    "Database",
     "Graph",
     "build_session",
     "convert",

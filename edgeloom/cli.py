@@ -14,9 +14,10 @@ from edgeloom.operators.encode import SELF_LOOP_POLICIES
 from edgeloom.plans.registry import JOBS
 from edgeloom.session import build_session
 from edgeloom.sinks.all_formats import generate_and_export
-from edgeloom.sinks.bundle import convert
+from edgeloom.sinks.bundle import TypeOverrides, convert
 from edgeloom.sources.bundle import Bundle, first_violations, scan, verify_arrays
 from edgeloom.sources.generators import DEFAULT_SIZE, GENERATORS
+from edgeloom.sources.tables import Database
 from edgeloom.storage.publish import publish_table, publish_tables
 from edgeloom.storage.scratch import scratch_scope
 
@@ -25,8 +26,12 @@ def _summary(bundle: Bundle) -> str:
     return f"{bundle.n_nodes} nodes, {bundle.n_edges} entries, {'directed' if bundle.directed else 'undirected'}"
 
 
-def _convert(spark: SparkSession, **options) -> int:
-    print(f"Wrote {options['output']}: {_summary(convert(spark, **options))}")
+def _convert(spark: SparkSession, source: str, from_database: bool, declare: list[list[str]], **options) -> int:
+    type_overrides: TypeOverrides = {}
+    for name, column, label in declare:
+        type_overrides.setdefault(name, {})[column] = label
+    bundle = convert(spark, Database(source) if from_database else source, type_overrides=type_overrides, **options)
+    print(f"Wrote {options['output']}: {_summary(bundle)}")
     return 0
 
 
@@ -71,6 +76,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = commands.add_parser("convert", help="convert node and edge tables to a bundle")
     command.add_argument("source", help="folder of Parquet tables named nodes* and edges*")
     command.add_argument("output", help="folder of the bundle")
+    command.add_argument("--from-database", action="store_true", help="the source is a database, not a folder")
+    command.add_argument("--target-database", help="also store the bundle as named tables in this database")
+    command.add_argument(
+        "--declare",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TYPE", "COLUMN", "LABEL"),
+        help="publish a column under a type that Spark lacks, as in: user id UINT64",
+    )
     command.add_argument("--manifest", dest="endpoints", help="schema.cypher that gives each edge type's node types")
     command.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of the bundle's file names")
     command.add_argument("--directed", action="store_true", help="store each edge once instead of both ways")

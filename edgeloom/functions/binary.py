@@ -6,7 +6,6 @@ zero bytes. The sections are those of ``SECTIONS``; the attribute sections exist
 
 from __future__ import annotations
 
-import re
 import struct
 import sys
 from collections.abc import Iterator, Sequence
@@ -16,9 +15,10 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 
+from edgeloom.storage.task_files import locate
+
 MARK = b"SNAP"
 VERSION = 1
 HEADER_FORMAT = "<4sIIII"
@@ -46,50 +46,62 @@ def _words(numbers: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(WORD_BYTES), len(packed), [None, pa.py_buffer(packed)])
 
 
-def _pack_rows(columns: Sequence[pa.Array]) -> pa.Buffer:
+def _pack_rows(columns: Sequence[pa.Array]) -> pa.Array:
     fields = []
     for column in columns:
         is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
         fields += [_words(column)] if is_number else [_words(pc.binary_length(column)), column]
     fields = [field.cast(pa.large_binary()) for field in fields]
-    records = pc.binary_join_element_wise(*fields, pa.scalar(b"", pa.large_binary()))
-    return records.buffers()[2][: records.total_values_length]
+    return pc.binary_join_element_wise(*fields, pa.scalar(b"", pa.large_binary()))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+def _bounds_path(piece: str) -> str:
+    """Records with text vary in length, so their bounds are kept in a hidden file beside their piece."""
+    folder, _, name = piece.rpartition("/")
+    return f"{folder}/.{name}.bounds"
 
 
-def write_pieces(batches: Iterator[pa.RecordBatch], folder: str, widths: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Write a sorted partition as pieces of each section, each from the next ``widths[section]`` columns.
+def write_pieces(
+    batches: Iterator[pa.RecordBatch], folder: str, layouts: dict[str, list[bool]]
+) -> Iterator[pa.RecordBatch]:
+    """Write a sorted partition as pieces of each section, each from as many columns as its layout has fields.
 
     A piece gets its name only once it is whole, and a retried task, which would write the same bytes,
     leaves it in place. Yields the partition's row count.
     """
-    system, root = _locate(folder)
+    system, root = locate(folder)
     system.create_dir(root)
     task = TaskContext.get()
-    drafts = {section: f"{root}/.{section}-attempt-{task.taskAttemptId()}" for section in widths}
+    drafts = {section: f"{root}/.{section}-attempt-{task.taskAttemptId()}" for section in layouts}
     rows = 0
+
+    def keep(draft: str, path: str) -> None:
+        if not system.get_file_info(path).is_file:
+            system.move(draft, path)
+
     for piece, numbered in groupby(enumerate(batches), key=lambda entry: entry[0] // BATCHES_PER_PIECE):
+        lengths = {section: [np.zeros(1, np.int64)] for section in layouts}
         with ExitStack() as opened:
             streams = {name: opened.enter_context(system.open_output_stream(path)) for name, path in drafts.items()}
             for _, batch in numbered:
                 rows += batch.num_rows
                 columns = iter(batch.columns)
-                for section, width in widths.items():
-                    streams[section].write(_pack_rows(list(islice(columns, width))))
+                for section, is_text in layouts.items():
+                    records = _pack_rows(list(islice(columns, len(is_text))))
+                    streams[section].write(records.buffers()[2][: records.total_values_length])
+                    lengths[section].append(pc.binary_length(records).to_numpy())
         for section, draft in drafts.items():
             path = f"{root}/{piece_name(section, task.partitionId(), piece)}"
-            if not system.get_file_info(path).is_file:
-                system.move(draft, path)
+            keep(draft, path)
+            if any(layouts[section]):
+                with system.open_output_stream(draft) as stream:
+                    stream.write(np.concatenate(lengths[section]).cumsum().astype("<i8").tobytes())
+                keep(draft, _bounds_path(path))
     yield pa.record_batch({"rows": pa.array([rows], pa.int64())})
 
 
 def _read(path: str, start: int, length: int) -> bytes:
-    system, name = _locate(path)
+    system, name = locate(path)
     with system.open_input_file(name) as stream:
         return stream.read_at(length, start)
 
@@ -104,15 +116,12 @@ def read_ids(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterato
             yield pa.record_batch({"record_no": numbers, **dict(zip(names, ids.T))})
 
 
-def _record_bounds(content: bytes, is_text: Sequence[bool]) -> np.ndarray:
+def _record_bounds(piece: str, size: int, is_text: Sequence[bool]) -> np.ndarray:
     if not any(is_text):
-        return np.arange(0, len(content) + 1, WORD_BYTES * len(is_text) or len(content), dtype=np.int64)
-    bounds, place = [0], 0
-    while place < len(content):
-        for text in is_text:
-            place += WORD_BYTES + (struct.unpack_from("<I", content, place)[0] if text else 0)
-        bounds.append(place)
-    return np.array(bounds, dtype=np.int64)
+        return np.arange(0, size + 1, WORD_BYTES * len(is_text) or size, dtype=np.int64)
+    system, name = locate(_bounds_path(piece))
+    with system.open_input_file(name) as stream:
+        return np.frombuffer(stream.read(), "<i8").astype(np.int64)
 
 
 def split_records(batches: Iterator[pa.RecordBatch], layouts: dict[str, list[bool]]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +129,7 @@ def split_records(batches: Iterator[pa.RecordBatch], layouts: dict[str, list[boo
     for batch in batches:
         for piece in batch.to_pylist():
             content = _read(piece["path"], 0, piece["size"])
-            bounds = _record_bounds(content, layouts.get(piece["section"], []))
+            bounds = _record_bounds(piece["path"], piece["size"], layouts.get(piece["section"], []))
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
             records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
             sections = pa.repeat(piece["section"], len(records))

@@ -11,8 +11,17 @@ from pyspark.sql.types import StructField
 
 from edgeloom.functions.columns import quoted
 
-# The head of a relationship statement; the groups are the edge type and its FROM and TO node types.
-RELATIONSHIP_HEAD = r"(?i)CREATE\s+REL\s+TABLE\s+`?(\w+)`?\s*\(\s*FROM\s+`?(\w+)`?\s+TO\s+`?(\w+)`?"
+# A name stands between backticks, with any backtick in it doubled, or runs up to white space or punctuation.
+NAME = r"(`(?:[^`]|``)+`|[^\s`(),;]+)"
+
+
+def _phrase(template: str) -> str:
+    """The pattern of a phrase in any case and spacing, with a group for each NAME in it."""
+    clauses = [r"\s+".join(NAME if word == "NAME" else word for word in part.split()) for part in template.split("(")]
+    return "(?i)" + r"\s*\(\s*".join(clauses)
+
+
+RELATIONSHIP_HEAD = _phrase("CREATE REL TABLE NAME(FROM NAME TO NAME")
 
 # The manifest's label for each Spark type. Every other type is labelled STRING.
 TYPE_LABELS = {
@@ -29,18 +38,27 @@ TYPE_LABELS = {
 }
 
 
+def _unquoted(name: str) -> str:
+    return name[1:-1].replace("``", "`") if name.startswith("`") else name
+
+
 def declared_endpoints(manifest: str) -> dict[str, tuple[str, str]]:
     """Each edge type's node types in lower case. A type that is defined twice keeps its last definition."""
-    return {edge: (start, end) for edge, start, end in re.findall(RELATIONSHIP_HEAD, manifest.lower())}
+    heads = (map(_unquoted, head) for head in re.findall(RELATIONSHIP_HEAD, manifest.lower()))
+    return {edge: (start, end) for edge, start, end in heads}
 
 
 def relationship_heads(manifest: Column) -> Column:
     """An array of (edge_type, from_type, to_type) in statement order, for a column of manifests."""
     pattern = "(?U)" + RELATIONSHIP_HEAD
 
+    def name(head: Column, group: int) -> Column:
+        bare = F.regexp_replace(F.regexp_extract(head, pattern, group), r"\A`|`\z", "")
+        return F.lower(F.replace(bare, F.lit("``"), F.lit("`")))
+
     def names(head: Column) -> Column:
         fields = enumerate(("edge_type", "from_type", "to_type"), start=1)
-        return F.struct(*[F.lower(F.regexp_extract(head, pattern, group)).alias(name) for group, name in fields])
+        return F.struct(*[name(head, group).alias(field) for group, field in fields])
 
     return F.transform(F.regexp_extract_all(manifest, F.lit(pattern), 0), names)
 
@@ -49,11 +67,17 @@ def identifier(name: str) -> str:
     return name if name.isidentifier() else quoted(name)
 
 
+def identifiers(column: str) -> Column:
+    """:func:`identifier` for a column of names."""
+    wrapped = F.concat(F.lit("`"), F.replace(column, F.lit("`"), F.lit("``")), F.lit("`"))
+    return F.when(F.col(column).rlike(r"\A[A-Za-z_][A-Za-z0-9_]*\z"), F.col(column)).otherwise(wrapped)
+
+
 def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _typed(fields: Iterable[StructField], labels: dict[str, str] | None) -> list[str]:
+def typed_columns(fields: Iterable[StructField], labels: dict[str, str] | None = None) -> list[str]:
     def label(field: StructField) -> str:
         return (labels or {}).get(field.name) or TYPE_LABELS.get(field.dataType.simpleString(), "STRING")
 
@@ -62,7 +86,7 @@ def _typed(fields: Iterable[StructField], labels: dict[str, str] | None) -> list
 
 def node_definition(name: str, fields: list[StructField], labels: dict[str, str] | None = None) -> str:
     """A node table keyed by its first column. ``labels`` overrides the type label of single columns."""
-    parts = [*_typed(fields, labels), f"PRIMARY KEY({identifier(fields[0].name)})"]
+    parts = [*typed_columns(fields, labels), f"PRIMARY KEY({identifier(fields[0].name)})"]
     return f"CREATE NODE TABLE {identifier(name)}({', '.join(parts)})"
 
 
@@ -70,5 +94,5 @@ def relationship_definition(
     name: str, from_type: str, to_type: str, fields: list[StructField], labels: dict[str, str] | None = None
 ) -> str:
     """An edge table between two node types, with ``fields`` as its properties."""
-    parts = [f"FROM {identifier(from_type)} TO {identifier(to_type)}", *_typed(fields, labels)]
+    parts = [f"FROM {identifier(from_type)} TO {identifier(to_type)}", *typed_columns(fields, labels)]
     return f"CREATE REL TABLE {identifier(name)}({', '.join(parts)})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -34,12 +35,14 @@ class Graph:
 
     A node table's key is its first column. An edge table has the columns ``source`` and ``target``
     anywhere; its other columns are properties. ``endpoints`` maps an edge type to its two node types.
+    ``stored_as`` has, by kind and type, the names of the tables that the graph was loaded from.
     """
 
     nodes: dict[str, DataFrame]
     edges: dict[str, DataFrame]
     endpoints: dict[str, tuple[str, str]] = field(default_factory=dict)
     directed: bool = False
+    stored_as: dict[tuple[str, str], str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame, directed: bool = False) -> Graph:
@@ -59,7 +62,7 @@ class Graph:
     def tables(self) -> dict[str, DataFrame]:
         """All tables under their stored names."""
         return {
-            table_name(kind, name): table
+            table_name(kind, name, self.stored_as): table
             for kind, tables in (("nodes", self.nodes), ("edges", self.edges))
             for name, table in tables.items()
         }
@@ -74,7 +77,7 @@ class Graph:
         found = [present[end.lower()] for end in declared if end.lower() in present]
         if len(found) == 2:
             return Endpoints(*found)
-        first = min(self.nodes, key=lambda name: table_name("nodes", name))
+        first = min(self.nodes, key=lambda name: table_name("nodes", name, self.stored_as))
         log.warning("Edge type %s has no usable endpoints; both ends fall back to %s", edge_type, first)
         return Endpoints(first, first, fell_back=True)
 
@@ -97,17 +100,25 @@ def type_name(kind: str, table: str) -> str:
     return table.removeprefix(f"{kind}_")
 
 
-def table_name(kind: str, name: str) -> str:
-    """The inverse of :func:`type_name`; ``kind`` is ``nodes`` or ``edges``."""
-    is_whole = name.startswith(kind) and type_name(kind, name) == name
-    return name if is_whole else f"{kind}_{name}"
+def table_name(kind: str, name: str, stored_as: Mapping[tuple[str, str], str]) -> str:
+    """The table of a type: the one it came from, or else the usual one. ``kind`` is ``nodes`` or ``edges``."""
+    return stored_as.get((kind, name), name if name == kind else f"{kind}_{name}")
+
+
+def tables_by_type(tables: Iterable[str]) -> dict[tuple[str, str], str]:
+    """Those of ``tables`` that hold nodes or edges, by kind and type."""
+    found: dict[tuple[str, str], str] = {}
+    for kind, table in ((kind, table) for table in tables for kind in ("nodes", "edges") if table.startswith(kind)):
+        if (earlier := found.setdefault((kind, type_name(kind, table)), table)) != table:
+            raise ValueError(f"The tables {earlier} and {table} would both hold the type {type_name(kind, table)}")
+    return found
 
 
 def select_tables(graph: Graph, node_table: str | None = None, edge_table: str | None = None) -> Graph:
     """Keep only the named node table, edge table or both. The other tables are never scanned."""
 
     def chosen(kind: str, tables: dict[str, DataFrame], wanted: str | None) -> dict[str, DataFrame]:
-        kept = {name: table for name, table in tables.items() if wanted in (None, table_name(kind, name))}
+        kept = {name: tables[name] for name in tables if wanted in (None, table_name(kind, name, graph.stored_as))}
         if wanted is not None and not kept:
             raise ValueError(f"The graph has no table {wanted}")
         return kept

@@ -101,16 +101,17 @@ class Archive:
         ]
         return decode_edges(self.indptr, self.indices, *mappings, EDGE_TABLE)
 
-    def _key_pairs(self) -> DataFrame:
+    def key_pairs(self) -> DataFrame:
+        """Each node file's keys beside those of its mapping."""
         return verify.pair_keys(self._keys_of("nodes"), self._keys_of("mapping"), NODE_TABLE)
 
     def verify_offsets(self) -> DataFrame:
         """Per node table, whether row i holds the key mapped to index i."""
-        counts = verify.count_violations(self._key_pairs(), NODE_TABLE).where(F.col("n_rows") > 0)
+        counts = verify.count_violations(self.key_pairs(), NODE_TABLE).where(F.col("n_rows") > 0)
         return verify.offset_status(counts, NODE_TABLE, F.col("n_mapped") > 0)
 
     def first_violations(self, k: int = 5) -> DataFrame:
-        return verify.first_violations(self._key_pairs(), NODE_TABLE, k)
+        return verify.first_violations(self.key_pairs(), NODE_TABLE, k)
 
     def verify_arrays(self) -> DataFrame:
         sizes = self.sized_endpoints().select(*EDGE_TABLE, "n_sources", "n_targets")

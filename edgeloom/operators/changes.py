@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import first_match, union_all
+from edgeloom.functions.columns import ascending, first_match, free_name, named, other_columns, union_all
 from edgeloom.operators.ordering import first_within
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import find_hot_keys, lookup
 from edgeloom.storage.scratch import snapshot
 
 
@@ -57,25 +57,27 @@ def unusable_changes(log: DataFrame, kind: ChangeKind, others: list[ChangeKind])
         "null_key": kind.addressed() & F.array_contains(F.array(*map(F.isnull, kind.key.values())), True),
         "null_changed_at": kind.addressed() & F.isnull("changed_at"),
     }
-    return log.withColumn("reason", first_match(faults, otherwise="none")).where(F.col("reason") != "none")
+    reason = free_name("reason", log.columns)
+    return log.withColumn(reason, first_match(faults, otherwise="none")).where(F.col(reason) != "none")
 
 
-def apply_changes(table: DataFrame, log: DataFrame, kind: ChangeKind) -> DataFrame:
+def apply_changes(table: DataFrame, log: DataFrame, kind: ChangeKind, origin: str | None = None) -> DataFrame:
     """Replace the rows of each changed key by its winning put, or remove them if a drop wins.
 
-    ``origin`` compares a row with the table's first load: kept, updated or inserted. It is carried over if
-    the table already has it, so applying a log twice changes nothing.
+    Columns that a put doesn't set keep the values of the key's first row. ``origin`` names a column of the table
+    that compares each row with the first load, where all are ``kept``; a put makes it ``updated`` or ``inserted``.
+    Applying a log twice changes nothing.
     """
     key = list(kind.key)
-    if "origin" not in table.columns:
-        table = table.withColumn("origin", F.lit("kept"))
-    winners = snapshot(kind.winners(log)).df
-    untouched = lookup(table, winners.select(*key), key, "anti")
-    puts = winners.where("live").select(*key, *kind.values)
-    loaded = table.where(F.col("origin") != "inserted").select(*key, F.lit("updated").alias("origin"))
-    replaced = lookup(loaded, puts.select(*key), key, "semi").distinct()
-    written = puts.join(replaced, key, "left").fillna("inserted", ["origin"])
-    return union_all([untouched, written]).select(*table.columns)
+    winners, hot = snapshot(kind.winners(log)).df, find_hot_keys(table, key)
+    untouched = lookup(table, winners.select(*key), key, "anti", hot)
+    written = winners.where("live").select(*key, *kind.values)
+    if carried := other_columns(table, *key, *kind.values):
+        replaced = lookup(table.select(*key, *map(named, carried)), written.select(*key), key, "semi", hot)
+        written = written.join(first_within(replaced, key, ascending(table, carried)), key, "left")
+    if origin:
+        written = written.withColumn(origin, F.when(named(origin) != "inserted", "updated").otherwise("inserted"))
+    return union_all([untouched, written]).select(*map(named, table.columns))
 
 
 def edge_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from edgeloom.functions.columns import first_match, key_of, named, other_columns
-from edgeloom.model import ENDS, POSITION
+from edgeloom.model import ENDS, POSITION, Graph
 from edgeloom.operators.ordering import number_rows
 from edgeloom.operators.skew import lookup_ends
 
@@ -19,6 +19,23 @@ def project_edges(edges: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     return edges.select(*ends, *map(named, other_columns(edges, *ends)))
 
 
+def read_ends_as(edges: DataFrame, key_types: Sequence[DataType]) -> DataFrame:
+    """Where only one of an endpoint and its key is text, give the endpoint the key's type, or null if it has none."""
+    for end, key_type in zip(ENDS, key_types):
+        if isinstance(key_type, StringType) != isinstance(edges.schema[end].dataType, StringType):
+            edges = edges.withColumn(end, F.col(end).try_cast(key_type))
+    return edges
+
+
+def key_types(graph: Graph, node_types: Sequence[str]) -> list[DataType]:
+    return [graph.nodes[name].schema[0].dataType for name in node_types]
+
+
+def comparable_edges(graph: Graph, edge_type: str) -> DataFrame:
+    """An edge table whose endpoints can be compared with their keys. Loops are told only after this."""
+    return read_ends_as(graph.edges[edge_type], key_types(graph, graph.resolve(edge_type)[:2]))
+
+
 def has_equal_ends(edges: DataFrame) -> Column:
     """Whether both endpoints hold the same key. Text never equals a number, even if it spells it."""
     types = [edges.schema[end].dataType for end in ENDS]
@@ -79,10 +96,15 @@ def directed_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def edge_outcome(edges: DataFrame, source_match: str, target_match: str, drop_loops: bool) -> Column:
-    """What becomes of a row, given two columns that left joins at its ends leave null if nothing matches."""
+def edge_outcome(
+    edges: DataFrame, source_match: str, target_match: str, drop_loops: bool, lacks_end: Column | None = None
+) -> Column:
+    """What becomes of a row, given two columns that left joins at its ends leave null if nothing matches.
+
+    ``lacks_end`` tells which rows had a null endpoint before their endpoints were cast.
+    """
     cases = {
-        "null_endpoint": has_null_end(),
+        "null_endpoint": has_null_end() if lacks_end is None else lacks_end,
         "equal_ids": has_equal_ends(edges) & F.lit(drop_loops),
         "unknown_source": F.isnull(source_match),
         "unknown_target": F.isnull(target_match),

@@ -10,16 +10,16 @@ from __future__ import annotations
 import threading
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cache
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
 from edgeloom.functions.columns import int_div, named, other_columns, union_all
 from edgeloom.model import CSR_ENDS, ENDS, POSITION, Endpoints, Graph, table_name
-from edgeloom.operators.edges import drop_self_loops, symmetrize
+from edgeloom.operators.edges import drop_self_loops, key_types, read_ends_as, symmetrize
 from edgeloom.operators.nodes import dense_ids, sort_nodes
 from edgeloom.operators.ordering import block_layout, number_rows, offsets_before, running_total
 from edgeloom.operators.skew import lookup_ends
@@ -67,6 +67,7 @@ class CsrGraph:
     nodes: dict[str, NodeSpace]
     edges: dict[str, Adjacency]
     directed: bool
+    stored_as: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def mapping(self, node_type: str) -> DataFrame:
         return self.nodes[node_type].mapping().df
@@ -87,7 +88,7 @@ class CsrGraph:
         """A function for each table of the graph, by name. Ordered tables carry their position as a column."""
         builders = {"metadata": lambda: graph_metadata(self)}
         for name, space in self.nodes.items():
-            builders[table_name("nodes", name)] = lambda space=space: sort_nodes(space.table, space.order)
+            builders[table_name("nodes", name, self.stored_as)] = partial(sort_nodes, space.table, space.order)
             builders[f"mapping_{name}"] = lambda name=name: self.mapping(name)
         for name in self.edges:
             builders[f"indptr_{name}"] = lambda name=name: self.indptr(name)
@@ -107,10 +108,7 @@ def encode_edges(
 
     Where only one of endpoint and key is text, the endpoint is read as the key's type if it can be.
     """
-    for end, mapping in zip(ENDS, (source_mapping, target_mapping)):
-        key_type = mapping.schema["original_node_id"].dataType
-        if isinstance(key_type, StringType) != isinstance(edges.schema[end].dataType, StringType):
-            edges = edges.withColumn(end, F.col(end).try_cast(key_type))
+    edges = read_ends_as(edges, [side.schema["original_node_id"].dataType for side in (source_mapping, target_mapping)])
     at_source, at_target = mapping_at(source_mapping, "source", groups), mapping_at(target_mapping, "target", groups)
     joined = lookup_ends(edges, at_source, at_target, groups=groups, keys_repeat=True)
     return joined.select(*CSR_ENDS, *map(named, other_columns(edges, *ENDS)))
@@ -194,8 +192,8 @@ def node_space(nodes: DataFrame, order: list[Column] | None = None) -> NodeSpace
 
 def adjacency_of(entries: DataFrame, from_type: str, to_type: str) -> Adjacency:
     """An edge type whose rows already hold ``csr_source`` and ``csr_target``."""
-    properties = [field for field in entries.schema if field.name not in CSR_ENDS]
-    ordered = entries.select(*CSR_ENDS, *[named(field.name) for field in properties])
+    properties = entries.drop(*CSR_ENDS).schema.fields
+    ordered = entries.select(*CSR_ENDS, *map(named, other_columns(entries, *CSR_ENDS)))
     return Adjacency(Endpoints(from_type, to_type), properties, _once(lambda: snapshot(ordered)))
 
 
@@ -213,7 +211,8 @@ def encode_typed_edges(
                 "index spaces. Convert with directed=True"
             )
         drops_loops = self_loops == "equal_ids" or (self_loops == "same_type" and same_type)
-        kept = drop_self_loops(edges) if drops_loops else edges
+        typed = read_ends_as(edges, key_types(graph, ends[:2]))
+        kept = drop_self_loops(typed) if drops_loops else typed
 
         def entries() -> Snapshot:
             sources, targets = spaces[ends.from_type].mapping(), spaces[ends.to_type].mapping()
@@ -223,7 +222,7 @@ def encode_typed_edges(
             stored = snapshot(rows)
             return stored if directed else replace(stored, df=symmetrize(stored.df, CSR_ENDS), rows=2 * stored.rows)
 
-        return Adjacency(ends, [field for field in edges.schema if field.name not in ENDS], _once(entries))
+        return Adjacency(ends, [column for column in edges.schema if column.name not in ENDS], _once(entries))
 
     return {name: encoded(name, graph.edges[name]) for name in sorted(graph.edges)}
 
@@ -252,4 +251,5 @@ def to_csr(
         raise ValueError("limit must not be negative")
     directed = graph.directed if directed is None else directed
     spaces = {name: node_space(graph.nodes[name], (node_orders or {}).get(name)) for name in sorted(graph.nodes)}
-    return CsrGraph(graph.spark, spaces, encode_typed_edges(graph, spaces, directed, limit, self_loops), directed)
+    edges = encode_typed_edges(graph, spaces, directed, limit, self_loops)
+    return CsrGraph(graph.spark, spaces, edges, directed, graph.stored_as)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from edgeloom.functions import random
-from edgeloom.functions.columns import free_name, key_of, named, other_columns
+from edgeloom.functions.columns import ascending, free_name, key_of, named, other_columns
 from edgeloom.model import ENDS, POSITION, Graph
-from edgeloom.operators.ordering import number_rows
+from edgeloom.operators.ordering import first_within, number_rows
 from edgeloom.operators.skew import lookup, lookup_ends
 from edgeloom.storage.scratch import Snapshot, snapshot
 
@@ -45,6 +45,12 @@ def key_counts(nodes: DataFrame) -> DataFrame:
     return snapshot(distinct_ids(nodes, copies=F.count("*")).toDF("key", "copies")).df
 
 
+def split_repeated(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first row of each key in the order of its attributes, nulls last, and all other rows."""
+    firsts = first_within(nodes, [key_of(nodes)], ascending(nodes, nodes.columns))
+    return firsts, nodes.exceptAll(firsts)
+
+
 def append_indices(ids: DataFrame, order: list[Column | str], first_index: int) -> DataFrame:
     """Give new nodes the ``csr_index`` values from ``first_index`` on, in the given order."""
     numbered = number_rows(ids, order, "csr_index").df
@@ -67,17 +73,20 @@ def _attribute_entries(table: DataFrame, bag: str) -> Column:
     return F.transform(entries, lambda entry: F.struct(entry[name].alias("name"), entry[value].alias("value")))
 
 
-def widen_attributes(table: DataFrame, bag: str, default: Any = None) -> tuple[DataFrame, dict[str, str]]:
+def widen_attributes(
+    table: DataFrame, bag: str, default: Any = None, max_columns: int = MAX_ATTRIBUTE_COLUMNS
+) -> tuple[DataFrame, dict[str, str]]:
     """Replace a bag of free-form attributes by one column per name found in it, in sorted order.
 
     The bag is a map or a list of (name, value) in which the last entry of a name wins. Returns the wide
-    table and each attribute's column name.
+    table and each attribute's column name. A schema has to fit on one machine, so more than ``max_columns``
+    names raise ``ValueError``; none is ever left out.
     """
     entries = _attribute_entries(table, bag)
     found = table.select(F.explode(entries["name"])).dropna().distinct()
-    names = sorted(name for (name,) in found.take(MAX_ATTRIBUTE_COLUMNS + 1))
-    if len(names) > MAX_ATTRIBUTE_COLUMNS:
-        raise ValueError(f"{bag} holds more than {MAX_ATTRIBUTE_COLUMNS} attribute names, too many for columns")
+    names = sorted(name for (name,) in found.take(max_columns + 1))
+    if len(names) > max_columns:
+        raise ValueError(f"{bag} holds more than {max_columns} attribute names; raise max_columns to widen it")
 
     def value_of(name: str) -> Column:
         last = F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))

@@ -10,11 +10,11 @@ from edgeloom.functions.columns import int_div
 from edgeloom.model import CSR_ENDS, ENDS, POSITION
 from edgeloom.operators.collection import CsrCollection
 from edgeloom.operators.edges import reverse_edges
+from edgeloom.operators.ordering import explode_span, number_rows
 from edgeloom.operators.skew import broadcast_if_small, lookup, lookup_ends
 from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
-MAX_SNAPSHOTS = 10_000
 TILE_MEMBERS = 1024
 
 
@@ -26,13 +26,12 @@ def transpose(entries: DataFrame) -> DataFrame:
 def cumulative_snapshots(entries: DataFrame, n_nodes: int, period: Column, name: str) -> CsrCollection:
     """One directed graph per period that has entries, each holding all entries up to its end."""
     dated = entries.withColumn("_since", period).where(F.isnotnull("_since"))
-    periods = sorted(value for (value,) in dated.select("_since").distinct().take(MAX_SNAPSHOTS + 1))
-    if len(periods) > MAX_SNAPSHOTS:
-        raise ValueError(f"The entries span more than {MAX_SNAPSHOTS} periods; choose longer ones")
-    each_period = F.explode(F.lit(periods).cast(f"array<{dated.schema['_since'].dataType.simpleString()}>"))
-    nodes = entries.sparkSession.range(n_nodes).select(each_period.alias(name), F.col("id").alias("csr_index"))
-    held = dated.withColumn(name, each_period).where(F.col("_since") <= F.col(name)).drop("_since")
-    return CsrCollection(name, nodes, held, directed=True)
+    periods = number_rows(dated.select("_since").distinct(), ["_since"], "_period")
+    ranked = lookup(dated, periods.df.toDF("_since", "_opening"), ["_since"]).drop("_since")
+    held = explode_span(ranked, F.col("_opening"), F.lit(periods.rows - 1), "_period").drop("_opening")
+    nodes = explode_span(periods.df.select(F.col("_since").alias(name)), F.lit(0), F.lit(n_nodes - 1), "csr_index")
+    named_entries = lookup(held, periods.df.toDF(name, "_period"), ["_period"]).drop("_period")
+    return CsrCollection(name, nodes, named_entries, directed=True)
 
 
 def with_shards(entries: DataFrame, n_entries: int, shards: int) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -48,6 +48,29 @@ def _estimated_file_bytes(df: DataFrame) -> float:
     return sum(files.stat(df.sparkSession, path).size for path in measured) * len(paths) / max(1, len(measured))
 
 
+def _is_overload(spark: SparkSession, file_bytes: float) -> bool:
+    return not 0 < file_bytes * SHUFFLE_BYTES_PER_FILE_BYTE <= byte_setting(spark, SKEW_THRESHOLD_SETTING)
+
+
+def could_overload(df: DataFrame) -> bool:
+    """Whether a table's files may be too large for one task."""
+    return _is_overload(df.sparkSession, _estimated_file_bytes(df))
+
+
+def _with_lane_counts(hits: dict[int, int], partition_rows: float) -> HotKeys:
+    hot = defaultdict(list)
+    for key, count in hits.items():
+        if count > partition_rows / 2:
+            hot[2 ** math.ceil(math.log2(LANES_PER_PARTITION * count / partition_rows))].append(key)
+    return dict(hot)
+
+
+def hot_keys_of(counts: DataFrame, rows: int) -> HotKeys:
+    """The hot keys of a table of ``rows`` rows, where the ``count`` of each hashed ``key`` is already known."""
+    partitions = shuffle_partitions(counts.sparkSession)
+    return _with_lane_counts(dict(counts.orderBy(F.desc("count")).take(2 * partitions)), max(1, rows) / partitions)
+
+
 def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
     """Find, in one sampled pass, the values of any of ``keys`` that would fill over half a shuffle partition.
 
@@ -55,7 +78,7 @@ def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
     """
     spark = df.sparkSession
     size = _estimated_file_bytes(df)
-    if 0 < size * SHUFFLE_BYTES_PER_FILE_BYTE <= byte_setting(spark, SKEW_THRESHOLD_SETTING):
+    if not _is_overload(spark, size):
         return {}
     partitions = shuffle_partitions(spark)
     hashes = df.select(F.array(*[F.xxhash64(*map(named, key)) for key in keys]).alias("keys"))
@@ -63,12 +86,8 @@ def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
     counts = hashes.sample(share, seed=0).select(F.explode("keys").alias("key")).rollup("key").count()
     frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count"))
     hits = dict(frequent.take(2 * partitions * len(keys) + 1))
-    partition_rows = hits.pop(None, 0) / len(keys) / partitions
-    hot = defaultdict(list)
-    for key, count in hits.items():
-        if count > partition_rows / 2:
-            hot[2 ** math.ceil(math.log2(LANES_PER_PARTITION * count / partition_rows))].append(key)
-    return dict(hot)
+    sampled_rows = hits.pop(None, 0) / len(keys)
+    return _with_lane_counts(hits, sampled_rows / partitions)
 
 
 def _lane_count(key: list[Column], hot: HotKeys) -> Column:

@@ -66,7 +66,8 @@ def pointer_checks(indptr: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _unsorted_entries(indptr: DataFrame, indices: DataFrame, groups: Sequence[str]) -> DataFrame:
+def unsorted_entries(indptr: DataFrame, indices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The entries whose target is below that of the entry before them in the same slice."""
     key = [*groups, POSITION]
     previous = indices.select(*groups, (F.col(POSITION) + 1).alias(POSITION), F.col("target").alias("previous"))
     descents = indices.join(previous, key).where(F.col("target") < F.col("previous"))
@@ -82,7 +83,7 @@ def check_arrays(indptr: DataFrame, indices: DataFrame, sizes: DataFrame, groups
     groups = list(groups)
     outside = (F.col("target") < 0) | (F.col("target") >= F.col("n_targets"))
     placed = lookup(indices, sizes, groups, "left").select(*groups, POSITION, outside.alias("outside"))
-    unsorted = _unsorted_entries(indptr, indices, groups).select(*groups, F.lit(True).alias("unsorted"))
+    unsorted = unsorted_entries(indptr, indices, groups).select(*groups, F.lit(True).alias("unsorted"))
     entry_checks = (
         union_all([placed, unsorted])
         .groupBy(*groups)

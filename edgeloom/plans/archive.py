@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from edgeloom.model import CSR_ENDS, ENDS, POSITION
 from edgeloom.operators.archive import EDGE_TABLE, Archive
+from edgeloom.operators.repair import repair_archive
 from edgeloom.operators.skew import lookup
 from edgeloom.plans.dataset import output_folder, read_table, with_pos
 from edgeloom.sinks.arrays import write_concatenation
+from edgeloom.storage import files
+from edgeloom.storage.publish import publish_tables
+from edgeloom.storage.scratch import frees_scratch
 
 
 def _archive(spark: SparkSession, data_dir: str) -> Archive:
@@ -17,50 +21,71 @@ def _archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(*[table.withColumnRenamed("pos", POSITION) for table in tables])
 
 
+@frees_scratch
 def decode_stored_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the edges of every bundle with their original keys, as far as damage allows."""
     return with_pos(_archive(spark, data_dir).edges()).select(*EDGE_TABLE, "csr_source", "pos", *ENDS, "weight")
 
 
+@frees_scratch
 def list_skipped_edge_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the endpoints of every edge type, and say which can't be decoded and why."""
     return _archive(spark, data_dir).edge_type_status()
 
 
+@frees_scratch
 def verify_node_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every node table that row i holds the key mapped to index i."""
     return _archive(spark, data_dir).verify_offsets()
 
 
+@frees_scratch
 def first_offset_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five misplaced rows of each node table, and whether there are more."""
     return with_pos(_archive(spark, data_dir).first_violations())
 
 
+@frees_scratch
 def verify_csr_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the pointers and targets of every edge type against the rules of the format."""
     return _archive(spark, data_dir).verify_arrays()
 
 
+@frees_scratch
 def verify_bundle_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount every bundle's nodes and entries and compare them with its metadata."""
     return _archive(spark, data_dir).verify_metadata()
 
 
+@frees_scratch
 def verify_undirected_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that bundles marked undirected hold both directions of every edge and no loops."""
     return _archive(spark, data_dir).verify_symmetry()
 
 
+@frees_scratch
 def expand_stored_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all arrays into one coordinate list (row, column, weight) for sparse-matrix work."""
     coordinates = with_pos(_archive(spark, data_dir).coordinates())
     return coordinates.select(*EDGE_TABLE, "csr_source", "pos", F.col("_slot").alias("slot"), "csr_target", "weight")
 
 
+@frees_scratch
 def concat_stored_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the sound single-type bundles into one graph, and list its entries with the bundle they came from."""
     merged = write_concatenation(_archive(spark, data_dir).concatenate(), output_folder(spark, out_dir), "merged")
     origins = merged.mapping("nodes").select(F.col("csr_index").alias("csr_source"), "bundle_id")
-    entries = lookup(with_pos(merged.entries("edges")), origins, ["csr_source"])
+    entries = lookup(with_pos(merged.entries("edges")), origins, ["csr_source"], hot=merged.hub_sources("edges"))
     return entries.select("pos", "bundle_id", *CSR_ENDS, "weight")
+
+
+@frees_scratch
+def repair_stored_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a repaired copy of the archive with a report and a quarantine, and list the entries of that copy."""
+    folder = output_folder(spark, out_dir)
+    if files.split(spark, folder) == files.split(spark, data_dir):
+        raise ValueError("The repaired archive would replace the damaged one; choose another folder")
+    findings = repair_archive(_archive(spark, data_dir))._asdict()
+    repaired = {f"stored_{name}": table for name, table in vars(findings.pop("archive")).items()}
+    publish_tables({name: with_pos(table) for name, table in (repaired | findings).items()}, folder)
+    return with_pos(_archive(spark, folder).edges()).select(*EDGE_TABLE, "pos", *CSR_ENDS, *ENDS, "weight")

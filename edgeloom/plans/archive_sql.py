@@ -1,14 +1,16 @@
 """The results of the archive jobs in SQL."""
 
-from edgeloom.functions.manifest import RELATIONSHIP_HEAD
 from edgeloom.plans.dataset_sql import sum_before
 
+_PLAIN_MANIFEST = r"regexp_replace(replace(lower(manifest), '`', ''), '\s+', ' ', 'g')"
+_HEAD = "create rel table ([^ (]+) ?[(] ?from ([^ ]+) to ([^ ,;)]+)"
+
 _ENDPOINTS = f"""heads AS (
-    SELECT bundle_id, regexp_extract_all(lower(manifest), '{RELATIONSHIP_HEAD}') AS found FROM stored_bundles),
+    SELECT bundle_id, regexp_extract_all({_PLAIN_MANIFEST}, '{_HEAD}') AS found FROM stored_bundles),
 endpoints AS (
     SELECT bundle_id, head.edge_type, head.from_type, head.to_type
     FROM (SELECT bundle_id, generate_subscripts(found, 1) AS place,
-                 regexp_extract(unnest(found), '{RELATIONSHIP_HEAD}', ['edge_type', 'from_type', 'to_type']) AS head
+                 regexp_extract(unnest(found), '{_HEAD}', ['edge_type', 'from_type', 'to_type']) AS head
           FROM heads)
     QUALIFY place = max(place) OVER (PARTITION BY bundle_id, head.edge_type)),
 mapping AS (SELECT * FROM stored_keys WHERE file_kind = 'mapping'),
@@ -131,3 +133,35 @@ SELECT pos + first_entry AS pos, bundle_id, csr_source + first_node AS csr_sourc
        csr_target + first_node AS csr_target, weight
 FROM owned JOIN usable USING (bundle_id) WHERE edge_type = 'edges'
 """
+
+REPAIR_STORED_BUNDLES = f"""
+WITH {_ENDPOINTS},
+keys AS (
+    SELECT *, count(*) OVER (PARTITION BY bundle_id, node_type, file_kind) AS n_keys FROM stored_keys
+    QUALIFY 2 * n_keys + (file_kind = 'mapping')::INT > count(*) OVER (PARTITION BY bundle_id, node_type)),
+key_counts AS (SELECT DISTINCT bundle_id, node_type AS from_type, n_keys FROM keys),
+types AS (FROM endpoints JOIN key_counts USING (bundle_id, from_type)),
+stored AS (
+    SELECT *, count(*) OVER (PARTITION BY bundle_id, edge_type) = n_keys AS lacks_zero
+    FROM stored_indptr JOIN types USING (bundle_id, edge_type)),
+pointers AS (
+    SELECT *, lead(ptr) OVER (PARTITION BY bundle_id, edge_type ORDER BY node) AS next_ptr
+    FROM (SELECT bundle_id, edge_type, n_keys, pos + lacks_zero::INT AS node, ptr FROM stored
+          UNION ALL SELECT DISTINCT bundle_id, edge_type, n_keys, 0, 0 FROM stored WHERE lacks_zero)),
+entries AS (
+    SELECT x.*, k.node_id, k.pos IS NOT NULL AS is_known
+    FROM stored_indices x JOIN types t USING (bundle_id, edge_type)
+    LEFT JOIN keys k ON k.bundle_id = x.bundle_id AND k.node_type = t.to_type AND k.pos = x.target),
+usable AS (
+    SELECT bundle_id, edge_type, max(ptr) FROM pointers GROUP BY bundle_id, edge_type, n_keys
+    HAVING count(*) = n_keys + 1 AND min(ptr) = 0 AND bool_and(next_ptr >= ptr)
+    INTERSECT SELECT bundle_id, edge_type, count(*) FROM entries GROUP BY ALL HAVING bool_and(is_known)),
+owners AS (
+    SELECT bundle_id, edge_type, node, unnest(range(ptr, next_ptr)) AS pos
+    FROM pointers SEMI JOIN usable USING (bundle_id, edge_type))
+SELECT e.bundle_id, e.edge_type,
+       row_number() OVER (PARTITION BY e.bundle_id, e.edge_type ORDER BY node, e.target, e.pos) - 1 AS pos,
+       node AS csr_source, e.target AS csr_target, k.node_id AS source, e.node_id AS target, weight
+FROM entries e JOIN owners USING (bundle_id, edge_type, pos) JOIN types t USING (bundle_id, edge_type)
+JOIN keys k ON k.bundle_id = e.bundle_id AND k.node_type = t.from_type AND k.pos = node
+"""

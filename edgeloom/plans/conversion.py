@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import union_all
-from edgeloom.model import CSR_ENDS, ENDS, MANIFEST_FILE, Graph
+from edgeloom.model import CSR_ENDS, ENDS, MANIFEST_FILE, POSITION, Graph
 from edgeloom.operators import edges as edge_operators
 from edgeloom.operators.audit import complete_keys
 from edgeloom.operators.encode import CsrGraph, node_space, row_pointers, table_counts, to_csr
@@ -28,12 +28,14 @@ from edgeloom.session import literal_table, run_together
 from edgeloom.sinks.bundle import convert, start_conversion, write_csr
 from edgeloom.sinks.catalog import ensure_database, register_tables, save_tables
 from edgeloom.sources.bundle import scan
-from edgeloom.sources.tables import load_catalog_graph, read_endpoints
+from edgeloom.sources.tables import Database, load_catalog_graph, read_endpoints
 from edgeloom.storage import files
+from edgeloom.storage.scratch import frees_scratch
 
 FOLLOWS_ONLY = {"node_table": "nodes_user", "edge_table": "edges_follows"}
 
 
+@frees_scratch
 def convert_typed_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert all node and edge types into one directed bundle, and list its arrays value by value."""
     manifest = social_manifest_file(spark, data_dir)
@@ -49,12 +51,14 @@ def convert_typed_graph(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@frees_scratch
 def convert_undirected_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every follow in both directions with its properties, and list the entries of the written bundle."""
     bundle = convert(spark, data_dir, output_folder(spark, out_dir), SOCIAL_ENDPOINTS, **FOLLOWS_ONLY)
     return with_pos(bundle.entries("follows"))
 
 
+@frees_scratch
 def convert_with_edge_limit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 50_000
 ) -> DataFrame:
@@ -67,6 +71,7 @@ def convert_with_edge_limit(
     )
 
 
+@frees_scratch
 def convert_fallback_endpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert follows and homes without the city table, and report which edge types fell back to users."""
     users, follows = follow_tables(spark, data_dir)
@@ -89,6 +94,7 @@ def convert_fallback_endpoints(spark: SparkSession, data_dir: str, out_dir: str
     return union_all(run_together(spark, [partial(report, name) for name in edges]))
 
 
+@frees_scratch
 def convert_text_keyed_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the likes, whose targets are topic slugs, and list the entries with their slug and properties."""
     social = social_graph(spark, data_dir)
@@ -98,18 +104,42 @@ def convert_text_keyed_edges(spark: SparkSession, data_dir: str, out_dir: str |
     return entries.select("pos", *CSR_ENDS, F.col("target").alias("slug"), "liked_on", "stars", "note")
 
 
+def _name_tables(spark: SparkSession, data_dir: str, database: str, folder: str) -> None:
+    source = files.join(*files.split(spark, data_dir))
+    ensure_database(spark, database, folder)
+    register_tables(spark, database, {name: table_path(source, name) for name in social_graph(spark, source).tables()})
+
+
+@frees_scratch
 def convert_to_catalog_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "social"
 ) -> DataFrame:
     """Name the dataset's tables in ``database``, convert them into ``DATABASE_csr``, and count the new tables."""
     folder = output_folder(spark, out_dir)
-    source = files.join(*files.split(spark, data_dir))
-    ensure_database(spark, database, folder)
-    register_tables(spark, database, {name: table_path(source, name) for name in social_graph(spark, source).tables()})
+    _name_tables(spark, data_dir, database, folder)
     csr = to_csr(load_catalog_graph(spark, database, SOCIAL_ENDPOINTS), directed=True)
     return table_counts(save_tables(csr, f"{database}_csr", folder))
 
 
+@frees_scratch
+def convert_database_to_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "network"
+) -> DataFrame:
+    """Convert ``database`` in one call to ``DATABASE_csr`` and one plain file per table, and list the files' rows."""
+    folder = output_folder(spark, out_dir)
+    _name_tables(spark, data_dir, database, folder)
+    options = {"directed": True, "single_file": True, "target_database": f"{database}_csr"}
+    bundle = convert(spark, Database(database), files.join(folder, f"{database}_csr"), SOCIAL_ENDPOINTS, **options)
+
+    def listed(name: str, rows: DataFrame) -> DataFrame:
+        value = rows[2 if name.startswith(("mapping", "metadata")) else 1]
+        return rows.select(F.lit(files.base_name(bundle.paths[name])), POSITION, value.cast("string"))
+
+    tables = [listed(name, table.df) for name, table in zip(bundle.paths, bundle.ordered(*bundle.paths))]
+    return union_all(table.toDF("file_name", "pos", "value") for table in tables)
+
+
+@frees_scratch
 def convert_resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tables_before_stop: int = 3
 ) -> DataFrame:
@@ -121,6 +151,7 @@ def convert_resume_after_stop(
     return slices.select("csr_index", "original_node_id", "ptr_start", "degree", "target_sum")
 
 
+@frees_scratch
 def publish_bundle_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
@@ -131,6 +162,7 @@ def publish_bundle_manifest(
     return statements.select(F.regexp_extract("statement", r"TABLE (\w+)", 1).alias("type_name"), "statement")
 
 
+@frees_scratch
 def convert_relational_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert line items into a directed supplier-to-part bundle, and list its entries."""
     supplies = read_table(spark, data_dir, "lineitem").select("l_suppkey", "l_partkey", "l_quantity")
@@ -143,6 +175,7 @@ def convert_relational_graph(spark: SparkSession, data_dir: str, out_dir: str |
     return with_pos(write_csr(to_csr(graph), output_folder(spark, out_dir)).entries("supplies"))
 
 
+@frees_scratch
 def convert_without_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert so that every edge with two endpoints is stored exactly once, and count the written tables.
 
@@ -153,6 +186,7 @@ def convert_without_loss(spark: SparkSession, data_dir: str, out_dir: str | None
     return table_counts({name: bundle.table(name) for name in bundle.paths if name.startswith(("nodes", "indices"))})
 
 
+@frees_scratch
 def scan_bundle_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prove a conversion: write the bundle, then rebuild every edge table from its files alone."""
     folder = output_folder(spark, out_dir)
@@ -164,6 +198,7 @@ def scan_bundle_edges(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@frees_scratch
 def scan_bundle_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = 4) -> DataFrame:
     """Store the users in at least ``parts`` files, and read each row back with its position and its mapped key."""
     csr = CsrGraph(spark, {"user": node_space(read_table(spark, data_dir, "nodes_user"))}, {}, directed=True)
@@ -172,6 +207,7 @@ def scan_bundle_nodes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.join(bundle.mapping("user").toDF("pos", "mapped_id"), "pos", "left")
 
 
+@frees_scratch
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows of every node table their CSR index, without building arrays. Keys are listed as text."""
     csr = to_csr(social_graph(spark, data_dir))
@@ -182,6 +218,7 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def encode_typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges of every type as unsorted index pairs, for tools that take a coordinate list."""
     social = social_graph(spark, data_dir)
@@ -190,11 +227,13 @@ def encode_typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(table.select(F.lit(name).alias("edge_type"), *CSR_ENDS) for name, table in zip(csr.edges, entries))
 
 
+@frees_scratch
 def symmetrize_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every follow that is no loop in both directions, for tools that know only directed edge lists."""
     return edge_operators.symmetrize(edge_operators.drop_self_loops(read_table(spark, data_dir, "edges_follows")))
 
 
+@frees_scratch
 def build_row_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user row its index, its degree and its slice of the undirected adjacency array."""
     users, follows = follow_tables(spark, data_dir)
@@ -203,6 +242,7 @@ def build_row_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     return csr.mapping("user").join(pointers, "csr_index").withColumn("ptr_end", F.col("ptr_start") + F.col("degree"))
 
 
+@frees_scratch
 def sort_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the raw follows in canonical order, by their original ids and then their properties."""
     return with_pos(edge_operators.sort_edge_list(read_table(spark, data_dir, "edges_follows")))

@@ -21,6 +21,14 @@ UNION ALL SELECT 'metadata', 1, CAST(count(*) AS VARCHAR) FROM entries
 UNION ALL SELECT 'metadata', 2, 'true'
 """
 
+CONVERT_DATABASE_TO_FILES = f"""
+WITH arrays AS ({CONVERT_TYPED_GRAPH})
+SELECT 'csr_graph_' || array_name || '.parquet' AS file_name, pos, value
+FROM (FROM arrays WHERE array_name <> 'metadata'
+      UNION ALL SELECT replace(array_name, 'mapping', 'nodes'), pos, value FROM arrays WHERE array_name LIKE 'mapping%'
+      UNION ALL SELECT array_name, 0, value FROM arrays WHERE array_name = 'metadata' AND pos = 1)
+"""
+
 CONVERT_UNDIRECTED_GRAPH = f"""
 WITH {UNDIRECTED_ENTRIES}
 SELECT row_number() OVER (ORDER BY csr_source, csr_target, since, weight, created_at) - 1 AS pos, * FROM both_ways

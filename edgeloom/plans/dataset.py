@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from edgeloom.operators.nodes import distinct_ids
 from edgeloom.storage import files
 from edgeloom.storage.scratch import fresh_folder, snapshot
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "nodes_user": "id bigint, name string, age bigint, club string, attrs array<struct<name string, value string>>",
     "nodes_city": "id bigint, name string, population bigint",
@@ -65,7 +68,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, *names: str) -> str:
-    return files.join(out_dir or fresh_folder(spark, "output"), *names)
+    """A path in ``out_dir``, or else in a new folder under the shared one."""
+    if not out_dir:
+        out_dir = fresh_folder(spark, "output")
+        log.warning("No output folder was given; writing to %s", out_dir)
+    return files.join(out_dir, *names)
 
 
 def social_manifest_file(spark: SparkSession, data_dir: str) -> str:

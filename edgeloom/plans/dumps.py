@@ -11,7 +11,7 @@ from edgeloom.operators.edges import mentions
 from edgeloom.plans.dataset import output_folder, read_table
 from edgeloom.sources.dumps import compare_snap_headers, parse_csv_lines, parse_snap_lines
 from edgeloom.storage.publish import publish_tables
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import frees_scratch, snapshot
 
 
 def _snap_edges(records: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def _csv_tables(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+@frees_scratch
 def import_snap_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the SNAP dumps into the tables ``edges`` and ``quarantine``, and list every line's outcome."""
     records = snapshot(parse_snap_lines(read_table(spark, data_dir, "dump_lines"))).df
@@ -35,11 +36,13 @@ def import_snap_text(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return records.drop("line")
 
 
+@frees_scratch
 def check_snap_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cut-off or mislabelled SNAP dumps by comparing their header counts with their content."""
     return compare_snap_headers(read_table(spark, data_dir, "dump_lines"))
 
 
+@frees_scratch
 def import_csv_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the CSV dumps into ``nodes``, ``edges`` and ``quarantine``, and list every record's outcome."""
     records = snapshot(parse_csv_lines(read_table(spark, data_dir, "dump_lines"))).df
@@ -48,6 +51,7 @@ def import_csv_graphs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return records.drop("line")
 
 
+@frees_scratch
 def convert_snap_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every SNAP dump, whose nodes are the ids its edges mention, and sum up each node's slice."""
     lines = read_table(spark, data_dir, "dump_lines").where(F.col("file_kind") == "snap")
@@ -58,6 +62,7 @@ def convert_snap_dumps(spark: SparkSession, data_dir: str, out_dir: str | None =
     return graphs.slices.select("graph_id", "csr_index", "original_node_id", "degree", "ptr_start", "target_sum")
 
 
+@frees_scratch
 def convert_csv_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every pair of node and edge CSV dumps to undirected arrays, and list the entries with their ids."""
     lines = read_table(spark, data_dir, "dump_lines").where(F.col("file_kind").isin("nodes_csv", "edges_csv"))

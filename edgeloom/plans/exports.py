@@ -16,11 +16,12 @@ from edgeloom.session import run_together
 from edgeloom.sinks.catalog import save_tables
 from edgeloom.sinks.graphdb import write_graphdb_import
 from edgeloom.sinks.snap_binary import set_aside_oversized, write_snap_binary
-from edgeloom.sinks.text import HEADER_PIECE, csv_record, write_csv, write_snap_text
+from edgeloom.sinks.text import HEADER_PIECE, write_csv, write_snap_text
 from edgeloom.sources.snap_binary import list_records, read_snap_binary
-from edgeloom.sources.text import read_csv
+from edgeloom.sources.text import read_csv_records
 from edgeloom.storage import files
 from edgeloom.storage.publish import publish_table, publish_tables
+from edgeloom.storage.scratch import frees_scratch
 
 
 def _with_clubs(spark: SparkSession, data_dir: str) -> Graph:
@@ -28,16 +29,17 @@ def _with_clubs(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of(project_attributes(nodes, {"club": ""}), edges, directed=True)
 
 
+@frees_scratch
 def export_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``social_nodes.csv`` and ``social_edges.csv``, and list the records found in them."""
     prefix = output_folder(spark, out_dir, "social")
     write_csv(_with_clubs(spark, data_dir), prefix)
-    return union_all(
-        table.select(F.lit(kind).alias("file_kind"), csv_record(table).alias("record"))
-        for kind, table in read_csv(spark, prefix, "id bigint, club string").tables().items()
-    )
+    nodes = read_csv_records(spark, f"{prefix}_nodes.csv", "id,club", may_quote=True)
+    edges = read_csv_records(spark, f"{prefix}_edges.csv", "source,target", may_quote=False)
+    return nodes.selectExpr("'nodes' AS file_kind", "record").union(edges.selectExpr("'edges'", "record"))
 
 
+@frees_scratch
 def export_snap_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the edge list ``social.snap``, and list its lines with the two header lines numbered."""
     path = output_folder(spark, out_dir, "social.snap")
@@ -58,16 +60,19 @@ def _export_binary(graph: Graph, out_dir: str | None) -> DataFrame:
     return list_records(spark, path, layouts).select("byte_offset", "section", F.lower(F.hex("bytes")).alias("hex"))
 
 
+@frees_scratch
 def export_snap_binary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``social.snap.bin`` without attributes, set aside ids beyond 32 bits, and list the file's records."""
     return _export_binary(exportable_graph(spark, data_dir), out_dir)
 
 
+@frees_scratch
 def export_snap_binary_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``social.snap.bin`` with ages, clubs, years and weights, and list the file's records."""
     return _export_binary(exportable_graph(spark, data_dir, ["age", "club"], ["since", "weight"]), out_dir)
 
 
+@frees_scratch
 def import_snap_binary(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Decode the binary file at ``path`` into the tables ``nodes`` and ``edges``, and list their records."""
     stored = publish_tables(read_snap_binary(spark, path).tables(), output_folder(spark, out_dir))
@@ -76,6 +81,7 @@ def import_snap_binary(spark: SparkSession, path: str, out_dir: str | None = Non
     return union_all([nodes, edges])
 
 
+@frees_scratch
 def export_graph_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "social_export"
 ) -> DataFrame:
@@ -87,6 +93,7 @@ def export_graph_tables(
     )
 
 
+@frees_scratch
 def export_graphdb_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write bulk-load files from the raw tables, and count the rows that were loaded or rejected, by status."""
     users, follows = follow_tables(spark, data_dir)
@@ -102,6 +109,7 @@ def export_graphdb_import(spark: SparkSession, data_dir: str, out_dir: str | Non
     return statuses.groupBy("table_name", "status").agg(F.count("*").alias("n_rows"))
 
 
+@frees_scratch
 def widen_node_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the users' free-form attributes as one column per name, with "0" for gaps, and list the cells."""
     wide, columns = widen_attributes(read_table(spark, data_dir, "nodes_user").select("id", "attrs"), "attrs", "0")

@@ -11,15 +11,15 @@ from edgeloom.functions.columns import union_all
 from edgeloom.model import Graph
 from edgeloom.operators.edges import directed_degrees
 from edgeloom.operators.encode import to_csr
-from edgeloom.operators.nodes import random_ids, randomize_ids, relabel
+from edgeloom.operators.nodes import random_ids, relabel, split_repeated
 from edgeloom.plans.dataset import follow_tables, output_folder, read_table
 from edgeloom.sinks import all_formats
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.sinks.catalog import save_tables
 from edgeloom.sources import generators
-from edgeloom.sources.bundle import verify_arrays
 from edgeloom.storage import files
 from edgeloom.storage.publish import publish_tables
+from edgeloom.storage.scratch import frees_scratch
 
 
 def _published_edges(graph: Graph, out_dir: str | None) -> DataFrame:
@@ -30,21 +30,25 @@ def _follow_count(spark: SparkSession, data_dir: str) -> int:
     return read_table(spark, data_dir, "edges_follows").count()
 
 
+@frees_scratch
 def generate_complete_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a complete graph with about as many edges as there are follows, and list its edges."""
     return _published_edges(generators.complete_graph(spark, math.isqrt(2 * _follow_count(spark, data_dir))), out_dir)
 
 
+@frees_scratch
 def generate_cycle_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a ring with one node per follow, and list its edges."""
     return _published_edges(generators.cycle_graph(spark, _follow_count(spark, data_dir)), out_dir)
 
 
+@frees_scratch
 def generate_path_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a path with one node per follow, and list its edges."""
     return _published_edges(generators.path_graph(spark, _follow_count(spark, data_dir)), out_dir)
 
 
+@frees_scratch
 def generate_kronecker_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a skewed multigraph for load tests, with a power of two of nodes and twice as many numbered edges."""
     levels = (max(2, _follow_count(spark, data_dir)) - 1).bit_length()
@@ -52,12 +56,7 @@ def generate_kronecker_graph(spark: SparkSession, data_dir: str, out_dir: str |
     return _published_edges(Graph.of(nodes, edges, directed=True), out_dir)
 
 
-def convert_kronecker_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load-test the converter on a skewed, scrambled graph with one node per follow, and check the written arrays."""
-    graph = randomize_ids(generators.kronecker_graph(spark, _follow_count(spark, data_dir)))
-    return verify_arrays(write_csr(to_csr(graph, self_loops="keep"), output_folder(spark, out_dir)))
-
-
+@frees_scratch
 def generate_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a scrambled ring with one node per user in all five formats, and measure each from its files."""
     folder = output_folder(spark, out_dir)
@@ -78,16 +77,22 @@ def generate_and_export(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@frees_scratch
 def randomize_node_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the follow graph under random ids, and list each user's old id, new id and rewritten degrees."""
+    """Write the follow graph under random ids, and list each user's old id, new id and rewritten degrees.
+
+    ``nodes`` gets the first row of each user by its attributes, and ``repeated_nodes`` the other rows.
+    """
     users, follows = follow_tables(spark, data_dir)
     new_ids = random_ids(users)
-    scrambled = relabel(Graph.of(users, follows, directed=True), {"nodes": new_ids})
-    stored = publish_tables(scrambled.tables(), output_folder(spark, out_dir))
+    rows, edges = relabel(Graph.of(users, follows, directed=True), {"nodes": new_ids}).only_tables()
+    nodes, repeated = split_repeated(rows)
+    stored = publish_tables({"nodes": nodes, "edges": edges, "repeated_nodes": repeated}, output_folder(spark, out_dir))
     degrees = directed_degrees(stored["nodes"], stored["edges"]).withColumnRenamed("id", "new_id")
     return new_ids.join(degrees, "new_id").select("id", "new_id", "out_degree", "in_degree")
 
 
+@frees_scratch
 def generate_scramble_convert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "scrambled_path"
 ) -> DataFrame:

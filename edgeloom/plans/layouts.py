@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms import forest
 from edgeloom.algorithms.components import largest_component
-from edgeloom.algorithms.topology import at_end, merge_parallel
-from edgeloom.functions.columns import if_finite, union_all
+from edgeloom.algorithms.topology import Topology, at_end, merge_parallel
+from edgeloom.functions.columns import if_finite, if_positive, union_all
 from edgeloom.model import ENDS, Graph
 from edgeloom.operators import reshape
 from edgeloom.operators.collection import convert_collection
@@ -32,9 +33,10 @@ from edgeloom.session import run_together
 from edgeloom.sinks.arrays import add_reverse_arrays, write_shards
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.storage.publish import publish_table, publish_tables
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import frees_scratch, snapshot
 
 
+@frees_scratch
 def convert_simple_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish an undirected bundle without repeated users or parallel edges, and list its entries."""
     users, follows = follow_tables(spark, data_dir)
@@ -48,6 +50,7 @@ def convert_simple_graph(spark: SparkSession, data_dir: str, out_dir: str | None
     return with_pos(write_csr(csr, output_folder(spark, out_dir)).entries("follows"))
 
 
+@frees_scratch
 def convert_largest_component(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the largest connected component with fresh indices, and sum up each node's slice."""
     graph = follow_topology(spark, data_dir, directed=False)
@@ -55,6 +58,17 @@ def convert_largest_component(spark: SparkSession, data_dir: str, out_dir: str |
     return write_csr(csr, output_folder(spark, out_dir)).slices("follows")
 
 
+@frees_scratch
+def minimum_spanning_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the lightest links that keep every component connected as an undirected bundle, and list them."""
+    users, follows = follow_tables(spark, data_dir)
+    graph = Topology.of(users, follows.where(F.isnotnull(if_positive("weight"))), False, weight=F.min("weight"))
+    backbone = snapshot(forest.minimum_spanning_forest(graph.links())).df
+    write_csr(to_csr(follow_graph(graph.nodes, backbone.drop("component"), False)), output_folder(spark, out_dir))
+    return backbone
+
+
+@frees_scratch
 def convert_club_subgraphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the links inside each club as an undirected graph of its own, and sum up each node's slice."""
     users, follows = follow_tables(spark, data_dir)
@@ -68,6 +82,7 @@ def convert_club_subgraphs(spark: SparkSession, data_dir: str, out_dir: str | No
     return slices.select("club", "csr_index", "id", "degree", "ptr_start", "target_sum")
 
 
+@frees_scratch
 def convert_quarterly_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the follows as one directed snapshot per quarter over one mapping, and list each one's pointers."""
     csr = to_csr(follow_graph(*follow_tables(spark, data_dir), directed=True))
@@ -79,6 +94,7 @@ def convert_quarterly_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     return quarters.slices.select("quarter_start", "csr_index", "degree", "ptr_start")
 
 
+@frees_scratch
 def build_reverse_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the directed bundle, add its transposed arrays for finding followers, and list their entries."""
     csr = to_csr(follow_graph(*follow_tables(spark, data_dir), directed=True))
@@ -87,6 +103,7 @@ def build_reverse_adjacency(spark: SparkSession, data_dir: str, out_dir: str | N
     return entries.select("pos", "csr_target", "csr_source", "forward_pos", "ptr_start")
 
 
+@frees_scratch
 def reorder_nodes_by_degree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish an undirected bundle that numbers hubs first, and list each user's old and new index and slice."""
     graph = follow_topology(spark, data_dir, directed=False)
@@ -98,6 +115,7 @@ def reorder_nodes_by_degree(spark: SparkSession, data_dir: str, out_dir: str | N
     return renamed.join(users.drop("degree"), "id").select(*users.columns, "new_index", "ptr_start", "target_sum")
 
 
+@frees_scratch
 def compare_node_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how small the undirected index array gets when users are numbered by id, and when hubs come first."""
     graph = follow_topology(spark, data_dir, directed=False)
@@ -111,6 +129,7 @@ def compare_node_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(measured, *entry) for entry in orders.items()]))
 
 
+@frees_scratch
 def shard_bundle_by_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 64
 ) -> DataFrame:
@@ -119,6 +138,7 @@ def shard_bundle_by_entries(
     return write_shards(number_entries(entries.df), entries.rows, shards, output_folder(spark, out_dir))
 
 
+@frees_scratch
 def contract_to_city_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse users into their home cities and store the weighted edge table of who follows whom."""
     cities = distinct_ids(read_table(spark, data_dir, "nodes_city")).toDF("target")
@@ -129,6 +149,7 @@ def contract_to_city_graph(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.withColumnsRenamed({"source": "from_city", "target": "to_city", "n_sources": "n_followers"})
 
 
+@frees_scratch
 def project_bipartite_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the undirected bundle of parts that were ordered together, and list its weighted entries."""
     parts = read_table(spark, data_dir, "part")

@@ -28,45 +28,50 @@ from edgeloom.sinks.bundle import write_csr
 from edgeloom.storage import files
 from edgeloom.storage.batch_log import BatchLog
 from edgeloom.storage.publish import finish_commit, publish_table, publish_tables
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import frees_scratch, snapshot
 
 
 def _stored_copy(initial: DataFrame, folder: str, name: str) -> DataFrame:
-    """The table that an earlier run left in the folder, or else a new copy of ``initial``."""
+    """The table that an earlier run left in the folder, or else a copy of ``initial`` with the ``origin`` kept."""
     spark, path = initial.sparkSession, files.join(folder, f"{name}.parquet")
     finish_commit(spark, folder, name)
-    return spark.read.parquet(path) if files.exists(spark, path) else publish_table(initial, folder, name)
+    if files.exists(spark, path):
+        return spark.read.parquet(path)
+    return publish_table(initial.withColumn("origin", F.lit("kept")), folder, name)
 
 
 def _changed_graph(graph: Graph, log: DataFrame, kinds: tuple[ChangeKind, ChangeKind]) -> Graph:
     def changed(table: DataFrame, kind: ChangeKind) -> DataFrame:
-        return snapshot(apply_changes(table, log, kind).drop("origin")).df
+        return snapshot(apply_changes(table, log, kind)).df
 
     tables = run_together(graph.spark, [partial(changed, *pair) for pair in zip(graph.only_tables(), kinds)])
     return follow_graph(*tables, directed=True)
 
 
+@frees_scratch
 def merge_edge_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log into the stored follows, quarantine unusable changes, and list each row with its origin."""
     folder = output_folder(spark, out_dir)
     log = read_table(spark, data_dir, "graph_changes")
     follows = _stored_copy(read_table(spark, data_dir, "edges_follows"), folder, "edges_follows")
     tables = {
-        "edges_follows": apply_changes(follows, log, FOLLOW_CHANGES),
+        "edges_follows": apply_changes(follows, log, FOLLOW_CHANGES, "origin"),
         "quarantine": unusable_changes(log, FOLLOW_CHANGES, others=[USER_CHANGES]),
     }
     return publish_tables(tables, folder)["edges_follows"]
 
 
+@frees_scratch
 def upsert_user_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log into the stored users, who have one row per id, and list each with its origin."""
     folder = output_folder(spark, out_dir)
-    rows = read_table(spark, data_dir, "nodes_user").select("id", *USER_CHANGES.values).dropna(subset=["id"])
+    rows = read_table(spark, data_dir, "nodes_user").dropna(subset=["id"])
     users = _stored_copy(first_within(rows, ["id"], ascending(rows, rows.columns)), folder, "nodes_user")
-    merged = apply_changes(users, read_table(spark, data_dir, "graph_changes"), USER_CHANGES)
-    return publish_table(merged, folder, "nodes_user")
+    merged = apply_changes(users, read_table(spark, data_dir, "graph_changes"), USER_CHANGES, "origin")
+    return publish_table(merged, folder, "nodes_user").select("id", *USER_CHANGES.values, "origin")
 
 
+@frees_scratch
 def refresh_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the follow bundle, replace it by that of the changed tables, and list the new entries.
 
@@ -81,6 +86,7 @@ def refresh_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return entries.select("pos", *CSR_ENDS, *ENDS, "since", "weight")
 
 
+@frees_scratch
 def extend_node_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the log's new users to the stored mapping, and show where a full rebuild would put every user."""
     mapping = BatchLog(spark, output_folder(spark, out_dir, "mapping"), "id bigint, csr_index bigint")
@@ -96,6 +102,7 @@ def extend_node_mapping(spark: SparkSession, data_dir: str, out_dir: str | None
     return number_rows(mapping.read().withColumn("is_new", is_new), ["id"], "rebuilt_index").df
 
 
+@frees_scratch
 def diff_bundle_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the bundles before and after the log, and list from their files the arcs that only one has."""
     folder = output_folder(spark, out_dir)

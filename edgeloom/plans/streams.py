@@ -13,6 +13,7 @@ from edgeloom.operators.nodes import dense_ids
 from edgeloom.plans.dataset import FOLLOW_CHANGES, output_folder, read_table, with_pos
 from edgeloom.sinks.bundle import write_csr
 from edgeloom.storage import files
+from edgeloom.storage.scratch import frees_scratch
 from edgeloom.streaming import jobs
 from edgeloom.streaming.replay import replay
 
@@ -21,33 +22,39 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, out_dir: str | Non
     return replay(read_table(spark, data_dir, table), output_folder(spark, out_dir), create_job).result()
 
 
+@frees_scratch
 def stream_encode_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode arriving follows against the users' mapping, exactly once, and list the staging table."""
     job = partial(jobs.EdgeEncoding, mapping=dense_ids(read_table(spark, data_dir, "nodes_user")).df)
     return _backfill(spark, data_dir, "edges_follows", out_dir, job)
 
 
+@frees_scratch
 def stream_node_degrees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's degrees current, so that pointers can be rebuilt without rereading the follows."""
     return _backfill(spark, data_dir, "edges_follows", out_dir, partial(jobs.NodeDegrees, time="created_at"))
 
 
+@frees_scratch
 def stream_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current state of every changed follow from a log with late and redelivered rows."""
     job = partial(jobs.LatestChanges, kind=FOLLOW_CHANGES)
     return _backfill(spark, data_dir, "graph_changes", out_dir, job).drop("created_at")
 
 
+@frees_scratch
 def stream_daily_new_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track the graph's growth per day, telling new follows from repeats."""
     return _backfill(spark, data_dir, "edges_follows", out_dir, partial(jobs.DailyGrowth, time="created_at"))
 
 
+@frees_scratch
 def stream_assign_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give ids dense, permanent indices as they first appear in the follows."""
     return _backfill(spark, data_dir, "edges_follows", out_dir, jobs.IndexAssignment)
 
 
+@frees_scratch
 def stream_segments_to_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write arriving follows as sorted segments, compact them into an undirected bundle, and list its entries."""
     folder = output_folder(spark, out_dir)

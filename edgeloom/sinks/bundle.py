@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import manifest
 from edgeloom.model import CSR_ENDS, DEFAULT_PREFIX, MANIFEST_FILE, POSITION, select_tables, table_name
 from edgeloom.operators.encode import CsrGraph, as_indices, metadata_row, packed_ends, to_csr
-from edgeloom.operators.ordering import by_position, range_partitioned, sort_partitions
+from edgeloom.operators.ordering import by_position, range_partitioned, range_sorted, sort_partitions
 from edgeloom.session import run_together
+from edgeloom.sinks.catalog import save_tables
+from edgeloom.sinks.parquet import write_one_file
 from edgeloom.sources.bundle import Bundle, bundle_table, read_csr
-from edgeloom.sources.tables import EndpointSource, load_graph
+from edgeloom.sources.tables import Database, EndpointSource, load_catalog_graph, load_graph
 from edgeloom.storage import files
 from edgeloom.storage.publish import Publication
 from edgeloom.storage.scratch import scratch_scope
@@ -23,10 +25,19 @@ from edgeloom.storage.scratch import scratch_scope
 # Manifest labels by type name and column, for types that Spark doesn't have, such as UINT32 or TIME.
 TypeOverrides = dict[str, dict[str, str]]
 
+NAMED_TABLES_FOLDER = "_named_tables"
+
+# The state of this many files is read directly; that of more is read by tasks.
+MAX_LISTED_FILES = 64
+
 
 def manifest_text(csr: CsrGraph, storage: str, type_overrides: TypeOverrides | None = None) -> str:
     """One statement per type, node types first, each pointing at the bundle's files."""
     labels = type_overrides or {}
+    known = {(name, column) for name, space in csr.nodes.items() for column in space.table.columns}
+    known |= {(name, column.name) for name, edge in csr.edges.items() for column in edge.properties}
+    if unknown := sorted({(name, column) for name in labels for column in labels[name]} - known):
+        raise ValueError(f"Types were declared for columns that the graph lacks: {unknown}")
     nodes = [
         manifest.node_definition(name, space.table.schema.fields, labels.get(name)) for name, space in csr.nodes.items()
     ]
@@ -52,12 +63,13 @@ class BundleWriter:
         resume_key: str | None = None,
         rows_per_file: int = 0,
     ):
-        self._rows_per_file = 0 if single_file else rows_per_file
+        self._rows_per_file = rows_per_file
         self.csr, self.folder, self.prefix, self.single_file = csr, folder, prefix, single_file
+        self._refuse_other_bundles()
         self._publication = Publication(csr.spark, folder, prefix, resume_key)
         self._builders: dict[str, Callable[[], DataFrame]] = {}
         for name in csr.nodes:
-            self._builders[table_name("nodes", name)] = partial(self._nodes, name)
+            self._builders[table_name("nodes", name, csr.stored_as)] = partial(self._nodes, name)
             self._builders[f"mapping_{name}"] = partial(self._mapping, name)
         for name in csr.edges:
             self._builders[f"indptr_{name}"] = partial(self._indptr, name)
@@ -71,28 +83,26 @@ class BundleWriter:
     def _entry(self, table: str) -> str:
         return f"{self.prefix}_{table}.parquet"
 
-    def _in_parts(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        return df.repartition(1) if self.single_file else range_partitioned(df, keys)
-
-    def _sorted(self, df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        return sort_partitions(self._in_parts(df, keys), keys)
-
-    def _by_position(self, df: DataFrame, position: str, rows: int) -> DataFrame:
-        return self._sorted(df, [position]) if self.single_file else by_position(df, position, rows)
+    def _refuse_other_bundles(self) -> None:
+        """A folder has one manifest, so a bundle with another prefix would lose its own."""
+        entries = [entry.name for entry in files.listing(self.csr.spark, self.folder)]
+        others = [name for name in entries if name.endswith("_metadata.parquet") and not bundle_table(self.prefix, name)]
+        if others and MANIFEST_FILE in entries:
+            raise ValueError(f"{self.folder} holds another bundle, with {others[0]}; give each bundle its own folder")
 
     def _nodes(self, name: str) -> DataFrame:
-        return self._sorted(self.csr.nodes[name].table, self.csr.nodes[name].order)
+        return range_sorted(self.csr.nodes[name].table, self.csr.nodes[name].order)
 
     def _mapping(self, name: str) -> DataFrame:
         mapping = self.csr.nodes[name].mapping()
-        return self._by_position(mapping.df, "csr_index", mapping.rows)
+        return by_position(mapping.df, "csr_index", mapping.rows)
 
     def _indptr(self, name: str) -> DataFrame:
-        return self._by_position(self.csr.indptr(name), POSITION, self.csr.source_count(name) + 1).drop(POSITION)
+        return by_position(self.csr.indptr(name), POSITION, self.csr.source_count(name) + 1).drop(POSITION)
 
     def _indices(self, name: str) -> DataFrame:
         sizes = [self.csr.nodes[node_type].mapping().rows for node_type in self.csr.edges[name].endpoints[:2]]
-        parts = self._in_parts(self.csr.entries(name), CSR_ENDS)
+        parts = range_partitioned(self.csr.entries(name), CSR_ENDS)
         return as_indices(sort_partitions(parts, [packed_ends(*sizes), *CSR_ENDS]))
 
     def _metadata(self) -> DataFrame:
@@ -107,19 +117,21 @@ class BundleWriter:
         return metadata_row(spark, n_nodes, n_edges, self.csr.directed)
 
     def _write(self, table: str, path: str) -> None:
-        self._builders[table]().write.option("maxRecordsPerFile", self._rows_per_file).parquet(path)
+        if self.single_file:
+            write_one_file(self._builders[table](), path)
+        else:
+            self._builders[table]().write.option("maxRecordsPerFile", self._rows_per_file).parquet(path)
 
     def stage(self, tables: list[str]) -> None:
         """Write some of the tables, concurrently. Readers don't see them yet."""
-        stage = partial(self._publication.stage, single_file=self.single_file)
-        writes = [partial(stage, self._entry(table), partial(self._write, table)) for table in tables]
-        run_together(self.csr.spark, writes)
+        stage = self._publication.stage
+        run_together(self.csr.spark, [partial(stage, self._entry(name), partial(self._write, name)) for name in tables])
 
     def publish(self, type_overrides: TypeOverrides | None = None) -> None:
         """Write what is still missing and replace the folder's earlier bundle of this prefix."""
-        spark = self.csr.spark
+        storage = f"./{files.split(self.csr.spark, self.folder)[1]}/{self.prefix}"
+        text = manifest_text(self.csr, storage, type_overrides)
         self.stage(self.tables)
-        text = manifest_text(self.csr, f"./{files.split(spark, self.folder)[1]}/{self.prefix}", type_overrides)
         self._publication.stage_text(MANIFEST_FILE, text)
         self._publication.commit(supersedes=partial(bundle_table, self.prefix))
 
@@ -144,14 +156,17 @@ def input_fingerprint(tables: dict[str, DataFrame], *options: object) -> str:
     """A key that changes with the options and with the name, size or age of any input file."""
     spark = next(iter(tables.values())).sparkSession
     paths = [path for table in tables.values() for path in files.input_paths(table)]
-    described = spark.read.format("binaryFile").load(paths)
-    state = described.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    if len(paths) <= MAX_LISTED_FILES:
+        state = [files.stat(spark, path) for path in paths]
+    else:
+        described = spark.read.format("binaryFile").load(paths)
+        state = described.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()
     return hashlib.sha256(repr((sorted(tables), state, options)).encode()).hexdigest()[:32]
 
 
 def start_conversion(
     spark: SparkSession,
-    source: str,
+    source: str | Database,
     output: str,
     endpoints: EndpointSource = None,
     prefix: str = DEFAULT_PREFIX,
@@ -163,27 +178,40 @@ def start_conversion(
     self_loops: str = "equal_ids",
     single_file: bool = False,
 ) -> BundleWriter:
-    """The writer for a conversion. It picks up a stopped run that had the same input files and options."""
-    graph = select_tables(load_graph(spark, source, endpoints), node_table, edge_table)
+    """The writer for a conversion. It picks up a stopped run from a folder with the same files and options."""
+    is_named = isinstance(source, Database)
+    whole = load_catalog_graph(spark, source.name, endpoints) if is_named else load_graph(spark, source, endpoints)
+    graph = select_tables(whole, node_table, edge_table)
     csr = to_csr(graph, directed, limit, self_loops)
     options = (sorted(graph.endpoints.items()), directed, limit, self_loops, single_file)
-    return BundleWriter(csr, output, prefix, single_file, input_fingerprint(graph.tables(), *options))
+    resume_key = None if is_named else input_fingerprint(graph.tables(), *options)
+    return BundleWriter(csr, output, prefix, single_file, resume_key)
 
 
 def convert(
     spark: SparkSession,
-    source: str,
+    source: str | Database,
     output: str,
     endpoints: EndpointSource = None,
     prefix: str = DEFAULT_PREFIX,
+    *,
+    type_overrides: TypeOverrides | None = None,
+    target_database: str | None = None,
     **options,
 ) -> Bundle:
-    """Convert the ``nodes*`` and ``edges*`` tables of the folder ``source`` into a bundle in ``output``.
+    """Convert the ``nodes*`` and ``edges*`` tables of a folder or a database into a bundle in ``output``.
+
+    The bundle is undirected unless ``directed=True``; :func:`start_conversion` lists the options. A rerun replaces
+    the earlier bundle, and a run from a folder that was stopped continues where it left off.
 
-    ``endpoints`` is the path of an input ``schema.cypher`` or a dictionary. The bundle is undirected unless
-    ``directed=True``; :func:`start_conversion` lists the options. A rerun replaces the earlier bundle, and
-    a run that was stopped continues where it left off.
+    :param endpoints: the path of an input ``schema.cypher``, or a dictionary.
+    :param type_overrides: the manifest's labels, by type and column, for types that Spark lacks. Hold UINT64 and
+        INT128 values in decimals, smaller unsigned ones in the next wider integer, and TIME in text.
+    :param target_database: where to store the bundle as named tables too, in place of those of an earlier run.
     """
     with scratch_scope():
-        start_conversion(spark, source, output, endpoints, prefix, **options).publish()
-    return read_csr(spark, output, prefix)
+        start_conversion(spark, source, output, endpoints, prefix, **options).publish(type_overrides)
+    bundle = read_csr(spark, output, prefix)
+    if target_database:
+        save_tables(bundle, target_database, files.join(output, NAMED_TABLES_FOLDER), prefix)
+    return bundle

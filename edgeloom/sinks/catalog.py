@@ -44,15 +44,15 @@ def register_tables(
 
 
 def save_tables(
-    graph: Graph | CsrGraph, database: str, folder: str, prefix: str = DEFAULT_PREFIX
+    graph: Graph | CsrGraph | Bundle, database: str, folder: str, prefix: str = DEFAULT_PREFIX
 ) -> dict[str, DataFrame]:
     """Store a graph's tables in a database, replacing those of an earlier run, and return them.
 
     The files go to a new folder under ``folder``, and names switch only after all of them are written.
-    The tables of a CSR graph are named ``PREFIX_TABLE`` and keep their order in the column ``_pos``.
+    The tables of a CSR graph or a bundle are named ``PREFIX_TABLE`` and keep their order in the column ``_pos``.
     """
     spark = graph.spark
-    is_csr = isinstance(graph, CsrGraph)
+    is_csr = not isinstance(graph, Graph)
     if is_csr:
         builders = {f"{prefix}_{table}": build for table, build in graph.table_builders().items()}
     else:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import manifest
 from edgeloom.functions.columns import first_match, free_name, key_of, named
-from edgeloom.model import POSITION, Graph
+from edgeloom.model import ENDS, POSITION, Graph
 from edgeloom.operators.edges import edge_outcome, project_edges
 from edgeloom.operators.nodes import sort_nodes
 from edgeloom.operators.skew import lookup, lookup_ends
 from edgeloom.session import run_together
+from edgeloom.sinks.parquet import write_one_file
 from edgeloom.storage import files
 from edgeloom.storage.publish import Publication
 from edgeloom.storage.scratch import snapshot
@@ -35,12 +36,14 @@ def load_script(nodes: DataFrame, edges: DataFrame, single_file: bool) -> str:
 
 
 def _with_status(nodes: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
+    """Both tables with a last column that tells whether a row is ``kept``, or why not."""
     numbered = sort_nodes(nodes)
     firsts = snapshot(numbered.groupBy(key_of(nodes)).agg(F.min(POSITION).alias("_first"))).df
     faults = {"null_key": key_of(nodes).isNull(), "duplicate_key": F.col(POSITION) != F.col("_first")}
-    node_status = first_match(faults, otherwise="kept").alias("_status")
-    matched = lookup_ends(edges, firsts.toDF("source", "_from"), firsts.toDF("target", "_to"), "left")
-    edge_status = edge_outcome(edges, "_from", "_to", drop_loops=False).alias("_status")
+    node_status = first_match(faults, otherwise="kept").alias(free_name("status", nodes.columns))
+    matches = [free_name(f"{end}_row", edges.columns) for end in ENDS]
+    matched = lookup_ends(edges, *[firsts.toDF(end, match) for end, match in zip(ENDS, matches)], "left")
+    edge_status = edge_outcome(edges, *matches, drop_loops=False).alias(free_name("status", edges.columns))
     return {
         "nodes": lookup(numbered, firsts, nodes.columns[:1], "left").select(*map(named, nodes.columns), node_status),
         "edges": snapshot(matched.select(*map(named, edges.columns), edge_status)).df,
@@ -55,18 +58,17 @@ def write_graphdb_import(graph: Graph, folder: str, single_file: bool = False) -
     index order is loaded.
     """
     spark = graph.spark
+    graph.validate()
     nodes, edges = graph.only_tables()
     tables = {}
     for name, rows in _with_status(nodes, project_edges(edges)).items():
-        tables[name] = rows.where("_status = 'kept'").drop("_status")
-        rejected = rows.where("_status != 'kept'")
-        tables[f"rejected_{name}"] = rejected.withColumnRenamed("_status", free_name("status", rows.columns))
+        is_kept = F.col(rows.columns[-1]) == "kept"
+        tables[name], tables[f"rejected_{name}"] = rows.where(is_kept).drop(rows.columns[-1]), rows.where(~is_kept)
     publication = Publication(spark, folder, "import")
 
     def stage(name: str) -> None:
         table = tables[name]
-        writer = table.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else table.write
-        publication.stage(f"{name}.parquet", writer.parquet, single_file)
+        publication.stage(f"{name}.parquet", partial(write_one_file, table) if single_file else table.write.parquet)
 
     run_together(spark, [partial(stage, name) for name in tables])
     script = load_script(tables["nodes"], tables["edges"], single_file)

@@ -58,8 +58,7 @@ class _Sections:
 
     def write(self, folder: str) -> int:
         """Ids and values come from the same sorted rows, so attributes stay with their node or edge."""
-        widths = {section: len(fields) for section, fields in self.layouts.items()}
-        counts = self.rows.mapInArrow(partial(binary.write_pieces, folder=folder, widths=widths), "rows bigint")
+        counts = self.rows.mapInArrow(partial(binary.write_pieces, folder=folder, layouts=self.layouts), "rows bigint")
         count = sum(part.rows for part in counts.collect())
         if count > binary.MAX_UNSIGNED:
             raise ValueError(f"The {self.kind} count {count} doesn't fit the 32 bits of the header")

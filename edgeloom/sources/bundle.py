@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import named, union_all
-from edgeloom.model import CSR_ENDS, MANIFEST_FILE, POSITION, Graph, table_name, type_name
+from edgeloom.model import CSR_ENDS, MANIFEST_FILE, POSITION, Graph, table_name, tables_by_type, type_name
 from edgeloom.operators import verify
-from edgeloom.operators.decode import decode_edges, expand_indptr, slice_summary
+from edgeloom.operators.decode import decode_edges, expand_indptr, pointer_slices, slice_summary
 from edgeloom.operators.edges import reverse_edges
+from edgeloom.operators.skew import HotKeys, could_overload, hot_keys_of
 from edgeloom.session import literal_table, run_together
 from edgeloom.sources.ordered import OrderedTable, read_ordered
 from edgeloom.sources.tables import read_endpoints
@@ -48,7 +49,8 @@ class Bundle:
         if metadata is None:
             raise FileNotFoundError(f"{folder} holds no complete bundle: {prefix}_metadata.parquet is missing or empty")
         self.n_nodes, self.n_edges, self.directed = metadata
-        self.node_types = [type_name("nodes", table) for table in self.paths if table.startswith("nodes")]
+        self.stored_as = tables_by_type(self.paths)
+        self.node_types = [name for _, name in self.stored_as]
         self.endpoints: dict[str, tuple[str, str]] = {}
         self.skipped: dict[str, str] = {}
         self._resolve_edge_types(read_endpoints(spark, entries.get(MANIFEST_FILE)))
@@ -83,9 +85,17 @@ class Bundle:
         """A table as it is stored, without positions."""
         return self.spark.read.parquet(self.paths[name])
 
+    def table_builders(self) -> dict[str, Callable[[], DataFrame]]:
+        """A function for each table, by name. Those whose order is data carry their position as a column."""
+
+        def build(name: str) -> DataFrame:
+            return self.table(name) if name.startswith(("metadata", "mapping")) else self.ordered(name)[0].df
+
+        return {name: partial(build, name) for name in self.paths}
+
     def nodes(self, node_type: str) -> DataFrame:
         """The node table with each row's stored position, its CSR index, in ``_pos``."""
-        return self.ordered(table_name("nodes", node_type))[0].df
+        return self.ordered(table_name("nodes", node_type, self.stored_as))[0].df
 
     def mapping(self, node_type: str) -> DataFrame:
         return self.table(f"mapping_{node_type}")
@@ -101,6 +111,12 @@ class Bundle:
         indptr, indices = self.ordered(f"indptr_{edge_type}", f"indices_{edge_type}")
         return expand_indptr(indptr.df, indices.df, n_entries=indices.rows).drop("_slot")
 
+    def hub_sources(self, edge_type: str) -> HotKeys:
+        """The values of ``csr_source`` that are hot among the entries. The pointers tell, without expanding them."""
+        indptr, indices = self.ordered(f"indptr_{edge_type}", f"indices_{edge_type}")
+        degrees = pointer_slices(indptr.df).selectExpr("xxhash64(csr_source) AS key", "ptr_end - ptr_start AS count")
+        return hot_keys_of(degrees, indices.rows) if could_overload(indices.df) else {}
+
     def reverse_entries(self, edge_type: str) -> DataFrame:
         """The transposed arrays, in the original direction, with ``forward_pos`` and the target's ``ptr_start``."""
         indptr, indices = self.ordered(f"reverse_indptr_{edge_type}", f"reverse_indices_{edge_type}")
@@ -135,7 +151,8 @@ def from_csr(bundle: Bundle) -> Graph:
     decoders = [partial(bundle.edges, name) for name in bundle.endpoints]
     tables = run_together(bundle.spark, readers + decoders)
     nodes = {name: table.drop(POSITION) for name, table in zip(bundle.node_types, tables)}
-    return Graph(nodes, dict(zip(bundle.endpoints, tables[len(readers) :])), bundle.endpoints, directed=True)
+    edges = dict(zip(bundle.endpoints, tables[len(readers) :]))
+    return Graph(nodes, edges, bundle.endpoints, directed=True, stored_as=bundle.stored_as)
 
 
 def _key_checks(bundle: Bundle) -> DataFrame:

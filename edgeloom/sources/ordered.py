@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import named
+from edgeloom.functions.columns import long_array, named
 from edgeloom.model import POSITION
 from edgeloom.session import literal_table
 from edgeloom.storage import files
 
-# The offsets of this many files take about 100 MB. Those of more are joined by a shuffle.
-MAX_BROADCAST_FILES = 1_000_000
+# The footers of this many files are read directly; the rows of more are counted by tasks.
+MAX_FOOTERS = 64
 
 
 class OrderedTable(NamedTuple):
@@ -31,11 +32,18 @@ def read_ordered(spark: SparkSession, path: str) -> OrderedTable:
     table = spark.read.parquet(path)
     origin = table.metadataColumn("_metadata")
     located = table.select("*", origin["file_name"].alias("_file"), origin["row_index"].alias(POSITION))
-    counts = dict(located.groupBy("_file").count().collect())
-    if len(counts) > 1:
-        names = sorted(counts, key=files.part_order)
-        firsts = zip(names, accumulate((counts[name] for name in names), initial=0))
-        offsets = literal_table(spark, firsts, "_file string, _first bigint")
-        offsets = F.broadcast(offsets) if len(names) <= MAX_BROADCAST_FILES else offsets
+    uris = table.inputFiles()
+    if len(uris) <= MAX_FOOTERS:
+        counts = {files.base_name(uri): files.parquet_rows(spark, unquote(uri)) for uri in uris}
+    else:
+        counts = dict(located.groupBy("_file").count().collect())
+    names = sorted(counts, key=files.part_order)
+    firsts = list(accumulate((counts[name] for name in names[:-1]), initial=0))
+    if len(names) > MAX_FOOTERS:
+        offsets = literal_table(spark, zip(names, firsts), "_file string, _first bigint")
         located = located.join(offsets, "_file").withColumn(POSITION, F.col(POSITION) + F.col("_first"))
+    elif len(names) > 1:
+        offsets = F.map_from_arrays(F.split(F.lit("/".join(names)), "/"), long_array(firsts))
+        first = F.coalesce(offsets[F.col("_file")], F.raise_error(F.concat(F.lit("Unlisted part "), "_file")))
+        located = located.withColumn(POSITION, F.col(POSITION) + first)
     return OrderedTable(located.select(POSITION, *map(named, table.columns)), sum(counts.values()))

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.functions.columns import quoted
 from edgeloom.functions.manifest import declared_endpoints
-from edgeloom.model import Graph, type_name
+from edgeloom.model import Graph, tables_by_type
 from edgeloom.session import run_together
 from edgeloom.storage import files
 
 EndpointSource = dict[str, tuple[str, str]] | str | None
 
 
+class Database(NamedTuple):
+    """A catalog database, where a function would take a plain string for a folder."""
+
+    name: str
+
+
 def read_endpoints(spark: SparkSession, manifest_path: str | None) -> dict[str, tuple[str, str]]:
     """The endpoints that a ``schema.cypher`` file declares. A missing file declares none."""
     if manifest_path is None or not files.exists(spark, manifest_path):
@@ -24,14 +31,14 @@ def read_endpoints(spark: SparkSession, manifest_path: str | None) -> dict[str,
 
 
 def _graph_of(spark: SparkSession, readers: dict[str, Callable[[], DataFrame]], endpoints: EndpointSource) -> Graph:
-    names = sorted(name for name in readers if name.startswith(("nodes", "edges")))
-    tables = dict(zip(names, run_together(spark, [readers[name] for name in names])))
+    stored_as = tables_by_type(sorted(readers))
+    tables = dict(zip(stored_as, run_together(spark, [readers[name] for name in stored_as.values()])))
 
-    def of_kind(kind: str) -> dict[str, DataFrame]:
-        return {type_name(kind, name): table for name, table in tables.items() if name.startswith(kind)}
+    def of_kind(wanted: str) -> dict[str, DataFrame]:
+        return {name: table for (kind, name), table in tables.items() if kind == wanted}
 
     declared = endpoints if isinstance(endpoints, dict) else read_endpoints(spark, endpoints)
-    return Graph(of_kind("nodes"), of_kind("edges"), declared)
+    return Graph(of_kind("nodes"), of_kind("edges"), declared, stored_as=stored_as)
 
 
 def load_graph(spark: SparkSession, folder: str, endpoints: EndpointSource = None) -> Graph:

@@ -1,13 +1,27 @@
-"""Read the CSV and SNAP text exports."""
+"""Read CSV files and SNAP text edge lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from edgeloom.functions.text import blank_separated, parse_id
 from edgeloom.model import ENDS, Graph
-from edgeloom.operators.edges import mentions
+from edgeloom.operators.edges import has_null_end, mentions
+from edgeloom.storage import files
+
+MAX_HEADER_BYTES = 1 << 16
+
+# One record with its CRLF. Line breaks between quotes belong to it, and a doubled quote reads as two quoted runs.
+CSV_RECORD = r'((?:"[^"]*+"|[^"\r]++)*+)\r\n'
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header of the first file ends."""
+    first = next((part.path for part in files.listing(spark, path) if part.size), None)
+    header = files.read_bytes(spark, first, MAX_HEADER_BYTES).partition(b"\n")[0] if first else b""
+    return "\r\n" if header.endswith(b"\r") else "\n"
 
 
 def read_csv(
@@ -16,17 +30,46 @@ def read_csv(
     node_schema: str = "id bigint",
     edge_schema: str = "source bigint, target bigint",
 ) -> Graph:
-    """Read ``PREFIX_nodes.csv`` and ``PREFIX_edges.csv``. An empty field is null; a malformed record fails."""
+    """Read ``PREFIX_nodes.csv`` and ``PREFIX_edges.csv``, whose lines end in CRLF or LF.
+
+    An empty field is null. A malformed record fails, and so does a header that doesn't name the schema's columns.
+    Text may hold line breaks, so only the files of a table without text columns are split among tasks.
+    """
 
     def table(kind: str, schema: str) -> DataFrame:
-        options = {"header": True, "multiLine": True, "lineSep": "\r\n", "escape": '"', "mode": "FAILFAST"}
-        return spark.read.csv(f"{path_prefix}_{kind}.csv", schema, **options)
+        path, fields = f"{path_prefix}_{kind}.csv", StructType.fromDDL(schema)
+        options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+        if any(isinstance(field.dataType, StringType) for field in fields):
+            options |= {"multiLine": True, "lineSep": _line_end(spark, path)}
+        return spark.read.option("columnPruning", False).csv(path, fields, **options)
 
     return Graph.of(table("nodes", node_schema), table("edges", edge_schema))
 
 
-def read_snap_text(spark: SparkSession, path: str) -> Graph:
-    """Read an edge list, ignoring lines that aren't edges. Its nodes are the ids that edges mention."""
-    fields = spark.read.text(path, lineSep="\n").select(blank_separated(F.col("value")).alias("fields"))
-    edges = fields.select(*[parse_id(F.get("fields", place)).alias(end) for place, end in enumerate(ENDS)]).dropna()
+def read_csv_records(spark: SparkSession, path: str, header: str, may_quote: bool) -> DataFrame:
+    """The exact text of each ``record`` of an export, without headers. Parts that may hold quotes are read whole."""
+    if not may_quote:
+        return spark.read.text(path, lineSep="\r\n").toDF("record").where(F.col("record") != header)
+    records = F.regexp_extract_all("value", F.lit(CSV_RECORD), 1)
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(records).alias("number", "record"))
+    return numbered.where("number > 0").drop("number")
+
+
+def _edge_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n").toDF("line").withColumn("fields", blank_separated(F.col("line")))
+    ends = [parse_id(F.get("fields", place)).alias(end) for place, end in enumerate(ENDS)]
+    return lines.where(~F.get("fields", 0).startswith("#")).select("line", *ends)
+
+
+def malformed_snap_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of an edge list that is neither blank, nor a comment, nor an edge."""
+    return _edge_lines(spark, path).where(has_null_end()).select("line")
+
+
+def read_snap_text(spark: SparkSession, path: str, skip_malformed: bool = False) -> Graph:
+    """Read an edge list; its nodes are the ids that edges mention. :func:`malformed_snap_lines` fail unless skipped."""
+    lines = _edge_lines(spark, path)
+    failure = F.raise_error(F.concat(F.lit("This line is no edge: "), "line"))
+    checked = lines.select(*[F.when(has_null_end(), failure).otherwise(F.col(end)).alias(end) for end in ENDS])
+    edges = lines.select(*ENDS).dropna() if skip_malformed else checked
     return Graph.of(mentions(edges).select("id").distinct(), edges)

@@ -77,6 +77,14 @@ def input_paths(df: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in df.inputFiles())
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows of a Parquet file, from its footer."""
+    system, location = _locate(spark, path)
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        return reader.getRecordCount()
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """A small file, or the first ``limit`` bytes of any file."""
     system, location = _locate(spark, path)

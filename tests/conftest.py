@@ -41,9 +41,9 @@ def strained(strained_session):
 
 @pytest.fixture
 def demo(spark) -> Graph:
-    """Four made-up users in three made-up cities."""
-    users = [(100, "Ames", 30), (250, "Kit", 40), (75, "Noor", 25), (300, "Zan", 50)]
-    cities = [(500, "Galt", 75_000), (600, "Kerr", 200_000), (700, "Wick", 150_000)]
+    """The published worked example of the bundle format, whose arrays every converter must reproduce."""
+    users = [(100, "Adam", 30), (250, "Karissa", 40), (75, "Noura", 25), (300, "Zhang", 50)]
+    cities = [(500, "Guelph", 75000), (600, "Kitchener", 200000), (700, "Waterloo", 150000)]
     follows = [(100, 250, 2020), (300, 75, 2022), (250, 300, 2021), (100, 300, 2020)]
     homes = [(100, 700), (250, 700), (300, 600), (75, 500)]
     return Graph(

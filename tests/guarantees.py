@@ -71,10 +71,11 @@ def kronecker_bits_follow_the_weights(data: Input, rows: list[Row]) -> None:
         assert shares == pytest.approx([0.57, 0.19, 0.19, 0.05], abs=2 / math.sqrt(1 << levels))
 
 
-@check(VALID, "convert_kronecker_graph")
-def the_load_test_bundle_is_whole_and_sound(data: Input, rows: list[Row]) -> None:
-    n = len(data.pairs)
-    assert_same_rows(rows, [("edges", n + 1, 2 * n, True, True, 0, 0, True, 0, True)])
+@check(VALID, "minimum_spanning_forest")
+def the_forest_is_that_of_taking_links_in_order(data: Input, rows: list[Row]) -> None:
+    weighted = data.rows("SELECT source, target, weight FROM edges_follows WHERE weight > 0 AND isfinite(weight)")
+    links = [(weight, *sorted(ends)) for *ends, weight in weighted if set(ends) <= data.directed.keys()]
+    assert_same_rows(rows, brute_force.spanning_forest(links))
 
 
 @check(VALID, "generate_and_export")
@@ -219,7 +220,10 @@ def only_nodes_on_shortest_paths_have_betweenness(data: Input, rows: list[Row])
 @check(ACCURATE, "approx_betweenness")
 def betweenness_is_near_the_exact_one(data: Input, rows: list[Row]) -> None:
     exact = brute_force.betweenness(data.directed)
-    assert np.corrcoef([row.betweenness for row in rows], [exact[row.id] for row in rows])[0, 1] > 0.9
+    estimates = dict(rows)
+    assert all(abs(estimates[node] - true) <= 3 * (2 * 0.05 * math.sqrt(true)) for node, true in exact.items())
+    assert np.median([abs(estimates[node] / true - 1) for node, true in exact.items() if true]) < 0.2
+    assert len(set.intersection(*(set(sorted(one, key=one.get)[-40:]) for one in (estimates, exact)))) >= 32
 
 
 @check(VALID, "approx_reach_counts")

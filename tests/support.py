@@ -13,11 +13,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.algorithms import two_hop
+from edgeloom.algorithms import similarity, two_hop
 from edgeloom.model import POSITION, Graph
-from edgeloom.operators import decode, ordering, reshape, skew
+from edgeloom.operators import decode, ordering, reshape, skew, tiles
 from edgeloom.plans.registry import JOBS
 from edgeloom.session import literal_table
+from edgeloom.sources import ordered
 
 STRAINED_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", skew.SKEW_THRESHOLD_SETTING: "1k"}
 
@@ -39,6 +40,9 @@ def tiny_blocks() -> Iterator[None]:
         patch.setattr(decode, "CELL_ENTRIES", 4)
         patch.setattr(reshape, "TILE_MEMBERS", 4)
         patch.setattr(two_hop, "MAX_PATHS_PER_ARC", 2)
+        patch.setattr(tiles, "TILE_SIDE", 4)
+        patch.setattr(ordered, "MAX_FOOTERS", 2)
+        patch.setattr(similarity, "PAIRS_PER_ENTRY", 0.5)
         yield
 
 
@@ -58,6 +62,8 @@ def visible(folder: Path) -> list[str]:
 
 
 def dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

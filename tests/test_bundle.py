@@ -9,9 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import edgeloom
 from edgeloom import Graph, first_violations, read_csr, save_tables, scan, select_tables, to_csr, write_csr
+from edgeloom.functions.manifest import relationship_heads
 from edgeloom.operators import encode
 from edgeloom.plans.dataset import read_table
 from edgeloom.sinks.arrays import add_reverse_arrays, write_shards
@@ -95,6 +97,48 @@ def test_manifest_labels_can_be_overridden(demo):
     assert "since UINT16)" in manifest_text(to_csr(demo), "./x/y", {"follows": {"since": "UINT16"}})
 
 
+def test_a_label_for_a_missing_column_is_refused(demo):
+    with pytest.raises(ValueError, match="until"):
+        manifest_text(to_csr(demo), "./x/y", {"follows": {"until": "UINT16"}})
+
+
+def test_type_names_that_need_quoting_round_trip(spark, tmp_path):
+    nodes, edges = plain_graph(spark, range(8), RING).only_tables()
+    ends = {"lives-in": ("the `user`", "a,b (c)"), "a`b": ("a,b (c)", "a,b (c)")}
+    graph = Graph(dict.fromkeys(ends["lives-in"], nodes), dict.fromkeys(ends, edges), ends, directed=True)
+    bundle = write_csr(to_csr(graph), str(tmp_path))
+    assert (bundle.endpoints, bundle.skipped) == (ends, {})
+    assert_same_rows(bundle.edges("lives-in"), RING)
+    heads = spark.range(1).select(F.inline(relationship_heads(F.lit((tmp_path / "schema.cypher").read_text()))))
+    assert_same_rows(heads, [(name, *types) for name, types in ends.items()])
+
+
+@pytest.mark.parametrize("name", ["nodes_nodeset", "nodesfoo", "nodes_nodes"])
+def test_a_table_keeps_its_name(spark, tmp_path, name):
+    for stored_as, rows in zip((name, "edges"), plain_graph(spark, range(8), RING).only_tables()):
+        rows.write.parquet(str(tmp_path / "in" / stored_as))
+    bundle = edgeloom.convert(spark, str(tmp_path / "in"), str(tmp_path / "out"), node_table=name)
+    assert name in bundle.paths and sorted(edgeloom.from_csr(bundle).tables()) == ["edges", name]
+
+
+def test_a_second_prefix_cannot_take_the_manifest(spark, sound_ring):
+    with pytest.raises(ValueError, match="another bundle"):
+        write_csr(to_csr(plain_graph(spark, [1], [])), str(sound_ring), "other")
+    assert list(read_csr(spark, str(sound_ring)).endpoints) == ["edges"]
+
+
+def test_one_file_is_joined_from_parts_that_were_sorted_in_parallel(strained, tmp_path):
+    topics = read_table(strained, dataset("sf0.001"), "nodes_topic").dropDuplicates(["slug"]).dropna(subset=["slug"])
+    moments = "timestamp(opened_on) AS zoned", "to_timestamp_ntz(opened_on) AS local", "map(1, array(tier)) AS bag"
+    nodes = topics.selectExpr("*", *moments, "named_struct('at', timestamp(opened_on)) AS nested")
+    edges = table(strained, [], "source string, target string")
+    bundle = write_csr(to_csr(Graph.of(nodes, edges)), str(tmp_path), single_file=True)
+    assert pq.ParquetFile(tmp_path / "csr_graph_nodes.parquet").num_row_groups == 3
+    assert stored(tmp_path, "csr_graph_nodes")["slug"] == sorted(row.slug for row in topics.collect())
+    assert bundle.table("nodes").dtypes == nodes.dtypes
+    assert_same_rows(bundle.table("nodes"), nodes)
+
+
 @pytest.mark.parametrize(
     ("missing", "reason", "status"),
     [

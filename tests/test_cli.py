@@ -5,8 +5,9 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from edgeloom import save_tables, select_tables
 from edgeloom.cli import main
-from tests.support import dataset, visible
+from tests.support import dataset, in_order, visible
 
 
 def test_generate_convert_and_scan(spark, tmp_path, capsys):
@@ -34,3 +35,11 @@ def test_the_help_says_what_each_job_is_for(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert "pagerank\n    Rank all users by PageRank." in capsys.readouterr().out
+
+
+def test_a_database_is_converted_with_declared_types(spark, demo, tmp_path):
+    save_tables(select_tables(demo, "nodes_user", "edges_follows"), "declared", str(tmp_path))
+    options = ["--from-database", "--target-database", "declared_csr", "--declare", "user", "id", "UINT32"]
+    assert main(["convert", "declared", str(tmp_path / "out"), *options]) == 0
+    assert "user(id UINT32, " in (tmp_path / "out" / "schema.cypher").read_text()
+    assert in_order(spark.table("declared_csr.csr_graph_indptr_follows"), "ptr") == [0, 1, 3, 5, 8]

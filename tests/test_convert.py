@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from edgeloom import Graph, load_graph, select_tables, to_csr
 from edgeloom.functions.manifest import declared_endpoints
-from edgeloom.model import table_name, type_name
+from edgeloom.operators.audit import edge_outcomes
 from edgeloom.operators.edges import project_edges, reverse_edges
 from edgeloom.operators.encode import graph_metadata, packed_ends
 from edgeloom.operators.nodes import dense_ids, project_attributes, sort_nodes, widen_attributes
@@ -142,9 +142,17 @@ def test_only_node_and_edge_tables_are_loaded(spark, tmp_path):
     assert not graph.directed
 
 
-@pytest.mark.parametrize("name", ["nodes", "nodes_user", "nodesfoo", "nodes_nodes_x"])
-def test_table_names_survive_as_type_names(name):
-    assert table_name("nodes", type_name("nodes", name)) == name
+def test_an_endpoint_is_cast_before_loops_are_told(spark):
+    edges = table(spark, [(7, "7", "a"), (7, "x", "b"), (7, "1", "c")], "source bigint, target string, outcome string")
+    graph = Graph.of(spark.range(8), edges, directed=True)
+    assert_same_rows(to_csr(graph).entries("edges"), [(7, 1, "c")])
+    findings = [("7", "a", "equal_ids"), ("x", "b", "unknown_target"), ("1", "c", "kept")]
+    assert_same_rows(edge_outcomes(graph)["edges"].select("target", "outcome", "outcome_"), findings)
+
+
+def test_too_many_attribute_names_are_refused_not_cut(spark):
+    with pytest.raises(ValueError, match="max_columns"):
+        widen_attributes(spark.sql("SELECT map('a', 1, 'b', 2) AS bag"), "bag", max_columns=1)
 
 
 def test_the_last_statement_and_its_first_pair_declare_the_endpoints():

@@ -13,6 +13,7 @@ from edgeloom.plans.exports import import_snap_binary
 from edgeloom.sinks.graphdb import write_graphdb_import
 from edgeloom.sinks.snap_binary import set_aside_oversized, write_snap_binary
 from edgeloom.sinks.text import write_csv, write_snap_text
+from edgeloom.sources.text import malformed_snap_lines
 from tests.datasets import TEXTS
 from tests.support import assert_same_rows, in_order, joined_bytes, plain_graph, table, visible
 
@@ -59,6 +60,31 @@ def test_snap_text_has_its_header_once_at_the_start(spark, tmp_path, single_file
     assert_same_rows(read_snap_text(spark, str(path)).edges["edges"], PAIRS)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_is_read_with_either_line_end_and_a_checked_header(spark, tmp_path, line_end):
+    (tmp_path / "g_nodes.csv").write_text(line_end.join(["id,club", '1,"a\r\nb"', "2,c", ""]), newline="")
+    (tmp_path / "g_edges.csv").write_text(line_end.join(["source,target", "1,2", "2,1", ""]), newline="")
+    nodes, edges = read_csv(spark, str(tmp_path / "g"), "id bigint, club string").only_tables()
+    assert_same_rows(nodes, [(1, "a\r\nb"), (2, "c")])
+    assert_same_rows(edges, [(1, 2), (2, 1)])
+    (tmp_path / "g_edges.csv").write_text(line_end.join(["1,2", "2,1", ""]), newline="")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, str(tmp_path / "g")).edges["edges"].collect()
+
+
+def test_malformed_snap_lines_are_never_lost_silently(spark, tmp_path):
+    (path := tmp_path / "g.snap").write_text("# comment\n\n1 2\n3\n4 x\n5\t6\r\n")
+    with pytest.raises(Exception, match="no edge"):
+        read_snap_text(spark, str(path)).edges["edges"].collect()
+    assert_same_rows(read_snap_text(spark, str(path), skip_malformed=True).edges["edges"], [(1, 2), (5, 6)])
+    assert_same_rows(malformed_snap_lines(spark, str(path)), [("3",), ("4 x",)])
+
+
+def test_bulk_load_files_keep_properties_named_like_working_columns(spark, tmp_path):
+    edges = table(spark, [(0, 1, 7, 8, 9)], "source bigint, target bigint, _from int, source_row int, _status int")
+    assert_same_rows(write_graphdb_import(Graph.of(spark.range(2), edges), str(tmp_path))["edges"], edges)
+
+
 def test_snap_text_refuses_a_null_endpoint(spark, tmp_path):
     with pytest.raises(Exception, match="null endpoint"):
         write_snap_text(plain_graph(spark, [1], [(1, None)]), str(tmp_path / "g.snap"))

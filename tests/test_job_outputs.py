@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from edgeloom.operators.changes import apply_changes
+from edgeloom.plans.dataset import USER_CHANGES
 from edgeloom.plans.registry import JOBS
 from tests.datasets import awkward_tables, write_dataset
-from tests.support import assert_same_rows, visible
+from tests.support import assert_same_rows, table, visible
 
 NOW = datetime(2026, 1, 1)
 
@@ -45,6 +48,37 @@ def test_unusable_changes_are_quarantined(run):
     assert_same_rows(quarantine, [(2, "unknown_op"), (3, "null_key"), (4, "null_changed_at")])
 
 
+def test_an_upsert_keeps_the_attributes_that_a_put_does_not_set(run):
+    users = [(node, "old", 1, "club", [{"name": "k", "value": str(node)}]) for node in (1, 2)]
+    log = [(node, "put_node", node, None, None, None, "new", None, None, NOW, NOW) for node in (2, 3)]
+    merged = stored(run("upsert_user_nodes", nodes_user=users, graph_changes=log), "nodes_user", "id", "name", "attrs")
+    assert_same_rows(merged, [(1, "old", users[0][4]), (2, "new", users[1][4]), (3, "new", None)])
+
+
+def test_changes_leave_a_column_named_origin_alone(spark):
+    flights = table(spark, [(1, "old", "LHR")], "id bigint, name string, origin string")
+    schema = "change_id bigint, op string, source bigint, name string, changed_at timestamp_ntz"
+    log = table(spark, [(1, "put_node", 1, "new", NOW)], schema)
+    assert_same_rows(apply_changes(flights, log, replace(USER_CHANGES, values={"name": "name"})), [(1, "new", "LHR")])
+
+
+def test_scrambled_nodes_have_one_row_each(run):
+    output = run("randomize_node_ids", nodes_user=[(1, "b"), (1, "a"), (1, "a"), (2, "c")])
+    assert_same_rows(stored(output, "nodes", "name"), [("a",), ("c",)])
+    assert_same_rows(stored(output, "repeated_nodes", "name"), [("a",), ("b",)])
+
+
+def test_a_repaired_archive_passes_every_check(spark, run):
+    output = run("repair_stored_bundles", **awkward_tables())
+    for job in ("list_skipped_edge_types", "verify_node_offsets", "verify_bundle_metadata"):
+        assert {row.status for row in JOBS[job](spark, str(output)).collect()} - {"no_indices"} == {"ok"}
+    assert {row[4:] for row in JOBS["verify_csr_arrays"](spark, str(output)).collect()} == {(True, True, 0, 0, True, 0)}
+    assert {"falling_pointer", "wrong_entry_count"} <= {reason for (reason,) in stored(output, "quarantine", "reason")}
+    n_entries = len(stored(output, "stored_indices")) + len(stored(output, "quarantined_indices"))
+    assert n_entries == len(awkward_tables()["stored_indices"])
+    assert len(stored(output, "report")) == len(awkward_tables()["stored_bundles"])
+
+
 def test_dropped_edges_are_quarantined(run):
     output = run("edge_loss_report", nodes_user=[(1,), (2,)], edges_follows=[(1, 2), (2, 2), (1, 3)])
     dropped = stored(output, "dropped_follows", "source", "target", "outcome")

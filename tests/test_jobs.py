@@ -1,6 +1,7 @@
 """Every ready-made job, against its SQL statement or its guarantees, on three datasets.
 
 The awkward dataset runs without broadcasts and with tiny blocks, so that it takes the paths of a large one.
+No job may leave an intermediate table behind that its result doesn't read.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from contextlib import nullcontext
 import pytest
 
 from edgeloom.plans.registry import JOBS
+from edgeloom.storage import files
+from edgeloom.storage.scratch import scratch_scope
 from tests import guarantees
 from tests.datasets import awkward_tables, write_dataset
 from tests.support import assert_same_rows, dataset, query, sql_of, tiny_blocks
@@ -29,8 +32,11 @@ def runs(request, spark, strained_session, tmp_path_factory):
         data_dir = write_dataset(tmp_path_factory.mktemp(kind), awkward_tables() if kind == "awkward" else {})
 
     def run(job: str) -> tuple[list[str], list]:
-        result = JOBS[job](strained_session if kind == "awkward" else spark, data_dir)
-        return result.columns, result.collect()
+        with scratch_scope() as left:
+            result = JOBS[job](strained_session if kind == "awkward" else spark, data_dir)
+            read = "".join(result.inputFiles())
+            assert all(files.base_name(folder.path) in read for folder in left)
+            return result.columns, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with tiny_blocks() if kind == "awkward" else nullcontext():
