@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NUMBER_BYTES = 8
-_LOW_BYTES = np.array([(1 << 8 * width) - 1 for width in range(NUMBER_BYTES + 1)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * width) - 1 for width in range(NUMBER_BYTES + 1)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def read_numbers(content: bytes, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
     """Little-endian integers of up to eight bytes each. ``content`` must end in eight spare bytes."""
     at_every_byte = np.ndarray(len(content) - NUMBER_BYTES + 1, "<u8", content, strides=(1,))
-    return at_every_byte[starts] & _LOW_BYTES[widths]
+    return at_every_byte[starts] & LOW_BYTES[widths]
 
 
 def as_bytes(values: pa.Array | pa.ChunkedArray) -> pa.Array:

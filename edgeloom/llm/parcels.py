@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from edgeloom.llm.arrays import NUMBER_BYTES, bounds_of, cut_bytes, joined_bytes, read_numbers, run_starts
+from edgeloom.llm.arrays import LOW_BYTES, NUMBER_BYTES, bounds_of, cut_bytes, joined_bytes, run_starts, spread
 
 PARCELS = "block int, topic int, sender int, size int, first_key bigint, key_gaps binary, columns array<binary>"
 
@@ -32,18 +32,24 @@ def keepers(keys: np.ndarray, n_blocks: int) -> np.ndarray:
 
 
 def _narrow(column: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    numbers = np.ascontiguousarray(column).view(np.uint64)
+    """Per parcel, the lowest byte of each number, then the next, and so on: high bytes compress well side by side."""
+    numbers = np.ascontiguousarray(column).view("<u8")
     width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-    content = np.ndarray(len(numbers), f"V{width}", numbers, strides=(NUMBER_BYTES,)).tobytes() if width else b""
-    return cut_bytes(content, bounds * width).cast(pa.binary())
+    planes = [cut_bytes(numbers.view(np.uint8)[plane::NUMBER_BYTES].copy(), bounds) for plane in range(width)]
+    nothing = cut_bytes(b"", np.zeros_like(bounds))
+    return pc.binary_join_element_wise(nothing, *planes, nothing).cast(pa.binary())
 
 
 def _widen(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
     content, bounds = joined_bytes(packed)
-    if not bounds[-1]:
-        return np.zeros(sizes.sum(), np.uint64)
-    widths = np.repeat(np.diff(bounds) // sizes, sizes)
-    return read_numbers(content, np.cumsum(widths) - widths, widths)
+    widths, numbers = np.diff(bounds) // sizes, np.zeros(sizes.sum(), "<u8")
+    if bounds[-1]:
+        places, steps = spread(bounds[:-1], sizes), np.repeat(sizes, sizes)
+        for plane in range(widths.max()):
+            numbers.view(np.uint8)[plane::NUMBER_BYTES] = np.frombuffer(content, np.uint8).take(places, mode="clip")
+            places += steps
+        numbers &= np.repeat(LOW_BYTES[widths], sizes)
+    return numbers
 
 
 def pack(
