@@ -52,13 +52,30 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The rows in the stable order of their unsigned 64-bit values.
+
+    Sorting numbers is several times as fast as sorting rows, so each row's number replaces the low bits of its value.
+    """
+    unsigned, row_bits = values.view(np.uint64), len(values).bit_length()
+    packed = unsigned >> max(0, int(unsigned.max(initial=0)).bit_length() + row_bits - 64)
+    packed <<= row_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << row_bits) - 1
+    order = packed.view(np.int64)
+    nearly = unsigned[order]
+    return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
+
+
 def classify(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct values in ascending order: the first row of each number, and the number of each row."""
-    order = np.argsort(values)
+    """Number the distinct hashes in ascending order: the first row of each number, and the number of each row."""
+    order = sort_order(values)
     starts = run_starts(values[order])
-    numbers = np.empty(len(values), np.int64)
-    numbers[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
-    return np.minimum.reduceat(order, starts), numbers
+    steps, numbers = np.zeros(len(values), np.int64), np.empty(len(values), np.int64)
+    steps[starts[1:]] = 1
+    numbers[order] = np.cumsum(steps, out=steps)
+    return order[starts], numbers
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from edgeloom.algorithms.components import component_roots
 from edgeloom.algorithms.topology import named_by_smallest
 from edgeloom.functions.columns import ascending, int_div
-from edgeloom.llm.arrays import lists_by_row, sorted_distinct, tuple_hashes
+from edgeloom.llm.arrays import classify, lists_by_row, sorted_distinct, tuple_hashes
 from edgeloom.llm.blocks import Layout
 from edgeloom.llm.parcels import keepers, pack, reply_totals, unpack
 from edgeloom.llm.rows import stow, unstow
@@ -51,9 +51,10 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
     for length in range(1, width):
         rows.append(np.flatnonzero(words.counts == length))
         hashes.append(tuple_hashes(words.hashes[words.bounds[rows[-1]] + place] for place in range(length)))
-    shingles, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+    shingles = np.concatenate(hashes)
+    firsts, numbers = classify(shingles)
     holdings = sorted_distinct(np.concatenate(rows) << 32 | numbers)
-    return shingles, holdings >> 32, holdings & 0xFFFFFFFF
+    return shingles[firsts], holdings >> 32, holdings & 0xFFFFFFFF
 
 
 def _count_holders(block: int, docs: pa.Table, width: int, n_blocks: int) -> pa.Table:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import classify, sorted_distinct, spread, text_slices, tuple_hashes
+from edgeloom.llm.arrays import classify, sort_order, sorted_distinct, spread, text_slices, tuple_hashes
 from edgeloom.llm.blocks import MAX_BLOCK_BYTES, Layout
 from edgeloom.llm.parcels import PARCELS, keepers, pack, unpack
 from edgeloom.llm.words import Words
@@ -47,7 +47,7 @@ LANE_TOKENS = 1 << 15
 PAGE_RECORDS = 2048
 
 _END_HASH = 0
-_ID_BITS = 40
+_LISTED_IDS = 1 << 18
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -84,7 +84,11 @@ class Summary:
     lane_tokens: int
 
     def counts_of(self, ids: np.ndarray) -> np.ndarray:
-        return np.array(self.step_counts)[np.searchsorted(self.step_ids, ids, side="right") - 1]
+        """The steps of the frequent words are listed, and only those of the others are searched."""
+        lengths = np.diff(np.minimum(self.step_ids, _LISTED_IDS), append=_LISTED_IDS)
+        counts, rare = np.repeat(self.step_counts, lengths).take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        counts[rare] = np.take(self.step_counts, np.searchsorted(self.step_ids, ids[rare], side="right") - 1)
+        return counts
 
     def given_up(self, order: int, counts: np.ndarray) -> np.ndarray:
         return np.array([*self.cuts[order - 1], 0.0]).take(counts, mode="clip")
@@ -109,7 +113,7 @@ class _Grams:
         firsts, numbers = classify(tuple_hashes(columns))
         distinct = [column[firsts] for column in columns]
         shards = summary.shards_of(distinct)
-        order = np.argsort(shards << _ID_BITS | distinct[0], kind="stable")
+        order = sort_order(shards * (summary.n_words + 1) + distinct[0])
         positions = np.empty_like(order)
         positions[order] = np.arange(len(order))
         self._shards, self._columns = shards[order], [column[order] for column in distinct]
