@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from edgeloom.llm.parcels import PARCELS
 from edgeloom.session import shuffle_partitions
 
+# A worker needs about fifty times a block's bytes. Larger blocks fill the parcels of a very large corpus better.
+BLOCK_BYTES_SETTING = "spark.edgeloom.llm.blockBytes"
 MAX_BLOCK_BYTES = 6 << 20
 MIN_BLOCK_BYTES = 1 << 20
 ROW_BYTES = 64
@@ -35,7 +37,8 @@ class Layout:
         """The layout that suits the size of these texts."""
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)).first()[0] or 1
         n_tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(size / MIN_BLOCK_BYTES))
-        return cls(n_tasks * math.ceil(size / MAX_BLOCK_BYTES / n_tasks), n_tasks)
+        block_bytes = int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, None) or MAX_BLOCK_BYTES)
+        return cls(n_tasks * math.ceil(size / block_bytes / n_tasks), n_tasks)
 
     def keeper(self, key: Column | str) -> Column:
         """:func:`edgeloom.llm.parcels.keepers` as an expression."""

@@ -41,14 +41,15 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Every piece of the documents with its place in a sequence and the checksum of its ids.
+def packing_plan(docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Every piece of the documents with its place in a sequence, the checksum of its ids and, if wanted, the ids.
 
     The default tokenizer lies in the local folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
     pieces = tokens.token_pieces(docs.select("doc_id", "text"), path, packing.SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -121,3 +122,19 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     trained_on = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
     scored = model.score(docs).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        identify_languages,
+        find_near_duplicates,
+        dedup_substrings,
+        find_contamination,
+        scan_licenses,
+        score_documents,
+        pack_documents,
+        shard_documents,
+        search_embeddings,
+    )
+}

@@ -85,7 +85,8 @@ TEMPLATES = {
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+        "License.",
     ],
     "public-domain": [
         "Dedicated to the public domain under CC0 1.0 Universal.",

@@ -97,8 +97,8 @@ def _examples(seeds: DataFrame, background: DataFrame, n_slots: int, dispensable
     def stays(word: Column, place: Column) -> Column:
         return ~word.isin(dispensable) | (random.uniform(place, F.col("draw")) >= WORD_LOSS)
 
-    words = F.concat(F.filter("words", stays), F.coalesce("context", F.array()))
-    examples = placed.select("label", "draw", words.alias("words")).union(background.select(F.lit(0), "slot", "context"))
+    words = F.concat(F.filter("words", stays), F.coalesce("context", F.array())).alias("words")
+    examples = placed.select("label", "draw", words).union(background.select(F.lit(0), "slot", "context"))
     held_out = random.uniform("draw", 3) < HELD_OUT_SHARE
     return examples.select("label", "draw", held_out.alias("held_out"), _ngrams(F.col("words")).alias("ngrams"))
 

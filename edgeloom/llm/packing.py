@@ -24,8 +24,8 @@ from edgeloom.storage.scratch import snapshot
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 
-# Only a lane's last bins stay partly empty, so a lane this long wastes next to nothing.
-LANE_PIECES = 1 << 16
+# Only a lane's last bins stay partly empty, so a lane this long wastes next to nothing, and its ids sort in memory.
+LANE_PIECES = 1 << 14
 
 
 def _lowest_bit(bits: int) -> int:

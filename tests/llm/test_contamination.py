@@ -45,7 +45,7 @@ def plain_search(rows, benchmark, width: int = 10) -> list[tuple]:
 def test_every_occurrence_is_found(spark, monkeypatch, vocabulary, width, part_bytes):
     monkeypatch.setattr(contamination, "SLICE_BYTES", 5000)
     draw, rows = random.Random(width), family_corpus(width, vocabulary=vocabulary) * 2 + [(None, "TWO-words")]
-    benchmark = [(number, (text or "")[draw.randrange(60) :][: draw.randrange(300)].upper()) for number, text in rows[:40]]
+    benchmark = [(n, (text or "")[draw.randrange(60) :][: draw.randrange(300)].upper()) for n, text in rows[:40]]
     benchmark += [(7, "two, words"), (7, "la la"), (None, "one"), (8, None), (9, "?!"), (10, "é ß"), (11, "la " * 12)]
     found = contamination.mark_contamination(documents(spark, rows), items(spark, benchmark), width, part_bytes)
     listed = []

@@ -23,7 +23,10 @@ UNSEEN = [
     ("It is licensed under the GNU Affero General Public License version 3 or later.", ["AGPL"]),
     ("It is licensed under the GNU General Public License version 2 or later.", ["GPL"]),
     ("// SPDX-License-Identifier: MPL-2.0", ["MPL"]),
-    ("© 2031 Nobody Ltd. ALL RIGHTS RESERVED\n\nSome words.\nParts are released under the BSD license.", ["BSD", "proprietary"]),
+    (
+        "© 2031 Nobody Ltd. ALL RIGHTS RESERVED\n\nSome words.\nParts are released under the BSD license.",
+        ["BSD", "proprietary"],
+    ),
     ("The pub is licensed under the local licensing act.", []),
     ("Released under the Frobnitz License.", []),
     ("Licensed under the Frobnitz License, Version 2.0.", []),

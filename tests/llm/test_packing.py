@@ -48,7 +48,7 @@ def encoders():
     return tokens.Encoder(tokenizer_file().read_text()), Tokenizer.from_file(str(tokenizer_file()))
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\v", "\x1c", "\x85", "\xa0", "'s", "e", "́", "Σ", "İ", "<|endoftext|>", "1"])
+FRAGMENTS = st.sampled_from([*" \n\v\x1c\x85\xa0e\u0301Σİ1", "'s", "<|endoftext|>"])
 
 
 @settings(deadline=None)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.llm import jobs
+from edgeloom.llm.__main__ import main
 from edgeloom.llm.sharding import assign_shards, jump_hash, rows_to_move
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, dataset, table
@@ -66,3 +67,8 @@ def test_the_job_on_the_sample(spark):
     assert_same_rows([row[:4] for row in found], expected)
     assert_gapless(found)
     assert {row.shard for row in found} == set(range(8)) and all(row.grown_shard in (row.shard, 8) for row in found)
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    main(["shard_documents", dataset("sf0.001"), str(tmp_path)])
+    assert_gapless(spark.read.parquet(str(tmp_path / "shard_documents.parquet")).collect())

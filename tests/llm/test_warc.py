@@ -19,7 +19,9 @@ HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 PAGE = "<p>é</p>\r\n\r\nWARC/1.1\r\n\nhttp://a/ 1.1.1.1 20000101000000 text/html 3\n\0".encode() * 3
 
 
-def arc_record(url: str, content: bytes, date: str = "19990102030405", kind: str = "text/html", version: int = 1) -> bytes:
+def arc_record(
+    url: str, content: bytes, date: str = "19990102030405", kind: str = "text/html", version: int = 1
+) -> bytes:
     more = " 200 - - 0 crawl.arc" if version == 2 else ""
     return f"{url} 192.0.2.7 {date} {kind}{more} {len(content)}\n".encode() + content + b"\n"
 
