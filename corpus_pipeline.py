@@ -52,8 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and list each piece with its place in a sequence of 2048 tokens."""
-    return jobs.packing_plan(docs)
+    """Tokenize the documents, and list each piece with its ids and its place in a sequence of 2048 tokens."""
+    return jobs.packing_plan(docs, keep_ids=True)
 
 
 STAGES = [
