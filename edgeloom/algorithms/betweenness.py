@@ -18,7 +18,9 @@ from edgeloom.storage.scratch import advance, frees_scratch, read_together, snap
 
 ROOTS_PER_SWEEP = 128
 STEPS_BEFORE_SHORTCUTS = 10
-MAX_WIDE_LEVELS = 16
+
+# A level counts as wide if two of this many quantiles of the distances fall on it.
+QUANTILES = 32
 
 # With the root in every key, a hub's rows are spread over the roots of a sweep.
 _KEY = ["root", "id"]
@@ -76,9 +78,11 @@ def _dependencies(graph: Topology, roots: DataFrame) -> DataFrame:
     A level that holds many nodes is a band of its own, and takes one step. The thin levels between share one.
     """
     unit = graph.over(graph.arcs.withColumn("length", F.lit(1.0)))
-    quantiles = F.percentile_approx("distance", [(part + 0.5) / MAX_WIDE_LEVELS for part in range(MAX_WIDE_LEVELS)], 100)
-    hops = snapshot(shortest_distances(unit, roots, STEPS_BEFORE_SHORTCUTS), wide=quantiles, depth=F.max("distance"))
-    cuts = {0, hops.stats["depth"] + 1, *hops.stats["wide"], *[level + 1 for level in hops.stats["wide"]]}
+    quantiles = F.percentile_approx("distance", [(part + 0.5) / QUANTILES for part in range(QUANTILES)], 1000)
+    distances = shortest_distances(unit, roots, STEPS_BEFORE_SHORTCUTS)
+    hops = snapshot(distances, quantiles=quantiles, depth=F.max("distance"))
+    wide = [level for level, following in pairwise(hops.stats["quantiles"]) if level == following]
+    cuts = {0, hops.stats["depth"] + 1, *wide, *[level + 1 for level in wide]}
     bands = [range(*bounds) for bounds in pairwise(sorted(map(int, cuts)))]
     offers = graph.send(hops.df.withColumn("distance", F.col("distance") + 1))
     steps = snapshot(offers.join(hops.df, [*_KEY, "distance"], "semi").select(*_KEY, "source", "distance")).df

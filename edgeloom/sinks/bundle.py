@@ -86,7 +86,8 @@ class BundleWriter:
     def _refuse_other_bundles(self) -> None:
         """A folder has one manifest, so a bundle with another prefix would lose its own."""
         entries = [entry.name for entry in files.listing(self.csr.spark, self.folder)]
-        others = [name for name in entries if name.endswith("_metadata.parquet") and not bundle_table(self.prefix, name)]
+        foreign = [name for name in entries if not bundle_table(self.prefix, name)]
+        others = [name for name in foreign if name.endswith("_metadata.parquet")]
         if others and MANIFEST_FILE in entries:
             raise ValueError(f"{self.folder} holds another bundle, with {others[0]}; give each bundle its own folder")
 

@@ -12,7 +12,7 @@ from edgeloom.functions.manifest import string_literal
 from edgeloom.model import DEFAULT_PREFIX, Graph
 from edgeloom.operators.encode import CsrGraph
 from edgeloom.session import run_together
-from edgeloom.sources.bundle import bundle_table
+from edgeloom.sources.bundle import Bundle, bundle_table
 from edgeloom.sources.tables import catalog_names, read_catalog_table
 from edgeloom.storage import files
 

@@ -122,8 +122,9 @@ class DailyGrowth(StreamJob):
         rows = drop_self_loops(edges).select(*ENDS, F.to_date(time).alias("day")).dropna()
         # In a stream, the current time is that of the batch, and stays the same when the batch is replayed.
         batch_time = F.current_timestamp()
-        news = rows.withColumn("lane", F.spark_partition_id() % COPY_LANES).dropDuplicates().withColumn("at", batch_time)
-        pairs = news.groupBy(*ENDS).agg(F.collect_set(F.struct("day", "at")).alias("sightings"))
+        news = rows.withColumn("lane", F.spark_partition_id() % COPY_LANES).dropDuplicates()
+        sightings = F.collect_set(F.struct("day", "at")).alias("sightings")
+        pairs = news.withColumn("at", batch_time).groupBy(*ENDS).agg(sightings)
         earlier = F.filter("sightings", lambda sighting: sighting["at"] != batch_time)
         firsts = pairs.select(F.array_min("sightings.day").alias("now"), F.array_min(earlier["day"]).alias("before"))
         moves = firsts.selectExpr("stack(2, now, 1L, before, -1L) AS (day, n_new_pairs)").dropna()

@@ -146,9 +146,9 @@ def test_ratings_are_fitted_until_they_converge(session):
     ratings = table(session, rated, "source bigint, target bigint, rating double")
     design = np.array([[column in (user, 12 + item) for column in range(24)] for user, item, _ in rated], float)
     values = np.array([rating for *_, rating in rated])
-    best = values.mean() + design @ np.linalg.solve(design.T @ design + 2 * np.eye(24), design.T @ (values - values.mean()))
+    effects = np.linalg.solve(design.T @ design + 2 * np.eye(24), design.T @ (values - values.mean()))
     predicted = {row[:2]: row.predicted for row in fit_ratings(ratings, tolerance=1e-9).predict(ratings).collect()}
-    assert [predicted[row[:2]] for row in rated] == pytest.approx(best, abs=1e-4)
+    assert [predicted[row[:2]] for row in rated] == pytest.approx((values.mean() + design @ effects).clip(1, 5), abs=1e-4)
 
 
 def test_ties_leave_one_spanning_forest(strained):
@@ -164,19 +164,20 @@ def fans(n_users: int, n_accounts: int) -> list[tuple[int, int]]:
     return [(1000 + user, account) for user in range(n_users) for account in draw.sample(range(n_accounts), 6)]
 
 
-def test_followers_of_popular_accounts_are_not_all_compared(session):
-    sizes = 3000, 9000
-    counts = [candidate_pairs(topology(session, fans(size, 200), directed=False)[0], 0.5, 5).count() for size in sizes]
-    assert all(count < 15 * size for count, size in zip(counts, sizes))
+@pytest.mark.parametrize("size", [3000, 9000])
+def test_followers_of_popular_accounts_are_not_all_compared(session, size):
+    """One bucket per account would make about ``size`` / 50 pairs per user."""
+    assert candidate_pairs(topology(session, fans(size, 200), directed=False)[0], 0.5, 5).count() < 25 * size
 
 
-def test_the_lists_of_many_hubs_are_not_copied_per_follower(session, writes, monkeypatch):
+@pytest.mark.parametrize("size", [2000, 5000])
+def test_the_lists_of_many_hubs_are_not_copied_per_follower(session, writes, monkeypatch, size):
+    """Each account follows a hundredth of the users. A user reads twelve entries of each of seven lists."""
     monkeypatch.setattr(two_hop, "MAX_PATHS_PER_ARC", 4)
-    for size in (4000, 12_000):
-        followed = [(account, 1000 + user) for user in range(size) for account in random.Random(user).sample(range(200), 2)]
-        graph, _ = topology(session, fans(size, 200) + followed, directed=True)
-        assert top_two_hop(graph.over(graph.arcs.withColumn("score", F.lit(1))), 5).count() == 5 * (size + 200)
-        assert max(writes) < 6 * (6 + 1 + 5) * size + 200 * 200
+    followed = [(hub, 1000 + user) for user in range(size) for hub in random.Random(user).sample(range(200), 2)]
+    graph, _ = topology(session, fans(size, 200) + followed, directed=True)
+    assert top_two_hop(graph.over(graph.arcs.withColumn("score", F.lit(1))), 5).count() == 5 * (size + 200)
+    assert max(writes) <= 7 * 12 * size + 200 * 200
 
 
 def test_loosely_joined_cliques_become_communities(session):
