@@ -21,16 +21,21 @@ from edgeloom.storage.scratch import advance, frees_scratch, scratch_scope
 # A language must be more probable than all others together.
 MIN_LANGUAGE_SCORE = 0.5
 
+# A text is in none of the languages if its shortest code exceeds its own bits by more than this.
+MAX_EXCESS_BITS = 64
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without a letter or a clear language.
+    """Learn the languages from the labelled documents, and drop texts without a letter or a clear, known language.
 
     If no document has a label, there is no language to judge by, and only texts without a letter go.
     """
     model = language.LanguageModel.fit(docs)
     if not model.trees:
         return docs.where(language.has_letter())
-    return unstow(model.identify(stow(docs, "text")).where(F.col("score") > MIN_LANGUAGE_SCORE), docs.columns, [])
+    excess_bits = (F.col("bits_per_byte") - 8) * F.octet_length("text")
+    is_known = (F.col("score") > MIN_LANGUAGE_SCORE) & (excess_bits <= MAX_EXCESS_BITS)
+    return unstow(model.identify(stow(docs, "text")).where(is_known), docs.columns, [])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
