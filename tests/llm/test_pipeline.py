@@ -42,6 +42,13 @@ def test_each_stage_makes_its_own_decisions(spark):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()} == {1, 3, 8}
 
 
+def test_a_script_that_no_label_covers_is_rejected(spark):
+    known = corpus(spark, [(1, "the cat sat on the mat")])
+    unlabelled = corpus(spark, [(2, "the mat"), (3, "猫がマットの上に座っていました")], lang=None)
+    kept = corpus_pipeline.keep_known_languages(spark, known.union(unlabelled), dataset("sf0.001"))
+    assert_same_rows(kept.select("doc_id"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_empty_tables_and_odd_rows_without_ids_or_labels(spark, stage):
     assert stage(spark, corpus(spark, []), dataset("sf0.001")).collect() == []
