@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ SAMPLE_SHARE_WITHOUT_FILES = 0.01
 MIN_SAMPLE_HITS = 20
 LANES_PER_PARTITION = 4
 FILES_TO_MEASURE = 16
+REMEMBERED_SAMPLES = 16
 
 
 def fits_broadcast(df: DataFrame, rows: int) -> bool:
@@ -71,23 +74,38 @@ def hot_keys_of(counts: DataFrame, rows: int) -> HotKeys:
     return _with_lane_counts(dict(counts.orderBy(F.desc("count")).take(2 * partitions)), max(1, rows) / partitions)
 
 
+@dataclass(frozen=True)
+class _Sample:
+    """Equal for equal plans, whatever their columns are called."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    n_keys: int
+    partitions: int
+
+
+@lru_cache(maxsize=REMEMBERED_SAMPLES)
+def _hot_in(sample: _Sample) -> HotKeys:
+    counts = sample.hashes.select(F.explode("keys").alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count"))
+    hits = dict(frequent.take(2 * sample.partitions * sample.n_keys + 1))
+    sampled_rows = hits.pop(None, 0) / sample.n_keys
+    return _with_lane_counts(hits, sampled_rows / sample.partitions)
+
+
 def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
     """Find, in one sampled pass, the values of any of ``keys`` that would fill over half a shuffle partition.
 
-    Files too small to overload a task are not sampled at all.
+    Files too small to overload a task are not sampled at all, and a table that was just sampled is not read again.
     """
     spark = df.sparkSession
     size = _estimated_file_bytes(df)
     if not _is_overload(spark, size):
         return {}
     partitions = shuffle_partitions(spark)
-    hashes = df.select(F.array(*[F.xxhash64(*map(named, key)) for key in keys]).alias("keys"))
     share = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size) if size else SAMPLE_SHARE_WITHOUT_FILES
-    counts = hashes.sample(share, seed=0).select(F.explode("keys").alias("key")).rollup("key").count()
-    frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count"))
-    hits = dict(frequent.take(2 * partitions * len(keys) + 1))
-    sampled_rows = hits.pop(None, 0) / len(keys)
-    return _with_lane_counts(hits, sampled_rows / partitions)
+    hashes = df.select(F.array(*[F.xxhash64(*map(named, key)) for key in keys]).alias("keys")).sample(share, seed=0)
+    return _hot_in(_Sample(hashes, hashes.semanticHash(), len(keys), partitions))
 
 
 def _lane_count(key: list[Column], hot: HotKeys) -> Column:
