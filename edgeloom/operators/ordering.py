@@ -165,7 +165,7 @@ def explode_span(df: DataFrame, first: Column, last: Column, name: str) -> DataF
 
     Spans are cut into chunks that are shuffled before they are expanded, so many tasks share a long one.
     """
-    starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(SPAN_CHUNK).cast("long"))
+    starts = F.sequence(first.cast("long"), F.greatest(first, last).cast("long"), F.lit(SPAN_CHUNK).cast("long"))
     chunks = df.where(first <= last).withColumn("_chunk", F.explode(starts))
     members = F.sequence("_chunk", F.least(F.col("_chunk") + (SPAN_CHUNK - 1), last))
     return chunks.repartition(shuffle_partitions(df.sparkSession)).withColumn(name, F.explode(members)).drop("_chunk")
