@@ -7,6 +7,7 @@ text. A parcel holds all records that one block has for another, with every colu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from edgeloom.llm.arrays import LOW_BYTES, NUMBER_BYTES, bounds_of, cut_bytes, joined_bytes, run_starts, spread
 
 PARCELS = "block int, topic int, sender int, size int, first_key bigint, key_gaps binary, columns array<binary>"
+MIN_COMPRESSED_RECORDS = 512
 
 
 class Mail(NamedTuple):
@@ -32,16 +34,32 @@ def keepers(keys: np.ndarray, n_blocks: int) -> np.ndarray:
 
 
 def _narrow(column: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Per parcel, the lowest byte of each number, then the next, and so on: high bytes compress well side by side."""
+    """Per parcel, the lowest byte of each number, then the next, and so on: high bytes compress well side by side.
+
+    Spark's usual codec doesn't shorten frequent bytes, so the planes of large parcels are compressed here. A leading
+    byte then gives their number, and is zero otherwise.
+    """
     numbers = np.ascontiguousarray(column).view("<u8")
     width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
     planes = [cut_bytes(numbers.view(np.uint8)[plane::NUMBER_BYTES].copy(), bounds) for plane in range(width)]
-    nothing = cut_bytes(b"", np.zeros_like(bounds))
-    return pc.binary_join_element_wise(nothing, *planes, nothing).cast(pa.binary())
+    if is_large := len(numbers) >= MIN_COMPRESSED_RECORDS * len(bounds):
+        compress = partial(pa.Codec("zstd", 1).compress, asbytes=True)
+        planes = [pa.array(list(map(compress, plane.to_pylist())), pa.large_binary()) for plane in planes]
+    lead = pa.repeat(pa.scalar(bytes([width * is_large]), pa.large_binary()), len(bounds) - 1)
+    return pc.binary_join_element_wise(lead, *planes, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
-def _widen(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+def _plain_planes(packed: pa.ChunkedArray, sizes: np.ndarray) -> pa.Array:
     content, bounds = joined_bytes(packed)
+    lengths = np.frombuffer(content, np.uint8)[bounds[:-1]] * sizes
+    planes = pc.binary_replace_slice(cut_bytes(content, bounds), 0, 1, b"")
+    expand = partial(pa.Codec("zstd").decompress, asbytes=True)
+    expanded = list(map(expand, planes.filter(lengths > 0).to_pylist(), lengths[lengths > 0]))
+    return pc.replace_with_mask(planes, lengths > 0, pa.array(expanded, pa.large_binary())) if expanded else planes
+
+
+def _widen(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    content, bounds = joined_bytes(_plain_planes(packed, sizes))
     widths, numbers = np.diff(bounds) // sizes, np.zeros(sizes.sum(), "<u8")
     if bounds[-1]:
         places, steps = spread(bounds[:-1], sizes), np.repeat(sizes, sizes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -25,7 +27,7 @@ def test_sorting_and_numbering(values):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.tuples(NUMBERS, NUMBERS)), min_size=1))
+@given(st.lists(st.builds(mul, st.lists(st.tuples(NUMBERS, NUMBERS)), st.sampled_from([1, 400])), min_size=1))
 def test_records_arrive_as_they_were_packed(sent):
     tables = []
     for sender, records in enumerate(sent):
