@@ -2,7 +2,8 @@
 
 A document's block follows from its id and text alone. So a block is the same in every pass and on every retry, and
 copies of a text, like the rows of a source, are spread evenly. A block sends each distinct key once, however often
-it holds it, which leaves no hot keys. Spark shuffles the texts once, for all passes of a job.
+it holds it, which leaves no hot keys. Only rows that repeat both id and text always share a block. Spark shuffles the
+texts once, for all passes of a job.
 """
 
 from __future__ import annotations
