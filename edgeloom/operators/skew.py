@@ -86,7 +86,7 @@ class _Sample:
 
 @lru_cache(maxsize=REMEMBERED_SAMPLES)
 def _hot_in(sample: _Sample) -> HotKeys:
-    counts = sample.hashes.select(F.explode("keys").alias("key")).rollup("key").count()
+    counts = sample.hashes.rollup("key").count()
     frequent = counts.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count"))
     hits = dict(frequent.take(2 * sample.partitions * sample.n_keys + 1))
     sampled_rows = hits.pop(None, 0) / sample.n_keys
@@ -104,7 +104,9 @@ def find_hot_keys(df: DataFrame, *keys: Sequence[str]) -> HotKeys:
         return {}
     partitions = shuffle_partitions(spark)
     share = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size) if size else SAMPLE_SHARE_WITHOUT_FILES
-    hashes = df.select(F.array(*[F.xxhash64(*map(named, key)) for key in keys]).alias("keys")).sample(share, seed=0)
+    first, *others = [F.xxhash64(*map(named, key)) for key in keys]
+    drawn = df.select((F.array(first, *others) if others else first).alias("key")).sample(share, seed=0)
+    hashes = drawn.select(F.explode("key").alias("key")) if others else drawn
     return _hot_in(_Sample(hashes, hashes.semanticHash(), len(keys), partitions))
 
 
