@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import re
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from edgeloom.functions.columns import named
+from edgeloom.functions.columns import named, union_all
 from edgeloom.llm.rows import stow, unstow
 from edgeloom.operators.ordering import number_within
+from edgeloom.storage import files
+from edgeloom.storage.publish import Publication, published_entries
 from edgeloom.storage.scratch import frees_scratch
 
 # The multiplier of the paper's 64-bit linear congruential generator.
@@ -16,6 +23,10 @@ MULTIPLIER = 2862933555777941757
 # A key makes about ln(n) jumps. More than this many have a chance below 1e-50, and raise an error.
 MAX_JUMPS = 128
 
+_PUBLICATION = "shards"
+_LAYOUT_FILE = "shards.json"
+_GENERATION = "shards-below-{}.parquet"
+
 
 def _low_half(value: Column) -> Column:
     return value.bitwiseAND(0xFFFFFFFF)
@@ -75,3 +86,61 @@ def rows_to_move(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "
     """
     shards = {"shard": shard_of(named(key), n_shards), "new_shard": shard_of(named(key), new_n_shards)}
     return rows.withColumns(shards).where("shard != new_shard")
+
+
+@dataclass(frozen=True)
+class ShardedTable:
+    """Rows stored in a folder per shard, to which shards can be appended without rewriting the others.
+
+    ``sizes`` are the numbers of shards that the table has had. A row that moved stays in its old files, where the
+    hash of its key tells readers to pass over it. Every row is stored, also if it is repeated or its key is null.
+    """
+
+    spark: SparkSession
+    folder: str
+    key: str
+    sizes: tuple[int, ...]
+    schema: StructType
+
+    @classmethod
+    def write(cls, rows: DataFrame, folder: str, n_shards: int, key: str = "doc_id") -> ShardedTable:
+        """Publish the rows, with their ``shard`` added or replaced, in place of an earlier table."""
+        if key.lower() == "shard":
+            raise ValueError("The column shard is replaced, so it can't be the key")
+        placed = rows.drop("shard").withColumn("shard", shard_of(named(key), n_shards))
+        return cls(rows.sparkSession, str(folder), key, (n_shards,), placed.schema)._published(placed)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ShardedTable:
+        entries = published_entries(spark, str(folder), _PUBLICATION)
+        if _LAYOUT_FILE not in entries:
+            raise FileNotFoundError(f"{folder} holds no sharded table")
+        layout = json.loads(files.read_text(spark, entries[_LAYOUT_FILE]))
+        return cls(spark, str(folder), layout["key"], tuple(layout["sizes"]), StructType.fromJson(layout["schema"]))
+
+    def rows(self) -> DataFrame:
+        """Every row once, with its present ``shard``. A filter on that column reads only the files of its shards."""
+        entries, reader = published_entries(self.spark, self.folder, _PUBLICATION), self.spark.read.schema(self.schema)
+        *older, newest = (reader.parquet(entries[_GENERATION.format(size)]) for size in self.sizes)
+        has_stayed = F.col("shard") == shard_of(named(self.key), self.sizes[-1])
+        return union_all([*[generation.where(has_stayed) for generation in older], newest])
+
+    def grow(self, n_shards: int) -> ShardedTable:
+        """Append shards until there are ``n_shards``, writing only the rows that move to them."""
+        current = self.open(self.spark, self.folder)
+        if n_shards < current.sizes[-1]:
+            raise ValueError(f"The table already has {current.sizes[-1]} shards")
+        if n_shards == current.sizes[-1]:
+            return current
+        placed = current.rows().withColumn("shard", shard_of(named(current.key), n_shards))
+        grown = replace(current, sizes=(*current.sizes, n_shards))
+        return grown._published(placed.where(F.col("shard") >= current.sizes[-1]))
+
+    def _published(self, newest: DataFrame) -> ShardedTable:
+        """Commit the newest shards and the layout as one unit. Rebalancing lets many tasks write a large shard."""
+        publication, names = Publication(self.spark, self.folder, _PUBLICATION), [*map(_GENERATION.format, self.sizes)]
+        publication.stage(names[-1], newest.hint("rebalance", "shard").write.partitionBy("shard").parquet)
+        layout = {"key": self.key, "sizes": self.sizes, "schema": self.schema.jsonValue()}
+        publication.stage_text(_LAYOUT_FILE, json.dumps(layout))
+        publication.commit(lambda entry: entry not in names and re.fullmatch(_GENERATION.format("[0-9]+"), entry))
+        return self

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm import jobs
 from edgeloom.llm.__main__ import main
-from edgeloom.llm.sharding import assign_shards, jump_hash, rows_to_move
+from edgeloom.llm.sharding import ShardedTable, assign_shards, jump_hash, rows_to_move, shard_of
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, with_clashing_columns
-from tests.support import assert_same_rows, dataset, table
+from tests.support import assert_same_rows, dataset, table, visible
 
 
 def published_jump_hash(key: int, n_shards: int) -> int:
@@ -56,8 +56,29 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark, strained):
     assert one.select("doc_id", "shard").distinct().count() == len(ODD_TEXTS) + 1
 
 
-def test_an_empty_table(spark):
+def test_a_stored_table_grows_by_writing_only_the_rows_that_move(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), *[(doc_id, "a") for doc_id in range(300)], *[(None, "b")] * 2]
+    docs = with_clashing_columns(documents(spark, rows), "shard", "new_shard")
+    stored = ShardedTable.write(docs, tmp_path, 3)
+    first_files = {path: path.read_bytes() for path in tmp_path.glob("shards-below-3.parquet/*/part-*")}
+    assert stored.grow(4).sizes == (3, 4) and stored.grow(6).sizes == stored.grow(6).sizes == (3, 4, 6)
+
+    expected = docs.drop("shard").withColumn("shard", shard_of("doc_id", 6)).collect()
+    assert_same_rows(ShardedTable.open(spark, tmp_path).rows(), expected)
+    appended = spark.read.parquet(str(tmp_path / "shards-below-6.parquet"))
+    assert_same_rows(appended, [row for row in expected if row.shard >= 4])
+    assert first_files and all(path.read_bytes() == content for path, content in first_files.items())
+    with pytest.raises(ValueError, match="already has 6"):
+        stored.grow(5)
+
+    compacted = ShardedTable.write(ShardedTable.open(spark, tmp_path).rows(), tmp_path, 6)
+    assert_same_rows(compacted.rows(), expected)
+    assert visible(tmp_path) == ["shards-below-6.parquet", "shards.json"]
+
+
+def test_an_empty_table(spark, tmp_path):
     assert assign_shards(documents(spark, []), 4).collect() == []
+    assert ShardedTable.write(documents(spark, []), tmp_path, 4).grow(5).rows().collect() == []
 
 
 def test_the_job_on_the_sample(spark):
