@@ -9,7 +9,7 @@ from itertools import batched, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.paths import shortest_distances
+from edgeloom.algorithms.paths import hop_levels, per_root
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
@@ -59,39 +59,48 @@ def _substitute(constants: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _sweep(constants: DataFrame, terms: DataFrame, bands: list[range]) -> DataFrame:
     """Solve such a system band by band, where each term's ``other`` is at the level before its node's ``distance``."""
-    solved = []
+    solved, placed = [], [*_KEY, "distance"]
     for band in bands:
-        own = terms.where(F.col("distance").between(band[0], band[-1]))
-        values = constants.where(F.col("distance").between(band[0], band[-1])).select(*_KEY, "value")
+        in_band = F.col("distance").between(band[0], band[-1])
+        own, values = terms.where(in_band), constants.where(in_band).select(*placed, "value")
         if solved:
-            inherited = own.join(solved[-1].df.withColumnRenamed("id", "other"), ["root", "other"])
-            values = values.union(inherited.select(*values.columns)).groupBy(*_KEY).agg(F.sum("value").alias("value"))
-        inside = own.where(F.col("other_distance").between(band[0], band[-1])).select(*_KEY, "other")
-        solved.append(snapshot(values if len(band) == 1 else _substitute(values, inside)))
+            inherited = own.join(solved[-1].df.selectExpr("root", "id AS other", "value"), ["root", "other"])
+            values = values.union(inherited.select(*values.columns)).groupBy(*placed).agg(F.sum("value").alias("value"))
+        if len(band) > 1:
+            inside = own.where(F.col("other_distance").between(band[0], band[-1]))
+            members = inside.select(*placed).union(values.select(*placed)).distinct()
+            values = members.join(_substitute(values.drop("distance"), inside.select(*_KEY, "other")), _KEY)
+        solved.append(snapshot(values))
     return read_together(solved)
 
 
+def _arcs_on_shortest_paths(graph: Topology, levels: DataFrame) -> DataFrame:
+    """Each arc from ``source`` to ``id``, with the roots for which it leads from one level to that of ``distance``."""
+    offers = graph.send(levels.withColumn("distance", F.col("distance") + 1))
+    arrivals = levels.selectExpr("id", "word AS own_word", "distance AS own_distance", "roots AS own_roots")
+    taken = graph.attach(offers, arrivals).where("word = own_word AND distance = own_distance")
+    return taken.selectExpr("word", "id", "source", "distance", "roots & own_roots AS roots").where("roots != 0")
+
+
 @frees_scratch
 def _dependencies(graph: Topology, roots: DataFrame) -> DataFrame:
     """How much of the roots' shortest paths each node carries, weighted by how far along them it lies.
 
     A level that holds many nodes is a band of its own, and takes one step. The thin levels between share one.
     """
-    unit = graph.over(graph.arcs.withColumn("length", F.lit(1.0)))
     quantiles = F.percentile_approx("distance", [(part + 0.5) / QUANTILES for part in range(QUANTILES)], 1000)
-    distances = shortest_distances(unit, roots, STEPS_BEFORE_SHORTCUTS)
-    hops = snapshot(distances, quantiles=quantiles, depth=F.max("distance"))
+    hops = snapshot(hop_levels(graph, roots, STEPS_BEFORE_SHORTCUTS), quantiles=quantiles, depth=F.max("distance"))
     wide = [level for level, following in pairwise(hops.stats["quantiles"]) if level == following]
     cuts = {0, hops.stats["depth"] + 1, *wide, *[level + 1 for level in wide]}
-    bands = [range(*bounds) for bounds in pairwise(sorted(map(int, cuts)))]
-    offers = graph.send(hops.df.withColumn("distance", F.col("distance") + 1))
-    steps = snapshot(offers.join(hops.df, [*_KEY, "distance"], "semi").select(*_KEY, "source", "distance")).df
+    bands = [range(*bounds) for bounds in pairwise(sorted(cuts))]
+    # Stored per root, since the planner would take the size of the bitsets for that of their members.
+    steps = snapshot(per_root(_arcs_on_shortest_paths(graph, hops.df).sortWithinPartitions("distance"))).df
 
     inward = steps.selectExpr(*_KEY, "distance", "source AS other", "distance - 1 AS other_distance")
-    n_paths = _sweep(roots.selectExpr(*_KEY, "0 AS distance", "1D AS value"), inward, bands).join(hops.df, _KEY)
+    n_paths = _sweep(roots.selectExpr(*_KEY, "0L AS distance", "1D AS value"), inward, bands)
     own = snapshot(n_paths.where("distance > 0").selectExpr(*_KEY, "distance", "1 / (value * distance) AS value")).df
-    outward = inward.where("other != root").toDF("root", "other", "other_distance", "id", "distance")
-    credited = _sweep(own, outward, bands[::-1]).withColumnRenamed("value", "credit").join(own, _KEY)
+    outward = inward.where("other_distance > 0").toDF("root", "other", "other_distance", "id", "distance")
+    credited = _sweep(own, outward, bands[::-1]).selectExpr(*_KEY, "value AS credit").join(own, _KEY)
     return snapshot(credited.groupBy("id").agg(F.expr("sum(credit / value - 1) AS dependency"))).df
 
 
@@ -114,7 +123,7 @@ def estimate_betweenness(graph: Topology, error: float = 0.05, seed: int = 42) -
     roots = [root for (root,) in graph.nodes.orderBy(random.shuffled("id", seed)).take(roots_for(error))]
     rows = [graph.nodes.withColumn("dependency", F.lit(0.0))]
     for some in batched(roots, ROOTS_PER_SWEEP):
-        starts = literal_table(spark, zip(some, some), "root bigint, id bigint")
+        starts = literal_table(spark, enumerate(some), "root int, id bigint")
         rows += run_together(spark, [partial(_dependencies, way, starts) for way in (graph, graph.reversed())])
     scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
     return union_all(rows).groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))

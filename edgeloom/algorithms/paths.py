@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.chains import shortcuts_by_step
@@ -16,35 +18,40 @@ from edgeloom.storage.scratch import Snapshot, snapshot
 # Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
 FLOAT_NOISE = 1e-13
 
+ROOTS_PER_WORD = 64
+
 
 def most_followed(graph: Topology) -> DataFrame:
     """The ``id`` with the most incoming arcs, the smallest on a tie; no row for an empty graph."""
     return graph.directed_degrees().orderBy(F.desc("in_degree"), "id").limit(1).select("id")
 
 
-def shortest_distances(graph: Topology, roots: DataFrame, patience: int | None = None) -> DataFrame:
-    """``id`` and ``distance`` of every node that a root reaches. Arcs have a positive ``length`` or are closed.
+def _search(
+    graph: Topology,
+    start: DataFrame,
+    key: list[str],
+    merge: Callable[[DataFrame], DataFrame],
+    unbeaten: Callable[[DataFrame, DataFrame], DataFrame],
+    patience: int | None = None,
+) -> DataFrame:
+    """Pass rows along the arcs, adding each ``length`` to their ``distance``, until no offer improves on another.
 
-    Roots that differ in any column other than ``id`` start separate searches, whose rows carry those columns.
+    ``merge`` reduces the offers of each ``key``, and ``unbeaten`` keeps what is better than earlier offers.
 
     Each step relaxes the arcs of the nodes that just improved, and writes only the offers that this makes. A search
     that drags on is probably walking a chain, so it gains ever longer shortcuts and ends after logarithmically many
     further steps.
     """
-    key, open_arcs = roots.columns, graph.over(graph.arcs.select(*ENDS, "length").dropna())
-    further = (F.col("distance") + F.col("length")).alias("distance")
-
-    def least(offers: DataFrame) -> DataFrame:
-        return offers.groupBy(*key).agg(F.min("distance").alias("distance"))
+    open_arcs = graph.over(graph.arcs.select(*ENDS, "length").dropna())
+    further = [F.expr("distance + length AS distance") if name == "distance" else name for name in start.columns]
 
     def improvements(offers: Snapshot) -> DataFrame:
         if not earlier:
             return offers.df
-        rivals = earlier.rows().withColumnRenamed("distance", "known")
+        rivals = earlier.rows()
         if fits_broadcast(offers.df, offers.rows):
             rivals = rivals.join(F.broadcast(offers.df.select(*key)), key, "semi")
-        compared = union_all([offers.df, rivals]).groupBy(*key).min("distance", "known").toDF(*key, "distance", "known")
-        return compared.where(f"known IS NULL OR distance < known * (1 - {FLOAT_NOISE})").drop("known")
+        return unbeaten(offers.df, rivals)
 
     def unexplored() -> Topology:
         if len(key) > 1:
@@ -52,18 +59,67 @@ def shortest_distances(graph: Topology, roots: DataFrame, patience: int | None =
         reached = earlier.rows().select(F.col("id").alias("target"))
         return graph.over(snapshot(lookup(open_arcs.arcs, reached, ["target"], "anti", graph.hubs)).df)
 
-    earlier, latest = Ledger(least), snapshot(roots.distinct().withColumn("distance", F.lit(0.0)))
+    earlier, latest = Ledger(merge), snapshot(start)
     with open_arcs.pinned() as pinned:
         for shortcuts in shortcuts_by_step(unexplored, patience):
             frontier = broadcast_if_small(improvements(latest), latest.rows)
-            offers = union_all(route.send(frontier).select(*key, further) for route in (pinned, *shortcuts))
-            following = snapshot(least(offers))
+            offers = union_all(route.send(frontier).select(*further) for route in (pinned, *shortcuts))
+            following = snapshot(merge(offers))
             earlier.append(latest)
             if not following.rows:
                 return earlier.current()
             latest = following
 
 
+def _least(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("id").agg(F.min("distance").alias("distance"))
+
+
+def _shorter(offers: DataFrame, rivals: DataFrame) -> DataFrame:
+    both = union_all([offers, rivals.withColumnRenamed("distance", "known")])
+    compared = both.groupBy("id").min("distance", "known").toDF("id", "distance", "known")
+    return compared.where(f"known IS NULL OR distance < known * (1 - {FLOAT_NOISE})").drop("known")
+
+
+def shortest_distances(graph: Topology, roots: DataFrame) -> DataFrame:
+    """``id`` and ``distance`` of every node that a root reaches. Arcs have a positive ``length`` or are closed."""
+    start = roots.select("id").distinct().withColumn("distance", F.lit(0.0))
+    return _search(graph, start, ["id"], _least, _shorter)
+
+
+def _united(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("word", "id", "distance").agg(F.bit_or("roots").alias("roots"))
+
+
+def _first_arrivals(offers: DataFrame, *rivals: DataFrame) -> DataFrame:
+    """The offers without the roots that a nearer offer has, or a rival that is no further."""
+    rows = union_all([offers.withColumn("is_offer", F.lit(True)), *rivals])
+    by_distance = Window.partitionBy("word", "id").orderBy("distance", F.asc_nulls_first("is_offer"))
+    arrived = F.coalesce(F.bit_or("roots").over(by_distance.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    fresh = rows.withColumn("roots", F.col("roots").bitwiseAND(F.bitwise_not(arrived)))
+    return fresh.where("is_offer AND roots != 0").drop("is_offer")
+
+
+def hop_levels(graph: Topology, roots: DataFrame, patience: int | None = None) -> DataFrame:
+    """Search breadth first from each ``id`` separately, with one bit for its ``root`` number.
+
+    A row has, in the bitset ``roots``, those roots of one ``word`` that are exactly ``distance`` hops before ``id``.
+    In a small world most roots reach a node at the same few distances, so they share the rows and the work (Then et
+    al., "The More the Merrier", 2014).
+    """
+    bit = f"shiftleft(1L, root % {ROOTS_PER_WORD}) AS roots"
+    start = roots.selectExpr(f"int(root div {ROOTS_PER_WORD}) AS word", "id", "0L AS distance", bit)
+    unit = graph.over(graph.arcs.withColumn("length", F.lit(1).cast("long")))
+    return _first_arrivals(_search(unit, start, ["word", "id"], _united, _first_arrivals, patience))
+
+
+def per_root(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``root`` in its ``word`` and ``roots``."""
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(ROOTS_PER_WORD - 1))))
+    members = bits.where("getbit(roots, bit) = 1").withColumn("root", F.col("word") * ROOTS_PER_WORD + F.col("bit"))
+    return members.drop("word", "roots", "bit")
+
+
 def breadth_first_tree(graph: Topology, roots: DataFrame) -> DataFrame:
     """``id``, ``hops`` from the nearest root, and ``parent``, its smallest predecessor one hop nearer."""
     distances = shortest_distances(graph.over(graph.arcs.withColumn("length", F.lit(1.0))), roots)

@@ -108,6 +108,20 @@ def test_late_steps_write_only_what_they_change(session, writes):
     assert max(writes[-6:]) < 10
 
 
+def test_searches_from_many_roots_share_their_rows(session):
+    graph, plain = topology(session, random_pairs(70, 700), directed=True)
+    expected = []
+    for number, root in enumerate(plain):
+        level, seen, distance = {root}, {root}, 0
+        while level:
+            expected += [(number, node, distance) for node in level]
+            level = {target for node in level for target in plain[node]} - seen
+            seen, distance = seen | level, distance + 1
+    levels = scratch.snapshot(paths.hop_levels(graph, table(session, enumerate(plain), "root int, id bigint")))
+    assert_same_rows(paths.per_root(levels.df).select("root", "id", "distance"), expected)
+    assert levels.rows < len(expected) / 8
+
+
 def test_betweenness_from_every_node_is_exact(session, monkeypatch):
     monkeypatch.setattr(betweenness, "ROOTS_PER_SWEEP", 16)
     graph, plain = topology(session, random_pairs(25, 70), directed=True)
