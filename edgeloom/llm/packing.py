@@ -11,20 +11,23 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.llm.arrays import run_starts
+from edgeloom.llm.blocks import Layout
 from edgeloom.llm.rows import schema_with, stow, unstow
+from edgeloom.session import shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 
-# Only a lane's last bins stay partly empty, so a lane this long wastes next to nothing, and its ids sort in memory.
+# Only a lane's last bins stay partly empty, so a lane this long wastes next to nothing.
 LANE_PIECES = 1 << 14
 
 
@@ -73,12 +76,29 @@ def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     yield from filter(len, rest)
 
 
+def _by_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch["lane"].to_numpy()), len(batch)])
+    )
+    return groupby(runs, lambda run: run["lane"][0].as_py())
+
+
 def _pack(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int, n_lanes: int) -> Iterator[pa.RecordBatch]:
-    bins, lane = OpenBins(capacity, open_bins), TaskContext.get().partitionId()
-    for batch in _regrouped(batches, open_bins):
-        pieces = batch.sort_by([("length", "descending")])
-        numbers, offsets = np.array([bins.place(length) for length in pieces["length"].to_pylist()]).T
-        yield pieces.append_column("sequence_id", numbers * n_lanes + lane).append_column("offset", offsets)
+    for lane, stream in _by_lane(batches):
+        bins = OpenBins(capacity, open_bins)
+        for batch in _regrouped(stream, open_bins):
+            pieces = batch.sort_by([("length", "descending")])
+            numbers, offsets = np.array([bins.place(length) for length in pieces["length"].to_pylist()]).T
+            yield pieces.append_column("sequence_id", numbers * n_lanes + lane).append_column("offset", offsets)
+
+
+def _in_lanes(pieces: DataFrame, n_lanes: int) -> DataFrame:
+    """Add each piece's ``lane``, a range of a fixed shuffled order. A task gets whole lanes, one after the other."""
+    draw, n_tasks = F.xxhash64("doc_id", "piece", "length"), min(n_lanes, shuffle_partitions(pieces.sparkSession))
+    dealt = pieces.withColumn("lane", Layout(n_lanes, n_tasks).keeper(draw))
+    return dealt.repartitionById(n_tasks, "lane").sortWithinPartitions(F.shiftrightunsigned(draw, 1))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
@@ -92,10 +112,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     stored = snapshot(stow(pieces, "doc_id", "piece", "length"), unfit=F.count_if(unfit))
     if stored.stats["unfit"]:
         raise ValueError(f"{stored.stats['unfit']} pieces have no length from 1 to {capacity}")
-    n_lanes, draw = max(1, math.ceil(stored.rows / LANE_PIECES)), F.xxhash64("doc_id", "piece", "length")
-    lanes = stored.df.repartitionById(n_lanes, F.pmod(draw, F.lit(n_lanes)).cast("int")).sortWithinPartitions(draw)
+    n_lanes = max(1, math.ceil(stored.rows / LANE_PIECES))
+    lanes = _in_lanes(stored.df, n_lanes)
     pack = partial(_pack, capacity=capacity, open_bins=open_bins, n_lanes=n_lanes)
-    packed = lanes.mapInArrow(pack, schema_with(stored.df, "sequence_id bigint, offset bigint"))
+    packed = lanes.mapInArrow(pack, schema_with(lanes, "sequence_id bigint, offset bigint"))
     return unstow(packed, pieces.columns, ["sequence_id", "offset"])
 
 

@@ -118,3 +118,19 @@ def test_the_job_on_the_sample_comes_near_the_lower_bound(spark):
     assert_same_rows([row[:5] for row in placed], [(*piece[:4], crc32(piece[4])) for piece in pieces])
     lengths = sequence_lengths(placed, 2048)
     assert len(lengths) <= 1.005 * math.ceil(sum(lengths) / 2048)
+
+
+def test_lanes_share_the_tasks_of_a_session_without_changing_the_packing(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_PIECES", 40)
+    rows, results = [(doc_id, 0, 1 + doc_id * 7 % 30, "lane") for doc_id in range(500)], []
+    for n_tasks in (1, 5):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17 * n_tasks)
+        pieces = table(session, rows, "doc_id bigint, piece int, length bigint, lane string")
+        packed = packing.pack_pieces(pieces, capacity=32, open_bins=8)
+        assert packed.rdd.getNumPartitions() == n_tasks
+        results.append(packed.collect())
+    assert_same_rows(*results)
+    assert_same_rows([row[:4] for row in results[0]], rows)
+    assert sum(sequence_lengths(results[0], 32)) == sum(length for _, _, length, _ in rows)
