@@ -23,6 +23,9 @@ SLICE_BYTES = 4 << 20
 # A worker forgets the words it has encoded once their ids number more than this.
 MAX_REMEMBERED_IDS = 12 << 20
 
+# A word that texts hardly ever hold, whose id shows where each word before it ends.
+_MARK = b" \x01 "
+
 _ENCODED_AT_ONCE = 256
 _PROBE = "It's  a probe,\n\t12 Words. "
 _RESULTS = "piece int, start bigint, length bigint, ids binary"
@@ -41,6 +44,7 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._call(as_bytes(pa.array(texts)))[0] for texts in ([_PROBE], _PROBE.split()))
         self._works_by_word = np.array_equal(whole, by_word)
+        self._mark_ids = self._call(pa.array([_MARK]))[0]
         self._forget()
 
     def _forget(self) -> None:
@@ -53,8 +57,19 @@ class Encoder:
             ids += [encoded.ids for encoded in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
+    def _call_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with marks, which takes half the time, unless the marks don't tell them apart."""
+        if len(self._mark_ids) == 1:
+            ids, _ = self._call(pa.array([_MARK.join([*words.to_pylist(), b""])], pa.large_binary()))
+            ends = np.flatnonzero(ids == self._mark_ids)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._call(words)
+
     def _remember(self, hashes: np.ndarray, spellings: pa.Array) -> None:
-        ids, lengths = self._call(spellings)
+        starts = range(0, max(1, len(spellings)), _ENCODED_AT_ONCE)
+        groups = [self._call_joined(spellings.slice(start, _ENCODED_AT_ONCE)) for start in starts]
+        ids, lengths = map(np.concatenate, zip(*groups))
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._starts = np.insert(self._starts, places, len(self._ids) + bounds_of(lengths)[:-1])

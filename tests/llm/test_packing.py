@@ -134,3 +134,12 @@ def test_lanes_share_the_tasks_of_a_session_without_changing_the_packing(spark,
     assert_same_rows(*results)
     assert_same_rows([row[:4] for row in results[0]], rows)
     assert sum(sequence_lengths(results[0], 32)) == sum(length for _, _, length, _ in rows)
+
+
+@pytest.mark.parametrize("words", [["\x01", "a\x01", "\x01\x01b"], ["\u0301e", "İ", "\xa0", "<|endoftext|>", "'s"]])
+def test_words_keep_their_ids_when_they_are_encoded_together(words):
+    texts = [*words, *[f"word{number}" for number in range(600)]]
+    ids, counts = tokens.Encoder(tokenizer_file().read_text()).encode(pa.array(texts))
+    expected = Tokenizer.from_file(str(tokenizer_file())).encode_batch(texts, add_special_tokens=False)
+    assert list(counts) == [len(encoded.ids) for encoded in expected]
+    assert list(ids) == [token for encoded in expected for token in encoded.ids]
