@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import partial
 from itertools import batched, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms import bitsets
+from edgeloom.algorithms.blocks import Arrays, Blocks, figure, in_blocks
 from edgeloom.algorithms.paths import hop_levels, per_root
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
-from edgeloom.session import literal_table, run_together
-from edgeloom.storage.scratch import advance, frees_scratch, read_together, snapshot
+from edgeloom.operators.skew import lookup
+from edgeloom.session import literal_table, releasing_shuffles, run_together
+from edgeloom.storage.scratch import Snapshot, advance, frees_scratch, read_together, snapshot
 
 ROOTS_PER_SWEEP = 128
 STEPS_BEFORE_SHORTCUTS = 10
 
+# An arc carries the path counts of many roots, so it takes about this many times the memory of a plain one.
+ARC_COST = 16
+
+# The search goes on in blocks while a level holds more pairs of root and node than both of these.
+THIN_LEVEL_PAIRS = 1024
+THIN_LEVEL_SHARE = 1 / 64
+
 # A level counts as wide if two of this many quantiles of the distances fall on it.
 QUANTILES = 32
 
@@ -82,14 +94,15 @@ def _arcs_on_shortest_paths(graph: Topology, levels: DataFrame) -> DataFrame:
     return taken.selectExpr("word", "id", "source", "distance", "roots & own_roots AS roots").where("roots != 0")
 
 
-@frees_scratch
-def _dependencies(graph: Topology, roots: DataFrame) -> DataFrame:
-    """How much of the roots' shortest paths each node carries, weighted by how far along them it lies.
+def _thin_levels(graph: Topology, frontier: DataFrame, visited: Snapshot, depth: int) -> DataFrame:
+    """Per ``root`` and ``id``, the ``credit`` and ``dependency`` at each ``distance`` beyond a level.
 
-    A level that holds many nodes is a band of its own, and takes one step. The thin levels between share one.
+    ``frontier`` has the path counts of that level, which is ``depth`` hops from the roots. A further level that holds
+    many nodes is a band of its own, and takes one step. The thin levels between share one.
     """
     quantiles = F.percentile_approx("distance", [(part + 0.5) / QUANTILES for part in range(QUANTILES)], 1000)
-    hops = snapshot(hop_levels(graph, roots, STEPS_BEFORE_SHORTCUTS), quantiles=quantiles, depth=F.max("distance"))
+    onward = hop_levels(graph, frontier, 1, visited).where("distance >= 0")
+    hops = snapshot(onward, quantiles=quantiles, depth=F.max("distance"))
     wide = [level for level, following in pairwise(hops.stats["quantiles"]) if level == following]
     cuts = {0, hops.stats["depth"] + 1, *wide, *[level + 1 for level in wide]}
     bands = [range(*bounds) for bounds in pairwise(sorted(cuts))]
@@ -97,11 +110,120 @@ def _dependencies(graph: Topology, roots: DataFrame) -> DataFrame:
     steps = snapshot(per_root(_arcs_on_shortest_paths(graph, hops.df).sortWithinPartitions("distance"))).df
 
     inward = steps.selectExpr(*_KEY, "distance", "source AS other", "distance - 1 AS other_distance")
-    n_paths = _sweep(roots.selectExpr(*_KEY, "0L AS distance", "1D AS value"), inward, bands)
-    own = snapshot(n_paths.where("distance > 0").selectExpr(*_KEY, "distance", "1 / (value * distance) AS value")).df
-    outward = inward.where("other_distance > 0").toDF("root", "other", "other_distance", "id", "distance")
+    n_paths = _sweep(frontier.selectExpr(*_KEY, "0L AS distance", "value"), inward, bands)
+    own = snapshot(n_paths.selectExpr(*_KEY, "distance", f"1 / (value * (distance + {depth})) AS value")).df
+    outward = inward.toDF("root", "other", "other_distance", "id", "distance")
     credited = _sweep(own, outward, bands[::-1]).selectExpr(*_KEY, "value AS credit").join(own, _KEY)
-    return snapshot(credited.groupBy("id").agg(F.expr("sum(credit / value - 1) AS dependency"))).df
+    return credited.selectExpr(*_KEY, "distance", "credit", "credit / value - 1 AS dependency")
+
+
+def _as_level(blocks: Blocks, rows: DataFrame, words: int) -> DataFrame:
+    """The state in which each node has a row of bits and values: its ``value`` for each ``root``."""
+
+    def prepare(found: Arrays) -> Arrays:
+        given = found["root"] >= 0
+        entries = [found[name][given] for name in ("place", "root", "value")]
+        return bitsets.from_entries(*entries, (found["place"][-1] + 1, words))
+
+    everyone = blocks.nodes.selectExpr("index", "-1 AS root", "0D AS value")
+    return blocks.pack(everyone.unionByName(blocks.indexed(rows.select(*_KEY, "value"))), prepare)
+
+
+def _seen(level: Arrays) -> np.ndarray:
+    return level.get("seen", level["bits"])
+
+
+def _next_level(blocks: Blocks, level: DataFrame) -> DataFrame:
+    """Add the path counts of a level along the arcs, for the roots that haven't ``seen`` the target."""
+
+    def unseen(own: Arrays, places: np.ndarray) -> Arrays:
+        return {"bits": ~_seen(own)[places]}
+
+    def combine(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        return _addressed(bitsets.add_up(sources, arcs["column"], arcs["row"], targets["bits"]), arcs["targets"])
+
+    def change(own: Arrays, found: Arrays) -> Arrays:
+        following = _received(found, ~_seen(own), fill=False)
+        return following | {"seen": _seen(own) | following["bits"], "figures": np.array([len(following["values"])])}
+
+    return blocks.update(level, blocks.gather(level, bitsets.take, combine, (level, unseen), bitsets.take), change)
+
+
+def _addressed(sums: Arrays, indices: np.ndarray) -> Arrays:
+    reached = sums["bits"].any(axis=1)
+    return {"index": indices[reached], "bits": sums["bits"][reached], "values": sums["values"]}
+
+
+def _received(found: Arrays, allowed: np.ndarray, fill: bool) -> Arrays:
+    found = found or {"place": np.zeros(0, np.int64), "bits": allowed[:0], "values": np.zeros(0)}
+    return bitsets.add_up(found, np.arange(len(found["place"])), found["place"], allowed, fill)
+
+
+def _credit_level(blocks: Blocks, level: DataFrame, following: DataFrame, distance: int) -> DataFrame:
+    """The credits of a level, from its path counts and the ``following`` credits, and each node's ``dependency``."""
+
+    def members(own: Arrays, places: np.ndarray) -> Arrays:
+        return {"bits": own["bits"][places]}
+
+    def combine(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        return _addressed(bitsets.add_up(targets, arcs["row"], arcs["column"], sources["bits"]), arcs["sources"])
+
+    def change(own: Arrays, found: Arrays) -> Arrays:
+        inherited, weights = _received(found, own["bits"], fill=True)["values"], own["values"] * distance
+        dependency = np.bincount(bitsets.entries(own)[0], inherited * weights, len(own["bits"]))
+        return {"bits": own["bits"], "values": inherited + 1 / weights, "dependency": dependency.astype(np.float64)}
+
+    gathered = blocks.gather(level, members, combine, (following, bitsets.take), bitsets.take)
+    return blocks.update(level, gathered, change)
+
+
+def _beyond(graph: Topology, blocks: Blocks, level: DataFrame, depth: int, words: int) -> DataFrame:
+    """Finish a search that has thinned out row by row, on the arcs to the nodes that it may still reach."""
+
+    def counts(own: Arrays) -> Arrays:
+        return dict(zip(("place", "root", "value"), (*bitsets.entries(own), own["values"])))
+
+    rows = blocks.named(blocks.unpack(level, "root int, value double", counts))
+    frontier = snapshot(rows, roots=F.collect_set("root"))
+    roots = np.array(frontier.stats["roots"])
+    searching = bitsets.from_entries(np.zeros_like(roots), roots, roots, (1, words))["bits"]
+
+    def unfinished(own: Arrays) -> Arrays:
+        places = np.flatnonzero((searching & ~own["seen"]).any(axis=1))
+        seen = (own["seen"] & ~own["bits"])[places].ravel().view(np.int64)
+        return {"place": np.repeat(places, words), "word": np.tile(np.arange(words), len(places)), "roots": seen}
+
+    rows = blocks.named(blocks.unpack(level, "word int, roots bigint", unfinished))
+    visited = snapshot(rows.selectExpr("word", "id", "-1L AS distance", "roots"))
+    arcs = snapshot(lookup(graph.arcs, visited.df.selectExpr("id AS target"), ["target"], "semi", graph.hubs))
+    return _thin_levels(replace(graph.over(arcs.df), n_arcs=arcs.rows), frontier.df, visited, depth)
+
+
+@frees_scratch
+def _dependencies(graph: Topology, roots: DataFrame, n_roots: int) -> DataFrame:
+    """How much of the roots' shortest paths each node carries, weighted by how far along them it lies.
+
+    Nearly all paths end within a few levels. These are crossed in blocks, where the roots share one row per node.
+    """
+    words, thin = math.ceil(n_roots / bitsets.WORD_BITS), max(THIN_LEVEL_PAIRS, THIN_LEVEL_SHARE * graph.n_nodes)
+    with in_blocks(graph, directed=True, cost=ARC_COST) as blocks:
+        levels, pairs = [snapshot(_as_level(blocks, roots.withColumn("value", F.lit(1.0)), words))], n_roots
+        while pairs > (thin if len(levels) > STEPS_BEFORE_SHORTCUTS else 0):
+            levels.append(snapshot(_next_level(blocks, levels[-1].df), pairs=F.sum(figure())))
+            pairs = levels[-1].stats["pairs"]
+        found, credits, following = [roots.selectExpr("id", "0D AS dependency")], [], levels.pop().df
+        if pairs:
+            far = _beyond(graph, blocks, following, len(levels), words)
+            found.append(far.select("id", "dependency"))
+            following = _as_level(blocks, far.where("distance = 0").withColumnRenamed("credit", "value"), words)
+        while len(levels) > 1:
+            level = levels.pop()
+            credits.append(advance(level, _credit_level(blocks, level.df, following, len(levels))))
+            following = credits[-1].df
+    if credits:
+        near = blocks.unpack(read_together(credits), "dependency double").where("dependency != 0")
+        found.append(blocks.named(near.groupBy("index").agg(F.sum("dependency").alias("dependency"))))
+    return snapshot(union_all(found).groupBy("id").agg(F.sum("dependency").alias("dependency"))).df
 
 
 def roots_for(error: float) -> int:
@@ -124,6 +246,8 @@ def estimate_betweenness(graph: Topology, error: float = 0.05, seed: int = 42) -
     rows = [graph.nodes.withColumn("dependency", F.lit(0.0))]
     for some in batched(roots, ROOTS_PER_SWEEP):
         starts = literal_table(spark, enumerate(some), "root int, id bigint")
-        rows += run_together(spark, [partial(_dependencies, way, starts) for way in (graph, graph.reversed())])
+        sweeps = [partial(_dependencies, way, starts, len(some)) for way in (graph, graph.reversed())]
+        with releasing_shuffles(spark):
+            rows += run_together(spark, sweeps)
     scale = n / (len(roots) * (n - 1) * (n - 2)) if n > 2 else 0.0
     return union_all(rows).groupBy("id").agg(F.least(F.sum("dependency") * scale, F.lit(1.0)).alias("betweenness"))

@@ -33,10 +33,12 @@ def _search(
     merge: Callable[[DataFrame], DataFrame],
     unbeaten: Callable[[DataFrame, DataFrame], DataFrame],
     patience: int | None = None,
+    known: Snapshot | None = None,
 ) -> DataFrame:
     """Pass rows along the arcs, adding each ``length`` to their ``distance``, until no offer improves on another.
 
-    ``merge`` reduces the offers of each ``key``, and ``unbeaten`` keeps what is better than earlier offers.
+    ``merge`` reduces the offers of each ``key``, and ``unbeaten`` keeps what is better than earlier offers. Rows that
+    are ``known`` count as earlier offers, and aren't passed on.
 
     Each step relaxes the arcs of the nodes that just improved, and writes only the offers that this makes. A search
     that drags on is probably walking a chain, so it gains ever longer shortcuts and ends after logarithmically many
@@ -60,6 +62,8 @@ def _search(
         return graph.over(snapshot(lookup(open_arcs.arcs, reached, ["target"], "anti", graph.hubs)).df)
 
     earlier, latest = Ledger(merge), snapshot(start)
+    if known:
+        earlier.append(known)
     with open_arcs.pinned() as pinned:
         for shortcuts in shortcuts_by_step(unexplored, patience):
             frontier = broadcast_if_small(improvements(latest), latest.rows)
@@ -100,17 +104,20 @@ def _first_arrivals(offers: DataFrame, *rivals: DataFrame) -> DataFrame:
     return fresh.where("is_offer AND roots != 0").drop("is_offer")
 
 
-def hop_levels(graph: Topology, roots: DataFrame, patience: int | None = None) -> DataFrame:
+def hop_levels(
+    graph: Topology, roots: DataFrame, patience: int | None = None, known: Snapshot | None = None
+) -> DataFrame:
     """Search breadth first from each ``id`` separately, with one bit for its ``root`` number.
 
     A row has, in the bitset ``roots``, those roots of one ``word`` that are exactly ``distance`` hops before ``id``.
     In a small world most roots reach a node at the same few distances, so they share the rows and the work (Then et
-    al., "The More the Merrier", 2014).
+    al., "The More the Merrier", 2014). A search that is resumed gets what it had visited as ``known`` rows, at a
+    negative distance.
     """
     bit = f"shiftleft(1L, root % {ROOTS_PER_WORD}) AS roots"
     start = roots.selectExpr(f"int(root div {ROOTS_PER_WORD}) AS word", "id", "0L AS distance", bit)
     unit = graph.over(graph.arcs.withColumn("length", F.lit(1).cast("long")))
-    return _first_arrivals(_search(unit, start, ["word", "id"], _united, _first_arrivals, patience))
+    return _first_arrivals(_search(unit, start, ["word", "id"], _united, _first_arrivals, patience, known))
 
 
 def per_root(rows: DataFrame) -> DataFrame:
