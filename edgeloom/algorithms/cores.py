@@ -2,104 +2,101 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.blocks import Arrays, Blocks, figure, in_blocks, take, tally
 from edgeloom.algorithms.components import component_roots
 from edgeloom.algorithms.topology import Topology
-from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
-from edgeloom.operators.skew import broadcast_if_small, lookup
-from edgeloom.storage.ledger import Ledger
-from edgeloom.storage.scratch import snapshot
+from edgeloom.operators.skew import lookup
+from edgeloom.storage.scratch import advance, snapshot
 
 STEPS_PER_COLLAPSE = 48
-DOWNWARDS = "PARTITION BY id ORDER BY level DESC"
-WHOLE_NODE = f"{DOWNWARDS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _tighten(tallies: DataFrame) -> DataFrame:
-    """Lower each ``bound`` to the largest k for which the node has k neighbours whose bound is at least k.
+def _supported(rows: np.ndarray, levels: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per row of a tally, the largest k for which k neighbours have a level of at least k, and how many have."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    lengths, running = np.diff(starts, append=len(rows)), np.cumsum(neighbours)
+    at_least = np.repeat(running[starts + lengths - 1], lengths) - running + neighbours
+    bounds = np.maximum.reduceat(np.minimum(levels, at_least), starts)
+    return rows[starts], bounds, np.add.reduceat(neighbours * (levels >= np.repeat(bounds, lengths)), starts)
 
-    A node has one row per distinct bound among its neighbours (``level``), and a graph with m arcs has
-    fewer than sqrt(2m) distinct degrees, so the window stays small even for a hub.
-    """
-    merged = tallies.groupBy("id", "level").agg(F.sum("neighbours").alias("neighbours"), F.min("bound").alias("bound"))
-    supported = merged.selectExpr(
-        "id",
-        "level",
-        "neighbours",
-        f"row_number() OVER ({DOWNWARDS}) = 1 AS is_top",
-        f"least(level, sum(neighbours) OVER ({DOWNWARDS})) AS supported",
-        f"min(bound) OVER ({WHOLE_NODE}) AS previous",
-    )
-    bounded = supported.selectExpr("*", f"least(previous, max(supported) OVER ({WHOLE_NODE})) AS bound")
-    return bounded.where("is_top OR neighbours != 0").selectExpr(
-        "id", "least(level, bound) AS level", "neighbours", "bound", "previous", "is_top"
-    )
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    """Of each node, the histogram that the last ``step`` to touch it wrote."""
-    return rows.selectExpr("*", "max(step) OVER (PARTITION BY id) AS latest").where("step = latest").drop("latest")
-
-
-def _recount(histograms: DataFrame, news: DataFrame, n_news: int) -> DataFrame:
-    """The histograms of the nodes that have news, with each fallen neighbour moved to its new level."""
-    moves = news.selectExpr("id", "stack(2, previous, -1L, bound, 1L) AS (level, neighbours)")
-    moves = moves.groupBy("id", "level").agg(F.sum("neighbours").alias("neighbours"))
-    touched = histograms.join(broadcast_if_small(moves.select("id"), 2 * n_news), "id", "semi")
-    rows = union_all([touched, moves]).selectExpr("*", "max(step) OVER (PARTITION BY id) AS latest")
-    return _tighten(rows.where("step IS NULL OR step = latest"))
-
-
-def _collapse_chains(graph: Topology, state: DataFrame) -> DataFrame:
-    """The nodes that just fell, and those that would follow one per step, like dominoes, lowered at once.
+
+def _histograms(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+    """How many neighbours have each bound. Only a hub needs more than the one ``level`` that decides."""
+    rows, levels, neighbours = tally(arcs["row"], sources["bound"][arcs["column"]])
+    decided, of_hub = _supported(rows, levels, neighbours), arcs["hub"][rows]
+    parts = zip(decided, (rows, levels, neighbours))
+    rows, levels, neighbours = (np.concatenate([one[~arcs["hub"]], every[of_hub]]) for one, every in parts)
+    return {"index": arcs["targets"][rows], "level": levels, "neighbours": neighbours}
+
+
+def _tighten(own: Arrays, found: Arrays) -> Arrays:
+    """Lower each ``bound`` to what its neighbours support. A node is ``fragile`` if it fell or has none to spare."""
+    previous = own["bound"]
+    bound, support = np.zeros_like(previous), np.zeros_like(previous)
+    if found:
+        places, bounds, supports = _supported(*tally(found["place"], found["level"], found["neighbours"]))
+        bound[places], support[places] = np.minimum(bounds, previous[places]), supports
+    drop = previous - bound
+    fragile = (drop > 0) | (support == bound)
+    return {"bound": bound, "drop": drop, "fragile": fragile, "figures": np.array([np.count_nonzero(drop)])}
+
+
+def _fragile_links(blocks: Blocks, state: DataFrame) -> DataFrame:
+    """The links between the indices of fragile nodes that had the same bound before the last step."""
+
+    def offer(own: Arrays, places: np.ndarray) -> Arrays:
+        return {"level": (own["bound"][places] + own["drop"][places]) * own["fragile"][places]}
+
+    def combine(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        level = sources["level"][arcs["column"]]
+        ends = {"index": arcs["targets"][arcs["row"]], "other": arcs["sources"][arcs["column"]]}
+        return take(ends, (level > 0) & (level == targets["level"][arcs["row"]]) & (ends["index"] < ends["other"]))
+
+    def keep(_: Arrays, found: Arrays) -> Arrays:
+        return found or {"other": np.zeros(0, np.int64)}
+
+    links = blocks.gather(state, offer, combine, (state, offer))
+    return blocks.unpack(blocks.update(state, links, keep), "other bigint").toDF(*ENDS)
+
+
+def _collapse_chains(blocks: Blocks, state: DataFrame) -> DataFrame:
+    """The bounds after the nodes that would follow the fallen ones one per step, like dominoes, fell at once.
 
     A node with no supporting neighbour to spare falls with any of them, and so does every such node of the
     same bound that is connected to it.
     """
-    support = F.sum(F.when(F.col("level") >= F.col("bound"), F.col("neighbours")))
-    nodes = state.groupBy("id", "previous", "bound").agg(support.alias("support"))
-    has_fallen = F.col("bound") < F.col("previous")
-    fragile = snapshot(nodes.where(has_fallen | (F.col("support") == F.col("bound")))).df
-    links = graph.over(graph.links()).with_ends(fragile).where("source_previous = target_previous")
-    links = snapshot(links.select(*ENDS))
-    members = snapshot(component_roots(links.df, links.rows).join(fragile, "id")).df
-    toppled = lookup(members.where(~has_fallen), members.where(has_fallen).select("root").distinct(), ["root"])
-    lowered = state.join(toppled, "id", "semi").withColumn("bound", F.col("bound") - 1)
-    return lowered.unionByName(state.where(has_fallen))
+    nodes = blocks.unpack(state, "bound bigint, drop bigint").toDF("id", "bound", "drop")
+    links = snapshot(_fragile_links(blocks, state))
+    fallen = nodes.where("drop > 0").select("id", "drop")
+    members = snapshot(component_roots(links.df, links.rows).join(fallen, "id", "left")).df
+    toppled = lookup(members.where("drop IS NULL"), members.where("drop > 0").select("root").distinct(), ["root"])
+    lowered = nodes.select("id", "bound").union(toppled.selectExpr("id", "-1L"))
+    return blocks.pack(lowered.groupBy(F.col("id").alias("index")).agg(F.sum("bound").alias("bound")))
 
 
 def core_numbers(graph: Topology) -> DataFrame:
     """``id``, ``degree`` and ``core`` for every node of an undirected graph.
 
     Each node's bound starts at its degree and falls to its core number (Montresor, De Pellegrini and
-    Miorandi, "Distributed k-Core Decomposition", 2013). Nodes keep a histogram of their neighbours' bounds,
-    so only those that just fell send anything, and only those that hear from them are written.
+    Miorandi, "Distributed k-Core Decomposition", 2013). The arcs stay in their blocks, and only the bounds travel,
+    which are small numbers.
     """
     degrees = snapshot(graph.degrees()).df
-    has_fallen = F.col("is_top") & (F.col("bound") < F.col("previous"))
-    changes = {"fallen": F.count_if(has_fallen), "told": F.expr("sum(if(bound < previous, neighbours, 0))")}
-    tallies = graph.with_ends(degrees).selectExpr(
-        "target AS id", "least(source_degree, target_degree) AS level", "1L AS neighbours", "target_degree AS bound"
-    )
-    histograms = Ledger(_latest)
-    changed = snapshot(_tighten(tallies).withColumn("step", F.lit(0)), **changes)
-    with graph.pinned() as pinned:
+    with in_blocks(graph, directed=False) as blocks:
+        state = snapshot(blocks.pack(blocks.indexed(degrees.toDF("id", "bound"))))
         for step in count(1):
-            histograms.append(changed)
-            if not changed.stats["fallen"]:
+            heard = blocks.gather(state.df, partial(take, names=["bound"]), _histograms)
+            state = advance(state, blocks.update(state.df, heard, _tighten), fallen=F.sum(figure()))
+            if not state.stats["fallen"]:
                 break
             if step % STEPS_PER_COLLAPSE == 0:
-                previous = F.when(F.col("step") == step - 1, F.col("previous")).otherwise(F.col("bound"))
-                update = _collapse_chains(graph, histograms.current().withColumn("previous", previous))
-            else:
-                fallen = changed.df.where(has_fallen).select("id", "previous", "bound")
-                news = pinned.send(broadcast_if_small(fallen, changed.stats["fallen"]))
-                update = _recount(histograms.rows(), news, changed.stats["told"])
-            changed = snapshot(update.withColumn("step", F.lit(step)), **changes)
-    cores = histograms.rows().where("is_top").groupBy("id").agg(F.min("bound").cast("int").alias("core"))
-    return degrees.join(cores, "id", "left").fillna(0, ["core"])
+                state = advance(state, _collapse_chains(blocks, state.df))
+    return degrees.join(blocks.named(blocks.unpack(state.df, "bound int")), "id").withColumnRenamed("bound", "core")
