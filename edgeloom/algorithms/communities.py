@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.blocks import Arrays, Blocks, best_per_row, figure, in_blocks, take, tally
 from edgeloom.algorithms.topology import Topology, merge_parallel, named_by_smallest, with_group_sizes
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.edges import drop_self_loops
-from edgeloom.operators.skew import find_hubs, lookup
+from edgeloom.operators.skew import find_hubs, hot_keys_of, lookup
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 MOVE_PROBABILITY = 0.65
 
+# Weighing a move takes about this many times the memory per arc of a plain step.
+MOVE_COST = 2
+
+_OFFER = ["community", "community_volume", "draw"]
+
 
 def label_propagation(graph: Topology, steps: int = 10) -> DataFrame:
     """``id``, ``label`` and its ``size`` after all nodes took their neighbours' commonest label ``steps`` times.
@@ -34,41 +42,83 @@ def label_propagation(graph: Topology, steps: int = 10) -> DataFrame:
     return with_group_sizes(everyone, "label").select("id", "label", "size")
 
 
-def _move_nodes(level: Topology, state: DataFrame, total_volume: int, *seed: int) -> DataFrame:
-    """Let a random share of the nodes join the neighbouring community that adds the most modularity.
+def _gains(options: Arrays, nodes: Arrays, total_volume: int) -> np.ndarray:
+    """What each node adds to the modularity in the community of its option, up to a constant and a factor."""
+    stays = options["community"] == nodes["community"]
+    others = options["community_volume"] - nodes["volume"] * stays
+    tie_break = np.where(stays, 1.0, options["draw"].astype(np.float64)) / (2 * total_volume)
+    return options["weight"] - nodes["volume"] * (others / total_volume) + tie_break
+
+
+def _merge_ties(rows: np.ndarray, weights: np.ndarray, offers: Arrays, at: np.ndarray) -> tuple[np.ndarray, Arrays]:
+    """The rows, ascending, and their options: one per community offered ``at`` their ties, with its ``weight``."""
+    cells = rows * (int(offers["community"].max()) + 1) + offers["community"][at]
+    order = np.argsort(cells)
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    first = order[starts]
+    return rows[first], take(offers, at[first], _OFFER) | {"weight": np.add.reduceat(weights[order], starts)}
 
-    If all moved at once, neighbours would swap places forever. Before these moves, the level's modularity was the
-    sum of the nodes' ``share``, plus a constant.
+
+def _move_nodes(blocks: Blocks, state: DataFrame, total_volume: int) -> DataFrame:
+    """Let the nodes that ``may_move`` join the neighbouring community that adds the most modularity.
+
+    Before these moves, the level's modularity was the sum of the blocks' figures, plus a constant.
     """
-    volumes = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-    members = lookup(state, volumes, ["community"])
-    offered = members.select("id", "community", "community_volume")
-    ties = (
-        union_all([level.send(offered).drop("source"), offered.withColumn("weight", F.lit(0))])
-        .groupBy(*offered.columns)
-        .agg(F.sum("weight").alias("weight"))
-    )
-    options = level.attach(ties, state.withColumnRenamed("community", "current"))
-    stays = F.col("community") == F.col("current")
-    others = F.col("community_volume") - F.when(stays, F.col("volume")).otherwise(0)
-    tie_break = F.when(stays, 1.0).otherwise(random.uniform("community", *seed)) / (2 * total_volume)
-    gain = F.col("weight") - F.col("volume") * (others / total_volume) + tie_break
-    share = (F.col("weight") - F.col("volume") * (F.col("community_volume") / total_volume)) / total_volume
-    allowed = options.where(stays | (random.uniform("id", *seed) < MOVE_PROBABILITY))
-    return allowed.groupBy("id", "volume").agg(
-        F.max_by("community", gain).alias("community"), F.sum(F.when(stays, share)).alias("share")
-    )
+    moving = ["community", "volume", "may_move"]
+
+    def combine(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        rows, options = _merge_ties(arcs["row"], arcs["weight"], sources, arcs["column"])
+        nodes = take(targets, rows)
+        may_win = arcs["hub"][rows] | best_per_row(rows, _gains(options, nodes, total_volume))
+        kept = (options["community"] == nodes["community"]) | (nodes["may_move"] & may_win)
+        return take(options | {"index": arcs["targets"][rows]}, kept)
+
+    def change(own: Arrays, found: Arrays) -> Arrays:
+        ties = own | {"place": np.arange(len(own["volume"])), "weight": np.zeros_like(own["volume"])}
+        ties |= {name: np.concatenate([ties[name], values]) for name, values in found.items()}
+        rows, options = _merge_ties(ties["place"], ties["weight"], ties, np.arange(len(ties["place"])))
+        nodes = take(own, rows, moving)
+        inside = options["weight"][options["community"] == nodes["community"]]
+        share = (inside - own["volume"] * (own["community_volume"] / total_volume)).sum() / total_volume
+        chosen = options["community"][best_per_row(rows, _gains(options, nodes, total_volume))]
+        return {"community": chosen, "volume": own["volume"], "figures": np.array([share])}
+
+    options = blocks.gather(state, partial(take, names=_OFFER), combine, (state, partial(take, names=moving)))
+    return blocks.update(state, options, change)
 
 
 def _settle(level: Topology, total_volume: int, min_gain: float, *seed: int) -> Snapshot:
-    """Move nodes until a step of moves turns out to have added less than ``min_gain``."""
-    members, state, before = level.nodes.withColumn("community", F.col("id")), None, -math.inf
-    with level.pinned() as pinned:
+    """Move nodes until a step of moves turns out to have added less than ``min_gain``.
+
+    Only a random share may move in a step. If all moved at once, neighbours would swap places forever.
+    """
+    with in_blocks(level, directed=False, weighted=True, cost=MOVE_COST) as blocks:
+        members = blocks.indexed(level.nodes).withColumn("community", F.col("index"))
+        state, before = None, -math.inf
         for step in count():
-            state = advance(state, _move_nodes(pinned, members, total_volume, *seed, step), modularity=F.sum("share"))
+            draws = blocks.nodes.select("index", random.uniform("id", *seed, step).alias("draw"))
+            volumes = members.groupBy("community").agg(F.sum("volume").alias("community_volume"))
+            offers = volumes.join(draws.selectExpr("index AS community", "float(draw) AS draw"), "community")
+            offers = snapshot(offers)
+            hot = hot_keys_of(offers.df.selectExpr("xxhash64(community)", "community_volume AS count"), total_volume)
+            resting = draws.where(F.col("draw") >= MOVE_PROBABILITY).selectExpr("index", "false AS may_move")
+            rows = union_all([lookup(members, offers.df, ["community"], hot=hot), resting]).fillna(True).fillna(0)
+            state = advance(state, blocks.pack(rows, _mark_resting))
+            offers.discard()
+            state = advance(state, _move_nodes(blocks, state.df, total_volume), modularity=F.sum(figure()))
+            members = blocks.unpack(state.df, "volume bigint, community bigint")
             if state.stats["modularity"] - before < min_gain:
-                return state
-            members, before = state.df.drop("share"), state.stats["modularity"]
+                break
+            before = state.stats["modularity"]
+    named = lookup(blocks.named(members), blocks.nodes.toDF("name", "community"), ["community"], hot=hot)
+    return advance(state, named.selectExpr("id", "volume", "name AS community"))
+
+
+def _mark_resting(rows: Arrays) -> Arrays:
+    """One row per node, from rows in which a node that must not move has a second one."""
+    nodes = take(rows, rows["may_move"])
+    nodes["may_move"][rows["place"][~rows["may_move"]]] = False
+    return nodes
 
 
 def _coarsen(level: Topology, state: Snapshot, total_volume: int) -> tuple[Topology, float]:
