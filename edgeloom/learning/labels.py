@@ -2,28 +2,85 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.blocks import Arrays, Blocks, best_per_row, figure, in_blocks, take, tally
 from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
+from edgeloom.operators.edges import symmetrize
+from edgeloom.operators.ordering import number_rows
+from edgeloom.operators.skew import find_hubs, lookup
 from edgeloom.storage.scratch import advance, snapshot
 
 STEPS_BEFORE_SHORTCUTS = 4
 
+# An arc carries a vote for each label, so it takes about this many times the memory of a plain one.
+ARC_COST = 16
+
 # Votes are compared to this many decimals, so that the order of summing them can't break a tie.
 VOTE_DECIMALS = 12
 
+_NO_LABEL = -1
+
+
+def _believe(own: Arrays, found: Arrays) -> Arrays:
+    """Per node and label ``code`` that it heard, the ``vote`` that it passes on, and the code now ``predicted``."""
+    told = {"place": own["told_place"], "code": own["told_code"], "vote": own["told_vote"]}
+    places, codes, votes = tally(*[np.concatenate([one, found[name]]) if found else one for name, one in told.items()])
+    likeliest, predicted = best_per_row(places, votes.round(VOTE_DECIMALS)), own["predicted"].copy()
+    predicted[places[likeliest]] = codes[likeliest]
+    return own | {
+        "n_beliefs": np.bincount(places, minlength=len(predicted)),
+        "code": codes,
+        "vote": own["voice"][places] * votes / np.bincount(places, votes)[places],
+        "predicted": predicted,
+        "figures": np.array([np.count_nonzero(predicted != own["predicted"]), np.count_nonzero(likeliest)]),
+    }
+
+
+def _first_beliefs(rows: Arrays) -> Arrays:
+    """The rows are the votes of the known nodes, and for each node one without a label that holds its voice."""
+    is_vote = rows["code"] != _NO_LABEL
+    told = {f"told_{name}": values for name, values in take(rows, is_vote).items()}
+    voice = rows["vote"][~is_vote]
+    return _believe(told | {"voice": voice, "predicted": np.full(len(voice), _NO_LABEL)}, {})
+
+
+def _beliefs_of(own: Arrays, places: np.ndarray) -> Arrays:
+    counts = own["n_beliefs"][places]
+    wanted = np.repeat(np.cumsum(own["n_beliefs"])[places] - np.cumsum(counts), counts) + np.arange(counts.sum())
+    return take(own, wanted, ["code", "vote"]) | {"n_beliefs": counts}
+
 
-def _beliefs(graph: Topology, votes: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Per node and label that it heard, the ``vote`` that it passes on, and the label now ``predicted`` for it."""
-    heard = votes.groupBy("id", "label").agg(F.sum("vote").alias("vote"))
-    likeliest = F.min(F.struct(-F.round("vote", VOTE_DECIMALS), "label"))["label"]
-    totals = heard.groupBy("id").agg(F.sum("vote").alias("total"), likeliest.alias("predicted")).join(listeners, "id")
-    changed = "label = predicted AND predicted IS DISTINCT FROM before AS changed"
-    return graph.attach(heard, totals).selectExpr("id", "label", "voice * vote / total AS vote", "predicted", changed)
+def _add_votes(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+    heard = _beliefs_of(sources, arcs["column"])
+    rows, codes, votes = tally(np.repeat(arcs["row"], heard["n_beliefs"]), heard["code"], heard["vote"])
+    return {"index": arcs["targets"][rows], "code": codes, "vote": votes}
+
+
+def _numbered(graph: Topology, blocks: Blocks) -> Topology:
+    """The graph with indices for ids, and arcs of ``length`` 1."""
+    ends = graph.with_ends(blocks.nodes).select("source_index", "target_index", F.lit(1.0))
+    arcs = snapshot(ends.toDF(*ENDS, "length")).df
+    return replace(graph.over(arcs), nodes=blocks.nodes.selectExpr("index AS id"), hubs=find_hubs(arcs))
+
+
+def _from_afar(blocks: Blocks, state: DataFrame, route: Topology) -> DataFrame:
+    """The votes that shortcuts bring to nodes that have heard nothing yet."""
+
+    def placed(own: Arrays) -> Arrays:
+        return own | {"place": np.repeat(np.arange(len(own["n_beliefs"])), own["n_beliefs"])}
+
+    beliefs = blocks.unpack(state, "code bigint, vote double", placed).withColumnRenamed("index", "id")
+    waiting = blocks.unpack(state, "predicted bigint").where(F.col("predicted") == _NO_LABEL)
+    wanted = route.over(route.arcs.join(waiting.selectExpr("index AS target"), "target", "semi"))
+    return blocks.address(wanted.send(beliefs).selectExpr("id AS index", "code", "vote"))
 
 
 def spread_labels(graph: Topology, known: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -36,24 +93,29 @@ def spread_labels(graph: Topology, known: DataFrame, tolerance: float = 0.001) -
     a component without any label get the commonest one.
     """
     voters = graph.degrees().select("id", (1 / F.sqrt(F.greatest("degree", F.lit(1)))).alias("voice"))
-    voters = snapshot(voters.join(known, "id", "left")).df
-    certain = voters.where(F.isnotnull("label")).select("id", "label", F.col("voice").alias("vote"))
-    unknown = voters.where(F.isnull("label")).drop("label")
-    commonest = certain.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    told = graph.attach(graph.send(certain), unknown, "semi").groupBy("id", "label").agg(F.sum("vote").alias("vote"))
-    told = snapshot(told).df
-    among = graph.over(snapshot(graph.with_ends(unknown).select(*ENDS, F.lit(1.0).alias("length"))).df)
-
-    progress = {"changed": F.count_if("changed"), "informed": F.count_if(F.col("label") == F.col("predicted"))}
-    state = snapshot(_beliefs(graph, told, unknown.withColumn("before", F.lit(None))), **progress)
-    shortcuts, informed = shortcuts_by_step(lambda: among, STEPS_BEFORE_SHORTCUTS), 0
-    while (is_spreading := state.stats["informed"] > informed) or state.stats["changed"] > tolerance * informed:
-        informed, beliefs = state.stats["informed"], state.df.select("id", "label", "vote")
-        before = state.df.where("label = predicted").selectExpr("id", "predicted AS before")
-        routes = next(shortcuts) if is_spreading else []
-        from_afar = [route.send(beliefs).join(before, "id", "anti") for route in routes]
-        votes = union_all([told, among.send(beliefs), *from_afar])
-        state = advance(state, _beliefs(graph, votes, unknown.join(before, "id", "left")), **progress)
-
-    predicted = F.coalesce("predicted", F.lit(commonest and commonest.label)).alias("predicted")
-    return unknown.join(state.df.where("label = predicted"), "id", "left").select("id", predicted)
+    voters = snapshot(voters.join(known, "id", "left"), unknown=F.count_if(F.isnull("label")))
+    labelled, unknown = voters.df.where(F.isnotnull("label")), voters.df.where(F.isnull("label")).drop("label")
+    codes = number_rows(labelled.groupBy("label").count(), ["label"], "code").df
+    commonest = codes.orderBy(F.desc("count"), "label").first()
+    certain = lookup(labelled, codes, ["label"]).select("id", "code", F.col("voice").alias("vote"))
+    sources, targets = (unknown.select(F.col("id").alias(end)) for end in ENDS)
+    inward = graph.over(snapshot(lookup(graph.arcs, targets, ["target"], "semi", graph.hubs)).df)
+    told = inward.send(certain).groupBy("id", "code").agg(F.sum("vote").alias("vote"))
+    links = snapshot(lookup(inward.links(), sources, ["source"], "semi", graph.hubs))
+    arcs = symmetrize(links.df.select(*ENDS))
+    among = Topology(unknown.select("id"), arcs, voters.stats["unknown"], 2 * links.rows, graph.hubs)
+
+    progress = {name: F.coalesce(F.sum(figure(at)), F.lit(0)) for at, name in enumerate(["changed", "informed"])}
+    with in_blocks(among, directed=False, cost=ARC_COST) as blocks:
+        voices = unknown.selectExpr("id", f"{_NO_LABEL}L AS code", "voice AS vote")
+        state = snapshot(blocks.pack(blocks.indexed(told.union(voices)), _first_beliefs), **progress)
+        shortcuts, informed = shortcuts_by_step(lambda: _numbered(among, blocks), STEPS_BEFORE_SHORTCUTS), 0
+        while (is_spreading := state.stats["informed"] > informed) or state.stats["changed"] > tolerance * informed:
+            informed = state.stats["informed"]
+            from_afar = [_from_afar(blocks, state.df, route) for route in (next(shortcuts) if is_spreading else [])]
+            votes = union_all([blocks.gather(state.df, _beliefs_of, _add_votes), *from_afar])
+            state = advance(state, blocks.update(state.df, votes, _believe), **progress)
+
+    chosen = advance(state, blocks.named(blocks.unpack(state.df, "predicted bigint")).toDF("id", "code")).df
+    predicted = F.coalesce("label", F.lit(commonest and commonest.label)).alias("predicted")
+    return lookup(chosen, codes, ["code"], "left").select("id", predicted)
