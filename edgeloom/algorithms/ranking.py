@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.algorithms.topology import Topology, sum_by_id
-from edgeloom.functions.columns import union_all
+from edgeloom.algorithms.blocks import Arrays, figure, in_blocks, take
+from edgeloom.algorithms.topology import Topology
 from edgeloom.storage.scratch import advance, snapshot
 
 # Even, so that scores which swing between two nodes are compared in the same phase.
 STEPS_PER_SNAPSHOT = 6
 
+# Shares are added in double precision. They travel in single unless changes below this must be told apart.
+SINGLE_PRECISION_CHANGE = 1e-4
+
+
+def _inflow(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+    shares = sources["share"]
+    return {"index": arcs["targets"], "inflow": np.bincount(arcs["row"], shares[arcs["column"]]).astype(shares.dtype)}
+
 
 def pagerank(graph: Topology, damping: float = 0.85, tolerance: float = 5e-3) -> DataFrame:
     """``id`` and ``score`` for every node; scores add up to 1.
@@ -24,16 +35,33 @@ def pagerank(graph: Topology, damping: float = 0.85, tolerance: float = 5e-3) ->
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     shrinkage = damping**STEPS_PER_SNAPSHOT
-    jump = snapshot(graph.degrees().withColumn("score", F.lit(1 - damping))).df
-    share = F.try_divide(damping * F.col("score"), F.col("degree")).alias("score")
-    figures = {"total": F.sum("score"), "change": F.max(F.abs(F.col("score") / F.col("before") - 1))}
-    scores, state = jump.withColumn("score", F.lit(1.0)), None
-    with graph.pinned() as pinned:
-        while state is None or (state.stats["change"] or 0) * shrinkage / (1 - shrinkage) > tolerance:
-            before = scores.selectExpr("id", "score AS before")
-            for step in range(1, STEPS_PER_SNAPSHOT + 1):
-                inflow = [jump, pinned.send(scores.select("id", share)).select("id", "score")]
-                scores = sum_by_id(union_all(inflow if step < STEPS_PER_SNAPSHOT else [*inflow, before]))
-            state = advance(state, scores, **figures)
+    precision = np.float32 if tolerance * (1 - damping) >= SINGLE_PRECISION_CHANGE else np.float64
+
+    def shares(own: Arrays, scores: np.ndarray) -> Arrays:
+        return {"share": (damping * scores / np.maximum(own["degree"], 1)).astype(precision)}
+
+    def start(own: Arrays) -> Arrays:
+        scores = np.ones(len(own["degree"]))
+        return own | shares(own, scores) | {"score": scores}
+
+    def step(own: Arrays, found: Arrays) -> Arrays:
+        """Scores are kept and compared only beside an earlier ``score``; the steps between pass on just the shares."""
+        scores = np.full(len(own["degree"]), 1.0 - damping)
+        if found:
+            scores += np.bincount(found["place"], found["inflow"], len(scores))
+        if "score" not in own:
+            return shares(own, scores)
+        figures = np.array([scores.sum(), np.abs(scores / own["score"] - 1).max()])
+        return own | shares(own, scores) | {"score": scores, "figures": figures}
+
+    with in_blocks(graph, directed=True) as blocks:
+        degrees = snapshot(blocks.pack(blocks.indexed(graph.degrees()))).df
+        state, remaining = snapshot(blocks.update(degrees, degrees.limit(0), lambda own, _: start(own))), np.inf
+        while remaining > tolerance:
             scores = state.df
+            for beside in [*[degrees] * (STEPS_PER_SNAPSHOT - 1), state.df]:
+                scores = blocks.update(beside, blocks.gather(scores, partial(take, names=["share"]), _inflow), step)
+            state = advance(state, scores, total=F.sum(figure(0)), change=F.max(figure(1)))
+            remaining = (state.stats["change"] or 0) * shrinkage / (1 - shrinkage)
+    scores = blocks.named(blocks.unpack(state.df, "score double"))
     return scores.select("id", (F.col("score") / (state.stats["total"] or 1.0)).alias("score"))
