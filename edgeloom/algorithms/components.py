@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.blocks import Arrays, figure, in_blocks, take
 from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology, at_end, merge_parallel, named_by_smallest
 from edgeloom.functions import random
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.edges import drop_self_loops, mentions, smaller_end_first, symmetrize
-from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup, lookup_ends
+from edgeloom.operators.skew import broadcast_if_small, find_hubs, fits_broadcast, lookup, lookup_ends
 from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 MAX_ORDERS = 8
@@ -23,6 +25,11 @@ MAX_ORDERS = 8
 # A step over fewer arcs than this takes no less time, so it may as well try several orders.
 MIN_STEP_ARCS = 1 << 15
 
+# Members of the busiest node's component that are further from it than this are left to the labels.
+STEPS_FROM_BUSIEST = 16
+
+_REACHED, _REACHING, _BOTH = 1, 2, 3
+
 
 def _hooks(links: DataFrame, n_links: int, step: int) -> DataFrame:
     """Each node points to its first neighbour in a random order; its ``root`` is the first within two pointers."""
@@ -125,8 +132,56 @@ def _both_ways(graph: Topology) -> Topology:
     return graph.over(graph.arcs.selectExpr(doubled))
 
 
-def strong_components(graph: Topology) -> DataFrame:
-    """``id``, ``component`` (its smallest id) and ``size`` for every node of a directed graph.
+def _merge_around(graph: Topology, centre: Column) -> tuple[DataFrame, Topology]:
+    """The ids of the nodes on short cycles through ``centre``, and the graph in which they are merged into it.
+
+    A node's ``marks`` have one bit for being reached from that node and one for reaching it.
+    """
+
+    def spread(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        before, behind = sources["marks"][arcs["column"]], targets["marks"][arcs["row"]]
+        ahead = arcs["targets"][np.flatnonzero(np.bincount(arcs["row"][(before & ~behind & _REACHED) > 0]))]
+        back = arcs["sources"][np.flatnonzero(np.bincount(arcs["column"][(behind & ~before & _REACHING) > 0]))]
+        marks = np.repeat(np.int8([_REACHED, _REACHING]), [len(ahead), len(back)])
+        return {"index": np.concatenate([ahead, back]), "marks": marks}
+
+    def mark(own: Arrays, found: Arrays) -> Arrays:
+        if found:
+            np.bitwise_or.at(own["marks"], found["place"], found["marks"])
+        return own | {"figures": np.array([bool(found)])}
+
+    def outer(arcs: Arrays, sources: Arrays, targets: Arrays) -> Arrays:
+        starts = np.where(sources["marks"] == _BOTH, pivot, arcs["sources"])[arcs["column"]]
+        ends = np.where(targets["marks"] == _BOTH, pivot, arcs["targets"])[arcs["row"]]
+        # Each arc goes to an end that wasn't merged, so that the merged node's arcs don't meet in one block.
+        leaves = starts == pivot
+        kept = {"index": np.where(leaves, ends, starts), "other": np.where(leaves, starts, ends), "flipped": leaves}
+        return take(kept, starts != ends)
+
+    def keep(_: Arrays, found: Arrays) -> Arrays:
+        return found or {"other": np.zeros(0, np.int64), "flipped": np.zeros(0, bool)}
+
+    offer = partial(take, names=["marks"])
+    with in_blocks(graph, directed=True) as blocks:
+        pivot = blocks.nodes.where(F.col("id") == centre).first()["index"]
+        start = blocks.nodes.selectExpr("index", f"tinyint(if(index = {pivot}, {_BOTH}, 0)) AS marks")
+        state = snapshot(blocks.pack(start))
+        for _ in range(STEPS_FROM_BUSIEST):
+            news = blocks.gather(state.df, offer, spread, (state.df, offer))
+            state = advance(state, blocks.update(state.df, news, mark), busy=F.sum(figure()))
+            if not state.stats["busy"]:
+                break
+        kept = blocks.update(state.df, blocks.gather(state.df, offer, outer, (state.df, offer)), keep)
+        ends = "if(flipped, other, index) AS source", "if(flipped, index, other) AS target"
+        numbered = snapshot(blocks.unpack(kept, "other bigint, flipped boolean").selectExpr(*ends).distinct())
+    names = [blocks.nodes.toDF(f"{end}_id", end) for end in ENDS]
+    arcs = advance(numbered, lookup_ends(numbered.df, *names).select("source_id", "target_id").toDF(*ENDS))
+    merged = blocks.named(blocks.unpack(state.df, "marks tinyint").where(f"marks = {_BOTH} AND index != {pivot}"))
+    return merged.select("id"), replace(graph.over(arcs.df), n_arcs=arcs.rows, hubs=find_hubs(arcs.df))
+
+
+def _strong_roots(graph: Topology) -> list[DataFrame]:
+    """Tables with the ``id`` of every node on a cycle, and a ``root`` that its strong component agrees on.
 
     A node whose first ancestor in a random order is also its first descendant shares that node's
     component. Among the rest, arcs between nodes with different labels lie on no cycle and are dropped,
@@ -137,7 +192,7 @@ def strong_components(graph: Topology) -> DataFrame:
     remaining = snapshot(_trim(graph))
     for phase in count():
         if not remaining.rows:
-            return _components(graph, settled)
+            return settled
         rest = replace(graph.over(remaining.df), n_arcs=remaining.rows)
         labels = _first_reachable(rest, phase, min(MAX_ORDERS, max(graph.n_arcs, MIN_STEP_ARCS) // remaining.rows))
         per_order = labels.df.groupBy("id", "order").agg(
@@ -150,3 +205,21 @@ def strong_components(graph: Topology) -> DataFrame:
         unsettled = rest.with_ends(verdicts.where(F.isnull("root")))
         alike = advance(remaining, unsettled.where("source_signature = target_signature").select(*ENDS))
         remaining = advance(alike, _trim(graph.over(alike.df))) if alike.rows else alike
+
+
+def strong_components(graph: Topology) -> DataFrame:
+    """``id``, ``component`` (its smallest id) and ``size`` for every node of a directed graph.
+
+    Labels cross an arc many times before they settle. So in a large graph, a search in both directions first merges
+    the busiest node with the bulk of its component, usually the giant one (Slota, Rajamanickam and Madduri, 2014).
+    """
+    if graph.n_arcs <= MIN_STEP_ARCS:
+        return _components(graph, _strong_roots(graph))
+    ways = F.col("in_degree").cast("double") * F.col("out_degree")
+    busiest, id_type = graph.directed_degrees().orderBy(ways.desc(), "id").first().id, graph.nodes.schema["id"].dataType
+    centre = F.lit(busiest).cast(id_type)
+    merged, rest = _merge_around(graph, centre)
+    roots = _strong_roots(rest)
+    if roots and (found := union_all(roots).where(F.col("id") == centre).first()):
+        centre = F.lit(found.root).cast(id_type)
+    return _components(graph, [*roots, merged.withColumn("root", centre)])
