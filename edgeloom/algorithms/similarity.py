@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
+from edgeloom.operators import ordering
 from edgeloom.operators.ordering import explode_span, number_within
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import is_hot, lookup
 from edgeloom.operators.tiles import tiled_join
 from edgeloom.storage.scratch import snapshot
 
@@ -26,6 +27,9 @@ PAIRS_PER_ENTRY = 4
 
 _SLACK = 1e-9
 
+# Each neighbour flips one bit of a node's parity, so two nodes differ in at least as many neighbours as bits.
+_NODE = ["id", "degree", "parity"]
+
 
 def _at_least(amount: Column) -> Column:
     return F.ceil(amount - _SLACK)
@@ -38,7 +42,7 @@ def _bucketed(ordered: DataFrame, threshold: float, max_members: int) -> DataFra
     """
     spare = F.col("most") - _at_least(threshold * F.col("degree"))
     may_be_smaller = F.col("most") >= _at_least(2 * threshold / (1 + threshold) * F.col("degree"))
-    entries = ordered.selectExpr("xxhash64(member) AS bucket", "id", "degree", "place", "degree - place AS most")
+    entries = ordered.selectExpr("xxhash64(member) AS bucket", *_NODE, "place", "degree - place AS most")
     entries, settled = entries.where(spare >= 0), []
     for n_members in range(1, max_members + 1):
         entries = snapshot(entries.withColumn("may_be_smaller", may_be_smaller)).df
@@ -50,34 +54,53 @@ def _bucketed(ordered: DataFrame, threshold: float, max_members: int) -> DataFra
             break
         split = lookup(entries, crowded.df, ["bucket"], "semi").withColumnRenamed("place", "last")
         onward = snapshot(explode_span(split, F.col("last") + 1, F.col("last") + 1 + spare, "place")).df
-        entries = lookup(onward, ordered.drop("degree"), ["id", "place"]).selectExpr(
-            "xxhash64(bucket, member) AS bucket", "id", "degree", "place", "most - (place - last - 1) AS most"
+        entries = lookup(onward, ordered.drop("degree", "parity"), ["id", "place"]).selectExpr(
+            "xxhash64(bucket, member) AS bucket", *_NODE, "place", "most - (place - last - 1) AS most"
         )
     return snapshot(union_all(settled).drop("place")).df
 
 
+def _ordered_members(graph: Topology, min_degree: int) -> DataFrame:
+    """Each ``member`` of a node's neighbours, with its ``place`` from rare to common. Only hubs need a global sort."""
+    parity = F.expr("bit_xor(shiftleft(1L, int(xxhash64(target) & 63))) AS parity")
+    nodes = graph.arcs.groupBy(F.col("source").alias("id")).agg(F.count("*").alias("degree"), parity)
+    nodes = snapshot(nodes, largest=F.max("degree"))
+    eligible, is_large = nodes.df.where(F.col("degree") >= min_degree), F.col("degree") > ordering.GROUP_BLOCK_ROWS
+    arcs, rarity = graph.arcs.select(*ENDS).toDF("id", "member"), nodes.df.selectExpr("id AS member", "degree AS fame")
+    members, order = lookup(arcs, rarity, ["member"], hot=graph.hubs), ["fame", "member"]
+    is_large |= is_hot(["id"], graph.hubs)
+    small = members.where(~is_hot(["id"], graph.hubs)).join(eligible.where(~is_large), "id")
+    ordered = [small.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(*order)) - 1)]
+    if graph.hubs or (nodes.stats["largest"] or 0) > ordering.GROUP_BLOCK_ROWS:
+        large = lookup(graph.attach(arcs, snapshot(eligible.where(is_large)).df), rarity, ["member"], hot=graph.hubs)
+        ordered.append(number_within(large, ["id"], order, "place"))
+    return snapshot(union_all(ordered).select(*_NODE, "member", F.col("place").cast("long"))).df
+
+
 def candidate_pairs(graph: Topology, threshold: float, min_degree: int) -> DataFrame:
     """``small`` and ``large`` with their degrees, once for each bucket in which the pair could be similar."""
-    members = graph.with_ends(snapshot(graph.degrees()).df).where(F.col("source_degree") >= min_degree)
-    ordered = number_within(members, ["source"], ["target_degree", "target"], "place")
-    ordered = snapshot(ordered.selectExpr("source AS id", "source_degree AS degree", "target AS member", "place")).df
+    ordered = _ordered_members(graph, min_degree)
     overlap_share = threshold / (1 + threshold)
     entries = _bucketed(ordered, threshold, max(1, math.ceil(2 * overlap_share * min_degree - _SLACK)))
 
     def side(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select("bucket", "id", "degree", "most").toDF("bucket", name, f"{name}_degree", f"{name}_most")
+        kept = [F.col(column).alias(f"{name}_{column}") for column in ("degree", "parity", "most")]
+        return rows.select("bucket", F.col("id").alias(name), *kept)
 
     met = tiled_join(side("small", entries.where("may_be_smaller")), side("large", entries), ["bucket"])
     needed = _at_least(overlap_share * (F.col("small_degree") + F.col("large_degree")))
     possible = F.expr("(small_degree, small) < (large_degree, large)") & (F.least("small_most", "large_most") >= needed)
+    possible &= F.expr("small_degree + large_degree - bit_count(small_parity ^ large_parity)") >= 2 * needed
     return met.where(possible).select("small", "large", "small_degree", "large_degree")
 
 
 def similar_nodes(graph: Topology, threshold: float = 0.5, min_degree: int = 5) -> DataFrame:
     """All pairs ``id_a`` < ``id_b`` whose neighbour sets have a ``jaccard`` of at least ``threshold``."""
     candidates = snapshot(candidate_pairs(graph, threshold, min_degree).distinct()).df
-    probes = graph.send(candidates.withColumnRenamed("small", "id")).withColumnRenamed("source", "small")
-    shared = probes.join(graph.arcs.select(*ENDS).toDF("large", "id"), ["large", "id"], "semi")
+    involved = candidates.select(F.explode(F.array("small", "large")).alias("source")).distinct()
+    arcs = snapshot(lookup(graph.arcs, involved, ["source"], "semi", graph.hubs).select(*ENDS)).df
+    probes = graph.over(arcs).send(candidates.withColumnRenamed("small", "id")).withColumnRenamed("source", "small")
+    shared = probes.join(arcs.toDF("large", "id"), ["large", "id"], "semi")
     jaccard = F.count("*") / (F.col("small_degree") + F.col("large_degree") - F.count("*"))
     pairs = shared.groupBy(*candidates.columns).agg(jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
     return pairs.selectExpr("least(small, large) AS id_a", "greatest(small, large) AS id_b", "jaccard")
