@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import ascending, first_match, free_name, named, other_columns, union_all
+from edgeloom.operators.edges import has_null_end
 from edgeloom.operators.ordering import first_within
 from edgeloom.operators.skew import find_hot_keys, lookup
 from edgeloom.storage.scratch import snapshot
@@ -80,9 +81,16 @@ def apply_changes(table: DataFrame, log: DataFrame, kind: ChangeKind, origin: st
     return union_all([untouched, written]).select(*map(named, table.columns))
 
 
-def edge_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows whose (``source``, ``target``) only one version has, with ``change`` added or removed."""
+def edge_differences(old: DataFrame, new: DataFrame, distinct: bool = False) -> DataFrame:
+    """The rows whose (``source``, ``target``) only one version has, with ``change`` added or removed.
+
+    If the pairs within each version are ``distinct``, none can be hot, and each version is read and shuffled only once.
+    """
     key = ["source", "target"]
+    if distinct:
+        rows = old.withColumn("change", F.lit("removed")).unionByName(new.withColumn("change", F.lit("added")))
+        is_alone = (F.count("*").over(Window.partitionBy(*key)) == 1) | has_null_end()
+        return rows.withColumn("_alone", is_alone).where("_alone").select(*key, *map(named, other_columns(rows, *key)))
     removed = lookup(old, new.select(*key), key, "anti").withColumn("change", F.lit("removed"))
     added = lookup(new, old.select(*key), key, "anti").withColumn("change", F.lit("added"))
     return removed.unionByName(added)

@@ -114,7 +114,7 @@ def diff_bundle_versions(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def stored_arcs(version: str) -> DataFrame:
         graph = old if version == "old" else _changed_graph(old, log, keys_only)
-        return snapshot(write_csr(to_csr(graph), files.join(folder, version)).keyed_entries("follows")).df
+        return write_csr(to_csr(graph), files.join(folder, version)).keyed_entries("follows")
 
     versions = run_together(spark, [partial(stored_arcs, version) for version in ("old", "new")])
-    return edge_differences(*versions).select(*ENDS, "change", *CSR_ENDS)
+    return edge_differences(*versions, distinct=True).select(*ENDS, "change", *CSR_ENDS)
