@@ -183,9 +183,16 @@ class EdgeEncoding(StreamJob):
         self._reason = free_name("reason", edges.columns)
         self.quarantine = self._log("quarantine", edges.withColumn(self._reason, F.lit("")).schema)
 
+    def _unknown_keys(self, rows: DataFrame, end: str, flag: str) -> DataFrame:
+        keys = self.mapping.select(F.col("original_node_id").alias(end))
+        return snapshot(rows.select(end).distinct().join(keys, end, "anti").withColumn(flag, F.lit(True))).df
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows, keys = snapshot(batch).df, self.mapping.groupBy("original_node_id").agg(F.min("csr_index"))
-        matched = lookup_ends(rows, *[keys.toDF(*names) for names in zip(ENDS, CSR_ENDS)], "left")
+        rows = snapshot(batch).df
+        # The few unknown keys are joined to the rows, which spares these a second pair of shuffles.
+        unknown = run_together(self.spark, [partial(self._unknown_keys, rows, *names) for names in zip(ENDS, CSR_ENDS)])
+        flagged = lookup_ends(rows, *unknown, "left")
+        matched = flagged.withColumns({flag: F.when(F.isnull(flag), True) for flag in CSR_ENDS})
         outcome = edge_outcome(rows, *CSR_ENDS, drop_loops=True)
         dropped = matched.where(outcome != "kept").select(*map(named, rows.columns), outcome.alias(self._reason))
         entries = encode_edges(drop_self_loops(rows), self.mapping, self.mapping)
