@@ -28,17 +28,31 @@ MOVE_COST = 2
 _OFFER = ["community", "community_volume", "draw"]
 
 
+def _votes(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+    rows, labels, votes = tally(arcs["row"], sources["label"][arcs["column"]])
+    counted = {"index": arcs["targets"][rows], "label": labels, "votes": votes}
+    return take(counted, arcs["hub"][rows] | best_per_row(rows, votes))
+
+
+def _elect(own: Arrays, found: Arrays) -> Arrays:
+    if found:
+        places, labels, votes = tally(found["place"], found["label"], found["votes"])
+        winners = best_per_row(places, votes)
+        own["label"][places[winners]] = labels[winners]
+    return own
+
+
 def label_propagation(graph: Topology, steps: int = 10) -> DataFrame:
     """``id``, ``label`` and its ``size`` after all nodes took their neighbours' commonest label ``steps`` times.
 
     Ties go to the smallest label. Votes are counted per label first, so a hub's never meet in one task.
     """
-    labels = snapshot(graph.nodes.withColumn("label", F.col("id")))
-    winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
-    with graph.pinned() as pinned:
+    with in_blocks(graph, directed=False) as blocks:
+        state = snapshot(blocks.pack(blocks.nodes.selectExpr("index", "index AS label")))
         for _ in range(steps):
-            labels = advance(labels, pinned.send(labels.df).groupBy("id", "label").count().groupBy("id").agg(winner))
-    everyone = graph.nodes.join(labels.df, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+            state = advance(state, blocks.update(state.df, blocks.gather(state.df, take, _votes), _elect))
+    labels = advance(state, blocks.named(blocks.unpack(state.df, "label bigint")).toDF("id", "index")).df
+    everyone = lookup(labels, blocks.nodes.toDF("label", "index"), ["index"]).drop("index")
     return with_group_sizes(everyone, "label").select("id", "label", "size")
 
 
