@@ -24,7 +24,7 @@ from edgeloom.operators.nodes import dense_ids, sort_nodes
 from edgeloom.operators.ordering import block_layout, number_rows, offsets_before, running_total
 from edgeloom.operators.skew import lookup_ends
 from edgeloom.session import literal_table
-from edgeloom.storage.scratch import Snapshot, snapshot
+from edgeloom.storage.scratch import Snapshot, borrow, snapshot
 
 SELF_LOOP_POLICIES = ("equal_ids", "same_type", "keep")
 METADATA_SCHEMA = "n_nodes bigint, n_edges bigint, directed boolean"
@@ -190,11 +190,11 @@ def node_space(nodes: DataFrame, order: list[Column] | None = None) -> NodeSpace
     return NodeSpace(nodes, order or nodes.columns[:1], _once(lambda: dense_ids(nodes, order)))
 
 
-def adjacency_of(entries: DataFrame, from_type: str, to_type: str) -> Adjacency:
-    """An edge type whose rows already hold ``csr_source`` and ``csr_target``."""
+def adjacency_of(entries: DataFrame, from_type: str, to_type: str, stored: bool = False) -> Adjacency:
+    """An edge type whose rows already hold ``csr_source`` and ``csr_target``. ``stored`` rows are read in place."""
     properties = entries.drop(*CSR_ENDS).schema.fields
     ordered = entries.select(*CSR_ENDS, *map(named, other_columns(entries, *CSR_ENDS)))
-    return Adjacency(Endpoints(from_type, to_type), properties, _once(lambda: snapshot(ordered)))
+    return Adjacency(Endpoints(from_type, to_type), properties, _once(partial(borrow if stored else snapshot, ordered)))
 
 
 def encode_typed_edges(

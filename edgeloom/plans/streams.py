@@ -60,6 +60,6 @@ def stream_segments_to_bundle(spark: SparkSession, data_dir: str, out_dir: str |
     folder = output_folder(spark, out_dir)
     users = node_space(read_table(spark, data_dir, "nodes_user"))
     job = partial(jobs.SortedSegments, mapping=users.mapping().df)
-    follows = adjacency_of(_backfill(spark, data_dir, "edges_follows", folder, job), "user", "user")
+    follows = adjacency_of(_backfill(spark, data_dir, "edges_follows", folder, job), "user", "user", stored=True)
     csr = CsrGraph(spark, {"user": users}, {"follows": follows}, directed=False)
     return with_pos(write_csr(csr, files.join(folder, "bundle")).entries("follows")).select("pos", *CSR_ENDS, "since")
