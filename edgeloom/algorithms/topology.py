@@ -79,6 +79,11 @@ class Topology:
     def reversed(self) -> Topology:
         return self.over(reverse_edges(self.arcs))
 
+    def undirected(self) -> Topology:
+        """The same graph without directions. Its endpoints are known to be nodes, so they aren't looked up again."""
+        links = snapshot(merge_parallel(smaller_end_first(self.arcs)))
+        return replace(self.over(symmetrize(links.df)), n_arcs=2 * links.rows)
+
     @contextmanager
     def pinned(self) -> Iterator[Topology]:
         """Cache the arcs partitioned and sorted for :meth:`send`, so that an iteration shuffles them only once.

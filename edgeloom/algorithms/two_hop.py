@@ -5,26 +5,35 @@ within a constant factor of both i + o and the size of the graph. What the other
 same for many nodes, so it is ranked once as a *shared list*, of which a node reads only the head. Each hub has such
 a list, and so has each distinct set of hubs, for the candidates that two or more of them offer. No candidate further
 down a list can outrank those in its head. The candidates found this way are then scored in full.
+
+The other paths travel as pages of a middle's offers, and become rows only inside the task that ranks them.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.topology import Topology
-from edgeloom.functions.columns import other_columns, union_all
+from edgeloom.functions.columns import int_div, other_columns, union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.ordering import explode_span, number_within, top_within
-from edgeloom.operators.skew import lookup
+from edgeloom.operators.skew import HotKeys, is_hot, lookup
 from edgeloom.operators.tiles import tiled_join
-from edgeloom.session import run_together
+from edgeloom.session import run_together, shuffle_partitions
 from edgeloom.storage.scratch import snapshot
 
 MAX_PATHS_PER_ARC = 256
+PAGE_ITEMS = 64
+ITEMS_PER_TASK = 1 << 20
+
+# Candidates are of one kind if the same hubs offer them with the same scores, so hubs can't change their order.
+_ITEM = ["candidate", "score", "prior", "kind"]
 
 
 class _SharedList(NamedTuple):
@@ -46,11 +55,43 @@ def _plus_priors(rows: DataFrame, priors: DataFrame | None) -> DataFrame:
     return joined.withColumn("score", F.col("score") + F.coalesce("prior", F.lit(0))).drop("prior")
 
 
-def _heads(shared: _SharedList) -> DataFrame:
-    """``id`` and ``candidate``: the first ``depth`` of each reader's list."""
+def _pages(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """One row per key, with its items in the order of their ``place`` as one array per field."""
+    items = F.sort_array(F.collect_list(F.struct("place", *_ITEM))).alias("items")
+    paged = rows.groupBy(*key).agg(items)
+    return paged.withColumns({name: F.col("items")[name] for name in _ITEM}).drop("items")
+
+
+def _heads(shared: _SharedList, as_items: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id`` and pages of items without a score: the first ``depth`` of each reader's list."""
     ranked = snapshot(number_within(shared.scores, shared.key, _best_first(), "place")).df
-    places = explode_span(shared.readers, F.lit(0), F.col("depth") - 1, "place")
-    return lookup(places, ranked, [*shared.key, "place"]).select("id", "candidate")
+    items = as_items(ranked.withColumn("score", F.lit(0)))
+    pages = snapshot(_pages(items, *shared.key, int_div("place", PAGE_ITEMS).alias("page"))).df
+    wanted = explode_span(shared.readers, F.lit(0), int_div(F.col("depth") - 1, PAGE_ITEMS), "page")
+    length = F.least(F.col("depth") - F.col("page") * PAGE_ITEMS, F.lit(PAGE_ITEMS)).cast("int")
+    read = lookup(wanted, pages, [*shared.key, "page"])
+    return read.select("id", *[F.slice(name, F.lit(1), length).alias(name) for name in _ITEM])
+
+
+def _finalists(pages: DataFrame, k: int, hubs: HotKeys, n_items: float) -> DataFrame:
+    """Add up each node's items, and keep the ``k`` best candidates of each ``kind``. A null score bars a candidate.
+
+    Pages are opened only after their one shuffle, except that the items of a hub are spread by candidate.
+    """
+    partitions = max(shuffle_partitions(pages.sparkSession), math.ceil(n_items / ITEMS_PER_TASK))
+    key = ["id", "lane"] if hubs else ["id"]
+    if hubs:
+        cuts = F.when(is_hot(["id"], hubs), F.sequence(F.lit(1), F.size("candidate"))).otherwise(F.array(F.lit(0)))
+        pieces = [f"if(cut = 0, {name}, slice({name}, cut, 1)) AS {name}" for name in _ITEM]
+        lane = f"if(cut = 0, 0, pmod(xxhash64(get(candidate, cut - 1)), {partitions})) AS lane"
+        pages = pages.withColumn("cut", F.explode(cuts)).selectExpr("id", lane, *pieces)
+    opened = pages.repartition(partitions, *key).select("*", F.posexplode("candidate").alias("place", "one"))
+    items = opened.where("id != one").select(*key, *[F.get(name, "place").alias(name) for name in _ITEM])
+    added = items.groupBy(*key, "candidate", "prior", "kind").agg(
+        F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("barred")
+    )
+    best = top_within(added.where("NOT barred"), [*key, "kind"], [F.desc(F.expr("score + prior")), "candidate"], k)
+    return best.select("id", *_ITEM)
 
 
 def _hub_pairs(rows: DataFrame, key: str) -> DataFrame:
@@ -97,38 +138,45 @@ def top_two_hop(
     ways = union_all([first, offers]).groupBy("middle").agg(F.count("id"), F.count("candidate"))
     ways_in, ways_out = F.col("ways_in").cast("double"), F.col("ways_out")
     is_hub = ways_in * ways_out > F.least(MAX_PATHS_PER_ARC * (ways_in + ways_out), F.lit(4 * graph.n_arcs))
-    middles = snapshot(ways.toDF("middle", "ways_in", "ways_out"), hubs=F.count_if(is_hub))
+    paths = F.coalesce(F.sum(F.when(~is_hub, ways_in * ways_out)), F.lit(0))
+    middles = snapshot(ways.toDF("middle", "ways_in", "ways_out"), hubs=F.count_if(is_hub), paths=paths)
     owners = middles.df.where(ways_out > 0).select(F.col("middle").alias("id"), (ways_out + 1 + k).alias("depth"))
 
-    lists = []
+    lists, traits = [], []
     if middles.stats["hubs"]:
         hubs = snapshot(middles.df.where(is_hub).select("middle")).df
         hub_offers = snapshot(lookup(offers, hubs, ["middle"], "semi", graph.hubs)).df
         readers = snapshot(graph.attach(lookup(first, hubs, ["middle"], "semi", graph.hubs), owners)).df
-        offers = lookup(offers, hubs, ["middle"], "anti", graph.hubs)
+        traits.append(hub_offers.selectExpr("candidate", "0 AS prior", "xxhash64(middle, score) AS kind"))
         lists = [_SharedList(["middle"], hub_offers, readers), *_overlaps(readers, hub_offers)]
         lists = [shared._replace(scores=_plus_priors(shared.scores, priors)) for shared in lists]
     if priors is not None:
         lists.append(_SharedList([], priors, owners))
-
-    found = [tiled_join(first, offers, ["middle"]).drop("middle"), *([] if bonuses is None else [bonuses])]
-    found += run_together(graph.nodes.sparkSession, [partial(_heads, shared) for shared in lists])
-    linked = graph.arcs.select(*ENDS, F.lit(True)).toDF("id", "candidate", "linked")
-    total = F.coalesce(F.sum("score"), F.lit(0)).alias("score")
-    candidates = (
-        union_all([*found, linked])
-        .where(F.col("id") != F.col("candidate"))
-        .groupBy("id", "candidate")
-        .agg(total, F.max("linked").alias("linked"))
-        .where(F.isnull("linked"))
-        .drop("linked")
-    )
+        traits.append(priors.toDF("candidate", "prior").withColumn("kind", F.lit(None).cast("long")))
+    if traits:
+        merged = union_all(traits).groupBy("candidate").agg(F.sum("prior"), F.bit_xor("kind"))
+        described = snapshot(merged.toDF("candidate", "prior", "kind")).df
+
+    def as_items(rows: DataFrame) -> DataFrame:
+        if not traits:
+            return rows.withColumns({"prior": F.lit(0), "kind": F.lit(None).cast("long")})
+        return lookup(rows, described, ["candidate"], "left", graph.hubs).fillna(0, ["prior"])
+
+    sized = lookup(as_items(offers), middles.df, ["middle"], hot=graph.hubs).withColumn("place", F.col("candidate"))
+    page = F.pmod(F.xxhash64("candidate"), F.ceil(ways_out / PAGE_ITEMS)).alias("page")
+    pages = snapshot(_pages(sized, "middle", page, is_hub.alias("of_hub")).drop("page")).df
+    barred = pages.withColumn("score", F.array_repeat(F.lit(None).cast("int"), F.size("candidate")))
+    found = [tiled_join(first, pages.where("NOT of_hub"), ["middle"]), barred.withColumnRenamed("middle", "id")]
+    if bonuses is not None:
+        found.append(as_items(bonuses).withColumns({name: F.array(name) for name in _ITEM}))
+    found += run_together(graph.nodes.sparkSession, [partial(_heads, shared, as_items) for shared in lists])
+    n_items = middles.stats["paths"] + (len(found) - 1) * graph.n_arcs + len(lists) * k * graph.n_nodes
+    candidates = _finalists(union_all(rows.select("id", *_ITEM) for rows in found), k, graph.hubs, n_items)
     if middles.stats["hubs"]:
         candidates = snapshot(candidates).df
-        asked = graph.attach(candidates.drop("score"), readers.drop("depth"))
+        asked = graph.attach(candidates.where("kind IS NOT NULL").drop("score"), readers.drop("depth"))
         through_hubs = lookup(asked, hub_offers, ["middle", "candidate"]).drop("middle")
-        candidates = candidates.unionByName(through_hubs).groupBy("id", "candidate").agg(total)
-    if priors is not None:
-        candidates = _plus_priors(snapshot(candidates).df, priors)
-    best = top_within(candidates, ["id"], _best_first(), k)
+        completed = candidates.unionByName(through_hubs).repartition("id")
+        candidates = completed.groupBy("id", "candidate", "prior").agg(F.sum("score").alias("score"))
+    best = top_within(candidates.withColumn("score", F.expr("score + prior")), ["id"], _best_first(), k)
     return best.join(owners, "id", "semi").select("id", "rank", "candidate", "score")

@@ -49,7 +49,7 @@ def predict_links(known: Topology, k: int = 10) -> DataFrame:
     The score adds the rates of all causes that apply: the candidate's popularity, the reciprocity if it
     follows the node, and the closure rate of each contact who follows it. All nodes compete, exactly.
     """
-    contacts = Topology.of(known.nodes, known.arcs, directed=False)
+    contacts = known.undirected()
     model = fit_link_model(known, contacts)
     introductions = known.send(model.closure).selectExpr("source", "id AS target", "rate AS score")
     answers = known.arcs.select("target", "source", F.lit(model.reciprocity)).toDF("id", "candidate", "score")
