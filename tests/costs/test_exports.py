@@ -10,6 +10,7 @@ from tests.support import Stop
 
 WRITERS = {
     "export_csv_files": "write_csv",
+    "export_graph_tables": "save_tables",
 }
 
 
