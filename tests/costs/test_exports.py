@@ -11,6 +11,7 @@ from tests.support import Stop
 WRITERS = {
     "export_csv_files": "write_csv",
     "export_graph_tables": "save_tables",
+    "export_snap_binary_attributes": "set_aside_oversized",
 }
 
 
