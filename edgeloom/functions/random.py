@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_XXH64_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
 
 def shuffled(value: Column | str, *seed: int | Column) -> Column:
     """A seeded 64-bit hash. For one seed it is a bijection on ``bigint``, so ids never collide."""
@@ -19,3 +26,20 @@ def uniform(value: Column | str, *seed: int | Column) -> Column:
 def below(bound: int | Column, value: Column | str, *seed: int | Column) -> Column:
     """A seeded draw from the integers 0 to ``bound`` - 1."""
     return F.pmod(shuffled(value, *seed), F.lit(bound))
+
+
+def array_seeds(spark: SparkSession, seeds: Iterable[Sequence[int]]) -> np.ndarray:
+    """Seeds of :func:`uniform` in the form that :func:`uniform_array` takes."""
+    hashes = F.array(*[F.xxhash64(*map(F.lit, seed)) for seed in seeds])
+    return np.array(spark.range(0, 1, 1, 1).select(hashes).first()[0], np.int64).view(np.uint64)
+
+
+def uniform_array(values: np.ndarray, seeds: np.ndarray | int = 0) -> np.ndarray:
+    """The draws of :func:`uniform` for ``bigint`` values that a task holds in an array."""
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    mixed = values.astype(np.uint64) * p2
+    mixed = (mixed << 31 | mixed >> 33) * p1 ^ (np.array(seeds, np.uint64, ndmin=1) + p5 + 8)
+    mixed = (mixed << 27 | mixed >> 37) * p1 + p4
+    mixed = (mixed ^ mixed >> 33) * p2
+    mixed = (mixed ^ mixed >> 29) * p3
+    return ((mixed ^ mixed >> 32) >> 11) / float(1 << 53)

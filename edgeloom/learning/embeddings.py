@@ -2,42 +2,98 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from edgeloom.algorithms.topology import Topology, sum_by_id
+from edgeloom.algorithms.blocks import Arrays, figure, in_blocks, take
+from edgeloom.algorithms.topology import Topology
 from edgeloom.functions import random
-from edgeloom.functions.columns import union_all
 from edgeloom.storage.scratch import advance, snapshot
 
-NODE_COLUMNS = ("id", "degree", "weight")
+AXES_PER_ARC_COST = 8
+DRAW_ROWS = 1 << 12
+
+
+def _weights(degrees: np.ndarray) -> np.ndarray:
+    """Nodes without links weigh nothing."""
+    return (degrees > 0) / np.sqrt(degrees + 1)
+
+
+def _weighted_units(vectors: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    lengths = np.where(degrees > 0, np.linalg.norm(vectors, axis=1), 1)
+    return (_weights(degrees)[:, None] * vectors / lengths[:, None]).astype(np.float32)
+
+
+def _vectors(nodes: Arrays, axis_seeds: np.ndarray) -> np.ndarray:
+    """The vectors that nodes carry, or else the random ones that their ids stand for."""
+    if "vector" in nodes:
+        return nodes["vector"]
+    vectors = np.empty((len(nodes["id"]), len(axis_seeds)), np.float32)
+    for first in range(0, len(vectors), DRAW_ROWS):
+        run = slice(first, first + DRAW_ROWS)
+        draws = random.uniform_array(nodes["id"][run, None], axis_seeds) - 0.5
+        vectors[run] = _weighted_units(draws, nodes["degree"][run])
+    return vectors
+
+
+def _totals(vectors: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    """The sum of each axis, and then that of the weights."""
+    return np.append(vectors.sum(axis=0, dtype=np.float64), _weights(degrees).sum())
+
+
+def _offer(own: Arrays, places: np.ndarray) -> Arrays:
+    return take(own, places, ["degree", "vector" if "vector" in own else "id"])
 
 
 def embed_nodes(graph: Topology, dimensions: int = 32, steps: int = 4, seed: int = 42) -> DataFrame:
-    """``id``, ``degree`` and a unit-length ``embedding``, which is null for a node without links.
+    """``id``, ``degree`` and a unit-length ``embedding`` in an undirected graph; null for a node without links.
 
     Random vectors are repeatedly summed over each neighbourhood, which projects powers of the adjacency
     matrix (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
     Hubs are weighted down and the mean is removed at each step, so the vectors don't all become alike.
-    Coordinates are separate columns, which keeps the sums in generated code and partial aggregation.
+    A vector travels once to each block that needs it. The first ones of ``bigint`` ids don't travel at all:
+    they are drawn again where they are needed.
     """
     axes = [f"x{number}" for number in range(dimensions)]
-    centre = {"centre": F.expr(f"array({', '.join(f'nvl(sum({axis}) / sum(weight), 0)' for axis in axes)})")}
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    axis_seeds = random.array_seeds(graph.nodes.sparkSession, [(seed, number) for number in range(dimensions)])
+    draws = [(random.uniform("id", seed, number) - 0.5).alias(axis) for number, axis in enumerate(axes)]
+    means = [F.try_divide(F.sum(figure(number)), F.sum(figure(dimensions))) for number in range(dimensions)]
+    centre = F.array(*[F.coalesce(mean, F.lit(0.0)) for mean in means])
 
-    def weighted_units(vectors: DataFrame) -> DataFrame:
-        scaled = [f"float(weight * {axis} / length) AS {axis}" for axis in axes]
-        return vectors.selectExpr("*", length, "1 / sqrt(degree + 1) AS weight").selectExpr(*NODE_COLUMNS, *scaled)
+    def start(own: Arrays) -> Arrays:
+        if "id" not in own:
+            own["vector"] = _weighted_units(np.column_stack([own.pop(axis) for axis in axes]), own["degree"])
+        return own | {"figures": _totals(_vectors(own, axis_seeds), own["degree"])}
 
-    degrees = snapshot(graph.degrees()).df
-    draws = [(random.uniform("id", seed, number) - 0.5).alias(axis) for number, axis in enumerate(axes)]
-    # Leaving a trace of the mean keeps the vectors of a graph that is one clique from vanishing.
-    centred = [f"{axis} - 0.999D * weight * centre[{number}] AS {axis}" for number, axis in enumerate(axes)]
-    state = snapshot(weighted_units(degrees.where("degree > 0").select("id", "degree", *draws)), **centre)
-    with graph.pinned() as pinned:
+    def heard(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+        terms = [*_vectors(sources, axis_seeds).T, _weights(sources["degree"])]
+        *sums, weights = (np.bincount(arcs["row"], term.copy()[arcs["column"]]) for term in terms)
+        return {"index": arcs["targets"], "sum": np.column_stack(sums), "weight": weights}
+
+    def step(own: Arrays, found: Arrays, mean: np.ndarray) -> Arrays:
+        sums, weights = _vectors(own, axis_seeds).astype(np.float64), _weights(own["degree"])
+        if found:
+            np.add.at(sums, found["place"], found["sum"])
+            np.add.at(weights, found["place"], found["weight"])
+        # Leaving a trace of the mean keeps the vectors of a graph that is one clique from vanishing.
+        vectors = _weighted_units(sums - 0.999 * weights[:, None] * mean, own["degree"])
+        return {"degree": own["degree"], "vector": vectors, "figures": _totals(vectors, own["degree"])}
+
+    def units(own: Arrays) -> Arrays:
+        vectors = _vectors(own, axis_seeds).T / _weights(np.maximum(own["degree"], 1))
+        return {"degree": own["degree"], **dict(zip(axes, vectors.astype(np.float32, order="C")))}
+
+    with in_blocks(graph, directed=False, cost=max(1, dimensions // AXES_PER_ARC_COST)) as blocks:
+        origins = ["id"] if isinstance(graph.nodes.schema["id"].dataType, LongType) else draws
+        nodes = graph.degrees().join(blocks.nodes, "id").select("index", "degree", *origins)
+        state = snapshot(blocks.pack(nodes, start), centre=centre)
         for _ in range(steps):
-            heard = pinned.send(state.df.drop("degree")).drop("source")
-            summed = sum_by_id(union_all([state.df, heard])).withColumn("centre", F.lit(state.stats["centre"]))
-            state = advance(state, weighted_units(summed.selectExpr("id", "degree", *centred)), **centre)
-    embedding = F.transform(F.array(*axes), lambda value: (value / F.col("weight")).cast("float"))
-    return degrees.join(state.df.select("id", embedding.alias("embedding")), "id", "left")
+            change = partial(step, mean=np.array(state.stats["centre"]))
+            following = blocks.update(state.df, blocks.gather(state.df, _offer, heard), change)
+            state = advance(state, following, centre=centre)
+    rows = blocks.unpack(state.df, ", ".join(["degree bigint", *[f"{axis} float" for axis in axes]]), units)
+    return blocks.named(rows.select("index", "degree", F.when(F.col("degree") > 0, F.array(*axes)).alias("embedding")))
