@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.columns import union_all
+from edgeloom.functions.columns import key_of, union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.edges import (
     directed_degrees,
@@ -34,7 +34,11 @@ def merge_parallel(edges: DataFrame, **aggregates: Column) -> DataFrame:
 
 def distinct_arcs(ids: DataFrame, edges: DataFrame, directed: bool = True, **aggregates: Column) -> DataFrame:
     """The distinct pairs of different ``ids`` that edges join; without direction, each with the smaller id first."""
-    rows = edges_among(drop_self_loops(edges), ids)
+    if aggregates:
+        rows = edges_among(drop_self_loops(edges), ids)
+    else:
+        at_ends = [ids.select(key_of(ids).alias(end)) for end in ENDS]
+        rows = lookup_ends(drop_self_loops(edges).select(*ENDS), *at_ends, "semi", packed=True)
     return merge_parallel(rows if directed else smaller_end_first(rows), **aggregates)
 
 
@@ -109,9 +113,9 @@ class Topology:
         """Join rows, of which a hub has many, to per-node state on ``id``."""
         return lookup(rows, state, ["id"], how, self.hubs)
 
-    def with_ends(self, state: DataFrame) -> DataFrame:
+    def with_ends(self, state: DataFrame, packed: bool = False) -> DataFrame:
         """The arcs between nodes of ``state``, with its columns as ``source_*`` and ``target_*``."""
-        return lookup_ends(self.arcs, at_end(state, "source"), at_end(state, "target"), hot=self.hubs)
+        return lookup_ends(self.arcs, at_end(state, "source"), at_end(state, "target"), hot=self.hubs, packed=packed)
 
     def degrees(self) -> DataFrame:
         """``id`` and ``degree``, the number of arcs that leave it, for every node."""

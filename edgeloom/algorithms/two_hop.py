@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import int_div, other_columns, union_all
@@ -35,6 +36,10 @@ ITEMS_PER_TASK = 1 << 20
 # Candidates are of one kind if the same hubs offer them with the same scores, so hubs can't change their order.
 _ITEM = ["candidate", "score", "prior", "kind"]
 
+# A page has an array per field, cut to one value if all are equal. A bigint candidate is split into two ints, of which
+# the upper one rarely varies. With the fields that vary last, pages begin alike and compress well.
+_PAGE = ["score", "prior", "kind", "upper", "lower"]
+
 
 class _SharedList(NamedTuple):
     """``scores`` has the ``key`` columns, ``candidate`` and ``score``; ``readers`` the key, ``id`` and ``depth``."""
@@ -57,9 +62,12 @@ def _plus_priors(rows: DataFrame, priors: DataFrame | None) -> DataFrame:
 
 def _pages(rows: DataFrame, *key: Column | str) -> DataFrame:
     """One row per key, with its items in the order of their ``place`` as one array per field."""
-    items = F.sort_array(F.collect_list(F.struct("place", *_ITEM))).alias("items")
+    items = F.sort_array(F.collect_list(F.struct("place", *_PAGE))).alias("items")
     paged = rows.groupBy(*key).agg(items)
-    return paged.withColumns({name: F.col("items")[name] for name in _ITEM}).drop("items")
+    fields = {name: F.col("items")[name] for name in _PAGE}
+    for name, values in fields.items():
+        fields[name] = F.when(F.size(F.array_distinct(values)) > 1, values).otherwise(F.slice(values, 1, 1))
+    return paged.withColumns(fields | {"lower": F.col("items.lower")}).drop("items")
 
 
 def _heads(shared: _SharedList, as_items: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -70,10 +78,10 @@ def _heads(shared: _SharedList, as_items: Callable[[DataFrame], DataFrame]) -> D
     wanted = explode_span(shared.readers, F.lit(0), int_div(F.col("depth") - 1, PAGE_ITEMS), "page")
     length = F.least(F.col("depth") - F.col("page") * PAGE_ITEMS, F.lit(PAGE_ITEMS)).cast("int")
     read = lookup(wanted, pages, [*shared.key, "page"])
-    return read.select("id", *[F.slice(name, F.lit(1), length).alias(name) for name in _ITEM])
+    return read.select("id", *[F.slice(name, F.lit(1), length).alias(name) for name in _PAGE])
 
 
-def _finalists(pages: DataFrame, k: int, hubs: HotKeys, n_items: float) -> DataFrame:
+def _finalists(pages: DataFrame, k: int, hubs: HotKeys, n_items: float, is_split: bool) -> DataFrame:
     """Add up each node's items, and keep the ``k`` best candidates of each ``kind``. A null score bars a candidate.
 
     Pages are opened only after their one shuffle, except that the items of a hub are spread by candidate.
@@ -81,12 +89,14 @@ def _finalists(pages: DataFrame, k: int, hubs: HotKeys, n_items: float) -> DataF
     partitions = max(shuffle_partitions(pages.sparkSession), math.ceil(n_items / ITEMS_PER_TASK))
     key = ["id", "lane"] if hubs else ["id"]
     if hubs:
-        cuts = F.when(is_hot(["id"], hubs), F.sequence(F.lit(1), F.size("candidate"))).otherwise(F.array(F.lit(0)))
-        pieces = [f"if(cut = 0, {name}, slice({name}, cut, 1)) AS {name}" for name in _ITEM]
-        lane = f"if(cut = 0, 0, pmod(xxhash64(get(candidate, cut - 1)), {partitions})) AS lane"
-        pages = pages.withColumn("cut", F.explode(cuts)).selectExpr("id", lane, *pieces)
-    opened = pages.repartition(partitions, *key).select("*", F.posexplode("candidate").alias("place", "one"))
-    items = opened.where("id != one").select(*key, *[F.get(name, "place").alias(name) for name in _ITEM])
+        cuts = F.when(is_hot(["id"], hubs), F.sequence(F.lit(1), F.size("lower"))).otherwise(F.array(F.lit(0)))
+        pieces = [f"if(cut = 0, {name}, slice({name}, least(cut, size({name})), 1)) AS {name}" for name in _PAGE]
+        lane = f"if(cut = 0, 0, pmod(xxhash64(get(upper, 0), get(lower, 0)), {partitions})) AS lane"
+        pages = pages.withColumn("cut", F.explode(cuts)).selectExpr("id", "cut", *pieces).selectExpr("id", lane, *_PAGE)
+    opened = pages.repartition(partitions, *key).select("*", F.posexplode("lower").alias("place", "one"))
+    fields = [f"get({name}, least(place, size({name}) - 1)) AS {name}" for name in _PAGE[:-1]]
+    candidate = F.expr("shiftleft(bigint(upper), 32) | (bigint(one) & 4294967295)" if is_split else "one")
+    items = opened.selectExpr(*key, "one", *fields).withColumn("candidate", candidate).where("id != candidate")
     added = items.groupBy(*key, "candidate", "prior", "kind").agg(
         F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("barred")
     )
@@ -157,21 +167,29 @@ def top_two_hop(
         merged = union_all(traits).groupBy("candidate").agg(F.sum("prior"), F.bit_xor("kind"))
         described = snapshot(merged.toDF("candidate", "prior", "kind")).df
 
+    is_split = isinstance(offers.schema["candidate"].dataType, LongType)
+    halves = [f"int(shiftright(shiftleft(bigint(candidate), {bits}), 32))" for bits in (0, 32)]
+    split = dict(zip(("upper", "lower"), map(F.expr, halves if is_split else ["0", "candidate"])))
+
     def as_items(rows: DataFrame) -> DataFrame:
+        return with_traits(rows).withColumns(split)
+
+    def with_traits(rows: DataFrame) -> DataFrame:
         if not traits:
             return rows.withColumns({"prior": F.lit(0), "kind": F.lit(None).cast("long")})
         return lookup(rows, described, ["candidate"], "left", graph.hubs).fillna(0, ["prior"])
 
-    sized = lookup(as_items(offers), middles.df, ["middle"], hot=graph.hubs).withColumn("place", F.col("candidate"))
+    sized = lookup(with_traits(offers), middles.df, ["middle"], hot=graph.hubs)
+    sized = sized.withColumns(split | {"place": F.col("candidate")})
     page = F.pmod(F.xxhash64("candidate"), F.ceil(ways_out / PAGE_ITEMS)).alias("page")
     pages = snapshot(_pages(sized, "middle", page, is_hub.alias("of_hub")).drop("page")).df
-    barred = pages.withColumn("score", F.array_repeat(F.lit(None).cast("int"), F.size("candidate")))
+    barred = pages.withColumn("score", F.array(F.lit(None).cast("int")))
     found = [tiled_join(first, pages.where("NOT of_hub"), ["middle"]), barred.withColumnRenamed("middle", "id")]
     if bonuses is not None:
-        found.append(as_items(bonuses).withColumns({name: F.array(name) for name in _ITEM}))
+        found.append(as_items(bonuses).withColumns({name: F.array(name) for name in _PAGE}))
     found += run_together(graph.nodes.sparkSession, [partial(_heads, shared, as_items) for shared in lists])
     n_items = middles.stats["paths"] + (len(found) - 1) * graph.n_arcs + len(lists) * k * graph.n_nodes
-    candidates = _finalists(union_all(rows.select("id", *_ITEM) for rows in found), k, graph.hubs, n_items)
+    candidates = _finalists(union_all(rows.select("id", *_PAGE) for rows in found), k, graph.hubs, n_items, is_split)
     if middles.stats["hubs"]:
         candidates = snapshot(candidates).df
         asked = graph.attach(candidates.where("kind IS NOT NULL").drop("score"), readers.drop("depth"))

@@ -22,9 +22,17 @@ class Costs(NamedTuple):
 
 def shuffled_rows(df: DataFrame) -> int:
     """Run a fixed plan and add up the rows of its exchanges."""
+    return _exchange_total(df, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run a fixed plan and add up the compressed bytes of its exchanges."""
+    return _exchange_total(df, "shuffleBytesWritten")
+
+
+def _exchange_total(df: DataFrame, metric: str) -> int:
     def below(node) -> int:
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         children = node.children()
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 

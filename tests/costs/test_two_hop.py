@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from edgeloom.algorithms.two_hop import top_two_hop
-from tests.costs.support import shuffled_rows
+from edgeloom.session import with_settings
+from tests.costs.support import shuffled_bytes, shuffled_rows
 from tests.support import assert_same_rows
 from tests.test_algorithms import random_pairs, topology
 
@@ -22,3 +24,18 @@ def test_paths_are_not_shuffled_one_by_one(session):
     found = top_two_hop(graph.over(graph.arcs.withColumn("score", F.lit(1))), 5)
     assert_same_rows(found, expected)
     assert shuffled_rows(found) < 3 * graph.n_arcs
+
+
+def test_pages_hold_ids_of_any_width_in_few_bytes(session):
+    ids = [-(1 << 63), (1 << 63) - 1, 1 << 31, 1 << 32, -7, *random.Random(1).sample(range(1 << 32), 1995)]
+    graph, plain = topology(session, [(ids[a], ids[b]) for a, b in random_pairs(2000, 30_000)], directed=True)
+    expected, n_paths = [], 0
+    for node, targets in plain.items():
+        paths = Counter(candidate for middle in targets for candidate in plain[middle])
+        ranked = sorted(paths.keys() - targets - {node}, key=lambda candidate: (-paths[candidate], candidate))
+        expected += [(node, rank, candidate, paths[candidate]) for rank, candidate in enumerate(ranked[:5], start=1)]
+        n_paths += paths.total()
+    with with_settings(session, {"spark.sql.shuffle.partitions": "24"}):
+        found = top_two_hop(graph.over(graph.arcs.withColumn("score", F.lit(1))), 5)
+        assert_same_rows(found, expected)
+        assert shuffled_bytes(found) / n_paths < 8
