@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.columns import ascending, first_match, free_name, named, other_columns, union_all
+from edgeloom.operators.bloom import filtered_lookup
 from edgeloom.operators.edges import has_null_end
 from edgeloom.operators.ordering import first_within
 from edgeloom.operators.skew import find_hot_keys, lookup
@@ -70,9 +71,9 @@ def apply_changes(table: DataFrame, log: DataFrame, kind: ChangeKind, origin: st
     Applying a log twice changes nothing.
     """
     key = list(kind.key)
-    winners, hot = snapshot(kind.winners(log)).df, find_hot_keys(table, key)
-    untouched = lookup(table, winners.select(*key), key, "anti", hot)
-    written = winners.where("live").select(*key, *kind.values)
+    winners, hot = snapshot(kind.winners(log)), find_hot_keys(table, key)
+    untouched = filtered_lookup(table, winners.df.select(*key), winners.rows, "anti", hot)
+    written = winners.df.where("live").select(*key, *kind.values)
     if carried := other_columns(table, *key, *kind.values):
         replaced = lookup(table.select(*key, *map(named, carried)), written.select(*key), key, "semi", hot)
         written = written.join(first_within(replaced, key, ascending(table, carried)), key, "left")

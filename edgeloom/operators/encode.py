@@ -102,15 +102,20 @@ def mapping_at(mapping: DataFrame, end: str, groups: Sequence[str] = ()) -> Data
 
 
 def encode_edges(
-    edges: DataFrame, source_mapping: DataFrame, target_mapping: DataFrame, groups: Sequence[str] = ()
+    edges: DataFrame,
+    source_mapping: DataFrame,
+    target_mapping: DataFrame,
+    groups: Sequence[str] = (),
+    packed: bool = False,
 ) -> DataFrame:
     """Replace keys by indices. Null and unknown endpoints drop an edge; repeated keys multiply it.
 
     Where only one of endpoint and key is text, the endpoint is read as the key's type if it can be.
+    ``packed`` makes the shuffles smaller for a caller that stores the whole result.
     """
     edges = read_ends_as(edges, [side.schema["original_node_id"].dataType for side in (source_mapping, target_mapping)])
     at_source, at_target = mapping_at(source_mapping, "source", groups), mapping_at(target_mapping, "target", groups)
-    joined = lookup_ends(edges, at_source, at_target, groups=groups, keys_repeat=True)
+    joined = lookup_ends(edges, at_source, at_target, groups=groups, keys_repeat=True, packed=packed)
     return joined.select(*CSR_ENDS, *map(named, other_columns(edges, *ENDS)))
 
 
@@ -216,10 +221,10 @@ def encode_typed_edges(
 
         def entries() -> Snapshot:
             sources, targets = spaces[ends.from_type].mapping(), spaces[ends.to_type].mapping()
-            rows = encode_edges(kept, sources.df, targets.df)
+            rows = encode_edges(kept, sources.df, targets.df, packed=not limit)
             if limit:
                 rows = limit_edges(rows, limit // len(graph.edges), sources.rows)
-            stored = snapshot(rows)
+            stored = snapshot(rows, compact=True)
             return stored if directed else replace(stored, df=symmetrize(stored.df, CSR_ENDS), rows=2 * stored.rows)
 
         return Adjacency(ends, [column for column in edges.schema if column.name not in ENDS], _once(entries))

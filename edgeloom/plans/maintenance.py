@@ -41,11 +41,9 @@ def _stored_copy(initial: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _changed_graph(graph: Graph, log: DataFrame, kinds: tuple[ChangeKind, ChangeKind]) -> Graph:
-    def changed(table: DataFrame, kind: ChangeKind) -> DataFrame:
-        return snapshot(apply_changes(table, log, kind)).df
-
-    tables = run_together(graph.spark, [partial(changed, *pair) for pair in zip(graph.only_tables(), kinds)])
-    return follow_graph(*tables, directed=True)
+    """A conversion reads the nodes many times, so they are stored. The edges are merged on their way into it."""
+    nodes, edges = [partial(apply_changes, table, log, kind) for table, kind in zip(graph.only_tables(), kinds)]
+    return follow_graph(*run_together(graph.spark, [lambda: snapshot(nodes()).df, edges]), directed=True)
 
 
 @frees_scratch

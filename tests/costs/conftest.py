@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from edgeloom.storage import scratch
-from tests.costs.support import Costs, shuffled_rows
+from tests.costs.support import Costs, shuffled_bytes, shuffled_rows
 
 
 @pytest.fixture(scope="package")
@@ -29,3 +29,16 @@ def costs(monkeypatch) -> Costs:
 
     monkeypatch.setattr(scratch, "write_measured", counting_write)
     return found
+
+
+@pytest.fixture
+def traffic(monkeypatch) -> list[int]:
+    """The bytes shuffled to compute each intermediate table."""
+    found, write = [], scratch.write_measured
+
+    def weighing_write(df, path, **aggregates):
+        found.append(shuffled_bytes(df))
+        return write(df, path, **aggregates)
+
+    monkeypatch.setattr(scratch, "write_measured", weighing_write)
+    return found
