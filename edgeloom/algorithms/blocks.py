@@ -179,6 +179,17 @@ class Blocks:
         # The planner would take the size of the parcels for that of the rows, and broadcast them.
         return state.mapInArrow(unpacked, struct).hint("merge")
 
+    def only(self, state: DataFrame, *names: str) -> DataFrame:
+        """A state without its other arrays, so that these aren't shuffled."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, header, data in zip(batch["block"].to_pylist(), batch["header"], batch["data"]):
+                    arrays = _decode(header.as_py(), data.as_buffer())
+                    yield from _parcels(block, [(block, "state", {name: arrays[name] for name in names})]).to_batches()
+
+        return state.mapInArrow(cut, _PARCEL)
+
     def indexed(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.nodes, "id").drop("id")
 
@@ -275,7 +286,7 @@ def in_blocks(graph: Topology, directed: bool, weighted: bool = False, cost: int
     nodes = number_rows(marked.agg((F.count("hit") >= HUB_SAMPLE_HITS).alias("hub")), ["id"], "index").df
     # An end is twice its index, plus one for a hub.
     codes = nodes.selectExpr("id", "2 * index + int(hub) AS code")
-    ends = (graph if directed else graph.over(graph.links())).with_ends(codes)
+    ends = (graph if directed else graph.over(graph.links())).with_ends(codes, packed=True)
     arcs = ends.selectExpr("source_code AS source", "target_code AS target", *(["weight"] if weighted else []))
     layout = snapshot(_layout(arcs if directed else symmetrize(arcs), count))
     cached = [layout.df.where(f"kind {test} 'arcs'").repartitionById(count, "block").persist() for test in ("!=", "=")]

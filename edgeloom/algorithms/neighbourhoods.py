@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms import sketches
+from edgeloom.algorithms.blocks import Arrays, in_blocks, take
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.edges import drop_self_loops
 from edgeloom.operators.skew import lookup
-from edgeloom.storage.scratch import snapshot
+from edgeloom.storage.scratch import advance, snapshot
 
-# 2 ** 9 registers give a standard error below 5%.
-REACH_SKETCH_BITS = 9
+SKETCH_ARC_COST = 8
 
 
 def count_triangles(graph: Topology) -> DataFrame:
@@ -39,26 +43,63 @@ def count_triangles(graph: Topology) -> DataFrame:
     return counted.withColumn("clustering", F.when(F.col("degree") > 1, F.col("triangles") / wedges).otherwise(0.0))
 
 
+def _reached(arcs: Arrays, sets: Arrays, _: Arrays, is_last: bool) -> Arrays:
+    """Unite the sets that reach each target, in several pieces if they are many.
+
+    No hop follows the last, so there a complete union is replaced by its ``size``.
+    """
+    rows = arcs["row"]
+    begins = (np.diff(rows, prepend=-1) > 0) | (np.arange(len(rows)) % sketches.SETS_PER_CHUNK == 0)
+    pieces, rows = rows[begins], np.cumsum(begins) - 1
+    united = sketches.unite(sets, arcs["column"], rows, arcs["targets"][pieces])
+    sizes = np.zeros_like(pieces)
+    if is_last:
+        is_partial = (arcs["hub"] | (np.bincount(pieces) > 1))[pieces]
+        united, sizes = sketches.emptied(united, is_partial), sketches.cardinalities(united) * ~is_partial
+    return united | {"index": arcs["targets"][pieces], "size": sizes, "degree": np.bincount(rows)}
+
+
+def _counted(found: Arrays, positions: np.ndarray) -> Arrays:
+    return sketches.pick(found, positions) | take(found, positions, ["size", "degree"])
+
+
+def _widened(own: Arrays, found: Arrays) -> Arrays:
+    """The sets of the next hop, with their sizes as a further column of ``reach``."""
+    sets, sizes = sketches.singletons(own["node"]), own["reach"].max(axis=1, initial=1)
+    if found:
+        order = np.argsort(found["place"])
+        sets = sketches.unite(found, order, found["place"][order], own["node"])
+        if own["reach"].size:
+            sizes = np.maximum(sizes, sketches.cardinalities(sets))
+            np.maximum.at(sizes, found["place"], found["size"])
+        else:
+            np.add.at(sizes, found["place"], found["degree"])
+    return sets | {"node": own["node"], "reach": np.column_stack([own["reach"], sizes])}
+
+
 def estimate_reach(graph: Topology, max_hops: int = 3) -> DataFrame:
     """``id``, ``hops`` and ``reach``: about how many nodes lie within that many arcs, the node included.
 
-    Each node holds a HyperLogLog sketch of fixed size and merges those of its successors once per hop
-    (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    Each node holds a HyperLogLog sketch of bounded size and merges those of its successors once per hop
+    (Boldi, Rosa and Vigna, "HyperANF", 2011). A sketch travels once to each block that needs it, and without its
+    empty registers. The counts of the first hop and those of small sets are exact.
     """
-    backwards = graph.reversed()
-    near = graph.arcs.select(*ENDS).union(graph.nodes.select("id", "id")).groupBy(F.col("source").alias("id"))
-    sketch = F.hll_sketch_agg("target", REACH_SKETCH_BITS)
-    state = snapshot(near.agg(sketch.alias("sketch"), F.count("*").alias("reach"))).df
-    estimates = [state.select("id", F.lit(1).alias("hops"), "reach")]
-    for hops in range(2, max_hops + 1):
-        heard = backwards.send(state.select("id", "sketch")).select("id", "sketch")
-        sketch = F.hll_union_agg("sketch")
-        reach = F.least(F.greatest(F.max("reach"), F.hll_sketch_estimate(sketch)), F.lit(graph.n_nodes))
-        state = union_all([state, heard]).groupBy("id").agg(sketch.alias("sketch"), reach.alias("reach"))
-        if hops < max_hops:
-            state = snapshot(state).df
-        estimates.append(state.select("id", F.lit(hops).alias("hops"), "reach"))
-    return union_all(estimates)
+    n_nodes, hops = graph.n_nodes, range(1, max(1, max_hops) + 1)
+
+    def start(own: Arrays) -> Arrays:
+        return own | sketches.singletons(own["node"]) | {"reach": np.zeros((len(own["node"]), 0), np.int64)}
+
+    def counts(own: Arrays) -> Arrays:
+        return {f"hop{hop}": np.minimum(sizes, n_nodes) for hop, sizes in zip(hops, own["reach"].T)}
+
+    with in_blocks(graph.reversed(), directed=True, cost=SKETCH_ARC_COST) as blocks:
+        state = snapshot(blocks.pack(blocks.nodes.selectExpr("index", "index AS node"), start))
+        for hop in hops:
+            found = blocks.gather(state.df, sketches.pick, partial(_reached, is_last=hop == hops[-1]), split=_counted)
+            state = advance(state, blocks.update(blocks.only(state.df, "node", "reach"), found, _widened))
+    rows = blocks.named(blocks.unpack(state.df, ", ".join(f"hop{hop} bigint" for hop in hops), counts))
+    estimates = [F.struct(F.lit(hop).alias("hops"), F.col(f"hop{hop}").alias("reach")) for hop in hops]
+    return rows.select("id", F.inline(F.array(*estimates)))
 
 
 def weighted_neighbour_mean(values: DataFrame, edges: DataFrame) -> DataFrame:
