@@ -25,6 +25,7 @@ from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.operators.edges import symmetrize
 from edgeloom.operators.ordering import block_layout, number_rows
+from edgeloom.operators.skew import hash_if_medium
 from edgeloom.storage.scratch import snapshot
 
 Arrays = dict[str, np.ndarray]
@@ -268,6 +269,8 @@ def _layout(arcs: DataFrame, count: int) -> DataFrame:
         layout["hub"] = np.bincount(positions["target"], table["target"].to_numpy() & 1) > 0
         if "weight" in table.column_names:
             layout["weight"] = table["weight"].to_numpy()[order].astype(np.int64)
+        if "length" in table.column_names:
+            layout["length"] = table["length"].to_numpy()[order]
         return _parcels(block, [(block, "arcs", layout), *mail])
 
     placed = arcs.withColumn("block", F.expr(f"int(shiftright(if(target % 2 = 1, source, target), 1) % {count})"))
@@ -275,7 +278,9 @@ def _layout(arcs: DataFrame, count: int) -> DataFrame:
 
 
 @contextmanager
-def in_blocks(graph: Topology, directed: bool, weighted: bool = False, cost: int = 1) -> Iterator[Blocks]:
+def in_blocks(
+    graph: Topology, directed: bool, weighted: bool = False, cost: int = 1, with_lengths: bool = False
+) -> Iterator[Blocks]:
     """Cache a graph in blocks, which are smaller the more memory an arc will ``cost``. Weights are whole numbers."""
     spark, size = graph.nodes.sparkSession, graph.n_arcs + graph.n_nodes
     busy = min(block_layout(spark, size)[1], spark.sparkContext.defaultParallelism)
@@ -285,9 +290,10 @@ def in_blocks(graph: Topology, directed: bool, weighted: bool = False, cost: int
     marked = union_all([graph.nodes.select("id"), hits]).groupBy("id")
     nodes = number_rows(marked.agg((F.count("hit") >= HUB_SAMPLE_HITS).alias("hub")), ["id"], "index").df
     # An end is twice its index, plus one for a hub.
-    codes = nodes.selectExpr("id", "2 * index + int(hub) AS code")
-    ends = (graph if directed else graph.over(graph.links())).with_ends(codes, packed=True)
-    arcs = ends.selectExpr("source_code AS source", "target_code AS target", *(["weight"] if weighted else []))
+    codes = hash_if_medium(nodes.selectExpr("id", "2 * index + int(hub) AS code"), graph.n_nodes)
+    ends = (graph if directed else graph.over(graph.links())).with_ends(codes, packed=not with_lengths)
+    values = ["weight"] * weighted + ["double(length) AS length"] * with_lengths
+    arcs = ends.selectExpr("source_code AS source", "target_code AS target", *values)
     layout = snapshot(_layout(arcs if directed else symmetrize(arcs), count))
     cached = [layout.df.where(f"kind {test} 'arcs'").repartitionById(count, "block").persist() for test in ("!=", "=")]
     try:

@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeloom.algorithms.blocks import Arrays, figure, in_blocks, take
 from edgeloom.algorithms.chains import shortcuts_by_step
 from edgeloom.algorithms.topology import Topology
 from edgeloom.functions.columns import union_all
 from edgeloom.model import ENDS
 from edgeloom.operators.skew import broadcast_if_small, fits_broadcast, lookup
 from edgeloom.storage.ledger import Ledger
-from edgeloom.storage.scratch import Snapshot, snapshot
+from edgeloom.storage.scratch import Snapshot, advance, snapshot
 
 # Shortcuts add lengths in another order; a gain below this share is noise and isn't passed on.
 FLOAT_NOISE = 1e-13
 
 ROOTS_PER_WORD = 64
 
+# From this size on, the cheap steps of blocks repay laying them out. A search that outlasts them needs shortcuts.
+MIN_ARCS_FOR_BLOCKS = 1 << 20
+STEPS_IN_BLOCKS = 48
+
 
 def most_followed(graph: Topology) -> DataFrame:
     """The ``id`` with the most incoming arcs, the smallest on a tie; no row for an empty graph."""
-    return graph.directed_degrees().orderBy(F.desc("in_degree"), "id").limit(1).select("id")
+    followed = graph.arcs.groupBy(F.col("target").alias("id")).count()
+    return union_all([followed, graph.nodes.select("id")]).orderBy(F.desc("count"), "id").limit(1).select("id")
 
 
 def _search(
@@ -85,9 +92,59 @@ def _shorter(offers: DataFrame, rivals: DataFrame) -> DataFrame:
     return compared.where(f"known IS NULL OR distance < known * (1 - {FLOAT_NOISE})").drop("known")
 
 
+def _improved(own: Arrays, places: np.ndarray) -> Arrays:
+    fresh = own["fresh"][places]
+    return {"fresh": fresh, "distance": own["distance"][places[fresh]]}
+
+
+def _relaxed(arcs: Arrays, sources: Arrays, _: Arrays) -> Arrays:
+    active = np.flatnonzero(sources["fresh"][arcs["column"]])
+    rows, senders = arcs["row"][active], np.cumsum(sources["fresh"])[arcs["column"][active]] - 1
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    offers = sources["distance"][senders] + arcs["length"][active]
+    return {"index": arcs["targets"][rows[starts]], "distance": np.minimum.reduceat(offers, starts)}
+
+
+def _shortened(own: Arrays, found: Arrays) -> Arrays:
+    """The distance of a node that hasn't been reached is NaN."""
+    known, best = own["distance"], own["distance"].copy()
+    if found:
+        np.fmin.at(best, found["place"], found["distance"])
+    fresh = ~np.isnan(best) & (np.isnan(known) | (best < known * (1 - FLOAT_NOISE)))
+    return {"distance": best, "fresh": fresh, "figures": np.array([fresh.sum()])}
+
+
+def _search_in_blocks(graph: Topology, start: DataFrame) -> DataFrame:
+    """Take the steps of :func:`_search` on arrays, and leave to it what remains beyond long chains."""
+
+    def first(own: Arrays) -> Arrays:
+        return own | {"fresh": ~np.isnan(own["distance"])}
+
+    def reached(own: Arrays) -> Arrays:
+        places = np.flatnonzero(~np.isnan(own["distance"]))
+        return take(own, places, ["distance", "fresh"]) | {"place": places}
+
+    open_arcs = graph.over(graph.arcs.select(*ENDS, "length").dropna())
+    with in_blocks(open_arcs, directed=True, with_lengths=True) as blocks:
+        nodes = blocks.nodes.join(start, "id", "left").selectExpr("index", "nvl(distance, double('nan')) AS distance")
+        state = snapshot(blocks.pack(nodes, first))
+        for _ in range(STEPS_IN_BLOCKS):
+            following = blocks.update(state.df, blocks.gather(state.df, _improved, _relaxed), _shortened)
+            state = advance(state, following, fresh=F.sum(figure()))
+            if not state.stats["fresh"]:
+                break
+    rows = blocks.named(blocks.unpack(state.df, "distance double, fresh boolean", reached))
+    if not state.stats["fresh"]:
+        return rows.drop("fresh")
+    known = snapshot(rows.where("NOT fresh").drop("fresh"))
+    return _search(graph, rows.where("fresh").drop("fresh"), ["id"], _least, _shorter, patience=1, known=known)
+
+
 def shortest_distances(graph: Topology, roots: DataFrame) -> DataFrame:
     """``id`` and ``distance`` of every node that a root reaches. Arcs have a positive ``length`` or are closed."""
     start = roots.select("id").distinct().withColumn("distance", F.lit(0.0))
+    if graph.n_arcs >= MIN_ARCS_FOR_BLOCKS:
+        return _search_in_blocks(graph, start)
     return _search(graph, start, ["id"], _least, _shorter)
 
 

@@ -21,7 +21,7 @@ from edgeloom.operators.edges import (
 )
 from edgeloom.operators.nodes import distinct_ids
 from edgeloom.operators.ordering import block_layout
-from edgeloom.operators.skew import HotKeys, find_hubs, lookup, lookup_ends, with_lanes
+from edgeloom.operators.skew import HotKeys, find_hubs, hash_if_medium, lookup, lookup_ends, with_lanes
 from edgeloom.storage.scratch import snapshot
 
 
@@ -66,7 +66,7 @@ class Topology:
     def of(cls, nodes: DataFrame, edges: DataFrame, directed: bool, **aggregates: Column) -> Topology:
         """Clean raw tables; ``aggregates`` over the rows that an arc merges become its columns."""
         ids = snapshot(distinct_ids(nodes))
-        merged = snapshot(distinct_arcs(ids.df, edges, directed, **aggregates))
+        merged = snapshot(distinct_arcs(hash_if_medium(ids.df, ids.rows), edges, directed, **aggregates))
         arcs, n_arcs = (merged.df, merged.rows) if directed else (symmetrize(merged.df), 2 * merged.rows)
         return cls(ids.df, arcs, ids.rows, n_arcs, find_hubs(merged.df))
 
